@@ -1,12 +1,16 @@
-"""The starting points and the reporting dates that the ready-made queries share."""
+"""The starting points, reporting dates and helpers that the ready-made queries share."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlens.functions.money import read_number
+from tenderlens.functions.times import utc_instant
 from tenderlens.operators.cleaning import clean
 from tenderlens.operators.scoring import score
+from tenderlens.schemas import RAW_FIELDS, RAW_PARTITIONS
 from tenderlens.sources.tables import read_table
 
 AS_OF = date(2026, 6, 30)
@@ -30,3 +34,19 @@ def raw_loads(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFram
     raw = read_table(spark, tables_dir, "raw_awards")
     is_earlier = F.col("landed_on") < LATEST_LOAD_FROM
     return raw.where(is_earlier), raw.where(~is_earlier)
+
+
+def scratch_database() -> str:
+    """A database name that no other query run uses."""
+    return f"awards_{uuid.uuid4().hex[:12]}"
+
+
+def with_instants(rows: DataFrame) -> DataFrame:
+    """Show every zoneless UTC time as an ordinary timestamp."""
+    return rows.withColumns({name: utc_instant(name) for name, kind in rows.dtypes if kind == "timestamp_ntz"})
+
+
+def landed_view(records: DataFrame) -> DataFrame:
+    """Records of a raw folder by their place on the stream, with the amount as a number."""
+    landed = records.select(*RAW_PARTITIONS, "sequence_number", *RAW_FIELDS)
+    return landed.withColumn("award_amount", read_number(F.col("award_amount")))

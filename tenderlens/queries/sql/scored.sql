@@ -1,5 +1,5 @@
 -- The three rules, as windows over the awards themselves.
--- uses: cleaned
+-- uses: scoring_input
 SELECT *,
     window_cents / window_count / 100 AS agency_90day_avg,
     (cents * window_count > 3 * window_cents)::INT AS flag_award_spike,
@@ -13,7 +13,7 @@ FROM (
         sum(cents) OVER vendor AS vendor_cents,
         count(*) OVER vendor AS vendor_count,
         CASE WHEN vendor_name IS NULL THEN 0 ELSE count(DISTINCT agency_name) OVER vendor_week END AS vendor_agency_count
-    FROM cleaned
+    FROM scoring_input
     WINDOW quarter AS (
             PARTITION BY run, agency_name ORDER BY award_date - DATE '1970-01-01'
             RANGE BETWEEN 90 PRECEDING AND CURRENT ROW

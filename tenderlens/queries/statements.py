@@ -2,7 +2,7 @@
 
 The statements in the ``sql`` folder are written for clarity rather than scale, and the tests hold
 the Spark queries to them. A line such as ``-- uses: scored`` names the shared statements that a
-file selects from.
+file selects from, and ``x as y`` puts one statement in the place of another.
 """
 
 import re
@@ -13,12 +13,12 @@ def statement(name: str) -> str:
     """The self-contained SQL of one file, to run over views named after the input tables."""
     parts: dict[str, str] = {}
 
-    def include(part: str) -> None:
+    def include(part: str, alias: str | None = None) -> None:
         text = (files(__package__) / "sql" / f"{part}.sql").read_text(encoding="utf-8")
         for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
             for used in line.split(", "):
-                include(used)
-        parts.setdefault(part, text)
+                include(*used.split(" as "))
+        parts.setdefault(alias or part, text)
 
     include(name)
     return "WITH " + ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items()) + f"\nSELECT * FROM {name}"

@@ -1,7 +1,7 @@
 """Spark settings for the library's jobs."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -45,3 +45,17 @@ def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for listing or writing many small folders, where the cost is per folder rather than per byte.
+
+    Left alone, Spark lists with one task per folder and merges a small write into a single task.
+    """
+    return sql_settings(
+        spark,
+        {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        },
+    )

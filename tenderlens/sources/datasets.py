@@ -14,7 +14,7 @@ A dataset has one writer at a time and any number of readers.
 import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tenderlens.operators.relational import first_per_key
-from tenderlens.session import sql_settings
+from tenderlens.session import many_folders
 from tenderlens.sources import files
 
 COMMIT = "commit"
@@ -77,18 +77,24 @@ class Dataset:
         """The rows that one write added."""
         return self._scan([commit]).drop(COMMIT)
 
-    def commits(self) -> list[Commit]:
-        """Every finished write, oldest first."""
-        return [Commit(*name.split(".", 2)) for name in files.matching_names(self.spark, f"{self.root}/_commits/[0-9]*")]
+    def is_written(self) -> bool:
+        """Whether any write has finished."""
+        return any(self._commits_newest_first())
 
     def live_commits(self) -> list[Commit]:
-        """The writes that make up the current content: the last replacement and all after it."""
-        commits = self.commits()
-        return commits[max((i for i, commit in enumerate(commits) if commit.mode == "replace"), default=0) :]
-
-    def find(self, label: str | None) -> Commit | None:
+        """The writes that make up the current content: the last replacement and all after it, oldest first."""
+        live = []
+        for commit in self._commits_newest_first():
+            live.append(commit)
+            if commit.mode == "replace":
+                break
+        return live[::-1]
+
+    def find(self, label: str) -> Commit | None:
         """The finished write with this label, if any."""
-        return next((commit for commit in self.commits() if commit.label == label), None)
+        if not re.fullmatch(r"[\w.-]{1,160}", label, re.ASCII):
+            raise ValueError(f"A label holds up to 160 letters, digits, dots, hyphens and underscores: {label!r}")
+        return next((commit for commit in self._commits_newest_first(label) if commit.label == label), None)
 
     def folder(self, commit: Commit) -> str:
         """The plain Parquet folder that holds a write's files."""
@@ -97,7 +103,7 @@ class Dataset:
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes. No new reader will open them."""
         live = [f"{COMMIT}={commit.name}" for commit in self.live_commits()]
-        present = files.matching_names(self.spark, f"{self.root}/{COMMIT}=*")
+        present = sorted(files.names_descending(self.spark, f"{self.root}/{COMMIT}=*"))
         return [f"{self.root}/{name}" for name in present if live and name < live[-1] and name not in live]
 
     def live_filter(self, live: Sequence[Commit]) -> str:
@@ -110,27 +116,31 @@ class Dataset:
                 conditions.append(f"(`{COMMIT}` >= '{commit.name}' OR NOT {date_filter(self.partition_by, days)})")
         return " AND ".join(conditions)
 
+    def _commits_newest_first(self, label: str = "*") -> Iterator[Commit]:
+        markers = files.names_descending(self.spark, f"{self.root}/_commits/[0-9]*.{label}")
+        return (Commit(*marker.split(".", 2)) for marker in markers)
+
     def _read_live(self, live: Sequence[Commit]) -> DataFrame:
         return self._scan(live).where(self.live_filter(live))
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(COMMIT, StringType())])
+        if not commits:
+            nulls = (f"cast(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         reader = self.spark.read.schema(schema).option("basePath", self.root)
-        with listing_per_core(self.spark):
+        with many_folders(self.spark):
             return reader.parquet(*map(self.folder, commits)).selectExpr(*schema.names)
 
     def _commit(self, rows: DataFrame, mode: str, label: str | None, replaces: list | None = None) -> Commit:
-        if label is not None and not re.fullmatch(r"[\w.-]{1,160}", label, re.ASCII):
-            raise ValueError(f"A label holds up to 160 letters, digits, dots, hyphens and underscores: {label!r}")
         if label and (done := self.find(label)):
             return done
         commit = Commit(self._next_name(), mode, label or uuid.uuid4().hex)
-        writer = rows.to(self.schema).write
+        writer = rows.selectExpr(*self.schema.names).to(self.schema).write
         if self.partition_by:
-            writer = writer.partitionBy(self.partition_by)
-        # Opening a file per folder is the main cost of a small write, so don't merge it into one task.
-        smallest_task = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"} if self.partition_by else {}
-        with sql_settings(rows.sparkSession, smallest_task):
+            with many_folders(rows.sparkSession):
+                writer.partitionBy(self.partition_by).parquet(self.folder(commit))
+        else:
             writer.parquet(self.folder(commit))
         if replaces is not None:
             files.create_text(self.spark, f"{self.folder(commit)}/_replaces.json", json.dumps(replaces))
@@ -138,9 +148,9 @@ class Dataset:
         return commit
 
     def _next_name(self) -> str:
-        started = files.matching_names(self.spark, f"{self.root}/{COMMIT}=*")
-        last = int(re.search(r"\d+", started[-1]).group()) if started else 0
-        return f"{last + 1:08d}_{uuid.uuid4().hex[:8]}"
+        last_started = next(files.names_descending(self.spark, f"{self.root}/{COMMIT}=*"), "0")
+        number = int(re.search(r"\d+", last_started).group()) + 1
+        return f"{number:08d}_{uuid.uuid4().hex[:8]}"
 
 
 class KeyedDataset(Dataset):
@@ -184,9 +194,3 @@ class KeyedDataset(Dataset):
 def last_write_wins(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """The merge rule for tables whose changes are complete new rows."""
     return lambda rows: first_per_key(rows, keys, [F.desc(COMMIT)])
-
-
-def listing_per_core(spark: SparkSession):
-    """Within this block Spark lists many folders with one task per core instead of one per folder."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    return sql_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -16,15 +17,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The last path segment of everything that matches a glob, sorted."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists and is a folder."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.isDirectory(hadoop_path)
+
+
+def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of everything that matches a glob, greatest first. Only those that are used leave the JVM."""
     file_system, hadoop_path = _locate(spark, pattern)
-    statuses = file_system.globStatus(hadoop_path)
-    if not statuses:
-        return []
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
-    listing = spark._jvm.org.apache.commons.lang3.StringUtils.joinWith("\n", paths)
-    return sorted(line.rsplit("/", 1)[-1] for line in listing.split("\n"))
+    sorted_statuses = file_system.globStatus(hadoop_path) or []
+    return (sorted_statuses[i].getPath().getName() for i in reversed(range(len(sorted_statuses))))
 
 
 def is_smaller_than(spark: SparkSession, path: str, limit_bytes: int, limit_files: int = 64) -> bool:

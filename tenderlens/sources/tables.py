@@ -1,7 +1,5 @@
 """The Parquet input tables, read with their declared schemas as batches or as streams."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlens.schemas import INPUT_TABLES
@@ -43,10 +41,8 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_step: int = DEFAULT_FILES_PER_STEP
 ) -> DataFrame:
     """A stream over a Parquet folder or file. Spark streams a single file only if a glob names it."""
-    parent, _, name = files.qualified(spark, path).rpartition("/")
-    escaped = re.sub(r"([\\{}\[\]*?,])", r"\\\1", name)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_step)
-    return reader.parquet(f"{parent}/{{{escaped}}}")
+    return reader.parquet(path if files.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]")
 
 
 def _spread(rows: DataFrame, path: str, name: str) -> DataFrame:
