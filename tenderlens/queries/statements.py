@@ -22,3 +22,8 @@ def statement(name: str) -> str:
 
     include(name)
     return "WITH " + ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items()) + f"\nSELECT * FROM {name}"
+
+
+def is_stated(name: str) -> bool:
+    """Whether there is a statement of this name."""
+    return (files(__package__) / "sql" / f"{name}.sql").is_file()
