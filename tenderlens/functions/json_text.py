@@ -43,17 +43,14 @@ def on_one_line(text: Column) -> Column:
 
 def add_fields(json_object: Column, fields: Column) -> Column:
     """Append the fields of a struct to the text of a JSON object, leaving the object's own text as it is."""
-    blank = F.lit(" \t\r\n")
-    trimmed = F.btrim(json_object, blank)
-    opened = F.rtrim(F.left(trimmed, F.length(trimmed) - 1), blank)
-    separator = F.when(opened == "{", "").otherwise(", ")
-    return F.concat(opened, separator, F.substr(F.to_json(fields), F.lit(2)))
+    trimmed = F.when(json_object.endswith("}"), json_object).otherwise(F.rtrim(json_object, F.lit(" \t\r\n")))
+    # Cut as bytes, which takes no walk over the characters.
+    unclosed = F.substr(trimmed.cast("binary"), F.lit(1), F.octet_length(trimmed) - 1).cast("string")
+    separator = F.when(json_object.contains(":"), ", ").otherwise("")
+    return F.concat(unclosed, separator, F.substr(F.to_json(fields), F.lit(2)))
 
 
-def decode_base64_text(data: Column) -> Column:
-    """The UTF-8 text inside padded base64, white space ignored; null if either encoding is broken."""
-
-    def padded_bytes(text: Column) -> Column:
-        return F.when(F.octet_length(text) % 4 == 0, F.try_to_binary(text, F.lit("base64")))
-
-    return F.try_validate_utf8(padded_bytes(F.regexp_replace(data, r"\s", "")).cast("string"))
+def base64_text(data: Column, decoded: Column) -> Column:
+    """The bytes ``decoded`` from base64 ``data`` as text; null if they are no UTF-8 or the padding was lost."""
+    is_complete = (F.octet_length(decoded) % 3 == 0) | data.contains("=")
+    return F.when(is_complete, F.try_validate_utf8(decoded.cast("string")))

@@ -7,6 +7,7 @@ _DATE_TEXT = r"^(?!0000)\d{4}-\d\d?-\d\d?\z"
 _CLOCK_TEXT = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?"
 _OFFSET_TEXT = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _ISO_TEMPLATE = "0000-00-00T00:00:00.000000"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def read_date(text: Column) -> Column:
@@ -16,33 +17,33 @@ def read_date(text: Column) -> Column:
 
 def read_timestamp(text: Column) -> Column:
     """An ISO date and time, in UTC unless it states an offset; null for any other text."""
-    return (
-        F.when(text.rlike(_CLOCK_TEXT + r"\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(_CLOCK_TEXT + _OFFSET_TEXT + r"\z"), text)
-        .try_cast("timestamp")
-    )
+    is_zoneless, has_offset = text.rlike(rf"{_CLOCK_TEXT}\z"), text.rlike(rf"{_CLOCK_TEXT}{_OFFSET_TEXT}\z")
+    return F.when(is_zoneless, utc_instant(text.try_cast("timestamp_ntz"))).when(has_offset, text.try_cast("timestamp"))
 
 
-def week_start(day: str) -> Column:
+def week_start(day: Column | str) -> Column:
     """The Monday of a date's week."""
     return F.trunc(day, "week")
 
 
-def month_start(day: str) -> Column:
+def month_start(day: Column | str) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")
 
 
-def utc_instant(clock: str) -> Column:
+def utc_instant(clock: Column) -> Column:
     """The instant that a zoneless UTC time stands for. A cast would read it in the session's zone."""
-    return F.expr(f"timestamp_seconds(cast({clock} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS decimal(18,6)))")
+    return F.timestamp_seconds((clock - F.expr(_EPOCH)).cast("decimal(18,6)"))
 
 
-def utc_clock(instant: str) -> Column:
+def utc_clock(instant: Column) -> Column:
     """The zoneless UTC time of an instant: the inverse of :func:`utc_instant`."""
-    return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_micros({instant}) * INTERVAL '0.000001' SECOND")
+    return F.expr(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
 
 
-def iso_text(clock: str) -> Column:
-    """A zoneless time as ISO text with six fraction digits."""
-    return F.expr(f"overlay('{_ISO_TEMPLATE}' PLACING replace(string({clock}), ' ', 'T') FROM 1)")
+def iso_text(clock: Column) -> Column:
+    """A zoneless time as ISO text with six fraction digits.
+
+    ``date_format`` goes through the session's zone, and would shift a time that its clocks skip.
+    """
+    return F.overlay(F.lit(_ISO_TEMPLATE), F.translate(clock.cast("string"), " ", "T"), 1)

@@ -20,7 +20,7 @@ class AmountModel:
     effects: dict[str, DataFrame]
 
     def predict(self, awards: DataFrame) -> DataFrame:
-        """Add ``expected_amount`` and ``excess_ratio``. Unseen values have no effect; an untrained model gives null."""
+        """Add ``expected_amount`` and ``excess_ratio``. Unseen values have no effect; no training gives null."""
         return (
             self.with_log_estimate(awards)
             .withColumn("expected_amount", F.exp("log_estimate"))
@@ -43,7 +43,8 @@ def fit_amount_model(awards: DataFrame, shrinkage: int = 5, sweeps: int = 1) ->
     ``shrinkage`` counts as that many more awards without any effect, which keeps rare vendors near
     the mean. Further ``sweeps`` let correlated features settle among themselves.
     """
-    cells = materialize(awards.groupBy(*FEATURES).agg(F.count("*").alias("awards"), F.expr(f"sum({LOG_AMOUNT}) AS logs")))
+    sums = (F.count("*").alias("awards"), F.expr(f"sum({LOG_AMOUNT}) AS logs"))
+    cells = materialize(awards.groupBy(*FEATURES).agg(*sums))
     (log_mean,) = cells.selectExpr(f"string(cast(sum(logs) / sum(awards) AS {LOG_TYPE}))").first()
     effect = F.expr(f"cast(double(sum(logs - awards * log_estimate)) / (sum(awards) + {shrinkage}) AS {LOG_TYPE})")
     effects: dict[str, DataFrame] = {}

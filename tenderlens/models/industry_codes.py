@@ -42,7 +42,7 @@ class IndustryModel:
         """Add ``predicted_code``: the favourite of the award's most confident context."""
         opinions = [f"opinion_{level}" for level in range(len(CONTEXTS))]
         for level, key in enumerate(_context_keys()):
-            favourites = self.favourites.where(f"level = {level}").selectExpr("context", f"opinion AS {opinions[level]}")
+            favourites = self.favourites.where(f"level = {level}").drop("level").toDF("context", opinions[level])
             awards = awards.withColumn("context", F.expr(key)).join(favourites, "context", "left").drop("context")
         predicted = F.coalesce(F.greatest(*opinions)["code"], F.lit(self.fallback))
         return awards.withColumn("predicted_code", predicted).drop(*opinions)

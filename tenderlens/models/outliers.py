@@ -66,7 +66,8 @@ class OutlierModel:
 
 def fit_outlier_model(described: DataFrame) -> OutlierModel:
     """Learn all histograms in one aggregation over awards that carry their traits."""
-    bins = described.unpivot([], list(TRAITS), "trait", "value").groupBy("trait", F.floor(F.col("value") * _BINS_PER_UNIT))
+    values = described.unpivot([], list(TRAITS), "trait", "value")
+    bins = values.groupBy("trait", F.floor(F.col("value") * _BINS_PER_UNIT))
     histograms: dict[str, dict[int, int]] = {trait: {} for trait in TRAITS}
     for trait, edge, awards in bins.count().collect():
         histograms[trait][edge] = awards

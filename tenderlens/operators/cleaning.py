@@ -43,6 +43,15 @@ def clean(raw: DataFrame) -> DataFrame:
     return cast_columns(raw).where(IS_SCORABLE)
 
 
+def cleaning_verdicts(raw: DataFrame) -> DataFrame:
+    """For each record: whether cleaning keeps it, and if not, why."""
+    reason = """
+        CASE WHEN contract_id IS NULL THEN 'no_contract_id'
+            WHEN exact_amount IS NULL THEN 'amount_unreadable'
+            WHEN exact_amount <= 0 THEN 'amount_not_positive' END"""
+    return cast_columns(raw).selectExpr("object_key", f"({IS_SCORABLE}) IS TRUE AS is_kept", f"{reason} AS drop_reason")
+
+
 def cleaning_counts(raw: DataFrame) -> DataFrame:
     """One row: how many records there are, and how many of them cleaning keeps."""
     return cast_columns(raw).selectExpr("count(*) AS rows_read", f"count_if({IS_SCORABLE}) AS rows_cleaned")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderlens.operators.relational import join_on
 from tenderlens.sources.scratch import materialize
 
 
@@ -21,8 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     components = merges.pop() if merges else graph.toDF("node", "component")
     for merge in reversed(merges):
-        later = components.toDF("component", "final")
-        components = merge.join(later, "component", "left").selectExpr("node", "coalesce(final, component) AS component")
+        followed = merge.join(components.toDF("component", "final"), "component", "left")
+        components = followed.selectExpr("node", "coalesce(final, component) AS component")
     return components
 
 
@@ -31,7 +32,7 @@ def _lowest_nearby(graph: DataFrame, seed: int) -> DataFrame:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
 
     one_link = graph.groupBy("a").agg(F.least(F.min(priority("b")), priority("a"))).toDF("b", "lowest")
-    two_links = graph.join(one_link, "b").groupBy("a").agg(F.min("lowest").alias("lowest"))
+    two_links = join_on(graph, one_link, ["b"]).groupBy("a").agg(F.min("lowest").alias("lowest"))
     return two_links.selectExpr("a AS node", "lowest.node AS component")
 
 

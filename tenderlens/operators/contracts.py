@@ -1,11 +1,13 @@
 """Contracts, as opposed to their sendings. A contract is an id at an agency; the feed resends it often."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlens.functions.money import multiple_of_mean
 from tenderlens.operators.feed import CONTRACT_TYPE_CODES
-from tenderlens.operators.ordering import SLICE, slice_in_order
+from tenderlens.operators.ordering import SLICE, slice_in_order, split_off_large_groups
 from tenderlens.operators.relational import ascending, join_on
 from tenderlens.rules import DEFAULT_RULES, Rules
 from tenderlens.sources.scratch import materialize
@@ -13,15 +15,8 @@ from tenderlens.sources.scratch import materialize
 CONTRACT_KEY = ("contract_id", "agency_name")
 
 # A struct of these columns orders sendings from oldest to newest; a null time comes first.
-_SENDING = (
-    "ingestion_timestamp",
-    "object_key",
-    "vendor_name",
-    "exact_amount",
-    "award_date",
-    "contract_type",
-    "naics_code",
-)
+_SENDING_ORDER = ("ingestion_timestamp", "object_key")
+_SENDING = (*_SENDING_ORDER, "vendor_name", "exact_amount", "award_date", "contract_type", "naics_code")
 
 
 def current_contracts(awards: DataFrame) -> DataFrame:
@@ -38,77 +33,84 @@ def merge_contracts(states: DataFrame) -> DataFrame:
     )
 
 
-def amount_history(awards: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def amount_history(awards: DataFrame, rules: Rules = DEFAULT_RULES, crowd: int = 50_000) -> DataFrame:
     """One row per version of a contract, which is a run of sendings with the same amount.
 
-    One contract may hold a large share of all sendings, so runs are found within slices of similar
-    size and then joined up across the cuts.
+    Ordinary contracts take a single shuffle. One with more than ``crowd`` sendings is cut into
+    slices; its runs are found within each slice and then joined up across the cuts.
     """
-    runs = _runs_within_slices(awards.where("contract_id != '' AND ingestion_timestamp IS NOT NULL"))
-    # Only one contract can run across each cut, so fewer rows are broadcast than there are slices.
-    numbered = join_on(runs, F.broadcast(_carried_into_slices(runs)), [*CONTRACT_KEY, SLICE]).withColumns(
-        {
-            "version_no": F.expr("int(1 + coalesce(earlier_changes, 0) + changes)"),
-            "first_amount": F.coalesce("carried_amount", "opening_amount"),
-        }
-    )
-    # Each run counts towards its own version, and tells the version before it when that ended.
-    return (
-        numbered.selectExpr("*", "explode(if(version_no = 1, array(true), array(true, false))) AS own")
-        .groupBy(*CONTRACT_KEY, F.expr("if(own, version_no, version_no - 1) AS version_no"), "first_amount")
-        .agg(
-            F.expr("max(exact_amount) FILTER (WHERE own) AS amount"),
-            F.expr("sum(sightings) FILTER (WHERE own) AS sightings"),
-            F.expr("min(started) FILTER (WHERE own) AS valid_from"),
-            F.expr("min(started) FILTER (WHERE NOT own) AS valid_to"),
-        )
-        .withColumn("inflation_limit", multiple_of_mean("first_amount", "1", rules.inflation_factor))
-        .selectExpr(
-            *CONTRACT_KEY,
-            "version_no",
-            "double(amount) AS award_amount",
-            "sightings",
-            "valid_from",
-            "valid_to",
-            "double(amount) / double(first_amount) AS growth_ratio",
-            "amount > inflation_limit AS is_inflated",
-        )
+    timed = awards.where("contract_id != '' AND ingestion_timestamp IS NOT NULL")
+    sendings = timed.select(*CONTRACT_KEY, *_SENDING_ORDER, "exact_amount")
+    ordinary, crowded = split_off_large_groups(sendings, CONTRACT_KEY, crowd)
+    versions = _versions(_runs(ordinary, CONTRACT_KEY))
+    if crowded is not None:
+        sliced = slice_in_order(crowded, CONTRACT_KEY, ascending(*_SENDING_ORDER))
+        sliced_runs = materialize(_runs(sliced, [*CONTRACT_KEY, SLICE]))
+        versions = versions.union(_versions(_continued_across_slices(sliced_runs)))
+    inflation_limit = multiple_of_mean("first_amount", "1", rules.inflation_factor)
+    return versions.withColumn("inflation_limit", inflation_limit).selectExpr(
+        *CONTRACT_KEY,
+        "version_no",
+        "double(amount) AS award_amount",
+        "sightings",
+        "valid_from",
+        "valid_to",
+        "double(amount) / double(first_amount) AS growth_ratio",
+        "amount > inflation_limit AS is_inflated",
     )
 
 
-def _runs_within_slices(sendings: DataFrame) -> DataFrame:
-    """Runs of equal amounts per contract and slice. ``changes`` counts the runs before it in its slice."""
-    order = ascending("ingestion_timestamp", "object_key")
-    narrow = sendings.select(*CONTRACT_KEY, "ingestion_timestamp", "object_key", "exact_amount")
-    in_order = Window.partitionBy(*CONTRACT_KEY, SLICE).orderBy(*order)
+def _runs(sendings: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Runs of equal amounts in each group, with the number of ``changes`` before them and the ``first_amount``."""
+    in_order = Window.partitionBy(*group).orderBy(*_SENDING_ORDER)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    return materialize(
-        slice_in_order(narrow, CONTRACT_KEY, order)
-        .withColumn("changed", F.col("exact_amount") != F.lag("exact_amount").over(in_order))
+    return (
+        sendings.withColumn("changed", F.col("exact_amount") != F.lag("exact_amount").over(in_order))
         .withColumns(
-            {"changes": F.count_if("changed").over(so_far), "opening_amount": F.first("exact_amount").over(so_far)}
+            {"changes": F.count_if("changed").over(so_far), "first_amount": F.first("exact_amount").over(so_far)}
         )
-        .groupBy(*CONTRACT_KEY, SLICE, "changes", "opening_amount", "exact_amount")
+        .groupBy(*group, "changes", "first_amount", "exact_amount")
         .agg(F.count("*").alias("sightings"), F.min("ingestion_timestamp").alias("started"))
     )
 
 
-def _carried_into_slices(runs: DataFrame) -> DataFrame:
-    """For a contract that began in an earlier slice: its first amount, and its changes up to this slice's first row."""
+def _continued_across_slices(runs: DataFrame) -> DataFrame:
+    """Make ``changes`` and ``first_amount`` count from the contract's start rather than from the slice's."""
     across = Window.partitionBy(*CONTRACT_KEY).orderBy(SLICE)
-    changed_at_cut = (F.col("opening_amount") != F.lag("closing_amount").over(across)).cast("int")
-    return (
-        runs.groupBy(*CONTRACT_KEY, SLICE, "opening_amount")
-        .agg(F.max("changes").alias("changes"), F.max_by("exact_amount", "changes").alias("closing_amount"))
+    changed_at_cut = (F.col("first_amount") != F.lag("last_amount").over(across)).cast("int")
+    carried = (
+        runs.groupBy(*CONTRACT_KEY, SLICE, "first_amount")
+        .agg(F.max("changes").alias("changes"), F.max_by("exact_amount", "changes").alias("last_amount"))
         .withColumn("step", F.lag("changes").over(across) + changed_at_cut)
         .select(
             *CONTRACT_KEY,
             SLICE,
             F.sum("step").over(across).alias("earlier_changes"),
-            F.first("opening_amount").over(across).alias("carried_amount"),
+            F.first("first_amount").over(across).alias("carried_amount"),
         )
         .where("earlier_changes IS NOT NULL")
     )
+    # Only one contract can run across each cut, so fewer rows are broadcast than there are slices.
+    return join_on(runs, F.broadcast(carried), [*CONTRACT_KEY, SLICE]).withColumns(
+        {
+            "changes": F.expr("coalesce(earlier_changes, 0) + changes"),
+            "first_amount": F.coalesce("carried_amount", "first_amount"),
+        }
+    )
+
+
+def _versions(runs: DataFrame) -> DataFrame:
+    """Each run counts towards its own version, and tells the version before it when that ended."""
+    return (
+        runs.selectExpr("*", "explode(if(changes = 0, array(true), array(true, false))) AS own")
+        .groupBy(*CONTRACT_KEY, F.expr("int(if(own, changes + 1, changes)) AS version_no"), "first_amount")
+        .agg(
+            F.expr("max(exact_amount) FILTER (WHERE own) AS amount"),
+            F.expr("sum(sightings) FILTER (WHERE own) AS sightings"),
+            F.expr("min(started) FILTER (WHERE own) AS valid_from"),
+            F.expr("min(started) FILTER (WHERE NOT own) AS valid_to"),
+        )
+    )
 
 
 def coverage_gaps(listings: DataFrame, awards: DataFrame) -> DataFrame:

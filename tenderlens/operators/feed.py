@@ -163,7 +163,7 @@ def normalize(elements: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
             "award_date": F.expr(f"coalesce({', '.join(dates.values())}, string(date(fetched_at)))"),
             "contract_type": text("contract_type"),
             "naics_code": text("naics_code", if_null="'None'"),
-            "ingestion_timestamp": iso_text("fetched_at"),
+            "ingestion_timestamp": iso_text(F.col("fetched_at")),
             "source": F.lit(source),
             "date_source": F.expr(f"CASE {origins} ELSE 'fetch_day' END"),
         }

@@ -28,7 +28,8 @@ class History:
     @classmethod
     def of(cls, awards: DataFrame) -> Self:
         """Summarize cleaned awards once, for any number of later calls to :meth:`score_each`."""
-        weekly = materialize(totals_by(awards, "vendor_name", week_start("award_date").alias("week_start"), "agency_name"))
+        with_weeks = awards.withColumn("week_start", week_start("award_date"))
+        weekly = materialize(totals_by(with_weeks, *_VENDOR_WEEK, "agency_name"))
         vendors = weekly.groupBy("vendor_name").agg(
             F.sum("award_count").alias("vendor_count"), F.sum("total").alias("vendor_total")
         )
@@ -72,6 +73,6 @@ class History:
         calendar = (
             self.agency_days.unionByName(asked, allowMissingColumns=True)
             .groupBy(*_AGENCY_DAY)
-            .agg(F.sum("award_count").alias("award_count"), F.sum("total").alias("total"), F.max("asked").alias("asked"))
+            .agg(*(F.sum(name).alias(name) for name in ("award_count", "total")), F.max("asked").alias("asked"))
         )
         return with_trailing_window(calendar, days).where("asked").select(*_AGENCY_DAY, "window_count", "window_total")

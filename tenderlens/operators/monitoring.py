@@ -32,7 +32,7 @@ DEFAULT_ALARM = Alarm()
 
 
 def _periods(events: DataFrame, clock: str, keys: list[str], measures: list[Column], alarm: Alarm) -> DataFrame:
-    timed = events.withColumn("event_time", utc_instant(clock))
+    timed = events.withColumn("event_time", utc_instant(F.col(clock)))
     if alarm.allowed_lateness:
         timed = timed.withWatermark("event_time", alarm.allowed_lateness)
     totals = timed.groupBy(*keys, F.window("event_time", f"{alarm.period_seconds} seconds")).agg(*measures)

@@ -16,6 +16,15 @@ from tenderlens.sources.scratch import materialize
 SLICE = "_slice"
 
 
+def split_off_large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups with up to ``limit`` rows, which a plain window can take, and those of any larger ones."""
+    marked = rows.withColumn("_group", F.xxhash64(*keys))
+    large = materialize(marked.groupBy("_group").count().where(f"count > {limit}").select("_group"))
+    if large.isEmpty():
+        return rows, None
+    return marked.join(large, "_group", "anti").drop("_group"), marked.join(large, "_group", "semi").drop("_group")
+
+
 def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Add ``SLICE``, a number that never falls along ``keys`` and ``order``.
 

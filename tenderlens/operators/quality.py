@@ -1,13 +1,13 @@
 """Health of the raw layer: how fast records land, how late they are, and how well their fields are filled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.functions.money import is_number, spend
 from tenderlens.functions.times import read_date, read_timestamp
 from tenderlens.operators.baselines import totals_by
 from tenderlens.operators.ordering import with_running_sum
-from tenderlens.operators.relational import ascending
+from tenderlens.operators.relational import ascending, join_on
 from tenderlens.schemas import AWARD_FIELDS, WAREHOUSE_LENGTHS
 
 
@@ -16,12 +16,13 @@ def daily_latency(raw: DataFrame, on_time_micros: int = 2_000_000) -> DataFrame:
 
     Spark's exact percentile holds a whole day in memory. A sliced running count finds the same values.
     """
-    sent, processed = (F.unix_micros(read_timestamp(F.col(f"{step}_timestamp"))) for step in ("ingestion", "processing"))
+    sent = F.unix_micros(read_timestamp(F.col("ingestion_timestamp")))
+    processed = F.unix_micros(read_timestamp(F.col("processing_timestamp")))
     latencies = raw.groupBy("landed_on", (processed - sent).alias("latency")).agg(F.count("*").alias("records"))
     counted = with_running_sum(latencies, ["landed_on"], ascending("latency"), "records", "place")
     measured = counted.groupBy("landed_on").agg(F.expr("sum(if(latency IS NULL, 0, records)) AS measured"))
     return (
-        counted.join(measured, "landed_on")
+        join_on(counted, measured, ["landed_on"])
         .groupBy("landed_on")
         .agg(
             F.sum("records").alias("record_count"),
@@ -67,7 +68,7 @@ def field_profile(raw: DataFrame) -> DataFrame:
     values = raw.unpivot([], list(AWARD_FIELDS), "field_name", "value").groupBy("field_name", "value").count()
     every_field = raw.sparkSession.range(1).select(F.explode(F.lit(list(AWARD_FIELDS))).alias("field_name"))
 
-    def records(condition):
+    def records(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
 
     return (

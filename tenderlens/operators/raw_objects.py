@@ -13,6 +13,26 @@ PARTITION_PATH = r"year=(\d{4})/month=(\d\d)/day=(\d\d)/shard=([^/]+)"
 ORIGIN = "_origin"
 ORIGIN_TYPE = "struct<name string, shard string, sequence_number string, batch_id bigint, record_index int>"
 
+# The entries of the map ``fields``. Of several with one name, the last counts.
+_LAST_ENTRIES = """
+    if(size(array_distinct(map_keys(fields))) = size(fields),
+        map_entries(fields),
+        filter(reverse(map_entries(fields)),
+            (entry, i) -> array_position(reverse(map_keys(fields)), entry.key) = i + 1))"""
+# The type of a JSON ``value`` whose strings are marked, and the type that holds all kinds in a group.
+_VALUE_KIND = f"""
+    CASE WHEN value IS NULL THEN NULL
+        WHEN ascii(value) = {ord(STRING_MARK)} THEN 'string'
+        WHEN value LIKE '{{%' THEN 'struct'
+        WHEN value LIKE '[%' THEN 'array'
+        WHEN value IN ('true', 'false') THEN 'boolean'
+        WHEN value NOT LIKE '%.%' AND try_cast(value AS bigint) IS NOT NULL THEN 'bigint'
+        ELSE 'double' END"""
+_COMMON_TYPE = """
+    CASE WHEN min(kind) = max(kind) THEN min(kind)
+        WHEN bool_and(kind IN ('bigint', 'double')) THEN 'double'
+        ELSE 'string' END"""
+
 
 def in_partitions(objects: DataFrame) -> DataFrame:
     """Leave out stray objects and add the folder values, as text, and ``partition_path``."""
@@ -37,22 +57,13 @@ def parse_records(objects: DataFrame) -> DataFrame:
 def infer_columns(objects: DataFrame) -> DataFrame:
     """Every top-level field of every readable body: its type, how often it occurs, and from when to when."""
     parsed = with_json_object(in_partitions(objects), "fields", mark_strings(F.col("body")))
-    # Of several fields with one name in an object, the last counts.
-    last_entries = """if(size(array_distinct(map_keys(fields))) = size(fields), map_entries(fields),
-        filter(reverse(map_entries(fields)), (entry, i) -> array_position(reverse(map_keys(fields)), entry.key) = i + 1))"""
-    kind = f"""CASE WHEN value IS NULL THEN NULL WHEN ascii(value) = {ord(STRING_MARK)} THEN 'string'
-        WHEN value LIKE '{{%' THEN 'struct' WHEN value LIKE '[%' THEN 'array'
-        WHEN value IN ('true', 'false') THEN 'boolean'
-        WHEN value NOT LIKE '%.%' AND try_cast(value AS bigint) IS NOT NULL THEN 'bigint' ELSE 'double' END"""
-    common_type = """CASE WHEN min(kind) = max(kind) THEN min(kind)
-        WHEN bool_and(kind IN ('bigint', 'double')) THEN 'double' ELSE 'string' END"""
     return (
-        parsed.selectExpr("modified_at", f"inline({last_entries})")
-        .groupBy(F.expr("substr(key, 2) AS column_name"), F.expr(f"{kind} AS kind"))
+        parsed.selectExpr("modified_at", f"inline({_LAST_ENTRIES})")
+        .groupBy(F.expr("substr(key, 2) AS column_name"), F.expr(f"{_VALUE_KIND} AS kind"))
         .agg(F.count("*").alias("objects"), F.min("modified_at").alias("first"), F.max("modified_at").alias("last"))
         .groupBy("column_name")
         .agg(
-            F.expr(f"{common_type} AS data_type"),
+            F.expr(f"{_COMMON_TYPE} AS data_type"),
             F.sum("objects").alias("present_count"),
             F.expr("sum(if(kind IS NULL, objects, 0)) AS null_count"),
             F.min("first").alias("first_seen"),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlens.functions.money import exact_spend
+from tenderlens.operators.relational import join_on
 from tenderlens.operators.scoring import is_flagged
 from tenderlens.rules import DEFAULT_RULES, Rules
 from tenderlens.sources.scratch import materialize
@@ -46,10 +47,9 @@ def risk_rank(
         agencies = materialize(agencies)
     finally:
         resident.unpersist()
-    vendors = _vendor_values(links, agencies, damping)
-    return vendors.selectExpr("'vendor' AS node_type", "vendor_name AS node_name", "seed_share", "earlier AS risk").union(
-        agencies.selectExpr("'agency'", "agency_name", "0D", "later")
-    )
+    vendors = _vendor_values(links, agencies, damping).selectExpr("'vendor'", "vendor_name", "seed_share", "earlier")
+    nodes = vendors.union(agencies.selectExpr("'agency'", "agency_name", "0D", "later"))
+    return nodes.toDF("node_type", "node_name", "seed_share", "risk")
 
 
 def _links(scored: DataFrame, rules: Rules) -> tuple[DataFrame, int]:
@@ -62,19 +62,15 @@ def _links(scored: DataFrame, rules: Rules) -> tuple[DataFrame, int]:
     sums = (F.sum("total").cast("double"), F.sum("flagged").cast("double"))
     vendors = flows.groupBy("vendor_name").agg(*sums).toDF("vendor_name", "vendor_total", "vendor_flagged")
     agencies = flows.groupBy("agency_name").agg(*sums).toDF("agency_name", "agency_total", "agency_flagged")
-    all_flagged, agency_bytes = agencies.selectExpr("sum(agency_flagged)", "sum(octet_length(agency_name) + 64)").first()
-    links = (
-        flows.join(vendors, "vendor_name")
-        .join(agencies, "agency_name")
-        .select(
-            "vendor_name",
-            "agency_name",
-            F.expr("total / vendor_total AS to_agency"),
-            F.expr("total / agency_total AS to_vendor"),
-            (F.col("vendor_flagged") / (all_flagged or 1.0)).alias("seed_share"),
-        )
+    all_flagged, size = agencies.selectExpr("sum(agency_flagged)", "sum(octet_length(agency_name) + 64)").first()
+    links = join_on(join_on(flows, vendors, ["vendor_name"]), agencies, ["agency_name"]).select(
+        "vendor_name",
+        "agency_name",
+        F.expr("total / vendor_total AS to_agency"),
+        F.expr("total / agency_total AS to_vendor"),
+        (F.col("vendor_flagged") / (all_flagged or 1.0)).alias("seed_share"),
     )
-    return materialize(links), agency_bytes or 0
+    return materialize(links), size or 0
 
 
 def _agency_values(links: DataFrame, damping: float) -> DataFrame:
@@ -93,7 +89,7 @@ def _with_seed(received: Column, damping: float) -> Column:
 
 def _vendor_values(links: DataFrame, agencies: DataFrame, damping: float) -> DataFrame:
     return (
-        links.join(agencies, "agency_name")
+        join_on(links, agencies, ["agency_name"])
         .groupBy("vendor_name", "seed_share")
         .agg(*(_with_seed(_received(step), damping).alias(step) for step in _STEP_PAIR))
     )
@@ -101,7 +97,7 @@ def _vendor_values(links: DataFrame, agencies: DataFrame, damping: float) -> Dat
 
 def _links_with_vendor_values(links: DataFrame, agencies: DataFrame, damping: float, few_agencies: bool) -> DataFrame:
     if not few_agencies:
-        return links.drop("seed_share").join(_vendor_values(links, agencies, damping), "vendor_name")
+        return join_on(links.drop("seed_share"), _vendor_values(links, agencies, damping), ["vendor_name"])
     # A vendor has one link per agency at most, so the size check bounds this window as well.
     vendor = Window.partitionBy("vendor_name")
     return links.join(F.broadcast(agencies), "agency_name").withColumns(

@@ -1,10 +1,10 @@
 """What the rules would say with other thresholds, other semantics or other time frames."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlens.functions.money import mean, multiple_of_mean, spend
@@ -29,33 +29,21 @@ def threshold_sweep(
     Awards are scored once: each gets, per rule, the number of thresholds that it passes. Only the
     totals per vendor and such outcome are then tried against the combinations.
     """
-    spikes, counts, inflations = (sorted(set(values)) for values in (spike_factors, agency_counts, inflation_factors))
-    spike_limits = {f"spike_limit_{i}": scoring.spike_limit(factor) for i, factor in enumerate(spikes)}
-    inflation_limits = {f"inflation_limit_{i}": scoring.inflation_limit(factor) for i, factor in enumerate(inflations)}
-    compared = scoring.join_limits(
-        awards,
-        scoring.vendor_limits(awards, rules).withColumns(inflation_limits),
-        scoring.agency_limits(awards, rules).withColumns(spike_limits),
-    )
-    outcomes = totals_by(
-        compared,
-        "vendor_name",
-        F.expr(" + ".join(f"int(exact_amount > {limit})" for limit in spike_limits)).alias("spikes"),
-        F.expr(" + ".join(f"int(vendor_agency_count >= {count})" for count in counts)).alias("counts"),
-        F.expr(" + ".join(f"int(exact_amount > {limit})" for limit in inflation_limits)).alias("inflations"),
-    )
-    # An outcome without awards keeps every combination in the result even if there is no input.
-    placeholder = awards.sparkSession.sql("SELECT 0L AS award_count")
+    grid = [sorted(set(thresholds)) for thresholds in (spike_factors, agency_counts, inflation_factors)]
+    # Thresholds ascend, so an award passes the one at index i just when it passes more than i of them.
     combinations = ", ".join(
-        f"named_struct('spike_factor', cast({spike} AS decimal(4,2)), 'min_agencies', {count}, "
-        f"'inflation_factor', cast({inflation} AS decimal(4,2)), "
-        f"'flagged', int(spikes > {i}) + int(counts > {j}) + int(inflations > {k}) >= {rules.flag_score})"
-        for (i, spike), (j, count), (k, inflation) in product(*map(enumerate, (spikes, counts, inflations)))
+        f"struct(cast({spike} AS decimal(4,2)) AS spike_factor, {count} AS min_agencies, "
+        f"cast({inflation} AS decimal(4,2)) AS inflation_factor, "
+        f"int(spikes_passed > {i}) + int(counts_passed > {j}) + int(inflations_passed > {k}) AS anomaly_score)"
+        for (i, spike), (j, count), (k, inflation) in product(*map(enumerate, grid))
     )
+    # An outcome without awards keeps every combination in the result even if nothing is flagged.
+    placeholder = awards.sparkSession.sql("SELECT 0L AS award_count")
     return (
-        outcomes.unionByName(placeholder, allowMissingColumns=True)
+        _thresholds_passed(awards, *grid, rules)
+        .unionByName(placeholder, allowMissingColumns=True)
         .selectExpr("vendor_name", "award_count", "total", f"inline(array({combinations}))")
-        .where("flagged OR award_count = 0")
+        .where(scoring.is_flagged(rules) | F.expr("award_count = 0"))
         .groupBy("spike_factor", "min_agencies", "inflation_factor")
         .agg(
             F.sum("award_count").alias("flagged_count"),
@@ -65,6 +53,30 @@ def threshold_sweep(
     )
 
 
+def _thresholds_passed(
+    awards: DataFrame, spikes: Sequence[float], counts: Sequence[int], inflations: Sequence[float], rules: Rules
+) -> DataFrame:
+    """Award totals per vendor and number of thresholds passed in each of the three rules."""
+
+    def number_of(conditions: Iterable[str]) -> Column:
+        return F.expr(" + ".join(f"int({condition})" for condition in conditions))
+
+    spike_limits = {f"spike_limit_{i}": scoring.spike_limit(factor) for i, factor in enumerate(spikes)}
+    inflation_limits = {f"inflation_limit_{i}": scoring.inflation_limit(factor) for i, factor in enumerate(inflations)}
+    compared = scoring.join_limits(
+        awards,
+        scoring.vendor_limits(awards, rules).withColumns(inflation_limits),
+        scoring.agency_limits(awards, rules).withColumns(spike_limits),
+    )
+    return totals_by(
+        compared,
+        "vendor_name",
+        number_of(f"exact_amount > {limit}" for limit in spike_limits).alias("spikes_passed"),
+        number_of(f"vendor_agency_count >= {count}" for count in counts).alias("counts_passed"),
+        number_of(f"exact_amount > {limit}" for limit in inflation_limits).alias("inflations_passed"),
+    )
+
+
 def semantics_gap(awards: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per agency, how far literal semantics distort counts and flagged spend against documented ones.
 
@@ -84,11 +96,11 @@ def semantics_gap(awards: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         join_on(scoring.agency_limits(awards, rules), all_time, ["agency_name"]),
     )
     points_short = f"{rules.flag_score} - int(exact_amount > all_time_limit) - flag_modification_inflation"
-    flagged_copies = F.expr(f"CASE WHEN {points_short} <= 0 THEN copies WHEN {points_short} = 1 THEN concentrated_copies ELSE 0 END")
+    flagged_copies = f"CASE greatest({points_short}, 0) WHEN 0 THEN copies WHEN 1 THEN concentrated_copies ELSE 0 END"
     flagged, copy_flagged = scoring.is_flagged(rules), F.expr("flagged_copies > 0")
     return (
         scoring.with_flags(compared, documented)
-        .withColumn("flagged_copies", flagged_copies)
+        .withColumn("flagged_copies", F.expr(flagged_copies))
         .withColumn("copied_spend", F.expr("exact_amount * flagged_copies"))
         .groupBy("agency_name")
         .agg(

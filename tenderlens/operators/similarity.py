@@ -11,7 +11,6 @@ from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tenderlens.sources.scratch import materialize
 

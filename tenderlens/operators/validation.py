@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.functions.json_text import decode_base64_text
+from tenderlens.functions.json_text import base64_text
 from tenderlens.functions.money import is_number
 from tenderlens.functions.times import iso_text, read_date
 from tenderlens.operators.relational import evaluate_once, join_on, with_json_object
@@ -24,6 +24,11 @@ VALID_MESSAGE = "Valid"
 PIPELINE_VERSION = "1.0"
 VALIDATION_STATUS = "passed"
 
+MESSAGE_KEY = ["shard", "sequence_number"]
+IS_ADDRESSED = "shard IS NOT NULL AND sequence_number IS NOT NULL"
+# These columns order the deliveries of one message from first to last.
+DELIVERY_ORDER = ("received_at", "batch_id", "record_index")
+
 
 def unpack(batches: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per delivered message, with its place in the batch and on its shard.
@@ -40,25 +45,17 @@ def unpack(batches: DataFrame, keep_empty: bool = False) -> DataFrame:
     )
 
 
-def as_batches(messages: DataFrame, batch_id: str, received_at: str) -> DataFrame:
-    """Wrap rows of ``shard``, ``sequence_number``, ``key`` and binary ``value`` as deliveries of one message."""
-    body = "struct(string(key) AS partition_key, string(sequence_number) AS sequence_number, base64(value) AS data)"
-    return messages.selectExpr(
-        f"bigint({batch_id}) AS batch_id",
-        f"{received_at} AS received_at",
-        f"array(struct(concat(shard, ':', sequence_number) AS event_id, {body} AS kinesis)) AS records",
-    )
-
-
 def decode(messages: DataFrame) -> DataFrame:
     """Add the ``payload`` text, ``is_decodable`` and the award fields as text; null if absent."""
-    payload = F.when(F.expr("shard IS NOT NULL AND sequence_number IS NOT NULL"), decode_base64_text(F.col("data")))
-    parsed = with_json_object(messages.withColumn("payload", payload), "award", F.col("payload"), text_fields(AWARD_FIELDS))
+    decoded = evaluate_once(messages, _bytes=F.expr(f"if({IS_ADDRESSED}, try_to_binary(data, 'base64'), NULL)"))
+    texts = decoded.withColumn("payload", base64_text(F.col("data"), F.col("_bytes")))
+    parsed = with_json_object(texts, "award", F.col("payload"), text_fields(AWARD_FIELDS))
     fields = (f"award.{name}" for name in AWARD_FIELDS)
-    return parsed.selectExpr("*", "award IS NOT NULL AS is_decodable", *fields).drop("award")
+    return parsed.selectExpr("*", "award IS NOT NULL AS is_decodable", *fields).drop("_bytes", "award")
 
 
 def _fault(code: str, field: str = "") -> str:
+    """SQL for the struct that describes one fault."""
     message = FAULT_MESSAGES[code] + field
     return f"struct('{code}' AS error_code, nullif('{field}', '') AS error_field, '{message}' AS message)"
 
@@ -75,9 +72,9 @@ def required_field_fault() -> Column:
 
 def amount_fault() -> Column:
     """An amount that is no decimal number, or not above 0."""
-    too_low = F.expr(f"if(try_cast(award_amount AS double) > 0, NULL, {_fault('amount_not_positive', 'award_amount')})")
-    no_number = F.expr(_fault("amount_not_numeric", "award_amount"))
-    return F.when(is_number(F.col("award_amount")), too_low).otherwise(no_number)
+    too_low, no_number = (_fault(code, "award_amount") for code in ("amount_not_positive", "amount_not_numeric"))
+    fault_of_number = F.expr(f"if(try_cast(award_amount AS double) > 0, NULL, {too_low})")
+    return F.when(is_number(F.col("award_amount")), fault_of_number).otherwise(F.expr(no_number))
 
 
 def date_fault() -> Column:
@@ -117,7 +114,7 @@ def tag(accepted: DataFrame) -> DataFrame:
         {
             "pipeline_version": F.lit(PIPELINE_VERSION),
             "validation_status": F.lit(VALIDATION_STATUS),
-            "processing_timestamp": iso_text("received_at"),
+            "processing_timestamp": iso_text(F.col("received_at")),
         }
     )
 
@@ -131,6 +128,15 @@ def outcome_counts(checked: DataFrame) -> DataFrame:
     )
 
 
+def daily_reject_reasons(checked: DataFrame) -> DataFrame:
+    """Rejected messages per day and reason, with the batches that held them, to tell a burst from a trickle."""
+    return (
+        checked.where("NOT is_valid")
+        .groupBy(F.expr("date(received_at) AS processing_day"), "error_code", "error_field")
+        .agg(F.count("*").alias("reject_count"), F.count_distinct("batch_id").alias("batch_count"))
+    )
+
+
 def shard_key_load(batches: DataFrame) -> DataFrame:
     """Messages and data volume per shard and key, with each key's share and rank within its shard.
 

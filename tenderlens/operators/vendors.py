@@ -26,7 +26,7 @@ def name_variants(awards: DataFrame) -> DataFrame:
         F.count("*").alias("variant_count"),
         F.expr("min(struct(-award_count, vendor_name)).vendor_name AS preferred_name"),
     )
-    return names.join(keys.where("variant_count > 1"), "name_key").select(
+    return join_on(names, keys.where("variant_count > 1"), ["name_key"], "inner").select(
         "vendor_name", "name_key", "award_count", "variant_count", "preferred_name"
     )
 
@@ -50,7 +50,7 @@ def identity_clusters(awards: DataFrame) -> DataFrame:
         .distinct()
     )
     shared = holdings.groupBy(*CONTRACT_KEY).agg(F.min("a").alias("b"), F.count("*").alias("holders"))
-    links = holdings.join(shared.where("holders > 1"), list(CONTRACT_KEY))
+    links = join_on(holdings, shared.where("holders > 1"), CONTRACT_KEY, "inner")
     components = connected_components(links).withColumnRenamed("node", "name_key")
     members = materialize(
         names.join(components, "name_key", "left").withColumn("component", F.coalesce("component", "name_key"))
@@ -60,7 +60,7 @@ def identity_clusters(awards: DataFrame) -> DataFrame:
         F.count("*").alias("cluster_size"),
         F.sum("award_count").alias("cluster_awards"),
     )
-    return members.join(clusters, "component").select("vendor_name", "cluster_name", "cluster_size", "cluster_awards")
+    return join_on(members.select("vendor_name", "component"), clusters, ["component"]).drop("component")
 
 
 def agency_vendor_share(awards: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ from tenderlens.sources import catalog, raw_folder
 from tenderlens.sources.datasets import Dataset
 
 COLUMN_ENTRY = "column_name string, old_type string, new_type string, deprecated boolean, change string"
-PARTITION_ENTRY = "partition_path string, file_count bigint, last_modified timestamp_ntz, deprecated boolean, change string"
+PARTITION_ENTRY = (
+    "partition_path string, file_count bigint, last_modified timestamp_ntz, deprecated boolean, change string"
+)
 MAX_TABLE_COLUMNS = 10_000
 
 # Objects and arrays are declared as strings, and show their JSON text.
@@ -42,9 +44,8 @@ class Crawler:
 
     def crawl(self, folder: str, database: str, name: str = "raw_awards") -> str:
         """Register the raw ``folder`` as a JSON table that skips corrupt lines, and return its SQL name."""
-        objects = raw_folder.read_objects(self.spark, folder)
-        columns = _table_columns(self.sync_columns(objects))
-        self.sync_partitions(objects.select("object_key", "modified_at").distinct())
+        columns = _table_columns(self.sync_columns(raw_folder.read_objects(self.spark, folder)))
+        self.sync_partitions(raw_folder.list_files(self.spark, folder))
 
         table = catalog.quoted(database, name)
         partitions = [StructField(level, StringType()) for level in RAW_PARTITIONS]

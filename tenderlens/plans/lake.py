@@ -9,9 +9,7 @@ from tenderlens.plans.run_log import RunLog
 from tenderlens.plans.scoring_job import layer, run_scoring
 from tenderlens.plans.warehouse import Warehouse
 from tenderlens.rules import DEFAULT_RULES, Rules
-from tenderlens.schemas import AWARD_FIELDS
 from tenderlens.sources import catalog, raw_folder
-from tenderlens.sources.scratch import materialize
 from tenderlens.streaming.ingest import Ingest
 
 
@@ -42,22 +40,18 @@ class Lake:
     def feed_to_warehouse(
         self, pages: DataFrame, run_id: str, rules: Rules = DEFAULT_RULES, source: str = DEFAULT_SOURCE
     ) -> DataFrame:
-        """Publish ``pages``, validate and land them, score the raw layer and load the warehouse. Returns the metrics."""
+        """Publish ``pages``, land them, score the raw layer and load the warehouse. Returns the run's metrics."""
         with self.run_log.track(run_id) as counts:
             publication = publish(pages, f"{self.root}/messages", source, run_id=run_id)
             counts["messages_published"] = publication.messages_sent
-
-            validator = self.validator(run_id)
-            validator.catch_up(deliveries(self.spark, publication))
-            landed, quarantined = validator.batch_outcomes().selectExpr("sum(success_count)", "sum(error_count)").first()
-            counts |= {"messages_landed": landed or 0, "messages_quarantined": quarantined or 0}
+            counts |= self.validator(run_id).catch_up(deliveries(self.spark, publication)).totals()
 
             counts |= self._crawl_and_score(run_id, rules)
             self.register_layers()
 
             self.warehouse.load(self.processed.read(), run_id)
             self.warehouse.create_views(rules)
-            counts |= {"rows_loaded": self.warehouse.read().count(), "rows_refused": self.warehouse.refused.read().count()}
+            counts |= self.warehouse.totals()
         return self.run_log.report(run_id)
 
     def validator(self, run_id: str) -> Ingest:
@@ -72,7 +66,7 @@ class Lake:
 
     def _crawl_and_score(self, run_id: str, rules: Rules) -> dict[str, int]:
         self.crawler.crawl(self.raw, self.database)
-        # Scoring reads its input several times, so the JSON is parsed once into columns.
-        records = materialize(raw_folder.read_records(self.spark, self.raw).select("object_key", "is_corrupt", *AWARD_FIELDS))
-        report = run_scoring(records.where("NOT is_corrupt"), self.processed.root, self.curated.root, rules, run_id=run_id)
-        return report.metrics() | {"files_corrupt": records.where("is_corrupt").count()}
+        records = raw_folder.stage_records(self.spark, self.raw)
+        readable, corrupt = records.where("NOT is_corrupt"), records.where("is_corrupt")
+        report = run_scoring(readable, self.processed.root, self.curated.root, rules, run_id=run_id)
+        return report.metrics() | {"files_corrupt": corrupt.count()}

@@ -1,14 +1,18 @@
 """The producer: turn saved feed pages into award messages keyed by agency."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenderlens.operators.feed import DEFAULT_SOURCE, keyed_messages, publishable_awards
-from tenderlens.operators.validation import as_batches
 from tenderlens.sources.datasets import Dataset
+from tenderlens.sources.deliveries import as_batches
 from tenderlens.sources.tables import stream_parquet
 
+log = logging.getLogger(__name__)
+
 MESSAGE = (
     "fetch_id bigint, result_index int, fetched_at timestamp_ntz, key string, value binary, "
     "sequence_number string, shard string"
@@ -33,9 +37,12 @@ def publish(
     """Publish the awards of all good pages. Bad pages and amounts are skipped; a ``run_id`` publishes once."""
     messages = outbox(pages.sparkSession, messages_folder)
     commit = messages.append(keyed_messages(publishable_awards(pages, source), shards), run_id)
-    return Publication(messages.read_commit(commit).count(), messages.folder(commit))
+    publication = Publication(messages.read_commit(commit).count(), messages.folder(commit))
+    log.info("Sent %d messages to %s", *publication)
+    return publication
 
 
 def deliveries(spark: SparkSession, publication: Publication) -> DataFrame:
     """A publication as a stream for the validator. Each message is delivered at the time of its fetch."""
-    return as_batches(stream_parquet(spark, publication.folder, MESSAGE), batch_id="fetch_id", received_at="fetched_at")
+    messages = stream_parquet(spark, publication.folder, MESSAGE)
+    return as_batches(messages, batch_id=F.col("fetch_id"), received_at=F.col("fetched_at"))

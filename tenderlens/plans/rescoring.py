@@ -15,7 +15,9 @@ from tenderlens.schemas import FLAG_COLUMNS, LAYER_ROW
 from tenderlens.sources.datasets import Dataset, date_filter
 from tenderlens.sources.scratch import materialize
 
-FLAG_CHANGE = "object_key string, contract_id string, award_date date, old_score int, new_score int, curated_change string"
+FLAG_CHANGE = (
+    "object_key string, contract_id string, award_date date, old_score int, new_score int, curated_change string"
+)
 
 _FLAGS = ", ".join(FLAG_COLUMNS)
 _BASELINES = "window_count, window_total, vendor_agency_count"

@@ -11,7 +11,7 @@ from tenderlens.sources.datasets import KeyedDataset, last_write_wins
 
 
 class RunLog:
-    """Holds one outcome per run. A run that fails and succeeds after a restart counts as a success."""
+    """Holds one outcome per run. A restart replaces it, so a run that fails and then succeeds is one success."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -43,4 +43,4 @@ class RunLog:
     def _record(self, run_id: str, counts: Mapping[str, int], outcome: str) -> None:
         metrics = F.create_map(*(F.lit(part) for entry in {**counts, outcome: 1}.items() for part in entry))
         row = self.spark.range(1, numPartitions=1).select(F.lit(run_id), F.current_timestamp(), metrics)
-        self.runs.upsert(row.toDF(*self.runs.schema.names), f"{run_id}.{outcome}")
+        self.runs.upsert(row.toDF(*self.runs.schema.names))

@@ -1,5 +1,6 @@
 """The scoring job: clean the raw layer, score every award, and write the processed and curated layers."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from tenderlens.rules import DEFAULT_RULES, Rules
 from tenderlens.schemas import LAYER_ROW
 from tenderlens.sources.datasets import Commit, Dataset
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ScoringReport:
@@ -50,7 +53,22 @@ def write_curated(
     scored: DataFrame, curated: Dataset, rules: Rules = DEFAULT_RULES, append: bool = False, run_id: str | None = None
 ) -> Commit:
     """Write the flagged awards to the curated layer. If there are none, no data file is written."""
-    return (curated.append if append else curated.replace)(by_award_date(scored.where(scoring.is_flagged(rules))), run_id)
+    flagged = by_award_date(scored.where(scoring.is_flagged(rules)))
+    return (curated.append if append else curated.replace)(flagged, run_id)
+
+
+def write_layers(
+    raw: DataFrame,
+    processed: Dataset,
+    curated: Dataset,
+    rules: Rules = DEFAULT_RULES,
+    append: bool = False,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Clean and score raw records into both layers, and return this run's rows of the processed one."""
+    written = processed.read_commit(write_processed(clean(raw), processed, rules, append, run_id))
+    write_curated(written, curated, rules, append, run_id)
+    return written
 
 
 def run_scoring(
@@ -61,17 +79,17 @@ def run_scoring(
     append: bool = False,
     run_id: str | None = None,
 ) -> ScoringReport:
-    """Score all of ``raw`` into both layers.
+    """Score all of ``raw`` into both layers, and count what was read and written.
 
     A new award moves its vendor's mean and so the scores of older awards. A run therefore scores
     everything and replaces the layers. With ``append`` it adds its rows to those of earlier runs
     instead. A restart under the same ``run_id`` skips the layers that were already written.
     """
     processed, curated = (layer(raw.sparkSession, folder) for folder in (processed_folder, curated_folder))
-    written = processed.read_commit(write_processed(clean(raw), processed, rules, append, run_id))
-    write_curated(written, curated, rules, append, run_id)
+    written = write_layers(raw, processed, curated, rules, append, run_id)
 
-    found = dict(written.groupBy("anomaly_score").count().collect())
-    per_score = tuple(found.get(points, 0) for points in range(4))
+    per_score = tuple(written.selectExpr(*(f"count_if(anomaly_score = {points})" for points in range(4))).first())
     rows_read, rows_cleaned = cleaning_counts(raw).first()
-    return ScoringReport(rows_read, rows_cleaned, sum(per_score), sum(per_score[rules.flag_score :]), per_score)
+    report = ScoringReport(rows_read, rows_cleaned, sum(per_score), sum(per_score[rules.flag_score :]), per_score)
+    log.info("Scored into %s: %s", processed.root, report.metrics())
+    return report

@@ -77,15 +77,16 @@ class Warehouse:
         self.refused = Dataset(spark, f"{folder}/refused", f"{row}, too_long string")
 
     def create(self) -> None:
-        """Create the database and the empty table, if absent."""
+        """Create the database and the table, if absent. The table shows the last load, or nothing."""
         catalog.create_database(self.spark, self.database, f"{self.folder}/database")
         if catalog.external_location(self.spark, self.table):
             return
         limited = COLUMN_TYPES | {name: f"varchar({limit})" for name, limit in WAREHOUSE_LENGTHS.items()}
         columns = ", ".join(f"{name} {kind}" for name, kind in limited.items())
-        empty = f"{self.folder}/empty"
+        last_load, empty = self.loads.live_commits(), f"{self.folder}/empty"
         files.make_folder(self.spark, empty)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({columns}) USING parquet LOCATION {catalog.literal(empty)}")
+        location = catalog.literal(self.loads.folder(last_load[0]) if last_load else empty)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({columns}) USING parquet LOCATION {location}")
 
     def load(self, processed: DataFrame, run_id: str | None = None) -> None:
         """Make the stored scored awards that fit the table's content, and quarantine the others.
@@ -109,6 +110,22 @@ class Warehouse:
             definition = query.format(table=self.table, rules=rules, total=MONEY_TOTAL)
             self.spark.sql(f"CREATE OR REPLACE VIEW {catalog.quoted(self.database, name)} AS {definition}")
 
+    def totals(self) -> dict[str, int]:
+        """The rows that the last load took and refused, by metric name."""
+        return {"rows_loaded": self.read().count(), "rows_refused": self.refused.read().count()}
+
+    def column_usage(self) -> DataFrame:
+        """For each text column: its length limit, how many rows fill it, and its longest value."""
+        limits = F.create_map(*(F.lit(part) for entry in WAREHOUSE_LENGTHS.items() for part in entry))
+        return (
+            self.read()
+            .select(*(F.length(name).alias(name) for name in WAREHOUSE_LENGTHS))
+            .unpivot([], None, "column_name", "length")
+            .groupBy("column_name")
+            .agg(F.count("length").alias("filled_count"), F.max("length").alias("max_length"))
+            .withColumn("length_limit", limits[F.col("column_name")])
+        )
+
     def read(self, name: str = "contract_awards") -> DataFrame:
         """The table, or one of the views."""
         return self.spark.table(catalog.quoted(self.database, name))

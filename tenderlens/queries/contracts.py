@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderlens.operators import contracts
+from tenderlens.operators import contracts, red_flags
 from tenderlens.operators.scoring import score
 from tenderlens.plans.contract_table import contract_table, upsert_contracts
 from tenderlens.queries.inputs import cleaned_awards, raw_loads
@@ -33,3 +33,13 @@ def contract_amount_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contract awards of the bulk export that were lost on the way or landed with another amount."""
     return contracts.coverage_gaps(read_table(spark, tables_dir, "award_listings"), cleaned_awards(spark, tables_dir))
+
+
+def split_award_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks in which an agency's contracts with one vendor each stay below 250,000 but reach it together."""
+    return red_flags.split_awards(contracts.current_contracts(cleaned_awards(spark, tables_dir)))
+
+
+def repeated_amount_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amounts that an agency gave the same vendor under several contract ids."""
+    return red_flags.repeated_amounts(contracts.current_contracts(cleaned_awards(spark, tables_dir)))

@@ -29,9 +29,9 @@ def feed_page_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_results_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every element of every good page, with the requested fields as the feed sent them."""
-    fields = {name: feed.feed_value(feed_name) for name, feed_name in feed.FEED_FIELDS.items()}
+    fields = (f"{feed.feed_value(feed_name)} AS {name}" for name, feed_name in feed.FEED_FIELDS.items())
     elements = feed.explode_results(read_table(spark, tables_dir, "feed_pages")).selectExpr(
-        "fetch_id", "result_index", "award IS NOT NULL AS is_object", *(f"{text} AS {name}" for name, text in fields.items())
+        "fetch_id", "result_index", "award IS NOT NULL AS is_object", *fields
     )
     return elements.withColumn("award_amount", read_number(F.col("award_amount")))
 

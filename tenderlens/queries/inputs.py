@@ -43,7 +43,7 @@ def scratch_database() -> str:
 
 def with_instants(rows: DataFrame) -> DataFrame:
     """Show every zoneless UTC time as an ordinary timestamp."""
-    return rows.withColumns({name: utc_instant(name) for name, kind in rows.dtypes if kind == "timestamp_ntz"})
+    return rows.withColumns({name: utc_instant(F.col(name)) for name, kind in rows.dtypes if kind == "timestamp_ntz"})
 
 
 def landed_view(records: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlens.functions.money import spend
 from tenderlens.operators import reports
 from tenderlens.operators.cleaning import cleaning_counts
 from tenderlens.operators.scoring import is_flagged
 from tenderlens.plans.lake import Lake
 from tenderlens.plans.rescoring import rescore
-from tenderlens.plans.scoring_job import run_scoring, write_curated, write_processed
+from tenderlens.plans.scoring_job import run_scoring, write_curated, write_layers, write_processed
+from tenderlens.plans.warehouse import Warehouse
 from tenderlens.queries.inputs import LAST_FULL_QUARTER, cleaned_awards, raw_loads, scored_awards, scratch_database
 from tenderlens.rules import Rules
 from tenderlens.schemas import LAYER_ROW, SCORED_COLUMNS
@@ -27,11 +29,15 @@ def _score(spark: SparkSession, tables_dir: str, rules: Rules) -> DataFrame:
     return lake.processed.read().select(*SCORED_COLUMNS)
 
 
-def _warehouse_view(spark: SparkSession, tables_dir: str, view: str) -> DataFrame:
+def _loaded_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     warehouse = _scratch_lake(spark).warehouse
     warehouse.load(materialize(scored_awards(spark, tables_dir).select(*LAYER_ROW.names)))
     warehouse.create_views()
-    return warehouse.read(view)
+    return warehouse
+
+
+def _rows_per_folder(layer: DataFrame) -> DataFrame:
+    return layer.groupBy("award_date").agg(F.count("*").alias("row_count"), spend().alias("total_spend"))
 
 
 def score_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,6 +66,20 @@ def curated_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curated.read().select(*SCORED_COLUMNS)
 
 
+def processed_parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the processed layer, and total the rows and spend in each of its date folders."""
+    processed = _scratch_lake(spark).processed
+    write_processed(cleaned_awards(spark, tables_dir), processed)
+    return _rows_per_folder(processed.read())
+
+
+def curated_parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the curated layer, and total the rows and spend in each of its date folders."""
+    curated = _scratch_lake(spark).curated
+    write_curated(scored_awards(spark, tables_dir), curated)
+    return _rows_per_folder(curated.read())
+
+
 def lake_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the processed layer as ``contracts`` and break down one quarter's spending by agency."""
     lake = _scratch_lake(spark)
@@ -74,7 +94,7 @@ def rerun_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = _scratch_lake(spark)
     earlier, _ = raw_loads(spark, tables_dir)
     for run_id, raw in (("first", earlier), ("second", read_table(spark, tables_dir, "raw_awards"))):
-        run_scoring(raw, lake.processed.root, lake.curated.root, append=True, run_id=run_id)
+        write_layers(raw, lake.processed, lake.curated, append=True, run_id=run_id)
     return lake.processed.read().select(*SCORED_COLUMNS)
 
 
@@ -82,7 +102,7 @@ def incremental_rescore(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the latest load into layers scored without it, and list the awards that are new or change flags."""
     lake = _scratch_lake(spark)
     earlier, latest = raw_loads(spark, tables_dir)
-    run_scoring(earlier, lake.processed.root, lake.curated.root)
+    write_layers(earlier, lake.processed, lake.curated)
     return rescore(latest, lake.processed.root, lake.curated.root, f"{lake.root}/changes", run_id="latest")
 
 
@@ -94,14 +114,24 @@ def warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.warehouse.read()
 
 
+def warehouse_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create and fill the warehouse table, and show how close each text column comes to its length limit."""
+    return _loaded_warehouse(spark, tables_dir).column_usage()
+
+
+def warehouse_refusals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scored awards that the warehouse load quarantines, each with the column that is too long."""
+    return _loaded_warehouse(spark, tables_dir).refused.read()
+
+
 def view_anomaly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The warehouse view of total and flagged awards and spend per agency."""
-    return _warehouse_view(spark, tables_dir, "anomaly_summary")
+    return _loaded_warehouse(spark, tables_dir).read("anomaly_summary")
 
 
 def view_vendor_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The warehouse view of vendors with scoring awards from three or more agencies."""
-    return _warehouse_view(spark, tables_dir, "vendor_concentration")
+    return _loaded_warehouse(spark, tables_dir).read("vendor_concentration")
 
 
 def crawl_and_score_run(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ def raw_json_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw object with its folder values and declared fields. Corrupt ones are quarantined and marked."""
     routed = route_raw_objects(read_table(spark, tables_dir, "raw_objects"), scratch_folder(spark, "scan"))
-    return routed.accepted.union(routed.rejected).drop("body").withColumn("award_amount", read_number(F.col("award_amount")))
+    records = routed.accepted.union(routed.rejected).drop("body")
+    return records.withColumn("award_amount", read_number(F.col("award_amount")))
 
 
 def raw_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:

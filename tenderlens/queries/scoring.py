@@ -17,6 +17,11 @@ def cast_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.cast_columns(read_table(spark, tables_dir, "raw_awards")).select(*cleaning.CLEAN_COLUMNS)
 
 
+def clean_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each raw record, whether cleaning keeps it or why it is dropped."""
+    return cleaning.cleaning_verdicts(read_table(spark, tables_dir, "raw_awards"))
+
+
 def clean_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed records with an id and a positive amount, on which all scoring rests."""
     return cleaned_awards(spark, tables_dir).select(*cleaning.CLEAN_COLUMNS)
@@ -66,6 +71,11 @@ def flag_modification_inflation(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def vendor_week_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each award once, with the number of agencies that its vendor has in the award's own week."""
+    return scored_awards(spark, tables_dir).select("object_key", "vendor_name", "vendor_agency_count")
+
+
 def vendor_week_join_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The copies that literal semantics make of each award, one per week number of its vendor."""
     return scoring.score(cleaned_awards(spark, tables_dir), LITERAL_RULES).select(

@@ -4,7 +4,8 @@ FROM (
     SELECT function_name, run, min(window_start) AS alarm_start, max(window_end) AS alarm_end,
         count(*)::INT AS period_count, sum(errors)::BIGINT AS total_errors, max(errors) AS peak_errors
     FROM (
-        SELECT *, epoch(window_start) - 300 * row_number() OVER (PARTITION BY function_name ORDER BY window_start) AS run
+        SELECT *,
+            epoch(window_start) - 300 * row_number() OVER (PARTITION BY function_name ORDER BY window_start) AS run
         FROM stream_error_alarm
         WHERE breached
     )

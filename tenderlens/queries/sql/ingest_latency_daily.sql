@@ -9,7 +9,8 @@ FROM (
         SELECT landed_on,
             CASE WHEN regexp_full_match(processing_timestamp, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?')
                     THEN epoch_us(try_cast(processing_timestamp AS TIMESTAMP))
-                WHEN regexp_full_match(processing_timestamp, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)')
+                WHEN regexp_full_match(processing_timestamp,
+                        '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)')
                     THEN epoch_us(try_cast(processing_timestamp AS TIMESTAMPTZ))
             END - epoch_us(ingestion_timestamp) AS latency
         FROM typed

@@ -12,7 +12,8 @@ FROM (
         count(*) OVER quarter AS window_count,
         sum(cents) OVER vendor AS vendor_cents,
         count(*) OVER vendor AS vendor_count,
-        CASE WHEN vendor_name IS NULL THEN 0 ELSE count(DISTINCT agency_name) OVER vendor_week END AS vendor_agency_count
+        CASE WHEN vendor_name IS NULL THEN 0 ELSE count(DISTINCT agency_name) OVER vendor_week END
+            AS vendor_agency_count
     FROM scoring_input
     WINDOW quarter AS (
             PARTITION BY run, agency_name ORDER BY award_date - DATE '1970-01-01'

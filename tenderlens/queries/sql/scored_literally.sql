@@ -13,5 +13,7 @@ FROM (
     WINDOW agency AS (PARTITION BY agency_name), vendor AS (PARTITION BY vendor_name)
 ) AS awards
 LEFT JOIN (
-    SELECT vendor_name, count(DISTINCT agency_name) AS agencies FROM cleaned GROUP BY vendor_name, weekofyear(award_date)
+    SELECT vendor_name, count(DISTINCT agency_name) AS agencies
+    FROM cleaned
+    GROUP BY vendor_name, weekofyear(award_date)
 ) AS weeks USING (vendor_name)

@@ -1,5 +1,6 @@
 -- uses: first_deliveries, cleaned
-SELECT shard, sequence_number, received_at, contract_id, agency_name, vendor_name, cents / 100 AS award_amount, award_date,
+SELECT shard, sequence_number, received_at, contract_id, agency_name, vendor_name,
+    cents / 100 AS award_amount, award_date,
     (cents * (quarter.awards + 1) > 3 * (quarter.total + cents))::INT AS flag_award_spike,
     (other_agencies + 1 >= 3)::INT AS flag_vendor_concentration,
     (2 * cents * (vendor.awards + 1) > 3 * (vendor.total + cents))::INT AS flag_modification_inflation,

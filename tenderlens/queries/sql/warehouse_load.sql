@@ -1,9 +1,2 @@
--- uses: scored
-SELECT contract_id, agency_name, vendor_name, amount AS award_amount, award_date, contract_type, naics_code,
-    anomaly_score, flag_award_spike, flag_vendor_concentration, flag_modification_inflation,
-    (((2 * window_cents + window_count) // (2 * window_count))::DECIMAL(30, 0) * 0.01)::DECIMAL(18, 2)
-        AS agency_90day_avg,
-    vendor_agency_count::INT AS vendor_agency_count, ingestion_timestamp
-FROM scored
-WHERE (length(contract_id) > 50 OR length(agency_name) > 255 OR length(vendor_name) > 255
-    OR length(contract_type) > 100 OR length(naics_code) > 20) IS NOT TRUE
+-- uses: warehouse_rows
+SELECT * EXCLUDE (too_long) FROM warehouse_rows WHERE too_long IS NULL

@@ -6,13 +6,13 @@ from tenderlens.operators.history import History
 from tenderlens.operators.validation import unpack
 from tenderlens.queries.inputs import cleaned_awards, landed_view, with_instants
 from tenderlens.sources.scratch import scratch_folder
-from tenderlens.sources.tables import stream_table
+from tenderlens.sources.tables import stream_table, table_path
 from tenderlens.streaming.agency_baseline import AgencyBaseline
 from tenderlens.streaming.alarms import ErrorAlarm, RejectAlarm
 from tenderlens.streaming.anomaly_alerts import AnomalyAlerts
 from tenderlens.streaming.concentration import ConcentrationWatch
 from tenderlens.streaming.contract_state import ContractState
-from tenderlens.streaming.ingest import Ingest
+from tenderlens.streaming.ingest import run_ingest
 from tenderlens.streaming.job import StreamJob
 from tenderlens.streaming.positions import ShardPositions
 from tenderlens.streaming.redeliveries import RedeliveryFilter
@@ -34,7 +34,8 @@ def stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate and land the award stream, and show the raw layer."""
     root = scratch_folder(spark, "ingest")
-    return landed_view(_caught_up(Ingest(spark, f"{root}/validator", f"{root}/raw"), tables_dir))
+    validator = run_ingest(spark, table_path(tables_dir, "stream_batches"), f"{root}/validator", f"{root}/raw")
+    return landed_view(validator.result())
 
 
 def stream_error_alarm(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,6 +66,11 @@ def batch_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_instants(validation.outcome_counts(validation.validate(_messages(spark, tables_dir, keep_empty=True))))
 
 
+def reject_reason_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why messages were rejected, day by day."""
+    return validation.daily_reject_reasons(validation.validate(_messages(spark, tables_dir)))
+
+
 def shard_key_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which agency keys load each shard."""
     return validation.shard_key_load(read_table(spark, tables_dir, "stream_batches"))

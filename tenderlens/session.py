@@ -3,16 +3,18 @@
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# Jobs run unattended, and noting the Python line behind every column slows down building a plan.
+STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 # No result depends on these; they only help large runs. Whatever the cluster sets wins.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -22,8 +24,7 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(app_name: str = "tenderlens", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with ``settings``, and with the recommended value for everything left unset."""
-    conf = SparkConf().setAppName(app_name).set("spark.ui.enabled", "false").setAll(list((settings or {}).items()))
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     chosen = spark.conf.getAll
     for name, value in RECOMMENDED_SETTINGS.items():
         if name not in chosen:

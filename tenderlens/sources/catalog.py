@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tenderlens.session import sql_settings
 from tenderlens.sources import files
 from tenderlens.sources.datasets import COMMIT, Dataset
 
@@ -45,7 +46,7 @@ def register_folder(
     partitions: Sequence[StructField],
     options: Mapping[str, str] | None = None,
 ) -> None:
-    """Create or update a partitioned table over ``folder`` and register every partition in it."""
+    """Create or update a partitioned table over ``folder``, with exactly the partitions that the folder has."""
     folder = files.qualified(spark, folder)
     fields = [*columns, *partitions]
     location = external_location(spark, table)
@@ -56,7 +57,9 @@ def register_folder(
         f"CREATE TABLE IF NOT EXISTS {table} ({_declared(fields)}) USING {file_format} OPTIONS ({settings}) "
         f"PARTITIONED BY ({', '.join(quoted(field.name) for field in partitions)})"
     )
-    spark.catalog.recoverPartitions(table)
+    # The statistics would take one task per partition, and no query uses them.
+    with sql_settings(spark, {"spark.sql.hive.gatherFastStats": "false"}):
+        spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
 
 
 def _declared(fields: Sequence[StructField]) -> str:

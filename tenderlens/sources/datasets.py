@@ -100,12 +100,6 @@ class Dataset:
         """The plain Parquet folder that holds a write's files."""
         return f"{self.root}/{COMMIT}={commit.name}"
 
-    def superseded_folders(self) -> list[str]:
-        """Folders of replaced or abandoned writes. No new reader will open them."""
-        live = [f"{COMMIT}={commit.name}" for commit in self.live_commits()]
-        present = sorted(files.names_descending(self.spark, f"{self.root}/{COMMIT}=*"))
-        return [f"{self.root}/{name}" for name in present if live and name < live[-1] and name not in live]
-
     def live_filter(self, live: Sequence[Commit]) -> str:
         """A SQL condition on the folder columns that selects the current content from all files."""
         names = ", ".join(f"'{commit.name}'" for commit in live)
@@ -153,12 +147,20 @@ class Dataset:
         return f"{number:08d}_{uuid.uuid4().hex[:8]}"
 
 
+def superseded_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders of a dataset's replaced or abandoned writes. No new reader will open them."""
+    dataset = Dataset(spark, root, StructType())
+    live = [f"{COMMIT}={commit.name}" for commit in dataset.live_commits()]
+    present = sorted(files.names_descending(spark, f"{dataset.root}/{COMMIT}=*"))
+    return [f"{dataset.root}/{name}" for name in present if live and name < live[-1] and name not in live]
+
+
 class KeyedDataset(Dataset):
     """A table with one row per key, updated by appending the changed rows.
 
     An upsert costs as much as its changes, not as much as the table. ``merge`` reduces the rows of
-    several writes to one per key when the table is read, and after ``compact_after`` writes its
-    result is stored so that reading stays cheap.
+    several writes to one per key when the table is read. After ``compact_after`` writes its result
+    is stored, in the order of ``sort_by``, so that reading stays cheap.
     """
 
     def __init__(
@@ -167,10 +169,13 @@ class KeyedDataset(Dataset):
         root: str,
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame],
+        partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
         compact_after: int = 24,
     ):
-        super().__init__(spark, root, schema)
+        super().__init__(spark, root, schema, partition_by)
         self.merge = merge
+        self.sort_by = sort_by
         self.compact_after = compact_after
 
     def upsert(self, changes: DataFrame, label: str | None = None) -> Commit:
@@ -181,7 +186,10 @@ class KeyedDataset(Dataset):
 
     def compact(self) -> None:
         """Store the merged rows as the new content."""
-        self.replace(self.read())
+        rows = self.read()
+        if self.sort_by:
+            rows = rows.repartitionByRange(*self.sort_by).sortWithinPartitions(*self.sort_by)
+        self.replace(rows)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """One row per key. ``narrow`` may pick keys beforehand, so that only those are merged."""

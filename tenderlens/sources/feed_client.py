@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlens.operators.feed import CONTRACT_TYPE_CODES, FEED_FIELDS, parse_pages
+from tenderlens.operators.feed import CONTRACT_TYPE_CODES, FEED_FIELDS, FeedRequest, parse_pages
 from tenderlens.operators.relational import first_per_key
 from tenderlens.schemas import INPUT_TABLES
 from tenderlens.sources.datasets import Dataset
@@ -67,6 +67,13 @@ class FeedClient:
             self.responses.append(parse_pages(fetched.withColumn("fetch_id", F.xxhash64(*tried.columns))))
             tried = tried.union(wanted.select(*tried.columns))
 
+    def pull_request(self, request: FeedRequest) -> DataFrame:
+        """Fetch the pages of one request. An equal request gets the same ``producer_id``, and so resumes."""
+        producer_id = F.xxhash64(F.lit(repr(request)))
+        pull = self.responses.spark.range(1).select(producer_id, F.lit(request.first_day), F.lit(request.as_of))
+        pages = self.pull(pull.toDF("producer_id", "first_day", "last_day"), request.type_codes, request.page_size)
+        return pages.where(F.col("producer_id") == producer_id)
+
     def pages(self) -> DataFrame:
         """For each page asked for so far, its answer or else its latest failure, ready for publishing."""
         best_first = [F.expr(_ANSWERED).desc(), F.desc("fetched_at")]
@@ -78,7 +85,8 @@ class FeedClient:
         extents = answered.where("outcome = 'ok'").groupBy("producer_id").agg(F.expr(reach).alias("last_page"))
         return (
             pulls.join(extents, "producer_id", "left")
-            .selectExpr("producer_id", "first_day", "last_day", "explode(sequence(1, greatest(last_page, 1))) AS page_no")
+            .withColumn("page_no", F.expr("explode(sequence(1, greatest(last_page, 1)))"))
+            .select("producer_id", "first_day", "last_day", "page_no")
             .join(answered, ["producer_id", "page_no"], "anti")
         )
 

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -17,17 +17,28 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the path exists and is a folder."""
     file_system, hadoop_path = _locate(spark, path)
     return file_system.isDirectory(hadoop_path)
 
 
-def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The names of everything that matches a glob, greatest first. Only those that are used leave the JVM."""
+def paths_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob, greatest first. Only those that are used leave the JVM."""
     file_system, hadoop_path = _locate(spark, pattern)
     sorted_statuses = file_system.globStatus(hadoop_path) or []
-    return (sorted_statuses[i].getPath().getName() for i in reversed(range(len(sorted_statuses))))
+    return (sorted_statuses[i].getPath().toString() for i in reversed(range(len(sorted_statuses))))
+
+
+def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The last part of each of :func:`paths_descending`."""
+    return (path.rpartition("/")[2] for path in paths_descending(spark, pattern))
 
 
 def is_smaller_than(spark: SparkSession, path: str, limit_bytes: int, limit_files: int = 64) -> bool:

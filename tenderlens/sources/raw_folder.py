@@ -1,9 +1,12 @@
 """The raw layer on disk: JSON records, one per line, in ``year=/month=/day=/shard=`` folders.
 
-Files are only ever added. A message that is delivered again in a later step, or a step that is
-replayed, adds a second line with the same origin, and :func:`read_records` keeps the latest.
+Files are only ever added. A message that is delivered again in a later step on the same day adds
+a second line with the same origin, and :func:`read_records` keeps the later one.
 """
 
+from datetime import date, timedelta
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,73 +14,90 @@ from tenderlens.functions.json_text import add_fields, on_one_line
 from tenderlens.functions.times import utc_clock
 from tenderlens.operators.raw_objects import ORIGIN, parse_records
 from tenderlens.operators.relational import first_per_key
-from tenderlens.schemas import RAW_FIELDS, RAW_PARTITIONS, TAG_FIELDS
+from tenderlens.operators.validation import DELIVERY_ORDER, MESSAGE_KEY
+from tenderlens.schemas import AWARD_FIELDS, RAW_FIELDS, RAW_PARTITIONS, TAG_FIELDS
 from tenderlens.session import many_folders
 from tenderlens.sources import files
+from tenderlens.sources.scratch import materialize
 
-_SHARD_FOLDERS = "year=[0-9][0-9][0-9][0-9]/month=[0-9][0-9]/day=[0-9][0-9]/shard=?*"
+_DAY_FOLDERS = "year=[0-9][0-9][0-9][0-9]/month=[0-9][0-9]/day=[0-9][0-9]"
 # Starts a packed line that was no JSON object, so that no lenient reader takes it for a record.
 _CORRUPT_MARK = "#corrupt "
 
 
-def land(tagged: DataFrame, folder: str) -> None:
-    """Add accepted messages under their processing day. The payload is kept whole, with the tags appended."""
-    latest_first = [F.desc("received_at"), F.desc("batch_id"), F.desc("record_index")]
+class LandingDays(NamedTuple):
+    """The landing days from ``first`` on and before ``end``; None leaves that side open."""
+
+    first: date | None = None
+    end: date | None = None
+
+    def holds(self, day_folder: str) -> bool:
+        """Whether a path that ends in ``year=/month=/day=`` is one of these days."""
+        day = "-".join(level.partition("=")[2] for level in day_folder.split("/")[-3:])
+        return (not self.first or day >= str(self.first)) and (not self.end or day < str(self.end))
+
+
+EVERY_DAY = LandingDays()
+
+
+def land(tagged: DataFrame, folder: str, resume: bool = False) -> None:
+    """Add accepted messages under their processing day. The payload is kept whole, with the tags appended.
+
+    With ``resume``, lines that an interrupted call has already written are not written again.
+    """
     daily = tagged.withColumn("landed_on", F.expr("date(received_at)"))
-    extras = F.struct(*TAG_FIELDS, F.struct("shard", "sequence_number", "batch_id", "record_index").alias(ORIGIN))
-    lines = first_per_key(daily, ["landed_on", "shard", "sequence_number"], latest_first).select(
-        on_one_line(add_fields(F.col("payload"), extras)).alias("value"),
+    latest = first_per_key(daily, ["landed_on", *MESSAGE_KEY], [F.desc(name) for name in DELIVERY_ORDER])
+    extras = F.struct(*TAG_FIELDS, F.struct(*MESSAGE_KEY, "batch_id", "record_index").alias(ORIGIN))
+    lines = latest.select(
+        on_one_line(add_fields(F.col("payload"), extras)).alias("body"),
         F.expr("lpad(year(landed_on), 4, '0') AS year"),
         F.expr("lpad(month(landed_on), 2, '0') AS month"),
         F.expr("lpad(day(landed_on), 2, '0') AS day"),
         # A shard name that would make no folder name must not stop the job. The origin keeps the real one.
-        F.when(F.col("shard").rlike(r"^[\w.-]{1,100}\z"), F.col("shard")).otherwise(F.md5("shard")).alias("shard"),
+        F.expr(r"if(shard RLIKE r'^[\w.-]{1,100}\z', shard, md5(shard)) AS shard"),
     )
+    if resume:
+        first, last = daily.selectExpr("min(landed_on)", "max(landed_on)").first()
+        written = _read_lines(tagged.sparkSession, folder, LandingDays(first, last and last + timedelta(days=1)))
+        lines = lines.join(written.select(F.col("value").alias("body")), "body", "anti")
     _write_lines(lines, folder, "append")
 
 
 def pack(objects: DataFrame, folder: str) -> None:
     """Turn an export of one-record objects into a new raw folder with few, large files. Strays are left out."""
     origin = F.struct(F.struct(F.substring_index("object_key", "/", -1).alias("name")).alias(ORIGIN))
-    line = F.when(F.col("is_corrupt"), F.concat_ws("", F.lit(_CORRUPT_MARK), "body")).otherwise(
-        add_fields(F.col("body"), origin)
-    )
-    _write_lines(parse_records(objects).select(on_one_line(line).alias("value"), *RAW_PARTITIONS), folder, "error")
+    marked_corrupt = F.concat_ws("", F.lit(_CORRUPT_MARK), "body")
+    line = F.when(F.col("is_corrupt"), marked_corrupt).otherwise(add_fields(F.col("body"), origin))
+    _write_lines(parse_records(objects).select(on_one_line(line).alias("body"), *RAW_PARTITIONS), folder, "error")
 
 
-def _write_lines(lines: DataFrame, folder: str, mode: str) -> None:
-    with many_folders(lines.sparkSession):
-        lines.hint("rebalance", *RAW_PARTITIONS).write.mode(mode).partitionBy(*RAW_PARTITIONS).text(folder)
-
-
-def read_objects(spark: SparkSession, folder: str) -> DataFrame:
-    """Each line as ``body``, with its file's path below the folder as ``object_key`` and ``modified_at``."""
-    if not files.is_folder(spark, folder):
-        raise FileNotFoundError(f"No raw folder at {folder}")
-    pattern = f"{folder}/{_SHARD_FOLDERS}"
-    has_partitions = any(files.names_descending(spark, pattern))
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's path below the folder as ``object_key``, and its ``modified_at``. No file is opened."""
     with many_folders(spark):
-        lines = spark.read.text([pattern] if has_partitions else [], recursiveFileLookup=True)
+        found = spark.read.load(_shard_folders(spark, folder, EVERY_DAY), "binaryFile", recursiveFileLookup=True)
+    return _with_file_details(found).select("object_key", "modified_at")
 
-    def unescaped(path: str) -> str:
-        return f"coalesce(try_url_decode(replace({path}, '+', '%2B')), {path})"
 
-    # Odd characters are escaped twice: in the folder name, and in the file's address.
-    return lines.selectExpr(
-        "substring_index(_metadata.file_path, '/', -5) AS path", "_metadata.file_modification_time AS written", "value"
-    ).select(
-        F.expr(f"if(contains(path, '%'), {unescaped(unescaped('path'))}, path) AS object_key"),
-        utc_clock("written").alias("modified_at"),
-        F.col("value").alias("body"),
+def read_objects(spark: SparkSession, folder: str, days: LandingDays = EVERY_DAY) -> DataFrame:
+    """Each line as ``body``, with the details of its file and whether it ``fills_file``."""
+    return _with_file_details(_read_lines(spark, folder, days)).selectExpr(
+        "object_key", "modified_at", "value AS body", "file_size <= octet_length(value) + 2 AS fills_file"
     )
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record or corrupt line, fields as text. A message counts once per day, shard and sequence number."""
-    own_name = f"coalesce('seq=' || {ORIGIN}.sequence_number || '.json', {ORIGIN}.name)"
-    records = parse_records(read_objects(spark, folder)).withColumns(
+def read_records(spark: SparkSession, folder: str, days: LandingDays = EVERY_DAY) -> DataFrame:
+    """One row per record or corrupt line, with its fields as text and a unique ``object_key``.
+
+    A stream message counts once per day, shard and sequence number. Other lines all count.
+    """
+    key = f"""coalesce(
+        partition_path || '/seq=' || {ORIGIN}.sequence_number || '.json',
+        partition_path || '/' || {ORIGIN}.name,
+        if(fills_file, object_key, object_key || '#' || md5(body)))"""
+    records = parse_records(read_objects(spark, folder, days)).withColumns(
         {
-            "object_key": F.expr(f"coalesce(partition_path || '/' || {own_name}, object_key)"),
+            "object_key": F.expr(key),
+            "landed_on": F.expr("try_cast(concat_ws('-', year, month, day) AS date)"),
             "shard": F.coalesce(f"{ORIGIN}.shard", "shard"),
             "sequence_number": F.col(f"{ORIGIN}.sequence_number"),
         }
@@ -89,5 +109,48 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     return (
         records.withColumn("copy", F.row_number().over(latest_first))
         .where("copy = 1 OR sequence_number IS NULL")
-        .select("object_key", *RAW_PARTITIONS, "sequence_number", "is_corrupt", *RAW_FIELDS)
+        .withColumn("object_key", F.expr("if(copy = 1, object_key, object_key || '.' || copy)"))
+        .selectExpr("object_key", "landed_on", *RAW_PARTITIONS, "sequence_number", "is_corrupt", *RAW_FIELDS, "body")
     )
+
+
+def stage_records(spark: SparkSession, folder: str, days: LandingDays = EVERY_DAY) -> DataFrame:
+    """The award fields of :func:`read_records`, parsed once into columns for a job that reads them several times."""
+    records = read_records(spark, folder, days)
+    return materialize(records.selectExpr("object_key", "landed_on", "is_corrupt", *AWARD_FIELDS))
+
+
+def _write_lines(lines: DataFrame, folder: str, mode: str) -> None:
+    with many_folders(lines.sparkSession):
+        lines.hint("rebalance", *RAW_PARTITIONS).write.mode(mode).partitionBy(*RAW_PARTITIONS).text(folder)
+
+
+def _read_lines(spark: SparkSession, folder: str, days: LandingDays) -> DataFrame:
+    with many_folders(spark):
+        return spark.read.text(_shard_folders(spark, folder, days), recursiveFileLookup=True)
+
+
+def _shard_folders(spark: SparkSession, folder: str, days: LandingDays) -> list[str]:
+    """Globs for the shard folders of ``days``, without any that match nothing, which Spark takes for an error."""
+    if not files.is_folder(spark, folder):
+        raise FileNotFoundError(f"No raw folder at {folder}")
+    day_folders = [f"{folder}/{_DAY_FOLDERS}"]
+    if days != EVERY_DAY:
+        day_folders = filter(days.holds, files.paths_descending(spark, day_folders[0]))
+    globs = (f"{day_folder}/shard=?*" for day_folder in day_folders)
+    return [glob for glob in globs if any(files.paths_descending(spark, glob))]
+
+
+def _with_file_details(scan: DataFrame) -> DataFrame:
+    def unescaped(path: str) -> str:
+        return f"coalesce(try_url_decode(replace({path}, '+', '%2B')), {path})"
+
+    # Odd characters are escaped twice: in the folder name, and in the file's address.
+    key = F.expr(f"if(contains(escaped_key, '%'), {unescaped(unescaped('escaped_key'))}, escaped_key)")
+    return scan.withColumns(
+        {
+            "escaped_key": F.expr("substring_index(_metadata.file_path, '/', -5)"),
+            "modified_at": utc_clock(F.col("_metadata.file_modification_time")),
+            "file_size": F.col("_metadata.file_size"),
+        }
+    ).withColumn("object_key", key)

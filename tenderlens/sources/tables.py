@@ -9,7 +9,7 @@ from tenderlens.sources import files
 _PARSE_HEAVY = {"feed_pages": "fetch_id", "stream_batches": "batch_id", "raw_objects": "object_key"}
 _ROW_GROUP_BYTES = 128 << 20
 
-DEFAULT_FILES_PER_STEP = 1000
+BYTES_PER_STEP = 64 << 30
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -32,16 +32,16 @@ def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
     return _spread(spark.read.schema(INPUT_TABLES[name]).parquet(path), path, name)
 
 
-def stream_input(spark: SparkSession, path: str, name: str, files_per_step: int = DEFAULT_FILES_PER_STEP) -> DataFrame:
-    """Like :func:`read_input`, but picking up files as they appear, a bounded number at a time."""
-    return _spread(stream_parquet(spark, path, INPUT_TABLES[name], files_per_step), path, name)
+def stream_input(spark: SparkSession, path: str, name: str, bytes_per_step: int = BYTES_PER_STEP) -> DataFrame:
+    """Like :func:`read_input`, but picking up files as they appear, in steps of bounded size."""
+    return _spread(stream_parquet(spark, path, INPUT_TABLES[name], bytes_per_step), path, name)
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_step: int = DEFAULT_FILES_PER_STEP
-) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: str, bytes_per_step: int = BYTES_PER_STEP) -> DataFrame:
     """A stream over a Parquet folder or file. Spark streams a single file only if a glob names it."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_step)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_step)
+    # By default Spark would skip a late file that is stamped a week before the newest one.
+    reader = reader.option("maxFileAge", "36500d")
     return reader.parquet(path if files.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]")
 
 

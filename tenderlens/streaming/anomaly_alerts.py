@@ -7,20 +7,17 @@ from tenderlens.operators.cleaning import IS_SCORABLE, cast_columns
 from tenderlens.operators.history import History
 from tenderlens.operators.relational import ascending, first_per_key
 from tenderlens.operators.scoring import is_flagged
-from tenderlens.operators.validation import valid_messages
+from tenderlens.operators.validation import DELIVERY_ORDER, MESSAGE_KEY, valid_messages
 from tenderlens.rules import DEFAULT_RULES, Rules
-from tenderlens.schemas import FLAG_COLUMNS
 from tenderlens.sources.datasets import KeyedDataset, last_write_wins
 from tenderlens.streaming.job import StreamJob, cached
-from tenderlens.streaming.ledger import MESSAGE_KEY, Ledger
+from tenderlens.streaming.ledger import Ledger
 
 ALERT = (
     "shard string, sequence_number string, received_at timestamp_ntz, contract_id string, agency_name string, "
     "vendor_name string, award_amount double, award_date date, "
-    + "".join(f"{flag} int, " for flag in FLAG_COLUMNS)
-    + "anomaly_score int"
+    "flag_award_spike int, flag_vendor_concentration int, flag_modification_inflation int, anomaly_score int"
 )
-_DELIVERY = ("received_at", "batch_id", "record_index")
 _AWARD = ("contract_id", "agency_name", "vendor_name", "award_amount", "exact_amount", "award_date")
 
 
@@ -39,11 +36,10 @@ class AnomalyAlerts(StreamJob):
         self.alerts = KeyedDataset(spark, f"{folder}/alerts", ALERT, last_write_wins(*MESSAGE_KEY))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return cast_columns(valid_messages(stream)).select(*MESSAGE_KEY, *_DELIVERY, *_AWARD)
+        return cast_columns(valid_messages(stream)).select(*MESSAGE_KEY, *DELIVERY_ORDER, *_AWARD)
 
     def process(self, step: DataFrame, label: str) -> None:
-        with cached(first_per_key(step, MESSAGE_KEY, ascending(*_DELIVERY))) as earliest:
-            unjudged = self._not_yet_judged(earliest)
+        with cached(step) as deliveries, cached(self._not_yet_judged(deliveries)) as unjudged:
             scored = self.history.score_each(unjudged, self.rules).withColumn(
                 "anomaly_score", F.expr(f"if({IS_SCORABLE}, anomaly_score, 0)")
             )
@@ -57,7 +53,9 @@ class AnomalyAlerts(StreamJob):
         """The alerts that stand."""
         return self.alerts.read().where(is_flagged(self.rules))
 
-    def _not_yet_judged(self, messages: DataFrame) -> DataFrame:
-        judged = self.judged.near(messages).groupBy(*MESSAGE_KEY).agg(F.min(F.struct(*_DELIVERY)).alias("judged"))
-        is_earlier = F.col("judged").isNull() | (F.struct(*_DELIVERY) < F.col("judged"))
-        return messages.join(judged, MESSAGE_KEY, "left").where(is_earlier).drop("judged")
+    def _not_yet_judged(self, deliveries: DataFrame) -> DataFrame:
+        """Each message's earliest delivery in this step, unless an earlier one has been judged."""
+        delivery = F.struct(*DELIVERY_ORDER)
+        judged = self.judged.near(deliveries).groupBy(*MESSAGE_KEY).agg(F.min(delivery).alias("judged"))
+        earliest = first_per_key(deliveries, MESSAGE_KEY, ascending(*DELIVERY_ORDER)).join(judged, MESSAGE_KEY, "left")
+        return earliest.where(F.isnull("judged") | (delivery < F.col("judged"))).drop("judged")

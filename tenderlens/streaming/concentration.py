@@ -7,32 +7,27 @@ from tenderlens.functions.times import read_date, week_start
 from tenderlens.operators.relational import top_per_key
 from tenderlens.operators.validation import valid_messages
 from tenderlens.rules import DEFAULT_RULES, Rules
-from tenderlens.sources.datasets import KeyedDataset, last_write_wins
+from tenderlens.sources.datasets import KeyedDataset, date_filter, last_write_wins
 from tenderlens.streaming.job import StreamJob
 
-_WEEK = ["vendor_name", "week_start"]
+SIGHTING = "vendor_name string, week_start date, agency_name string, received_at timestamp_ntz"
+ALERT = "vendor_name string, week_start date, vendor_agency_count bigint, reached_at timestamp_ntz"
+
+_WEEK = ["week_start", "vendor_name"]
 
 
 class ConcentrationWatch(StreamJob):
     """Keeps one alert per vendor and calendar week that has reached the rule's number of agencies.
 
     An award may be dated years back, so no week is ever closed. The agencies seen are therefore
-    kept in a table, and each step revisits only the weeks that it touches.
+    kept in a table sorted by week, and each step revisits only the weeks that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, folder)
         self.rules = rules
-        week = "vendor_name string, week_start date"
-        self.sightings = KeyedDataset(
-            spark, f"{folder}/sightings", f"{week}, agency_name string, received_at timestamp_ntz", _first_sightings
-        )
-        self.alerts = KeyedDataset(
-            spark,
-            f"{folder}/alerts",
-            f"{week}, vendor_agency_count bigint, reached_at timestamp_ntz",
-            last_write_wins(*_WEEK),
-        )
+        self.sightings = KeyedDataset(spark, f"{folder}/sightings", SIGHTING, _first_sightings, sort_by=_WEEK)
+        self.alerts = KeyedDataset(spark, f"{folder}/alerts", ALERT, last_write_wins(*_WEEK))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = valid_messages(stream).withColumn("award_date", read_date(F.col("award_date")))
@@ -40,7 +35,8 @@ class ConcentrationWatch(StreamJob):
 
     def process(self, step: DataFrame, label: str) -> None:
         touched = self.sightings.read_commit(self.sightings.upsert(_first_sightings(step), label))
-        agencies = self.sightings.read(lambda stored: stored.join(touched, _WEEK, "semi"))
+        in_weeks = date_filter("week_start", [week for (week,) in touched.select("week_start").distinct().collect()])
+        agencies = self.sightings.read(lambda stored: stored.where(in_weeks).join(touched, _WEEK, "semi"))
         needed = self.rules.min_agencies
         reached = top_per_key(agencies, _WEEK, [F.asc("received_at")], needed, "place").where(f"place = {needed}")
         counts = agencies.groupBy(*_WEEK).agg(F.count("*").alias("vendor_agency_count"))

@@ -7,7 +7,7 @@ from tenderlens.functions.money import read_number
 from tenderlens.functions.times import read_date
 from tenderlens.operators.contracts import CONTRACT_KEY
 from tenderlens.operators.relational import first_per_key
-from tenderlens.operators.validation import valid_messages
+from tenderlens.operators.validation import DELIVERY_ORDER, valid_messages
 from tenderlens.sources.datasets import KeyedDataset
 from tenderlens.streaming.job import StreamJob
 
@@ -16,7 +16,6 @@ CONTRACT_STATE = (
     "award_date date, contract_type string, naics_code string, "
     "received_at timestamp_ntz, batch_id bigint, record_index int"
 )
-_DELIVERY = ("received_at", "batch_id", "record_index")
 
 
 class ContractState(StreamJob):
@@ -39,9 +38,9 @@ class ContractState(StreamJob):
 
     def result(self) -> DataFrame:
         """One row per contract."""
-        return self.contracts.read().drop(*_DELIVERY)
+        return self.contracts.read().drop(*DELIVERY_ORDER)
 
 
 def _newest(messages: DataFrame) -> DataFrame:
-    order = [F.length("sequence_number").desc(), *map(F.desc, ("sequence_number", *_DELIVERY))]
+    order = [F.length("sequence_number").desc(), *map(F.desc, ("sequence_number", *DELIVERY_ORDER))]
     return first_per_key(messages, CONTRACT_KEY, order)

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from tenderlens.operators.validation import outcome_counts, tag, unpack, validate
 from tenderlens.sources import files, raw_folder
 from tenderlens.sources.datasets import Dataset, KeyedDataset
+from tenderlens.sources.deliveries import open_deliveries, starting_time
 from tenderlens.streaming.job import StreamJob, cached
 
 REJECT = (
     "batch_id bigint, record_index int, received_at timestamp_ntz, shard string, sequence_number string, "
     "error_code string, error_field string, message string, data string"
 )
-_COUNTS = ("record_count", "success_count", "error_count")
+OUTCOME = "batch_id bigint, received_at timestamp_ntz, record_count bigint, success_count bigint, error_count bigint"
 
 
 class Ingest(StreamJob):
@@ -22,10 +23,7 @@ class Ingest(StreamJob):
         super().__init__(spark, folder)
         self.raw = raw
         self.rejects = Dataset(spark, f"{folder}/rejects", REJECT)
-        counts = ", ".join(f"{name} bigint" for name in _COUNTS)
-        self._outcomes = KeyedDataset(
-            spark, f"{folder}/outcomes", f"batch_id bigint, received_at timestamp_ntz, {counts}", _add_counts
-        )
+        self.outcomes = KeyedDataset(spark, f"{folder}/outcomes", OUTCOME, _add_counts)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         files.make_folder(self.spark, self.raw)
@@ -37,21 +35,44 @@ class Ingest(StreamJob):
         )
 
     def process(self, step: DataFrame, label: str) -> None:
+        # The rejects are committed first and the counts last, which tells a replay how far the step had come.
+        if self.outcomes.find(label):
+            return
+        was_begun = self.rejects.find(label) is not None
         with cached(step) as checked:
-            if not self.rejects.find(label):
-                raw_folder.land(tag(checked.where("is_valid")), self.raw)
-                self.rejects.append(checked.where("NOT is_valid AND record_index IS NOT NULL"), label)
-            self._outcomes.upsert(outcome_counts(checked), label)
+            self.rejects.append(checked.where("NOT is_valid AND record_index IS NOT NULL").hint("rebalance"), label)
+            raw_folder.land(tag(checked.where("is_valid")), self.raw, resume=was_begun)
+            self.outcomes.upsert(outcome_counts(checked), label)
 
     def result(self) -> DataFrame:
         """The records of the raw layer."""
         return raw_folder.read_records(self.spark, self.raw)
 
-    def batch_outcomes(self) -> DataFrame:
-        """Messages, successes and errors for each batch delivered so far."""
-        return self._outcomes.read()
+    def totals(self) -> dict[str, int]:
+        """The deliveries that were accepted and rejected so far, by metric name."""
+        accepted, rejected = self.outcomes.read().selectExpr("sum(success_count)", "sum(error_count)").first()
+        return {"messages_accepted": accepted or 0, "messages_quarantined": rejected or 0}
+
+
+def run_ingest(
+    spark: SparkSession,
+    stream_address: str,
+    folder: str,
+    raw: str,
+    starting_position: str = "earliest",
+    every: str | None = None,
+) -> Ingest:
+    """Run the validator from ``earliest``, ``latest`` or an ISO time on, until it has caught up.
+
+    With ``every`` it goes on for good. A restart with the same ``folder`` resumes where it stopped.
+    """
+    job = Ingest(spark, folder, raw)
+    deliveries = open_deliveries(spark, stream_address, starting_time(spark, starting_position, folder))
+    job.start(deliveries, every).awaitTermination()
+    return job
 
 
 def _add_counts(parts: DataFrame) -> DataFrame:
     """One batch's messages may be spread over several steps."""
-    return parts.groupBy("batch_id", "received_at").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    counts = ("record_count", "success_count", "error_count")
+    return parts.groupBy("batch_id", "received_at").agg(*(F.sum(name).alias(name) for name in counts))

@@ -1,5 +1,6 @@
 """What all stream jobs have in common: a checkpoint, a trigger, and steps that are safe to replay."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,6 +9,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables under ``folder``.
@@ -51,9 +54,10 @@ class StreamJob(ABC):
         return self
 
     def _run_step(self, step: DataFrame, number: int) -> None:
-        # Step numbers start again with a new checkpoint; the query id, which is stored in it, does not.
+        # Step numbers start again with a new checkpoint, so the label also holds the checkpoint's own id.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         self.process(step, f"{query_id}-{number}")
+        log.info("%s finished step %d", type(self).__name__, number)
 
 
 @contextmanager

@@ -1,8 +1,8 @@
 """A memory of the messages seen so far that never forgets.
 
-A watermark would let a very late redelivery through, and a state store without one grows for ever.
-The ledger is a table instead. Sequence numbers rise within a shard, so a step's messages can only
-match a narrow range of it, and Parquet statistics skip all other files.
+A watermark would drop a very late message, and a state store without one grows for ever. The ledger
+is a table instead. Sequence numbers rise within a shard, so a step's messages can only match a
+narrow range of it, and Parquet statistics skip all other files.
 """
 
 from functools import reduce
@@ -11,25 +11,30 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlens.sources.datasets import Commit, Dataset
-
-MESSAGE_KEY = ["shard", "sequence_number"]
-IS_ADDRESSED = "shard IS NOT NULL AND sequence_number IS NOT NULL"
+from tenderlens.sources.datasets import Commit, KeyedDataset
 
 # Shards are hashed into this many folders, which bounds the folders and the ranges per lookup.
 _LANES = 64
 _LANE = f"int(pmod(xxhash64(shard), {_LANES}))"
 
 
-class Ledger(Dataset):
-    """Rows keyed by shard and sequence number, with the further ``columns``."""
+class Ledger(KeyedDataset):
+    """Entries for messages, each with its shard, its sequence number and the further ``columns``."""
 
     def __init__(self, spark: SparkSession, root: str, columns: str):
-        super().__init__(spark, root, f"shard string, sequence_number string, {columns}, lane int", partition_by="lane")
-
-    def record(self, messages: DataFrame, label: str) -> Commit:
+        super().__init__(
+            spark,
+            root,
+            f"shard string, sequence_number string, {columns}, lane int",
+            merge=lambda entries: entries,
+            partition_by="lane",
+            sort_by=("lane", "sequence_number"),
+            compact_after=200,
+        )
+
+    def record(self, entries: DataFrame, label: str) -> Commit:
         """Add one step's entries."""
-        return self.append(messages.withColumn("lane", F.expr(_LANE)), label)
+        return self.upsert(entries.withColumn("lane", F.expr(_LANE)).hint("rebalance", "lane"), label)
 
     def near(self, messages: DataFrame) -> DataFrame:
         """The part of the ledger that can hold entries for ``messages``."""
@@ -38,7 +43,3 @@ class Ledger(Dataset):
         ranges = messages.groupBy(F.expr(_LANE)).agg(F.min("sequence_number"), F.max("sequence_number")).collect()
         within = ((F.col("lane") == lane) & F.col("sequence_number").between(low, high) for lane, low, high in ranges)
         return self.read().where(reduce(or_, within, F.lit(False)))
-
-    def compact(self) -> None:
-        """Rewrite the small files of many steps as few sorted ones. Run it while the stream is stopped."""
-        self.replace(self.read().repartitionByRange("lane", "sequence_number").sortWithinPartitions("lane", "sequence_number"))

@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlens.operators.validation import unpack
+from tenderlens.operators.validation import IS_ADDRESSED, MESSAGE_KEY, unpack
 from tenderlens.sources.datasets import Dataset
 from tenderlens.streaming.job import StreamJob
-from tenderlens.streaming.ledger import IS_ADDRESSED, MESSAGE_KEY, Ledger
+from tenderlens.streaming.ledger import Ledger
 
 POSITION = (
     "shard string, delivery_count bigint, message_count bigint, last_sequence_number string, "
@@ -19,8 +19,10 @@ _ENTRY = "deliveries bigint, first_received timestamp_ntz, last_received timesta
 
 
 class ShardPositions(StreamJob):
-    """Keeps per shard: deliveries, distinct messages, the furthest sequence number, and how many
-    messages came within the stream's ``retention`` and so can still be replayed."""
+    """Keeps each shard's deliveries, distinct messages and furthest sequence number.
+
+    It also counts the messages that came within the stream's ``retention`` and so can still be replayed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, retention: timedelta = timedelta(hours=24)):
         super().__init__(spark, folder)
@@ -55,12 +57,18 @@ class ShardPositions(StreamJob):
 
     def _advanced_by(self, entries: DataFrame) -> DataFrame:
         """The stored positions plus one step's entries."""
-        advance = entries.selectExpr("shard", "deliveries", "bigint(known_since IS NULL)", "sequence_number", "last_received")
+        advance = entries.selectExpr(
+            "shard",
+            "deliveries AS delivery_count",
+            "bigint(known_since IS NULL) AS message_count",
+            "sequence_number AS last_sequence_number",
+            "last_received AS last_received_at",
+        )
         furthest = "max(struct(length(last_sequence_number), last_sequence_number)).last_sequence_number"
         return (
             self.positions.read()
             .drop("replayable_count")
-            .union(advance)
+            .unionByName(advance)
             .groupBy("shard")
             .agg(
                 F.sum("delivery_count").alias("delivery_count"),

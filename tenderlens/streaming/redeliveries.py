@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlens.operators.relational import first_per_key
-from tenderlens.operators.validation import unpack
+from tenderlens.operators.validation import IS_ADDRESSED, MESSAGE_KEY, unpack
 from tenderlens.streaming.job import StreamJob
-from tenderlens.streaming.ledger import IS_ADDRESSED, MESSAGE_KEY, Ledger
+from tenderlens.streaming.ledger import Ledger
 
 _KEY = ["processing_day", *MESSAGE_KEY]
 

@@ -1,8 +1,10 @@
 import os
+import uuid
 
 import pytest
 
 from tenderlens.session import build_session
+from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -13,11 +15,13 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Thousands of short queries gain nothing from the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A zone with daylight saving shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -35,3 +39,14 @@ def small_tables():
 @pytest.fixture(scope="session")
 def tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd(spark, tmp_path_factory):
+    """A folder of small tables that are full of nulls, repeats and extreme values."""
+    return odd_tables.write(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def database():
+    return f"test_{uuid.uuid4().hex[:12]}"
