@@ -1,10 +1,14 @@
 import os
 import uuid
+from functools import cache
+from types import SimpleNamespace
 
 import pytest
 
+from tenderlens.queries.statements import statement
 from tenderlens.session import build_session
 from tests import odd_tables
+from tests.comparing import run_sql
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +51,22 @@ def odd(spark, tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(params=["tables", "odd"])
+def any_tables(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def awards_of():
+    """The scored awards of a folder of tables as plain objects, worked out without Spark."""
+
+    @cache
+    def read(tables_dir):
+        return [SimpleNamespace(**row) for row in run_sql(statement("scored"), tables_dir).to_pylist()]
+
+    return read
+
+
 @pytest.fixture
 def database():
     return f"test_{uuid.uuid4().hex[:12]}"
