@@ -39,7 +39,7 @@ class Ledger(KeyedDataset):
     def near(self, messages: DataFrame) -> DataFrame:
         """The part of the ledger that can hold entries for ``messages``."""
         if not self.is_written():
-            return self.read()
+            return self.read().drop("lane")
         ranges = messages.groupBy(F.expr(_LANE)).agg(F.min("sequence_number"), F.max("sequence_number")).collect()
         within = ((F.col("lane") == lane) & F.col("sequence_number").between(low, high) for lane, low, high in ranges)
-        return self.read().where(reduce(or_, within, F.lit(False)))
+        return self.read().where(reduce(or_, within, F.lit(False))).drop("lane")
