@@ -5,6 +5,7 @@ writes all of them with ``--output``.
 """
 
 import argparse
+import inspect
 import json
 import logging
 import pkgutil
@@ -64,14 +65,15 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 # Every argument means the same in each command that takes it. Options without a default are required.
 ARGUMENTS = {
     "report": {"choices": list(REPORTS)},
-    "query": {"choices": list(all_queries()), "metavar": "query", "help": "one of: %(choices)s"},
+    "query": {"choices": list(all_queries()), "metavar": "query", "help": "one of the names below"},
+    "statement": {"help": "the text of a Spark SQL query"},
     "dataset": {"help": "the folder of a job's output"},
     "--tables": {"help": "a folder that holds the input tables as NAME.parquet"},
     "--fetcher": {"help": "the function that asks the feed for one page, as module:name"},
     "--responses": {"help": "the folder of fetched responses"},
     "--pages": {"help": "saved feed responses, as Parquet"},
     "--messages": {"help": "the folder of published messages"},
-    "--stream": {"help": "a Parquet folder to stream from; for deliveries also kafka://host:port/topic"},
+    "--stream": {"help": "a Parquet folder; for deliveries also published:FOLDER or kafka://host:port/topic"},
     "--state": {"help": "the stream job's own folder, for its checkpoint and tables"},
     "--objects": {"help": "an export of one-record objects, as Parquet"},
     "--raw": {"help": "the raw layer"},
@@ -84,6 +86,7 @@ ARGUMENTS = {
     "--archive": {"help": "the folder of the archive tier"},
     "--hot": {"help": "the folder of the hot tier"},
     "--lake": {"help": "the root folder of all layers"},
+    "--load-id": {"help": "names the load, which is merged once however often it is repeated"},
     "--as-of": {"type": date.fromisoformat, "help": "the day to count back from"},
     "--days": {"type": int, "default": FeedRequest.days, "help": "how far to look back"},
     "--age-days": {"type": int, "default": 90, "help": "the age at which a record is archived"},
@@ -176,10 +179,10 @@ def rescore(spark, args):
     return rescoring.rescore(arrivals, args.processed, args.curated, args.changes, args.run_id, _rules(args))
 
 
-@command(*RAW_OPTIONS, "--contracts", "--run-id", "--output")
+@command(*RAW_OPTIONS, "--contracts", "--load-id", "--output")
 def upsert_contracts(spark, args):
     """Merge a load of raw records into the table with one current row per contract."""
-    contract_table.upsert_contracts(_raw_records(spark, args), args.contracts, args.run_id)
+    contract_table.upsert_contracts(_raw_records(spark, args), args.contracts, args.load_id)
     return contract_table.contract_table(spark, args.contracts).read()
 
 
@@ -264,10 +267,18 @@ def drop_redeliveries(spark, args):
     return _watch(RedeliveryFilter(spark, args.state), args)
 
 
-@command("report", "--processed", "--output")
+@command("report", "--processed", "--flag-score", "--min-agencies", "--output")
 def report(spark, args):
     """Run a report on the processed layer."""
-    return REPORTS[args.report](_processed_layer(spark, args))
+    build = REPORTS[args.report]
+    settings = {"rules": _rules(args)} if "rules" in inspect.signature(build).parameters else {}
+    return build(_processed_layer(spark, args), **settings)
+
+
+@command("statement", "--lake", "--database", "--flag-score", "--min-agencies", "--output")
+def sql(spark, args):
+    """Run SQL on contracts, anomalies, contract_awards, anomaly_summary, vendor_concentration and run_metrics."""
+    return Lake(spark, args.lake, args.database).sql(args.statement, _rules(args))
 
 
 @command("query", "--tables", "--output")
@@ -333,6 +344,9 @@ def build_parser() -> argparse.ArgumentParser:
         name, purpose = function.__name__.replace("_", "-"), function.__doc__
         subcommand = subcommands.add_parser(name, help=purpose, description=purpose)
         subcommand.set_defaults(run=function)
+        if function is query:
+            subcommand.formatter_class = argparse.RawDescriptionHelpFormatter
+            subcommand.epilog = "\n".join(f"{name}\n    {ready.__doc__}" for name, ready in all_queries().items())
         for argument in arguments:
             details = dict(ARGUMENTS[argument])
             if details.get("default"):

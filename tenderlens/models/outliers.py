@@ -12,9 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.functions.times import week_start
 from tenderlens.models.features import LOG_AMOUNT
-from tenderlens.operators.baselines import vendor_weeks
 from tenderlens.operators.ordering import with_running_sum
 from tenderlens.operators.relational import join_on
 
@@ -25,18 +23,19 @@ _BINS_PER_UNIT = 50
 
 
 def with_traits(awards: DataFrame) -> DataFrame:
-    """Add the three traits. Usual amounts are geometric means, which one huge award hardly moves."""
-    described = awards.withColumns({"log_amount": F.expr(LOG_AMOUNT), "week_start": week_start("award_date")})
+    """Add the three traits to awards that carry their ``vendor_agency_count``.
+
+    Usual amounts are geometric means, which one huge award hardly moves.
+    """
+    described = awards.withColumn("log_amount", F.expr(LOG_AMOUNT))
     usual = F.expr("double(sum(log_amount)) / count(*)")
     agencies = described.groupBy("agency_name").agg(usual.alias("agency_usual"))
     vendors = described.groupBy("vendor_name").agg(usual.alias("vendor_usual"))
-    weeks = vendor_weeks(awards).selectExpr("vendor_name", "week_start", "log1p(vendor_agency_count) AS weekly_reach")
-    with_vendor = join_on(described, join_on(weeks, vendors, ["vendor_name"]), ["vendor_name", "week_start"])
-    return join_on(with_vendor, agencies, ["agency_name"]).selectExpr(
+    return join_on(join_on(described, vendors, ["vendor_name"]), agencies, ["agency_name"]).selectExpr(
         *awards.columns,
         "log_amount - agency_usual AS above_agency",
         "log_amount - vendor_usual AS above_vendor",
-        "weekly_reach",
+        "log1p(vendor_agency_count) AS weekly_reach",
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tenderlens.functions.times import week_start
 from tenderlens.operators import scoring
 from tenderlens.operators.baselines import totals_by, with_trailing_window
-from tenderlens.operators.relational import join_on
+from tenderlens.operators.relational import join_on, on_dates_of
 from tenderlens.rules import DEFAULT_RULES, Rules
 from tenderlens.sources.scratch import materialize
 
@@ -29,7 +29,7 @@ class History:
     def of(cls, awards: DataFrame) -> Self:
         """Summarize cleaned awards once, for any number of later calls to :meth:`score_each`."""
         with_weeks = awards.withColumn("week_start", week_start("award_date"))
-        weekly = materialize(totals_by(with_weeks, *_VENDOR_WEEK, "agency_name"))
+        weekly = materialize(totals_by(with_weeks, *_VENDOR_WEEK, "agency_name").sortWithinPartitions("week_start"))
         vendors = weekly.groupBy("vendor_name").agg(
             F.sum("award_count").alias("vendor_count"), F.sum("total").alias("vendor_total")
         )
@@ -41,11 +41,14 @@ class History:
         if rules.semantics != "documented":
             raise ValueError("Literal semantics give an award several scores, so they need a full scoring run")
         weekly = awards.withColumn("week_start", week_start("award_date"))
-        seen = join_on(self.weekly_agencies, weekly.select(*_VENDOR_WEEK), _VENDOR_WEEK, "semi")
+        # The history is cut down to these awards' weeks and vendors as it is read, so it is never shuffled whole.
+        same_weeks = self.weekly_agencies.where(on_dates_of(weekly, "week_start"))
+        seen = join_on(same_weeks, weekly.select(*_VENDOR_WEEK), _VENDOR_WEEK, "semi")
+        vendors = join_on(self.vendors, awards.select("vendor_name"), ["vendor_name"], "semi")
         lookups = (
             (seen.groupBy(*_VENDOR_WEEK).agg(F.count("*").alias("agencies_seen")), _VENDOR_WEEK),
             (seen.withColumn("own_agency_seen", F.lit(True)), [*_VENDOR_WEEK, "agency_name"]),
-            (self.vendors, ["vendor_name"]),
+            (vendors, ["vendor_name"]),
             (self._windows_for(awards, rules.window_days), _AGENCY_DAY),
         )
         compared = weekly

@@ -19,19 +19,15 @@ _LAST_ENTRIES = """
         map_entries(fields),
         filter(reverse(map_entries(fields)),
             (entry, i) -> array_position(reverse(map_keys(fields)), entry.key) = i + 1))"""
-# The type of a JSON ``value`` whose strings are marked, and the type that holds all kinds in a group.
-_VALUE_KIND = f"""
-    CASE WHEN value IS NULL THEN NULL
-        WHEN ascii(value) = {ord(STRING_MARK)} THEN 'string'
-        WHEN value LIKE '{{%' THEN 'struct'
-        WHEN value LIKE '[%' THEN 'array'
-        WHEN value IN ('true', 'false') THEN 'boolean'
-        WHEN value NOT LIKE '%.%' AND try_cast(value AS bigint) IS NOT NULL THEN 'bigint'
-        ELSE 'double' END"""
-_COMMON_TYPE = """
-    CASE WHEN min(kind) = max(kind) THEN min(kind)
-        WHEN bool_and(kind IN ('bigint', 'double')) THEN 'double'
-        ELSE 'string' END"""
+# A type for each kind of JSON value, told by the text of a ``value`` whose strings are marked.
+_VALUE_KINDS = {
+    "string": f"ascii(value) = {ord(STRING_MARK)}",
+    "struct": "value LIKE '{%'",
+    "array": "value LIKE '[%'",
+    "boolean": "value IN ('true', 'false')",
+    "bigint": "value NOT LIKE '%.%' AND try_cast(value AS bigint) IS NOT NULL",
+    "double": "value IS NOT NULL",
+}
 
 
 def in_partitions(objects: DataFrame) -> DataFrame:
@@ -57,18 +53,22 @@ def parse_records(objects: DataFrame) -> DataFrame:
 def infer_columns(objects: DataFrame) -> DataFrame:
     """Every top-level field of every readable body: its type, how often it occurs, and from when to when."""
     parsed = with_json_object(in_partitions(objects), "fields", mark_strings(F.col("body")))
+    kind = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in _VALUE_KINDS.items())
+    sole_kind = " ".join(f"WHEN bool_and(kind = '{name}') THEN '{name}'" for name in _VALUE_KINDS)
+    data_type = f"CASE {sole_kind} WHEN bool_and(kind IN ('bigint', 'double')) THEN 'double' ELSE 'string' END"
     return (
         parsed.selectExpr("modified_at", f"inline({_LAST_ENTRIES})")
-        .groupBy(F.expr("substr(key, 2) AS column_name"), F.expr(f"{_VALUE_KIND} AS kind"))
-        .agg(F.count("*").alias("objects"), F.min("modified_at").alias("first"), F.max("modified_at").alias("last"))
-        .groupBy("column_name")
+        .selectExpr("modified_at", "key", f"CASE {kind} END AS kind")
+        .groupBy("key")
         .agg(
-            F.expr(f"{_COMMON_TYPE} AS data_type"),
-            F.sum("objects").alias("present_count"),
-            F.expr("sum(if(kind IS NULL, objects, 0)) AS null_count"),
-            F.min("first").alias("first_seen"),
-            F.max("last").alias("last_seen"),
+            F.expr("substr(key, 2) AS column_name"),
+            F.expr(data_type).alias("data_type"),
+            F.count("*").alias("present_count"),
+            F.expr("count_if(kind IS NULL) AS null_count"),
+            F.min("modified_at").alias("first_seen"),
+            F.max("modified_at").alias("last_seen"),
         )
+        .drop("key")
     )
 
 

@@ -1,6 +1,7 @@
 """Small relational building blocks that the other operators share."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +40,18 @@ def ascending(*names: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in names]
 
 
+def date_filter(column: str, days: Sequence[date | str | None]) -> str:
+    """A SQL condition for ``column`` being one of ``days``, where None stands for undated rows."""
+    dated = ", ".join(f"DATE '{day}'" for day in days if day is not None)
+    listed = f"{column} IS NOT NULL AND {column} IN ({dated})" if dated else "false"
+    return f"({column} IS NULL OR {listed})" if None in days else f"({listed})"
+
+
+def on_dates_of(rows: DataFrame, column: str) -> str:
+    """:func:`date_filter` for the dates in ``rows``, which the calendar bounds. Unlike a join, it reaches a scan."""
+    return date_filter(column, [day for (day,) in rows.select(column).distinct().collect()])
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that they are computed once per row.
 

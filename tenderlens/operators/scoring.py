@@ -36,7 +36,7 @@ def with_baselines(awards: DataFrame, rules: Rules) -> DataFrame:
 def with_flags(compared: DataFrame, rules: Rules) -> DataFrame:
     """Decide the rules for awards that carry their baselines. Literal semantics multiply the rows here."""
     if rules.semantics == "literal":
-        compared = compared.withColumn("vendor_agency_count", F.explode("weekly_counts")).drop("weekly_counts")
+        compared = compared.withColumn("vendor_agency_count", F.explode_outer("weekly_counts")).drop("weekly_counts")
     return with_score(compared.withColumns(rule_flags(rules)))
 
 

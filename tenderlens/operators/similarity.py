@@ -19,11 +19,13 @@ PARTS = 5
 
 
 def close_pairs(texts: DataFrame, crowd: int = 32) -> DataFrame:
-    """From a column ``text`` of distinct values: every pair ``text_a < text_b`` with its ``edit_distance``.
+    """From a column ``text``: every close pair ``text_a < text_b`` with its ``edit_distance``.
 
     A text is a member of the blocks for its own length, and visits those for slightly shorter texts.
     """
-    entries = texts.selectExpr("text", f"explode(sequence(0, least({MAX_EDITS}, length(text)))) AS surplus").selectExpr(
+    # A text enters some fifty blocks, which Spark's size estimates miss: hence fixed tasks and no broadcast.
+    spread = texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "text").distinct()
+    entries = spread.selectExpr("*", f"explode(sequence(0, least({MAX_EDITS}, length(text)))) AS surplus").selectExpr(
         "text", "text AS rest", "surplus", "surplus = 0 AS is_member", "bigint(length(text) - surplus) AS block"
     )
     found = []
@@ -85,7 +87,7 @@ def _split(entries: DataFrame) -> DataFrame:
 def _compare(blocks: DataFrame) -> DataFrame:
     members = blocks.where("is_member").selectExpr("block", "text AS member")
     return (
-        blocks.join(members, "block")
+        blocks.join(members.hint("merge"), "block")
         .where("surplus > 0 OR text < member")
         .selectExpr(
             "least(text, member) AS text_a",

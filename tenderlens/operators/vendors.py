@@ -33,7 +33,7 @@ def name_variants(awards: DataFrame) -> DataFrame:
 
 def similar_names(awards: DataFrame, min_length: int = 10) -> DataFrame:
     """Pairs of name keys that are one or two typing errors apart."""
-    keys = spellings(awards).where(f"length(name_key) >= {min_length}").selectExpr("name_key AS text").distinct()
+    keys = spellings(awards).where(f"length(name_key) >= {min_length}").selectExpr("name_key AS text")
     return close_pairs(keys).toDF("name_key_a", "name_key_b", "edit_distance")
 
 

@@ -1,5 +1,7 @@
 """The crawler: keep the catalog in step with the columns and partitions of the raw folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField
 
@@ -9,6 +11,8 @@ from tenderlens.schemas import RAW_FIELDS, RAW_PARTITIONS
 from tenderlens.sources import catalog, raw_folder
 from tenderlens.sources.datasets import Dataset
 
+log = logging.getLogger(__name__)
+
 COLUMN_ENTRY = "column_name string, old_type string, new_type string, deprecated boolean, change string"
 PARTITION_ENTRY = (
     "partition_path string, file_count bigint, last_modified timestamp_ntz, deprecated boolean, change string"
@@ -53,6 +57,7 @@ class Crawler:
         catalog.register_folder(
             self.spark, table, folder, "json", columns, partitions, {"mode": "DROPMALFORMED", **STRICT_JSON}
         )
+        log.info("Registered %s with %d columns", table, len(columns))
         return table
 
 

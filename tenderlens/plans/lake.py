@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenderlens.operators.feed import DEFAULT_SOURCE
 from tenderlens.plans.crawler import Crawler
-from tenderlens.plans.publishing import deliveries, publish
+from tenderlens.plans.publishing import publish
 from tenderlens.plans.run_log import RunLog
 from tenderlens.plans.scoring_job import layer, run_scoring
 from tenderlens.plans.warehouse import Warehouse
 from tenderlens.rules import DEFAULT_RULES, Rules
 from tenderlens.sources import catalog, raw_folder
+from tenderlens.sources.deliveries import published_deliveries
 from tenderlens.streaming.ingest import Ingest
 
 
@@ -44,7 +45,7 @@ class Lake:
         with self.run_log.track(run_id) as counts:
             publication = publish(pages, f"{self.root}/messages", source, run_id=run_id)
             counts["messages_published"] = publication.messages_sent
-            counts |= self.validator(run_id).catch_up(deliveries(self.spark, publication)).totals()
+            counts |= self.validator(run_id).catch_up(published_deliveries(self.spark, publication.folder)).totals()
 
             counts |= self._crawl_and_score(run_id, rules)
             self.register_layers()
@@ -64,6 +65,21 @@ class Lake:
         catalog.register_layer(self.processed, self.database, "contracts")
         catalog.register_layer(self.curated, self.database, "anomalies")
 
+    def sql(self, statement: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+        """Run ad-hoc SQL on both layers, the warehouse table and its views, and ``run_metrics``. Needs no metastore."""
+        if not self.processed.is_written():
+            raise FileNotFoundError(f"No processed layer under {self.root}")
+        self.register_layers()
+        self.warehouse.create()
+        self.warehouse.create_views(rules)
+        self.run_log.metrics().createOrReplaceTempView("run_metrics")
+        previous = self.spark.catalog.currentDatabase()
+        self.spark.catalog.setCurrentDatabase(self.database)
+        try:
+            return self.spark.sql(statement)
+        finally:
+            self.spark.catalog.setCurrentDatabase(previous)
+
     def _crawl_and_score(self, run_id: str, rules: Rules) -> dict[str, int]:
         self.crawler.crawl(self.raw, self.database)
         records = raw_folder.stage_records(self.spark, self.raw)

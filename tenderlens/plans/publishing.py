@@ -4,20 +4,13 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tenderlens.operators.feed import DEFAULT_SOURCE, keyed_messages, publishable_awards
+from tenderlens.schemas import MESSAGE
 from tenderlens.sources.datasets import Dataset
-from tenderlens.sources.deliveries import as_batches
-from tenderlens.sources.tables import stream_parquet
 
 log = logging.getLogger(__name__)
 
-MESSAGE = (
-    "fetch_id bigint, result_index int, fetched_at timestamp_ntz, key string, value binary, "
-    "sequence_number string, shard string"
-)
-
 
 class Publication(NamedTuple):
     """What one run of the producer sent, and the folder that holds those messages."""
@@ -40,9 +33,3 @@ def publish(
     publication = Publication(messages.read_commit(commit).count(), messages.folder(commit))
     log.info("Sent %d messages to %s", *publication)
     return publication
-
-
-def deliveries(spark: SparkSession, publication: Publication) -> DataFrame:
-    """A publication as a stream for the validator. Each message is delivered at the time of its fetch."""
-    messages = stream_parquet(spark, publication.folder, MESSAGE)
-    return as_batches(messages, batch_id=F.col("fetch_id"), received_at=F.col("fetched_at"))

@@ -1,5 +1,6 @@
 """Bring the processed and curated layers up to date with new arrivals, without rereading the raw layer."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 
 from tenderlens.operators import scoring
 from tenderlens.operators.cleaning import clean
-from tenderlens.operators.relational import join_on
+from tenderlens.operators.relational import date_filter, join_on
 from tenderlens.plans.scoring_job import by_award_date, layer
 from tenderlens.rules import DEFAULT_RULES, Rules
 from tenderlens.schemas import FLAG_COLUMNS, LAYER_ROW
-from tenderlens.sources.datasets import Dataset, date_filter
+from tenderlens.sources.datasets import Dataset
 from tenderlens.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 FLAG_CHANGE = (
     "object_key string, contract_id string, award_date date, old_score int, new_score int, curated_change string"
 )
@@ -41,10 +44,10 @@ def rescore(
         raise ValueError("Literal semantics repeat awards, so their layers can only be rebuilt in full")
     spark = arrivals.sparkSession
     processed, curated = layer(spark, processed_folder), layer(spark, curated_folder)
-    log = Dataset(spark, changes_folder, FLAG_CHANGE)
-    if not (log.find(run_id) and processed.find(run_id)):
+    changes = Dataset(spark, changes_folder, FLAG_CHANGE)
+    if not (changes.find(run_id) and processed.find(run_id)):
         changed = materialize(changed_awards(processed.read(), clean(arrivals), rules))
-        log.append(flag_changes(changed, rules), run_id)
+        changes.append(flag_changes(changed, rules), run_id)
         was_or_is_flagged = F.expr(f"bool_or(greatest(old_score, anomaly_score) >= {rules.flag_score})")
         days = dict(changed.groupBy("award_date").agg(was_or_is_flagged).collect())
         curated_days = [day for day, affects_curated in days.items() if affects_curated]
@@ -52,7 +55,8 @@ def rescore(
         curated.replace_dates(by_award_date(flagged), curated_days, run_id)
         # Last, since a restart works out the changes from this layer again.
         processed.replace_dates(by_award_date(_merged(processed, changed, list(days))), list(days), run_id)
-    return log.read_commit(log.find(run_id))
+        log.info("Rewrote %d processed and %d curated dates", len(days), len(curated_days))
+    return changes.read_commit(changes.find(run_id))
 
 
 def changed_awards(stored: DataFrame, arrivals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -1,5 +1,7 @@
 """The warehouse: a typed table of scored awards in exact money, and two views over it."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from tenderlens.schemas import SCORED_AWARD, WAREHOUSE_LENGTHS
 from tenderlens.sources import catalog, files
 from tenderlens.sources.datasets import Dataset
 
+log = logging.getLogger(__name__)
+
 COLUMN_TYPES = {field.name: field.dataType.simpleString() for field in SCORED_AWARD} | {
     "award_amount": MONEY,
     "agency_90day_avg": MONEY,
@@ -61,7 +65,7 @@ def warehouse_rows(scored: DataFrame) -> DataFrame:
         {"award_amount": F.col("exact_amount"), "agency_90day_avg": rounded_quotient("window_total", "window_count")}
     )
     typed = (f"cast({name} AS {kind}) AS {name}" for name, kind in COLUMN_TYPES.items())
-    return exact.selectExpr(*typed, f"CASE {too_long} END AS too_long")
+    return exact.selectExpr("object_key", *typed, f"CASE {too_long} END AS too_long")
 
 
 class Warehouse:
@@ -73,8 +77,7 @@ class Warehouse:
         self.database = database
         self.table = catalog.quoted(database, "contract_awards")
         row = ", ".join(f"{name} {kind}" for name, kind in COLUMN_TYPES.items())
-        self.loads = Dataset(spark, f"{folder}/contract_awards", row)
-        self.refused = Dataset(spark, f"{folder}/refused", f"{row}, too_long string")
+        self.loads = Dataset(spark, f"{folder}/loads", f"{row}, too_long string, route string", partition_by="route")
 
     def create(self) -> None:
         """Create the database and the table, if absent. The table shows the last load, or nothing."""
@@ -83,26 +86,26 @@ class Warehouse:
             return
         limited = COLUMN_TYPES | {name: f"varchar({limit})" for name, limit in WAREHOUSE_LENGTHS.items()}
         columns = ", ".join(f"{name} {kind}" for name, kind in limited.items())
-        last_load, empty = self.loads.live_commits(), f"{self.folder}/empty"
-        files.make_folder(self.spark, empty)
-        location = catalog.literal(self.loads.folder(last_load[0]) if last_load else empty)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({columns}) USING parquet LOCATION {location}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({columns}) USING parquet LOCATION {self._location()}")
 
     def load(self, processed: DataFrame, run_id: str | None = None) -> None:
-        """Make the stored scored awards that fit the table's content, and quarantine the others.
+        """Make the stored scored awards that fit the table's content, and quarantine the others, in one write.
 
         Files are sorted by agency and date, so a filter on either skips most of them. They are cut
         by range, not bucketed by agency, since a bucket would put the largest agency into one task.
         The table switches to the new files only when they are complete.
         """
         self.create()
-        rows = warehouse_rows(processed)
-        self.refused.replace(rows.where("too_long IS NOT NULL").hint("rebalance"), run_id)
-        layout = ("agency_name", "award_date", "contract_id", "ingestion_timestamp")
-        fitting = rows.where("too_long IS NULL").repartitionByRange(*layout).sortWithinPartitions(*layout)
-        location = self.loads.folder(self.loads.replace(fitting, run_id))
-        self.spark.sql(f"ALTER TABLE {self.table} SET LOCATION {catalog.literal(location)}")
+        rows = warehouse_rows(processed).selectExpr("*", "if(too_long IS NULL, 'loaded', 'refused') AS route")
+        layout = ("route", "agency_name", "award_date", "object_key")
+        self.loads.replace(rows.repartitionByRange(*layout).sortWithinPartitions(*layout[:-1]), run_id)
+        self.spark.sql(f"ALTER TABLE {self.table} SET LOCATION {self._location()}")
         self.spark.catalog.refreshTable(self.table)
+        log.info("Loaded %s", self.table)
+
+    def refused(self) -> DataFrame:
+        """The rows that the last load quarantined, each with the column that is ``too_long``."""
+        return self.loads.read().where("route = 'refused'").drop("route")
 
     def create_views(self, rules: Rules = DEFAULT_RULES) -> None:
         """Create or replace both views."""
@@ -112,7 +115,7 @@ class Warehouse:
 
     def totals(self) -> dict[str, int]:
         """The rows that the last load took and refused, by metric name."""
-        return {"rows_loaded": self.read().count(), "rows_refused": self.refused.read().count()}
+        return {"rows_loaded": self.read().count(), "rows_refused": self.refused().count()}
 
     def column_usage(self) -> DataFrame:
         """For each text column: its length limit, how many rows fill it, and its longest value."""
@@ -129,3 +132,10 @@ class Warehouse:
     def read(self, name: str = "contract_awards") -> DataFrame:
         """The table, or one of the views."""
         return self.spark.table(catalog.quoted(self.database, name))
+
+    def _location(self) -> str:
+        """The folder of the last load as a SQL literal. It is made if that load had no rows, or there was none."""
+        last_load = self.loads.live_commits()
+        folder = f"{self.loads.folder(last_load[0])}/route=loaded" if last_load else f"{self.folder}/empty"
+        files.make_folder(self.spark, folder)
+        return catalog.literal(folder)

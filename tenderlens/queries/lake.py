@@ -121,7 +121,7 @@ def warehouse_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def warehouse_refusals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scored awards that the warehouse load quarantines, each with the column that is too long."""
-    return _loaded_warehouse(spark, tables_dir).refused.read()
+    return _loaded_warehouse(spark, tables_dir).refused()
 
 
 def view_anomaly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

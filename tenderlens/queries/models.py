@@ -13,7 +13,7 @@ from tenderlens.sources.scratch import materialize
 
 def learned_anomaly_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A score learned without labels beside each award's rule score, with the top 1% marked as outliers."""
-    columns = ("object_key", "agency_name", "vendor_name", "award_date", "award_amount", "exact_amount")
+    columns = ("object_key", "agency_name", "vendor_name", "award_amount", "vendor_agency_count")
     awards = materialize(score(cleaned_awards(spark, tables_dir)).select(*columns, "anomaly_score"))
     described = materialize(outliers.with_traits(awards).select("object_key", "anomaly_score", *outliers.TRAITS))
     graded = outliers.fit_outlier_model(described).score(described)

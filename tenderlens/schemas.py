@@ -80,6 +80,12 @@ LAYER_ROW = StructType(
     ]
 )
 
+# A published message. The shard is a folder level.
+MESSAGE = (
+    "fetch_id bigint, result_index int, fetched_at timestamp_ntz, key string, value binary, "
+    "sequence_number string, shard string"
+)
+
 INPUT_TABLES = {
     "raw_awards": f"object_key string, {text_fields(RAW_FIELDS)}, landed_on date, shard string",
     "raw_objects": "object_key string, modified_at timestamp_ntz, body string",

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tenderlens.operators.relational import first_per_key
+from tenderlens.operators.relational import date_filter, first_per_key
 from tenderlens.session import many_folders
 from tenderlens.sources import files
 
@@ -37,13 +37,6 @@ class Commit(NamedTuple):
     label: str
 
 
-def date_filter(column: str, days: Sequence[date | str | None]) -> str:
-    """A SQL condition for ``column`` being one of ``days``, where None stands for undated rows."""
-    dated = ", ".join(f"DATE '{day}'" for day in days if day is not None)
-    listed = f"{column} IS NOT NULL AND {column} IN ({dated})" if dated else "false"
-    return f"({column} IS NULL OR {listed})" if None in days else f"({listed})"
-
-
 class Dataset:
     """A Parquet output, optionally partitioned by one column.
 

@@ -1,4 +1,4 @@
-"""The award stream as batches of delivered messages, read from Parquet files or from a Kafka topic."""
+"""The award stream as batches of delivered messages, read from files or from a Kafka topic."""
 
 from datetime import UTC, datetime
 
@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlens.functions.times import utc_clock
+from tenderlens.schemas import MESSAGE
 from tenderlens.sources import files
-from tenderlens.sources.tables import stream_input
+from tenderlens.sources.tables import stream_input, stream_parquet
 
 KAFKA_SCHEME = "kafka://"
+PUBLISHED_SCHEME = "published:"
 MESSAGES_PER_STEP = 10_000_000
 
 
@@ -33,15 +35,29 @@ def starting_time(spark: SparkSession, position: str, folder: str) -> datetime |
 def open_deliveries(spark: SparkSession, address: str, since: datetime | None = None) -> DataFrame:
     """Stream the deliveries from the UTC time ``since`` on.
 
-    ``address`` is the path of Parquet batches, or ``kafka://host:port/topic``, which needs Spark's
-    Kafka connector on the class path.
+    ``address`` is the path of Parquet batches, ``published:FOLDER`` for the producer's messages, or
+    ``kafka://host:port/topic``, which needs Spark's Kafka connector on the class path.
     """
     if address.startswith(KAFKA_SCHEME):
         return from_kafka(spark.readStream.format("kafka").options(**kafka_options(address, since)).load())
-    batches = stream_input(spark, address, "stream_batches")
+    if address.startswith(PUBLISHED_SCHEME):
+        batches = published_deliveries(spark, address.removeprefix(PUBLISHED_SCHEME))
+    else:
+        batches = stream_input(spark, address, "stream_batches")
     return batches.where(f"received_at >= TIMESTAMP_NTZ '{since.replace(tzinfo=None)}'") if since else batches
 
 
+def published_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages of one or all publishing runs, each delivered at the time of its fetch.
+
+    Whatever a stopped run has left behind comes again under the same numbers, like any redelivery.
+    """
+    messages = stream_parquet(spark, folder, MESSAGE, recursive=True).withColumn(
+        "shard", F.regexp_extract("_metadata.file_path", "/shard=([^/]+)/[^/]+$", 1)
+    )
+    return as_batches(messages, batch_id=F.col("fetch_id"), received_at=F.col("fetched_at"))
+
+
 def kafka_options(address: str, since: datetime | None) -> dict[str, str]:
     """The reader options for a ``kafka://`` address."""
     servers, _, topic = address.removeprefix(KAFKA_SCHEME).partition("/")

@@ -34,14 +34,19 @@ def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, path: str, name: str, bytes_per_step: int = BYTES_PER_STEP) -> DataFrame:
     """Like :func:`read_input`, but picking up files as they appear, in steps of bounded size."""
-    return _spread(stream_parquet(spark, path, INPUT_TABLES[name], bytes_per_step), path, name)
+    stream = stream_parquet(spark, path, INPUT_TABLES[name], bytes_per_step)
+    # A folder's present size says nothing about the steps to come.
+    return stream if files.is_folder(spark, path) else _spread(stream, path, name)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, bytes_per_step: int = BYTES_PER_STEP) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, bytes_per_step: int = BYTES_PER_STEP, recursive: bool = False
+) -> DataFrame:
     """A stream over a Parquet folder or file. Spark streams a single file only if a glob names it."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_step)
-    # By default Spark would skip a late file that is stamped a week before the newest one.
-    reader = reader.option("maxFileAge", "36500d")
+    # Without a maximum age of its own, Spark would skip a late file that is stamped a week before the newest.
+    reader = spark.readStream.schema(schema).options(
+        maxBytesPerTrigger=bytes_per_step, maxFileAge="36500d", recursiveFileLookup=recursive
+    )
     return reader.parquet(path if files.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]")
 
 

@@ -1,6 +1,7 @@
 """The spike rule's baseline table, kept current as raw records land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenderlens.functions.money import MONEY_TOTAL
 from tenderlens.operators.baselines import totals_by, with_trailing_window
@@ -16,7 +17,7 @@ _DAY = "agency_name string, award_date date, award_count bigint"
 class AgencyBaseline(StreamJob):
     """Spark keeps a running total per agency and day: state that grows with the calendar, not with the awards.
 
-    A late award changes its own day and every later day whose window holds it. Each step rewrites just those.
+    A late award changes its own day and every later day whose window holds it. Each step rewrites that span.
     """
 
     output_mode = "update"
@@ -36,11 +37,14 @@ class AgencyBaseline(StreamJob):
     def process(self, step: DataFrame, label: str) -> None:
         # A replay is written again: it holds the same totals, and Spark saves its state only if the step is run.
         changed = self.days.read_commit(self.days.upsert(step))
-        spans = changed.groupBy("agency_name").agg({"award_date": "min"}).toDF("agency_name", "first_changed")
+        spans = changed.groupBy("agency_name").agg(
+            F.min("award_date").alias("first_affected"),
+            F.date_add(F.max("award_date"), self.window_days).alias("last_affected"),
+        )
         in_reach = join_on(self.days.read(), spans, ["agency_name"], "inner").where(
-            f"award_date >= date_sub(first_changed, {self.window_days})"
+            f"award_date BETWEEN date_sub(first_affected, {self.window_days}) AND last_affected"
         )
-        revised = with_trailing_window(in_reach, self.window_days).where("award_date >= first_changed")
+        revised = with_trailing_window(in_reach, self.window_days).where("award_date >= first_affected")
         self.baseline.upsert(revised.withColumnRenamed("total", "day_spend"))
 
     def result(self) -> DataFrame:

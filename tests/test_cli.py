@@ -1,6 +1,7 @@
 """The command line, from arguments to outputs."""
 
 import json
+import shlex
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ def run(spark, tmp_path, capsys):
     """Run a command in which ``~`` stands for the test's folder, and return what it printed."""
 
     def run_command(line):
-        cli.main([word.replace("~", str(tmp_path)) for word in line.split()])
+        cli.main([word.replace("~", str(tmp_path)) for word in shlex.split(line)])
         return capsys.readouterr().out
 
     return run_command
@@ -46,18 +47,22 @@ def test_from_the_stream_to_a_report_and_the_warehouse(run, tmp_path, database):
     assert {row["tier"]: row["row_count"] for row in tiers} == {"archive": 5, "hot": 1}
 
 
-def test_thresholds_and_semantics_reach_the_scoring_job(run, tmp_path):
+def test_thresholds_and_semantics_reach_the_scoring_job(run, tmp_path, database):
     awards = [raw_award("first", day="2026-01-05"), raw_award("second", day="2026-01-12")]
     write_parquet(tmp_path / "raw.parquet", awards, "raw_awards")
     command = "score --raw ~/raw.parquet --raw-format parquet --processed ~/processed --curated ~/curated"
     scored = json.loads(run(f"{command} --semantics literal --min-agencies 1 --flag-score 1"))
     assert (scored["rows_cleaned"], scored["rows_scored"], scored["rows_anomalous"]) == (2, 4, 4)
     assert json.loads(run("superseded ~/processed")) == []
+    assert "|400.0|" in run(f"sql 'SELECT sum(award_amount) AS spend FROM anomalies' --lake ~ --database {database}")
 
 
-def test_fetched_pages_can_be_published(run):
+def test_fetched_pages_can_be_published_and_ingested(run, tmp_path):
     run(f"fetch --fetcher {__name__}:one_page_feed --responses ~/responses --as-of 2026-06-30 --output ~/pages")
     assert json.loads(run("publish --pages ~/pages --messages ~/messages"))["messages_sent"] == 1
+    run("ingest --stream published:~/messages --state ~/validator --raw ~/raw")
+    (landed,) = tmp_path.glob("raw/*/*/*/shard=shardId-*/part-*")
+    assert json.loads(landed.read_text())["award_date"] == "2026-06-30"
 
 
 def test_a_stream_job_takes_its_threshold(run, tmp_path):

@@ -109,14 +109,14 @@ def test_the_warehouse_refuses_long_values_and_a_repeated_load_doubles_nothing(s
     score_into(lake, [fitting, raw_award("trailing space", amount="0.02", contract_id="i" * 50 + " ")])
     warehouse = lake.warehouse
 
-    with stop_before_commit("contract_awards"):
+    with stop_before_commit("loads"):
         warehouse.load(lake.processed.read())
     assert_rows(warehouse.read(), [])
     for _ in range(2):
         warehouse.load(lake.processed.read())
     loaded = [("i" * 50, date(2026, 1, 5), Decimal("0.02"))]
     assert_rows(warehouse.read().select("contract_id", "award_date", "agency_90day_avg"), loaded)
-    assert_rows(warehouse.refused.read().select("contract_id", "too_long"), [("i" * 50 + " ", "contract_id")])
+    assert_rows(warehouse.refused().select("contract_id", "too_long"), [("i" * 50 + " ", "contract_id")])
 
     spark.sql(f"DROP TABLE {warehouse.table}")
     warehouse.create()
@@ -156,7 +156,7 @@ def test_the_full_run_survives_a_stop_at_every_stage(spark, lake):
     awards += [feed_award({"Recipient Name": None}), feed_award({"Award ID": "i" * 51, "Awarding Agency": "B"})]
     pages = frame(spark, [page(1, awards)], "feed_pages")
 
-    for output in ("messages", "outcomes", "processed", "contract_awards"):
+    for output in ("messages", "outcomes", "processed", "loads"):
         with stop_before_commit(output):
             lake.feed_to_warehouse(pages, "full")
     metrics = {row.metric_name: row.metric_value for row in lake.feed_to_warehouse(pages, "full").collect()}

@@ -128,8 +128,9 @@ def test_a_backlog_is_worked_off_in_steps_of_bounded_size(spark, tmp_path):
     for part in range(3):
         write_parquet(tmp_path / f"source/{part}.parquet", [batch(part, "2026-05-05", message(1))], "stream_batches")
     job = ContractState(spark, str(tmp_path / "job"))
-    job.catch_up(stream_input(spark, str(tmp_path / "source"), "stream_batches", bytes_per_step=1))
-    assert len(job.contracts.live_commits()) == 3
+    query = job.start(stream_input(spark, str(tmp_path / "source"), "stream_batches", bytes_per_step=1))
+    query.awaitTermination()
+    assert [commit.label for commit in job.contracts.live_commits()] == [f"{query.id}-{step}" for step in range(3)]
 
 
 def test_a_redelivery_raises_no_second_alert_and_an_earlier_delivery_corrects_the_first(spark, tmp_path):
