@@ -190,7 +190,7 @@ def upsert_contracts(spark, args):
 def load_warehouse(spark, args):
     """Load the processed layer into the warehouse table and create its views."""
     warehouse = Warehouse(spark, args.warehouse, args.database)
-    warehouse.load(_processed_layer(spark, args), args.run_id)
+    warehouse.load(scoring_job.read_scored(spark, args.processed), args.run_id)
     warehouse.create_views(_rules(args))
     return warehouse.totals()
 
@@ -272,7 +272,7 @@ def report(spark, args):
     """Run a report on the processed layer."""
     build = REPORTS[args.report]
     settings = {"rules": _rules(args)} if "rules" in inspect.signature(build).parameters else {}
-    return build(_processed_layer(spark, args), **settings)
+    return build(scoring_job.read_scored(spark, args.processed), **settings)
 
 
 @command("statement", "--lake", "--database", "--flag-score", "--min-agencies", "--output")
@@ -310,13 +310,6 @@ def _raw_records(spark: SparkSession, args: Namespace) -> DataFrame:
     return raw.where(F.col("landed_on") < days.end) if days.end else raw
 
 
-def _processed_layer(spark: SparkSession, args: Namespace) -> DataFrame:
-    processed = scoring_job.layer(spark, args.processed)
-    if not processed.is_written():
-        raise FileNotFoundError(f"No processed layer at {args.processed}")
-    return processed.read()
-
-
 def _watch(job: StreamJob, args: Namespace, stream: DataFrame | None = None) -> DataFrame:
     if stream is None:
         stream = open_deliveries(job.spark, args.stream, starting_time(job.spark, args.starting_position, job.folder))

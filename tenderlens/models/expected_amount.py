@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.models.features import LOG_AMOUNT, LOG_TYPE
-from tenderlens.operators.relational import join_on
+from tenderlens.operators.skew import join_totals
 from tenderlens.sources.scratch import materialize
 
 FEATURES = ("contract_type", "agency_name", "vendor_name", "naics_code")
@@ -33,7 +33,8 @@ class AmountModel:
         estimate = rows.withColumn("log_estimate", F.lit(self.log_mean).cast(LOG_TYPE))
         for feature, effects in self.effects.items():
             added = F.expr("log_estimate + coalesce(effect, 0)")
-            estimate = join_on(estimate, effects, [feature]).withColumn("log_estimate", added).drop("effect")
+            with_effect = join_totals(estimate, effects, [feature], size="support")
+            estimate = with_effect.withColumn("log_estimate", added).drop("effect", "support")
         return estimate
 
 
@@ -50,5 +51,6 @@ def fit_amount_model(awards: DataFrame, shrinkage: int = 5, sweeps: int = 1) ->
     effects: dict[str, DataFrame] = {}
     for feature in FEATURES * sweeps:
         others = AmountModel(log_mean, {name: table for name, table in effects.items() if name != feature})
-        effects[feature] = materialize(others.with_log_estimate(cells).groupBy(feature).agg(effect.alias("effect")))
+        values = others.with_log_estimate(cells).groupBy(feature)
+        effects[feature] = materialize(values.agg(effect.alias("effect"), F.sum("awards").alias("support")))
     return AmountModel(log_mean, effects)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderlens.operators.skew import join_totals
 from tenderlens.sources.scratch import materialize
 
 _AMOUNT_BAND = "floor(log10(award_amount))"
@@ -42,8 +43,9 @@ class IndustryModel:
         """Add ``predicted_code``: the favourite of the award's most confident context."""
         opinions = [f"opinion_{level}" for level in range(len(CONTEXTS))]
         for level, key in enumerate(_context_keys()):
-            favourites = self.favourites.where(f"level = {level}").drop("level").toDF("context", opinions[level])
-            awards = awards.withColumn("context", F.expr(key)).join(favourites, "context", "left").drop("context")
+            favourites = self.favourites.where(f"level = {level}").drop("level")
+            advised = join_totals(awards.withColumn("context", F.expr(key)), favourites, ["context"], size="support")
+            awards = advised.withColumnRenamed("opinion", opinions[level]).drop("context", "support")
         predicted = F.coalesce(F.greatest(*opinions)["code"], F.lit(self.fallback))
         return awards.withColumn("predicted_code", predicted).drop(*opinions)
 
@@ -61,10 +63,11 @@ def fit_industry_model(awards: DataFrame) -> IndustryModel:
         .count()
         .groupBy("level", "context")
         .agg(
+            F.sum("count").alias("support"),
             F.expr(
                 f"struct(max(count) / (sum(count) + array({doubts})[level]) AS confidence, "
                 "min(struct(-count, code)).code AS code) AS opinion"
-            )
+            ),
         )
     )
     overall = favourites.where(f"level = {everything}").select("opinion.code").first()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.functions.money import mean, multiple_of_mean, spend
 from tenderlens.functions.times import week_start
-from tenderlens.operators.relational import join_on
+from tenderlens.operators.skew import join_totals
 from tenderlens.rules import DEFAULT_RULES, Rules
 
 
@@ -61,7 +61,7 @@ def vendor_weeks(awards: DataFrame) -> DataFrame:
 
 
 def vendor_baselines(awards: DataFrame) -> DataFrame:
-    """Per vendor and week: the agencies of that week, and the vendor's count and total over all time.
+    """Per vendor and week: the awards and agencies of that week, and the vendor's count and total over all time.
 
     One join on vendor and week thus serves both vendor rules, and spreads a busy vendor over its weeks.
     """
@@ -69,6 +69,7 @@ def vendor_baselines(awards: DataFrame) -> DataFrame:
         "vendor_name",
         "week_start",
         "vendor_agency_count",
+        "award_count AS week_count",
         "sum(award_count) OVER (PARTITION BY vendor_name) AS vendor_count",
         "sum(total) OVER (PARTITION BY vendor_name) AS vendor_total",
     )
@@ -100,16 +101,22 @@ def vendor_week_agency_count(awards: DataFrame, rules: Rules = DEFAULT_RULES) ->
     )
 
 
-def vendor_avg_award(awards: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each vendor's mean award, with the number and sum of its awards that count as inflated."""
+def with_vendor_mean(awards: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Give each award its ``vendor_avg_award`` and the ``inflation_limit`` that follows from it."""
     vendors = totals_by(awards, "vendor_name").select(
         "vendor_name",
+        "award_count",
         mean("total", "award_count").alias("vendor_avg_award"),
         multiple_of_mean("total", "award_count", rules.inflation_factor).alias("inflation_limit"),
     )
+    return join_totals(awards, vendors, ["vendor_name"], size="award_count")
+
+
+def vendor_avg_award(awards: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each vendor's mean award, with the number and sum of its awards that count as inflated."""
     inflated = F.expr("exact_amount > inflation_limit")
     return (
-        join_on(awards, vendors, ["vendor_name"])
+        with_vendor_mean(awards, rules)
         .groupBy("vendor_name")
         .agg(
             F.count("*").alias("award_count"),

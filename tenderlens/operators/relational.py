@@ -12,9 +12,8 @@ from tenderlens.functions.json_text import parse_to_end, sole_object
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join in which null matches null. The keys appear once, from the left side.
 
-    It is also the way to join a group's totals back to its rows. Adaptive execution splits a hot
-    key only if both sides are shuffled for the join itself. Null-safe keys see to that, whereas a
-    plain join would reuse the aggregation's partitioning and leave the hot key in one task.
+    Adaptive execution splits a hot key only if both sides are shuffled for the join itself. Null-safe
+    keys see to that, whereas a plain join with an aggregate would reuse its partitioning.
     """
     renamed = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())

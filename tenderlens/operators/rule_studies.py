@@ -12,6 +12,7 @@ from tenderlens.functions.times import week_start
 from tenderlens.operators import scoring
 from tenderlens.operators.baselines import totals_by, vendor_weeks
 from tenderlens.operators.relational import join_on
+from tenderlens.operators.skew import join_totals
 from tenderlens.rules import DEFAULT_RULES, Rules
 
 _NAMED_AND_DATED = "vendor_name IS NOT NULL AND award_date IS NOT NULL"
@@ -119,19 +120,24 @@ def semantics_gap(awards: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def history_inflation(awards: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The inflation rule without hindsight: each award against its vendor's awards of earlier days."""
     earlier = Window.partitionBy("vendor_name").orderBy("award_date").rowsBetween(Window.unboundedPreceding, -1)
+
+    def before_the_day(value: str) -> Column:
+        # Undated awards sort first, so they have no history, and they are left out of every other day's.
+        return F.sum(F.expr(f"if({_NAMED_AND_DATED}, {value}, NULL)")).over(earlier)
+
     history = (
-        totals_by(awards.where(_NAMED_AND_DATED), "vendor_name", "award_date")
-        .withColumns({"prior_count": F.sum("award_count").over(earlier), "prior_total": F.sum("total").over(earlier)})
-        .where("prior_count > 0")
+        totals_by(awards, "vendor_name", "award_date")
+        .withColumns({"prior_count": before_the_day("award_count"), "prior_total": before_the_day("total")})
         .select(
             "vendor_name",
             "award_date",
+            "award_count",
             "prior_count",
             mean("prior_total", "prior_count").alias("prior_avg_award"),
             multiple_of_mean("prior_total", "prior_count", rules.inflation_factor).alias("prior_limit"),
         )
     )
-    return join_on(awards, history, ["vendor_name", "award_date"]).selectExpr(
+    return join_totals(awards, history, ["vendor_name", "award_date"], size="award_count").selectExpr(
         "object_key",
         "contract_id",
         "vendor_name",

@@ -1,7 +1,7 @@
 """The three anomaly rules, applied to cleaned awards.
 
-No window runs over awards. Baselines are aggregated first and joined back with plain equi-joins,
-whose hot partitions adaptive execution splits.
+No window runs over awards. Baselines are aggregated first and then joined back, so no task gets
+all the awards of one vendor or agency.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tenderlens.functions.money import mean, multiple_of_mean
 from tenderlens.functions.times import week_start
-from tenderlens.operators.baselines import agency_windows, totals_by, vendor_baselines, vendor_periods
+from tenderlens.operators import baselines
 from tenderlens.operators.relational import join_on
+from tenderlens.operators.skew import join_totals
 from tenderlens.rules import DEFAULT_RULES, Rules
 from tenderlens.schemas import FLAG_COLUMNS
 
@@ -25,10 +26,32 @@ def is_flagged(rules: Rules = DEFAULT_RULES) -> Column:
     return F.expr(f"anomaly_score >= {rules.flag_score}")
 
 
+def flag_spikes(awards: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The spike rule on its own. Adds ``agency_90day_avg`` and the flag."""
+    compared = join_on(awards, agency_limits(awards, rules), ["agency_name", "award_date"])
+    return _with_flag(compared, "flag_award_spike", rules)
+
+
+def flag_concentration(awards: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The concentration rule on its own. Adds ``week_start``, ``vendor_agency_count`` and the flag."""
+    weekly = awards.withColumn("week_start", week_start("award_date"))
+    compared = join_totals(weekly, baselines.vendor_weeks(awards), ["vendor_name", "week_start"], size="award_count")
+    return _with_flag(compared, "flag_vendor_concentration", rules)
+
+
+def flag_inflation(awards: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The inflation rule on its own. Adds ``vendor_avg_award`` and the flag."""
+    return _with_flag(baselines.with_vendor_mean(awards, rules), "flag_modification_inflation", rules)
+
+
+def _with_flag(compared: DataFrame, flag: str, rules: Rules) -> DataFrame:
+    return compared.withColumn(flag, rule_flags(rules)[flag])
+
+
 def with_baselines(awards: DataFrame, rules: Rules) -> DataFrame:
     """Give each award the figures that the rules compare it with. The number of rows stays the same."""
     if rules.semantics == "literal":
-        with_vendor = join_on(awards, literal_vendor_limits(awards, rules), ["vendor_name"])
+        with_vendor = join_totals(awards, literal_vendor_limits(awards, rules), ["vendor_name"], size="vendor_count")
         return join_on(with_vendor, literal_agency_limits(awards, rules), ["agency_name"])
     return join_limits(awards, vendor_limits(awards, rules), agency_limits(awards, rules))
 
@@ -66,13 +89,13 @@ def inflation_limit(factor: float) -> Column:
 
 def agency_limits(awards: DataFrame, rules: Rules) -> DataFrame:
     """The spike rule's figures per agency and day."""
-    windows = agency_windows(awards, rules.window_days).drop("award_count", "total")
+    windows = baselines.agency_windows(awards, rules.window_days).drop("award_count", "total")
     return windows.withColumn("spike_limit", spike_limit(rules.spike_factor))
 
 
 def vendor_limits(awards: DataFrame, rules: Rules) -> DataFrame:
     """The two vendor rules' figures per vendor and week."""
-    return vendor_baselines(awards).withColumn("inflation_limit", inflation_limit(rules.inflation_factor))
+    return baselines.vendor_baselines(awards).withColumn("inflation_limit", inflation_limit(rules.inflation_factor))
 
 
 def join_limits(awards: DataFrame, by_vendor_week: DataFrame, by_agency_day: DataFrame) -> DataFrame:
@@ -82,14 +105,14 @@ def join_limits(awards: DataFrame, by_vendor_week: DataFrame, by_agency_day: Dat
     measured the agency table and broadcasts it if it is small enough; if not, it shuffles again.
     """
     weekly = awards.withColumn("week_start", week_start("award_date"))
-    with_vendor = join_on(weekly, by_vendor_week, ["vendor_name", "week_start"])
+    with_vendor = join_totals(weekly, by_vendor_week, ["vendor_name", "week_start"], size="week_count")
     return join_on(with_vendor, by_agency_day, ["agency_name", "award_date"])
 
 
 def literal_agency_limits(awards: DataFrame, rules: Rules) -> DataFrame:
     """The spike rule's figures per agency, with its whole history as the window."""
     return (
-        totals_by(awards, "agency_name")
+        baselines.totals_by(awards, "agency_name")
         .withColumnsRenamed({"award_count": "window_count", "total": "window_total"})
         .withColumns(
             {"agency_90day_avg": mean("window_total", "window_count"), "spike_limit": spike_limit(rules.spike_factor)}
@@ -104,7 +127,7 @@ def literal_vendor_limits(awards: DataFrame, rules: Rules) -> DataFrame:
     the single count 0.
     """
     return (
-        vendor_periods(awards, "week_number", F.weekofyear("award_date"))
+        baselines.vendor_periods(awards, "week_number", F.weekofyear("award_date"))
         .groupBy("vendor_name")
         .agg(
             F.sum("award_count").alias("vendor_count"),

@@ -10,6 +10,7 @@ from tenderlens.operators.contracts import CONTRACT_KEY
 from tenderlens.operators.ordering import with_running_sum
 from tenderlens.operators.relational import join_on
 from tenderlens.operators.similarity import close_pairs
+from tenderlens.operators.skew import join_totals
 from tenderlens.sources.scratch import materialize
 
 
@@ -44,8 +45,8 @@ def identity_clusters(awards: DataFrame) -> DataFrame:
     """
     names = spellings(awards)
     holdings = materialize(
-        awards.where("contract_id != '' AND agency_name IS NOT NULL")
-        .join(names, "vendor_name")
+        join_totals(awards, names, ["vendor_name"], size="award_count")
+        .where("contract_id != '' AND agency_name IS NOT NULL AND name_key IS NOT NULL")
         .selectExpr(*CONTRACT_KEY, "name_key AS a")
         .distinct()
     )

@@ -5,10 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenderlens.functions.money import MONEY, MONEY_TOTAL
 from tenderlens.operators import scoring
 from tenderlens.operators.cleaning import clean, cleaning_counts
 from tenderlens.rules import DEFAULT_RULES, Rules
-from tenderlens.schemas import LAYER_ROW
+from tenderlens.schemas import LAYER_ROW, SCORED_AWARD
+from tenderlens.session import missing_recommendations, sql_settings
+from tenderlens.sources import files
 from tenderlens.sources.datasets import Commit, Dataset
 
 log = logging.getLogger(__name__)
@@ -35,6 +38,22 @@ def layer(spark: SparkSession, folder: str) -> Dataset:
     return Dataset(spark, folder, LAYER_ROW, partition_by="award_date")
 
 
+def read_scored(spark: SparkSession, folder: str) -> DataFrame:
+    """A layer's rows for reports and the warehouse. It may also be plain Parquet from an older scoring job."""
+    if (own := layer(spark, folder)).is_written():
+        return own.read()
+    if not any(files.paths_descending(spark, f"{folder}/award_date=*")):
+        raise FileNotFoundError(f"No scored awards at {folder}")
+    # Such files hold only doubles. A total over a million notional awards keeps the mean's fractions of a cent.
+    return spark.read.schema(SCORED_AWARD).parquet(folder).selectExpr(
+        "*",
+        "contract_id AS object_key",
+        f"cast(award_amount AS {MONEY}) AS exact_amount",
+        f"cast(agency_90day_avg * 1000000 AS {MONEY_TOTAL}) AS window_total",
+        "1000000L AS window_count",
+    )
+
+
 def by_award_date(rows: DataFrame) -> DataFrame:
     """Bring each date's rows together for writing. A rebalance splits a busy date over several tasks."""
     return rows.hint("rebalance", "award_date")
@@ -44,9 +63,13 @@ def write_processed(
     awards: DataFrame, processed: Dataset, rules: Rules = DEFAULT_RULES, append: bool = False, run_id: str | None = None
 ) -> Commit:
     """Score cleaned awards into the processed layer."""
-    # The flags come after the shuffle, because that is where literal semantics multiply the rows.
+    # Literal semantics make up to 54 rows of each award. That happens after the shuffle, in smaller tasks.
     scored = scoring.with_flags(by_award_date(scoring.with_baselines(awards, rules)), rules)
-    return (processed.append if append else processed.replace)(scored, run_id)
+    settings = missing_recommendations(awards.sparkSession)
+    if rules.semantics == "literal":
+        settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "4m"
+    with sql_settings(awards.sparkSession, settings):
+        return (processed.append if append else processed.replace)(scored, run_id)
 
 
 def write_curated(

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderlens.functions.money import mean
 from tenderlens.operators import baselines, cleaning, rule_studies, scoring
 from tenderlens.queries.inputs import cleaned_awards, scored_awards
 from tenderlens.rules import Rules
@@ -51,29 +50,28 @@ def vendor_avg_award(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flag_award_spike(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The spike rule alone: each award beside its agency's 90-day mean."""
-    return scored_awards(spark, tables_dir).select(
+    return scoring.flag_spikes(cleaned_awards(spark, tables_dir)).select(
         "object_key", "agency_name", "award_date", "award_amount", "agency_90day_avg", "flag_award_spike"
     )
 
 
 def flag_vendor_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The concentration rule alone: each award beside its vendor's agencies of that week."""
-    return scored_awards(spark, tables_dir).select(
+    return scoring.flag_concentration(cleaned_awards(spark, tables_dir)).select(
         "object_key", "vendor_name", "week_start", "vendor_agency_count", "flag_vendor_concentration"
     )
 
 
 def flag_modification_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The inflation rule alone: each award beside its vendor's mean."""
-    vendor_mean = mean("vendor_total", "vendor_count").alias("vendor_avg_award")
-    return scored_awards(spark, tables_dir).select(
-        "object_key", "vendor_name", "award_amount", vendor_mean, "flag_modification_inflation"
+    return scoring.flag_inflation(cleaned_awards(spark, tables_dir)).select(
+        "object_key", "vendor_name", "award_amount", "vendor_avg_award", "flag_modification_inflation"
     )
 
 
 def vendor_week_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each award once, with the number of agencies that its vendor has in the award's own week."""
-    return scored_awards(spark, tables_dir).select("object_key", "vendor_name", "vendor_agency_count")
+    return flag_vendor_concentration(spark, tables_dir).select("object_key", "vendor_name", "vendor_agency_count")
 
 
 def vendor_week_join_literal(spark: SparkSession, tables_dir: str) -> DataFrame:

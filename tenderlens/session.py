@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Jobs run unattended, and noting the Python line behind every column slows down building a plan.
 STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
@@ -15,6 +15,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,13 +27,16 @@ RECOMMENDED_SETTINGS = {
 def build_session(app_name: str = "tenderlens", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with ``settings``, and with the recommended value for everything left unset."""
     spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    chosen = spark.conf.getAll
-    for name, value in RECOMMENDED_SETTINGS.items():
-        if name not in chosen:
-            spark.conf.set(name, value)
+    for name, value in missing_recommendations(spark).items():
+        spark.conf.set(name, value)
     return spark
 
 
+def missing_recommendations(spark: SparkSession) -> dict[str, str]:
+    """The recommended settings for which the session has no value of its own."""
+    return {name: value for name, value in RECOMMENDED_SETTINGS.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
 def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside a ``with`` block and give the session its own values back afterwards."""
@@ -61,3 +65,9 @@ def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         },
     )
+
+
+def fits_in_broadcast(rows: DataFrame) -> bool:
+    """Whether the estimate from the sizes of its input files is within the session's broadcast threshold."""
+    estimate = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -8,12 +8,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tenderlens.operators.reports import top_award_spikes
 from tenderlens.operators.scoring import is_flagged, score
 from tenderlens.plans.contract_table import contract_table, upsert_contracts
 from tenderlens.plans.lake import Lake
 from tenderlens.plans.rescoring import rescore
-from tenderlens.plans.scoring_job import ScoringReport, run_scoring
-from tenderlens.schemas import LAYER_ROW
+from tenderlens.plans.scoring_job import ScoringReport, read_scored, run_scoring
+from tenderlens.schemas import LAYER_ROW, SCORED_COLUMNS
 from tests.comparing import assert_rows, assert_same
 from tests.samples import cleaned, feed_award, frame, page, payload, raw_award
 from tests.stops import stop_before_commit
@@ -67,6 +68,12 @@ def test_append_mode_adds_each_run_once(lake):
     assert keys(lake.curated) == ["spike", "spike"]
 
 
+def test_reports_also_read_a_plain_layer_of_fourteen_columns(spark, tmp_path):
+    scored = score(cleaned(spark, [*(raw_award(f"cent{i}", amount="0.01") for i in range(6)), SPIKE, ELSEWHERE]))
+    scored.select(*SCORED_COLUMNS).write.partitionBy("award_date").parquet(str(tmp_path / "plain"))
+    assert_same(top_award_spikes(read_scored(spark, str(tmp_path / "plain"))), top_award_spikes(scored))
+
+
 def test_rescoring_equals_a_full_run_and_rewrites_only_changed_dates(spark, lake):
     earlier = [*USUAL, SPIKE, ELSEWHERE]
     arrivals = [GIANT, raw_award("new spike", day="2026-01-07", amount=90_000_000)]

@@ -8,10 +8,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tenderlens.operators import reports
+from tenderlens.operators import reports, skew
 from tenderlens.operators.contracts import amount_history
 from tenderlens.operators.ordering import SLICE, slice_in_order, with_global_rank, with_running_sum
-from tenderlens.operators.scoring import score
+from tenderlens.operators.scoring import flag_concentration, flag_spikes
 from tenderlens.plans.scoring_job import layer, write_processed
 from tenderlens.queries.directory import all_queries
 from tenderlens.queries.inputs import cleaned_awards
@@ -29,6 +29,7 @@ def as_if_large(spark):
     """Shrink Spark's size limits, so that a few thousand rows are planned like a few terabytes."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
@@ -88,10 +89,28 @@ def test_a_date_range_opens_no_other_folder_of_the_registered_layer(spark, tmp_p
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_both_scoring_joins_split_a_hot_key(spark, plan_of):
-    scored = score(hot_awards(spark)).select("object_key", "anomaly_score")
-    assert len(scored.collect()) == 20_020
-    assert len(re.findall(r"^\(\d+\) \w+Join\(skew=true\)", plan_of(scored), re.MULTILINE)) == 2
+def test_a_hot_vendor_week_is_spread_even_without_adaptive_execution(spark):
+    with sql_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = flag_concentration(hot_awards(spark)).select(F.spark_partition_id(), "vendor_agency_count").collect()
+    assert [agencies for _, agencies in rows] == [1] * 20_020
+    assert max(Counter(task for task, _ in rows).values()) < len(rows) / 2
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_agency_day_is_split_if_the_agencies_cannot_be_broadcast(spark, plan_of):
+    flagged = flag_spikes(hot_awards(spark)).select("object_key", "flag_award_spike")
+    assert len(flagged.collect()) == 20_020
+    assert "Join(skew=true)" in plan_of(flagged)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "name", ["processed_projection", "vendor_week_join_literal", "vendor_avg_award", "vendor_history_inflation"]
+)
+def test_hot_and_ordinary_groups_get_the_same_totals(spark, odd, monkeypatch, name):
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 3)
+    monkeypatch.setattr(skew, "MOST_HOT_GROUPS", 12)
+    assert_same(QUERIES[name](spark, odd), run_sql(statement(name), odd))
 
 
 @pytest.mark.usefixtures("as_if_large")
