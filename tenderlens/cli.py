@@ -44,6 +44,7 @@ from tenderlens.streaming.ingest import run_ingest
 from tenderlens.streaming.job import StreamJob
 from tenderlens.streaming.positions import ShardPositions
 from tenderlens.streaming.redeliveries import RedeliveryFilter
+from tenderlens.streaming.replay_copy import ReplayCopy
 
 REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     report.__name__: report
@@ -117,7 +118,8 @@ STREAM_OPTIONS = ("--stream", "--state", "--every", "--output")
 DELIVERY_OPTIONS = (*STREAM_OPTIONS, "--starting-position")
 ALARM_OPTIONS = ("--max-errors", "--allowed-lateness")
 
-Command = Callable[[SparkSession, Namespace], DataFrame | dict | list]
+Outcome = DataFrame | dict | list
+Command = Callable[[SparkSession, Namespace], Outcome]
 COMMANDS: dict[Command, tuple[str, ...]] = {}
 
 
@@ -132,7 +134,7 @@ def command(*arguments: str) -> Callable[[Command], Command]:
 
 
 @command("--fetcher", "--responses", "--as-of", "--days", "--connections", "--output")
-def fetch(spark, args):
+def fetch(spark: SparkSession, args: Namespace) -> Outcome:
     """Pull the pages of the remote feed that are still missing."""
     request = FeedRequest(args.as_of, args.days)
     client = FeedClient(spark, args.responses, pkgutil.resolve_name(args.fetcher), args.connections)
@@ -140,54 +142,54 @@ def fetch(spark, args):
 
 
 @command("--pages", "--messages", "--source", "--shards", "--run-id")
-def publish(spark, args):
+def publish(spark: SparkSession, args: Namespace) -> Outcome:
     """Turn saved feed pages into award messages keyed by agency."""
     pages = read_input(spark, args.pages, "feed_pages")
     return publishing.publish(pages, args.messages, args.source, args.shards, args.run_id)._asdict()
 
 
 @command("--stream", "--state", "--raw", "--starting-position", "--every")
-def ingest(spark, args):
+def ingest(spark: SparkSession, args: Namespace) -> Outcome:
     """Validate the award stream, land it in the raw layer and quarantine the rejects."""
     return run_ingest(spark, args.stream, args.state, args.raw, args.starting_position, args.every).totals()
 
 
 @command("--objects", "--raw")
-def pack(spark, args):
+def pack(spark: SparkSession, args: Namespace) -> Outcome:
     """Turn an export of one-record objects into a new raw folder with few, large files."""
     raw_folder.pack(read_input(spark, args.objects, "raw_objects"), args.raw)
     return {"files_written": raw_folder.list_files(spark, args.raw).count()}
 
 
 @command("--raw", "--catalog", "--database", "--output")
-def crawl(spark, args):
+def crawl(spark: SparkSession, args: Namespace) -> Outcome:
     """Register the raw folder's columns and partitions as a table."""
     return records_per_partition(spark, Crawler(spark, args.catalog).crawl(args.raw, args.database))
 
 
 @command(*RAW_OPTIONS, "--processed", "--curated", *RULE_OPTIONS, "--append", "--run-id")
-def score(spark, args):
+def score(spark: SparkSession, args: Namespace) -> Outcome:
     """Score the raw layer into the processed and curated layers."""
     raw = _raw_records(spark, args)
     return scoring_job.run_scoring(raw, args.processed, args.curated, _rules(args), args.append, args.run_id).metrics()
 
 
 @command(*RAW_OPTIONS, "--processed", "--curated", "--changes", *RULE_OPTIONS, "--run-id", "--output")
-def rescore(spark, args):
+def rescore(spark: SparkSession, args: Namespace) -> Outcome:
     """Merge newly landed records into both layers, and list the awards whose flags change."""
     arrivals = _raw_records(spark, args)
     return rescoring.rescore(arrivals, args.processed, args.curated, args.changes, args.run_id, _rules(args))
 
 
 @command(*RAW_OPTIONS, "--contracts", "--load-id", "--output")
-def upsert_contracts(spark, args):
+def upsert_contracts(spark: SparkSession, args: Namespace) -> Outcome:
     """Merge a load of raw records into the table with one current row per contract."""
     contract_table.upsert_contracts(_raw_records(spark, args), args.contracts, args.load_id)
     return contract_table.contract_table(spark, args.contracts).read()
 
 
 @command("--processed", "--warehouse", "--database", "--flag-score", "--min-agencies", "--run-id")
-def load_warehouse(spark, args):
+def load_warehouse(spark: SparkSession, args: Namespace) -> Outcome:
     """Load the processed layer into the warehouse table and create its views."""
     warehouse = Warehouse(spark, args.warehouse, args.database)
     warehouse.load(scoring_job.read_scored(spark, args.processed), args.run_id)
@@ -196,7 +198,7 @@ def load_warehouse(spark, args):
 
 
 @command("--raw", "--raw-format", "--archive", "--hot", "--as-of", "--age-days", "--output")
-def archive(spark, args):
+def archive(spark: SparkSession, args: Namespace) -> Outcome:
     """Copy old raw records to a compact archive and the others to the hot tier."""
     is_json = args.raw_format == "json"
     raw = raw_folder.read_records(spark, args.raw) if is_json else read_input(spark, args.raw, "raw_awards")
@@ -204,71 +206,77 @@ def archive(spark, args):
 
 
 @command("--raw", "--lake", "--database", *RULE_OPTIONS, "--run-id")
-def scheduled_run(spark, args):
+def scheduled_run(spark: SparkSession, args: Namespace) -> Outcome:
     """Catalog the raw folder, score it, and record the run's counts and outcome."""
     return _metrics(Lake(spark, args.lake, args.database, args.raw).crawl_and_score(args.run_id, _rules(args)))
 
 
 @command("--pages", "--lake", "--database", "--source", *RULE_OPTIONS, "--run-id")
-def full_run(spark, args):
+def full_run(spark: SparkSession, args: Namespace) -> Outcome:
     """Take saved feed pages through every layer to the warehouse."""
     lake, pages = Lake(spark, args.lake, args.database), read_input(spark, args.pages, "feed_pages")
     return _metrics(lake.feed_to_warehouse(pages, args.run_id, _rules(args), args.source))
 
 
 @command(*STREAM_OPTIONS, *ALARM_OPTIONS)
-def watch_errors(spark, args):
+def watch_errors(spark: SparkSession, args: Namespace) -> Outcome:
     """Raise the alarm when a validator function reports too many errors in five minutes."""
     job = ErrorAlarm(spark, args.state, _alarm(args))
     return _watch(job, args, stream_input(spark, args.stream, "metric_points"))
 
 
 @command(*DELIVERY_OPTIONS, *ALARM_OPTIONS)
-def watch_rejects(spark, args):
+def watch_rejects(spark: SparkSession, args: Namespace) -> Outcome:
     """Raise the alarm when too many messages are rejected in five minutes."""
     return _watch(RejectAlarm(spark, args.state, _alarm(args)), args)
 
 
 @command(*DELIVERY_OPTIONS, *RAW_OPTIONS, *RULE_OPTIONS)
-def watch_anomalies(spark, args):
+def watch_anomalies(spark: SparkSession, args: Namespace) -> Outcome:
     """Alert on incoming awards that are flagged against the history in the raw layer."""
     history = History.of(clean(_raw_records(spark, args)))
     return _watch(AnomalyAlerts(spark, args.state, history, _rules(args)), args)
 
 
 @command(*DELIVERY_OPTIONS, "--min-agencies")
-def watch_concentration(spark, args):
+def watch_concentration(spark: SparkSession, args: Namespace) -> Outcome:
     """Alert when a vendor reaches several agencies within a calendar week."""
     return _watch(ConcentrationWatch(spark, args.state, _rules(args)), args)
 
 
 @command(*STREAM_OPTIONS, "--window-days")
-def track_baselines(spark, args):
+def track_baselines(spark: SparkSession, args: Namespace) -> Outcome:
     """Keep the agencies' rolling means current from a stream of landed records."""
     job = AgencyBaseline(spark, args.state, _rules(args))
     return _watch(job, args, stream_input(spark, args.stream, "raw_awards"))
 
 
 @command(*DELIVERY_OPTIONS)
-def track_contracts(spark, args):
+def track_contracts(spark: SparkSession, args: Namespace) -> Outcome:
     """Keep each contract's current state from the award stream."""
     return _watch(ContractState(spark, args.state), args)
 
 
 @command(*DELIVERY_OPTIONS)
-def track_positions(spark, args):
+def track_positions(spark: SparkSession, args: Namespace) -> Outcome:
     """Keep the consumer's position in each shard."""
     return _watch(ShardPositions(spark, args.state), args)
 
 
 @command(*DELIVERY_OPTIONS)
-def drop_redeliveries(spark, args):
+def drop_redeliveries(spark: SparkSession, args: Namespace) -> Outcome:
     """Pass each message on once per processing day."""
     return _watch(RedeliveryFilter(spark, args.state), args)
 
 
+@command(*DELIVERY_OPTIONS)
+def copy_stream(spark: SparkSession, args: Namespace) -> Outcome:
+    """Keep every delivered message in a table that outlasts the stream's retention."""
+    return _watch(ReplayCopy(spark, args.state), args)
+
+
 @command("report", "--processed", "--flag-score", "--min-agencies", "--output")
-def report(spark, args):
+def report(spark: SparkSession, args: Namespace) -> Outcome:
     """Run a report on the processed layer."""
     build = REPORTS[args.report]
     settings = {"rules": _rules(args)} if "rules" in inspect.signature(build).parameters else {}
@@ -276,19 +284,19 @@ def report(spark, args):
 
 
 @command("statement", "--lake", "--database", "--flag-score", "--min-agencies", "--output")
-def sql(spark, args):
+def sql(spark: SparkSession, args: Namespace) -> Outcome:
     """Run SQL on contracts, anomalies, contract_awards, anomaly_summary, vendor_concentration and run_metrics."""
     return Lake(spark, args.lake, args.database).sql(args.statement, _rules(args))
 
 
 @command("query", "--tables", "--output")
-def query(spark, args):
+def query(spark: SparkSession, args: Namespace) -> Outcome:
     """Run a ready-made query on a folder of input tables."""
     return all_queries()[args.query](spark, args.tables)
 
 
 @command("dataset")
-def superseded(spark, args):
+def superseded(spark: SparkSession, args: Namespace) -> Outcome:
     """List the folders of an output that a retention policy may expire."""
     return superseded_folders(spark, args.dataset)
 

@@ -1,7 +1,8 @@
 """Reading amounts, and arithmetic on them that is exact to the cent.
 
 Sums are decimals and quotients are settled by integer division, so no flag, ranking or rounded
-figure depends on the order in which Spark adds things up.
+figure depends on the order in which Spark adds things up. Operands typed as ``str`` are column
+names or SQL expressions.
 """
 
 from fractions import Fraction
@@ -46,7 +47,7 @@ def spend(only_if: Column | None = None, amount: str = "exact_amount") -> Column
 
 
 def mean(total: str, count: str) -> Column:
-    """An exact total over a count, as a double. Here and below, operands are SQL expressions."""
+    """An exact total over a count, as a double."""
     return F.expr(f"try_divide(double({total}), {count})")
 
 

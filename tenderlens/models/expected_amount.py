@@ -1,6 +1,7 @@
 """What an award should cost: a typical amount, times one factor each for its type, agency, vendor and industry."""
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ FEATURES = ("contract_type", "agency_name", "vendor_name", "naics_code")
 class AmountModel:
     """An additive model of the log amount. ``effects`` holds a table per feature, which stays distributed."""
 
-    log_mean: str | None
+    log_mean: Decimal | None
     effects: dict[str, DataFrame]
 
     def predict(self, awards: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def fit_amount_model(awards: DataFrame, shrinkage: int = 5, sweeps: int = 1) ->
     """
     sums = (F.count("*").alias("awards"), F.expr(f"sum({LOG_AMOUNT}) AS logs"))
     cells = materialize(awards.groupBy(*FEATURES).agg(*sums))
-    (log_mean,) = cells.selectExpr(f"string(cast(sum(logs) / sum(awards) AS {LOG_TYPE}))").first()
+    (log_mean,) = cells.selectExpr(f"cast(sum(logs) / sum(awards) AS {LOG_TYPE})").first()
     effect = F.expr(f"cast(double(sum(logs - awards * log_estimate)) / (sum(awards) + {shrinkage}) AS {LOG_TYPE})")
     effects: dict[str, DataFrame] = {}
     for feature in FEATURES * sweeps:

@@ -59,6 +59,7 @@ class OutlierModel:
         for edge in range(first, last + 3):
             at_edges.append(math.log((awards + 1) / (above + 1)))
             above -= histogram.get(edge, 0)
+        # As JSON the table is one literal, which Spark folds to a constant, rather than thousands.
         table = f"from_json('{json.dumps(at_edges)}', 'array<double>')"
         place = f"least(greatest({trait} * {_BINS_PER_UNIT} - ({first}), 0), {last + 1 - first})"
         lower, upper = f"{table}[int({place})]", f"{table}[int({place}) + 1]"
@@ -66,7 +67,7 @@ class OutlierModel:
 
 
 def fit_outlier_model(described: DataFrame) -> OutlierModel:
-    """Learn all histograms in one aggregation over awards that carry their traits."""
+    """Learn all histograms in one aggregation over awards that carry their traits. Only the bins are collected."""
     values = described.unpivot([], list(TRAITS), "trait", "value")
     bins = values.groupBy("trait", F.floor(F.col("value") * _BINS_PER_UNIT))
     histograms: dict[str, dict[int, int]] = {trait: {} for trait in TRAITS}

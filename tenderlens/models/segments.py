@@ -74,6 +74,7 @@ def _without_idle_centres(points: DataFrame, centres: list[Centre], segments: in
     """k-means may leave a centre without points. Give its place to the point that is served worst."""
     while True:
         served = points.select(*AXES, _nearest(centres).alias("nearest")).groupBy("nearest.segment")
+        # One row per centre.
         farthest = dict(served.agg(F.max(F.struct("nearest.distance", *AXES))).collect())
         centres = sorted(centres[segment - 1] for segment in farthest)
         if len(centres) == segments:

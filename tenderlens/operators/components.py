@@ -28,6 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _lowest_nearby(graph: DataFrame, seed: int) -> DataFrame:
+    """For each node, the node with the lowest hash within two links."""
+
     def priority(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
 
@@ -37,6 +39,7 @@ def _lowest_nearby(graph: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(graph: DataFrame, merge: DataFrame) -> DataFrame:
+    """The links that remain between merged nodes."""
     return (
         graph.join(merge.toDF("a", "new_a"), "a")
         .join(merge.toDF("b", "new_b"), "b")

@@ -54,6 +54,7 @@ def peel_spikes(awards: DataFrame, rules: Rules = DEFAULT_RULES, exact_up_to: in
 
 
 def _cells(amounts: DataFrame, cell: str) -> DataFrame:
+    """The range, count and sum of the amounts per agency, band and value of the SQL expression ``cell``."""
     return (
         amounts.groupBy("agency_name", "band", F.expr(cell).alias("cell"))
         .agg(
@@ -89,8 +90,10 @@ def _peeler(factor: Fraction) -> Callable[[pd.DataFrame], pd.DataFrame]:
         totals = [0, *accumulate(map(int, cells["total"]))]
 
         def survivors(kept: int, edges: list[int]) -> int:
-            return kept and bisect_right(edges, factor * totals[kept] // counts[kept], hi=kept)
+            """Of the lowest ``kept`` cells, how many have their edge within the cutoff that they give."""
+            return bisect_right(edges, factor * totals[kept] // counts[kept], hi=kept) if kept else 0
 
+        # The fewest and the most cells that can remain after each removal.
         bounds = [(len(cells), len(cells))]
         while (after := (survivors(bounds[-1][0], highs), survivors(bounds[-1][1], lows))) != bounds[-1]:
             bounds.append(after)

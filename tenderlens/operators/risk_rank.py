@@ -12,6 +12,7 @@ from tenderlens.sources.scratch import materialize
 # Value only ever crosses from vendors to agencies or back, so two successive steps never mix. They
 # travel side by side in these two columns, and each pass over the links advances both.
 _STEP_PAIR = ("earlier", "later")
+# A trip goes to the vendors and back. The values are stored after this many, to keep plans short.
 _TRIPS_PER_PLAN = 5
 
 
@@ -74,6 +75,7 @@ def _links(scored: DataFrame, rules: Rules) -> tuple[DataFrame, int]:
 
 
 def _agency_values(links: DataFrame, damping: float) -> DataFrame:
+    """What each agency holds next, from links that carry their vendor's values."""
     return links.groupBy("agency_name").agg(
         *(F.expr(f"{damping}D * sum(to_agency * {step}) AS {step}") for step in _STEP_PAIR)
     )
@@ -88,6 +90,7 @@ def _with_seed(received: Column, damping: float) -> Column:
 
 
 def _vendor_values(links: DataFrame, agencies: DataFrame, damping: float) -> DataFrame:
+    """What each vendor holds next, from the agencies' values."""
     return (
         join_on(links, agencies, ["agency_name"])
         .groupBy("vendor_name", "seed_share")

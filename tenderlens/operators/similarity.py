@@ -85,6 +85,7 @@ def _split(entries: DataFrame) -> DataFrame:
 
 
 def _compare(blocks: DataFrame) -> DataFrame:
+    """Measure each entry against the few members of its block."""
     members = blocks.where("is_member").selectExpr("block", "text AS member")
     return (
         blocks.join(members.hint("merge"), "block")

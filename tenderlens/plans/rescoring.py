@@ -49,6 +49,7 @@ def rescore(
         changed = materialize(changed_awards(processed.read(), clean(arrivals), rules))
         changes.append(flag_changes(changed, rules), run_id)
         was_or_is_flagged = F.expr(f"bool_or(greatest(old_score, anomaly_score) >= {rules.flag_score})")
+        # One row per calendar day at most.
         days = dict(changed.groupBy("award_date").agg(was_or_is_flagged).collect())
         curated_days = [day for day, affects_curated in days.items() if affects_curated]
         flagged = _merged(curated, changed, curated_days).where(scoring.is_flagged(rules))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlens.operators.history import History
-from tenderlens.operators.validation import unpack
 from tenderlens.queries.inputs import cleaned_awards, landed_view, with_instants
 from tenderlens.sources.scratch import scratch_folder
 from tenderlens.sources.tables import stream_table, table_path
@@ -16,6 +15,7 @@ from tenderlens.streaming.ingest import run_ingest
 from tenderlens.streaming.job import StreamJob
 from tenderlens.streaming.positions import ShardPositions
 from tenderlens.streaming.redeliveries import RedeliveryFilter
+from tenderlens.streaming.replay_copy import ReplayCopy
 
 
 def _caught_up(job: StreamJob, tables_dir: str, table: str = "stream_batches") -> DataFrame:
@@ -24,11 +24,7 @@ def _caught_up(job: StreamJob, tables_dir: str, table: str = "stream_batches") -
 
 def stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy every delivered message from the stream to a table, from which it can be replayed after the retention."""
-    folder = scratch_folder(spark, "deliveries")
-    messages = with_instants(unpack(stream_table(spark, tables_dir, "stream_batches")))
-    copy = messages.writeStream.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
-    copy.start(f"{folder}/messages", format="parquet").awaitTermination()
-    return spark.read.schema(messages.schema).parquet(f"{folder}/messages")
+    return _caught_up(ReplayCopy(spark, scratch_folder(spark, "deliveries")), tables_dir)
 
 
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,6 +86,7 @@ class ShardPositions(StreamJob):
         """
         seconds = int(self.retention.total_seconds())
         cutoffs = totals.selectExpr("shard", f"last_received_at - INTERVAL {seconds} SECONDS AS cutoff")
+        # The time travels as text, since a Python datetime would be read in the local zone.
         (earliest,) = cutoffs.selectExpr("string(min(cutoff))").first()
         recent = F.lit(earliest).cast("timestamp_ntz")
         return (

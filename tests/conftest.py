@@ -19,8 +19,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Thousands of short queries gain nothing from the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # Without native libraries, Hadoop starts a process for each local file and for its checksum.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.codegen.cache.maxEntries": "3000",

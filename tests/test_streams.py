@@ -24,6 +24,7 @@ from tenderlens.streaming.ingest import Ingest, run_ingest
 from tenderlens.streaming.ledger import Ledger
 from tenderlens.streaming.positions import ShardPositions
 from tenderlens.streaming.redeliveries import RedeliveryFilter
+from tenderlens.streaming.replay_copy import ReplayCopy
 from tests.comparing import assert_rows, assert_same, ordered_rows, run_sql
 from tests.samples import batch, cleaned, frame, message, raw_award, write_parquet
 from tests.stops import stop_before_commit
@@ -53,6 +54,7 @@ def deliver(job, *rows, table="stream_batches"):
 @pytest.mark.parametrize(
     ("job_class", "table", "stop_at", "query"),
     [
+        (ReplayCopy, "stream_batches", "deliveries", "stream_source"),
         (ErrorAlarm, "metric_points", "periods", "stream_error_alarm"),
         (RejectAlarm, "stream_batches", "periods", "stream_reject_alarm"),
         (AgencyBaseline, "raw_awards", "baseline", "stream_agency_baseline"),
