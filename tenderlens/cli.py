@@ -310,12 +310,12 @@ def _alarm(args: Namespace) -> Alarm:
 
 
 def _raw_records(spark: SparkSession, args: Namespace) -> DataFrame:
-    days = raw_folder.LandingDays(args.landed_from, args.landed_before)
+    first, end = args.landed_from, args.landed_before
     if args.raw_format == "json":
-        return raw_folder.stage_records(spark, args.raw, days).where("NOT is_corrupt")
+        return raw_folder.stage_records(spark, args.raw, raw_folder.days_between(first, end)).where("NOT is_corrupt")
     raw = read_input(spark, args.raw, "raw_awards")
-    raw = raw.where(F.col("landed_on") >= days.first) if days.first else raw
-    return raw.where(F.col("landed_on") < days.end) if days.end else raw
+    raw = raw.where(F.col("landed_on") >= first) if first else raw
+    return raw.where(F.col("landed_on") < end) if end else raw
 
 
 def _watch(job: StreamJob, args: Namespace, stream: DataFrame | None = None) -> DataFrame:

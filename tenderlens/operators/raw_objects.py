@@ -1,6 +1,6 @@
 """The raw layer as a crawler sees it: rows of ``object_key``, ``modified_at`` and a JSON ``body``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.functions.json_text import STRING_MARK, mark_strings
@@ -50,19 +50,20 @@ def parse_records(objects: DataFrame) -> DataFrame:
     return parsed.selectExpr("*", "record IS NULL AS is_corrupt", *values).drop("record")
 
 
-def infer_columns(objects: DataFrame) -> DataFrame:
-    """Every top-level field of every readable body: its type, how often it occurs, and from when to when."""
+def infer_columns(objects: DataFrame, *per: str) -> DataFrame:
+    """Every top-level field of every readable body: its type, how often it occurs, and from when to when.
+
+    ``per`` names columns, such as ``partition_path``, whose values are looked at separately.
+    """
     parsed = with_json_object(in_partitions(objects), "fields", mark_strings(F.col("body")))
     kind = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in _VALUE_KINDS.items())
-    sole_kind = " ".join(f"WHEN bool_and(kind = '{name}') THEN '{name}'" for name in _VALUE_KINDS)
-    data_type = f"CASE {sole_kind} WHEN bool_and(kind IN ('bigint', 'double')) THEN 'double' ELSE 'string' END"
     return (
-        parsed.selectExpr("modified_at", f"inline({_LAST_ENTRIES})")
-        .selectExpr("modified_at", "key", f"CASE {kind} END AS kind")
-        .groupBy("key")
+        parsed.selectExpr(*per, "modified_at", f"inline({_LAST_ENTRIES})")
+        .selectExpr("*", f"CASE {kind} END AS kind")
+        .groupBy(*per, "key")
         .agg(
             F.expr("substr(key, 2) AS column_name"),
-            F.expr(data_type).alias("data_type"),
+            _common_type().alias("data_type"),
             F.count("*").alias("present_count"),
             F.expr("count_if(kind IS NULL) AS null_count"),
             F.min("modified_at").alias("first_seen"),
@@ -72,6 +73,18 @@ def infer_columns(objects: DataFrame) -> DataFrame:
     )
 
 
+def combine_columns(parts: DataFrame) -> DataFrame:
+    """Each column's type over all objects, from :func:`infer_columns` for parts of them."""
+    kinds = parts.selectExpr("column_name", "if(null_count < present_count, data_type, NULL) AS kind")
+    return kinds.groupBy("column_name").agg(_common_type().alias("data_type"))
+
+
+def _common_type() -> Column:
+    """Aggregate: the type that holds every ``kind`` of value in the group."""
+    sole_kind = " ".join(f"WHEN bool_and(kind = '{name}') THEN '{name}'" for name in _VALUE_KINDS)
+    return F.expr(f"CASE {sole_kind} WHEN bool_and(kind IN ('bigint', 'double')) THEN 'double' ELSE 'string' END")
+
+
 def merge_columns(found: DataFrame, registered: DataFrame) -> DataFrame:
     """Merge inferred columns into registered ones. New types win; vanished columns stay, as deprecated."""
     merged = _merge_entries(

@@ -1,12 +1,21 @@
 """The crawler: keep the catalog in step with the columns and partitions of the raw folder."""
 
 import logging
+from functools import partial
+from operator import contains
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField
 
 from tenderlens.functions.json_text import STRICT_JSON
-from tenderlens.operators.raw_objects import infer_columns, merge_columns, merge_partitions
+from tenderlens.operators.raw_objects import (
+    PARTITION_PATH,
+    combine_columns,
+    infer_columns,
+    merge_columns,
+    merge_partitions,
+)
 from tenderlens.schemas import RAW_FIELDS, RAW_PARTITIONS
 from tenderlens.sources import catalog, raw_folder
 from tenderlens.sources.datasets import Dataset
@@ -17,8 +26,15 @@ COLUMN_ENTRY = "column_name string, old_type string, new_type string, deprecated
 PARTITION_ENTRY = (
     "partition_path string, file_count bigint, last_modified timestamp_ntz, deprecated boolean, change string"
 )
+FINDING = (
+    "partition_path string, file_count bigint, last_modified timestamp_ntz, "
+    "column_name string, data_type string, present_count bigint, null_count bigint"
+)
 MAX_TABLE_COLUMNS = 10_000
 
+# A partition for which these are the same as in the last crawl has not changed.
+_PARTITION_STATE = ["partition_path", "file_count", "last_modified"]
+
 # Objects and arrays are declared as strings, and show their JSON text.
 _SCALAR_TYPES = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType()}
 
@@ -31,13 +47,14 @@ class Crawler:
         self.folder = folder
         self.columns = Dataset(spark, f"{folder}/columns", COLUMN_ENTRY)
         self.partitions = Dataset(spark, f"{folder}/partitions", PARTITION_ENTRY)
+        self.findings = Dataset(spark, f"{folder}/findings", FINDING)
 
-    def sync_columns(self, objects: DataFrame, inherited: DataFrame | None = None) -> DataFrame:
-        """Merge the columns of ``objects`` into the stored ones, or on the first crawl into ``inherited``."""
+    def sync_columns(self, found: DataFrame, inherited: DataFrame | None = None) -> DataFrame:
+        """Merge the inferred columns ``found`` into the stored ones, or on the first crawl into ``inherited``."""
         known = self.columns.read().withColumnRenamed("new_type", "data_type")
         if inherited is not None and not self.columns.is_written():
             known = inherited
-        return self.columns.read_commit(self.columns.replace(merge_columns(infer_columns(objects), known)))
+        return self.columns.read_commit(self.columns.replace(merge_columns(found, known)))
 
     def sync_partitions(self, objects: DataFrame, inherited: DataFrame | None = None) -> DataFrame:
         """Merge the partitions of ``objects`` into the stored ones, or on the first crawl into ``inherited``."""
@@ -48,8 +65,9 @@ class Crawler:
 
     def crawl(self, folder: str, database: str, name: str = "raw_awards") -> str:
         """Register the raw ``folder`` as a JSON table that skips corrupt lines, and return its SQL name."""
-        columns = _table_columns(self.sync_columns(raw_folder.read_objects(self.spark, folder)))
-        self.sync_partitions(raw_folder.list_files(self.spark, folder))
+        present = self.sync_partitions(raw_folder.list_files(self.spark, folder)).where("NOT deprecated")
+        findings = self._update_findings(folder, present.select(*_PARTITION_STATE))
+        columns = _table_columns(self.sync_columns(combine_columns(findings.where("column_name IS NOT NULL"))))
 
         table = catalog.quoted(database, name)
         partitions = [StructField(level, StringType()) for level in RAW_PARTITIONS]
@@ -60,6 +78,18 @@ class Crawler:
         log.info("Registered %s with %d columns", table, len(columns))
         return table
 
+    def _update_findings(self, folder: str, partitions: DataFrame) -> DataFrame:
+        """The columns of each partition. Only the days with new or changed files are parsed."""
+        known = self.findings.read()
+        changed, days = partitions.join(known, _PARTITION_STATE, "anti"), None
+        if self.findings.is_written():
+            changed_days = changed.select(F.regexp_replace("partition_path", PARTITION_PATH, "$1-$2-$3")).distinct()
+            days = partial(contains, {day for (day,) in changed_days.collect()})
+        inferred = infer_columns(raw_folder.read_objects(self.spark, folder, days), "partition_path")
+        fresh = changed.join(inferred, "partition_path", "left").select(*known.columns)
+        findings = known.join(partitions, _PARTITION_STATE, "semi").unionByName(fresh)
+        return self.findings.read_commit(self.findings.replace(findings))
+
 
 def _table_columns(entries: DataFrame) -> list[StructField]:
     """The table's columns: the award fields first, then the others by name.

@@ -36,7 +36,7 @@ def raw_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
 def catalog_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the inferred columns into the catalog's and store the result."""
     objects, registered = (read_table(spark, tables_dir, name) for name in ("raw_objects", "catalog_columns"))
-    return Crawler(spark, scratch_folder(spark, "catalog")).sync_columns(objects, registered)
+    return Crawler(spark, scratch_folder(spark, "catalog")).sync_columns(raw_objects.infer_columns(objects), registered)
 
 
 def catalog_partition_sync(spark: SparkSession, tables_dir: str) -> DataFrame:

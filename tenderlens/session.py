@@ -5,8 +5,15 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Jobs run unattended, and noting the Python line behind every column slows down building a plan.
-STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+# Jobs run unattended, so they need no web page and no Python line noted behind every column. A stream
+# runs the same plans in every step, and with a larger cache their code is compiled only once.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 
 # No result depends on these; they only help large runs. Whatever the cluster sets wins.
 RECOMMENDED_SETTINGS = {

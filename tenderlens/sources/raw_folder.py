@@ -4,8 +4,8 @@ Files are only ever added. A message that is delivered again in a later step on
 a second line with the same origin, and :func:`read_records` keeps the later one.
 """
 
+from collections.abc import Callable
 from datetime import date, timedelta
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,20 +24,15 @@ _DAY_FOLDERS = "year=[0-9][0-9][0-9][0-9]/month=[0-9][0-9]/day=[0-9][0-9]"
 # Starts a packed line that was no JSON object, so that no lenient reader takes it for a record.
 _CORRUPT_MARK = "#corrupt "
 
-
-class LandingDays(NamedTuple):
-    """The landing days from ``first`` on and before ``end``; None leaves that side open."""
-
-    first: date | None = None
-    end: date | None = None
-
-    def holds(self, day_folder: str) -> bool:
-        """Whether a path that ends in ``year=/month=/day=`` is one of these days."""
-        day = "-".join(level.partition("=")[2] for level in day_folder.split("/")[-3:])
-        return (not self.first or day >= str(self.first)) and (not self.end or day < str(self.end))
+# Picks landing days by their ISO text, so that the folders of other days are not even listed. None picks all.
+DayFilter = Callable[[str], bool] | None
 
 
-EVERY_DAY = LandingDays()
+def days_between(first: date | None, end: date | None) -> DayFilter:
+    """The landing days from ``first`` on and before ``end``; None leaves that side open."""
+    if not first and not end:
+        return None
+    return lambda day: (not first or day >= str(first)) and (not end or day < str(end))
 
 
 def land(tagged: DataFrame, folder: str, resume: bool = False) -> None:
@@ -58,7 +53,7 @@ def land(tagged: DataFrame, folder: str, resume: bool = False) -> None:
     )
     if resume:
         first, last = daily.selectExpr("min(landed_on)", "max(landed_on)").first()
-        written = _read_lines(tagged.sparkSession, folder, LandingDays(first, last and last + timedelta(days=1)))
+        written = _read_lines(tagged.sparkSession, folder, days_between(first, last and last + timedelta(days=1)))
         lines = lines.join(written.select(F.col("value").alias("body")), "body", "anti")
     _write_lines(lines, folder, "append")
 
@@ -74,18 +69,18 @@ def pack(objects: DataFrame, folder: str) -> None:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each file's path below the folder as ``object_key``, and its ``modified_at``. No file is opened."""
     with many_folders(spark):
-        found = spark.read.load(_shard_folders(spark, folder, EVERY_DAY), "binaryFile", recursiveFileLookup=True)
+        found = spark.read.load(_shard_folders(spark, folder, None), "binaryFile", recursiveFileLookup=True)
     return _with_file_details(found).select("object_key", "modified_at")
 
 
-def read_objects(spark: SparkSession, folder: str, days: LandingDays = EVERY_DAY) -> DataFrame:
+def read_objects(spark: SparkSession, folder: str, days: DayFilter = None) -> DataFrame:
     """Each line as ``body``, with the details of its file and whether it ``fills_file``."""
     return _with_file_details(_read_lines(spark, folder, days)).selectExpr(
         "object_key", "modified_at", "value AS body", "file_size <= octet_length(value) + 2 AS fills_file"
     )
 
 
-def read_records(spark: SparkSession, folder: str, days: LandingDays = EVERY_DAY) -> DataFrame:
+def read_records(spark: SparkSession, folder: str, days: DayFilter = None) -> DataFrame:
     """One row per record or corrupt line, with its fields as text and a unique ``object_key``.
 
     A stream message counts once per day, shard and sequence number. Other lines all count.
@@ -114,7 +109,7 @@ def read_records(spark: SparkSession, folder: str, days: LandingDays = EVERY_DAY
     )
 
 
-def stage_records(spark: SparkSession, folder: str, days: LandingDays = EVERY_DAY) -> DataFrame:
+def stage_records(spark: SparkSession, folder: str, days: DayFilter = None) -> DataFrame:
     """The award fields of :func:`read_records`, parsed once into columns for a job that reads them several times."""
     records = read_records(spark, folder, days)
     return materialize(records.selectExpr("object_key", "landed_on", "is_corrupt", *AWARD_FIELDS))
@@ -125,22 +120,26 @@ def _write_lines(lines: DataFrame, folder: str, mode: str) -> None:
         lines.hint("rebalance", *RAW_PARTITIONS).write.mode(mode).partitionBy(*RAW_PARTITIONS).text(folder)
 
 
-def _read_lines(spark: SparkSession, folder: str, days: LandingDays) -> DataFrame:
+def _read_lines(spark: SparkSession, folder: str, days: DayFilter) -> DataFrame:
     with many_folders(spark):
         return spark.read.text(_shard_folders(spark, folder, days), recursiveFileLookup=True)
 
 
-def _shard_folders(spark: SparkSession, folder: str, days: LandingDays) -> list[str]:
+def _shard_folders(spark: SparkSession, folder: str, days: DayFilter) -> list[str]:
     """Globs for the shard folders of ``days``, without any that match nothing, which Spark takes for an error."""
     if not files.is_folder(spark, folder):
         raise FileNotFoundError(f"No raw folder at {folder}")
     day_folders = [f"{folder}/{_DAY_FOLDERS}"]
-    if days != EVERY_DAY:
-        day_folders = filter(days.holds, files.paths_descending(spark, day_folders[0]))
+    if days:
+        day_folders = [path for path in files.paths_descending(spark, day_folders[0]) if days(_day_of(path))]
     globs = (f"{day_folder}/shard=?*" for day_folder in day_folders)
     return [glob for glob in globs if any(files.paths_descending(spark, glob))]
 
 
+def _day_of(day_folder: str) -> str:
+    return "-".join(level.partition("=")[2] for level in day_folder.split("/")[-3:])
+
+
 def _with_file_details(scan: DataFrame) -> DataFrame:
     def unescaped(path: str) -> str:
         return f"coalesce(try_url_decode(replace({path}, '+', '%2B')), {path})"

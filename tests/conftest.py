@@ -19,11 +19,10 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             # Without native libraries, Hadoop starts a process for each local file and for its checksum.
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.ui.explainMode": "simple",
-            "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",

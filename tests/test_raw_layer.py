@@ -1,5 +1,6 @@
 """The raw folder, its crawler and its archive. The corrupt files are made up for the tests."""
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -75,7 +76,7 @@ def test_files_from_other_writers_give_one_key_per_line(spark, tmp_path):
 
     keys = [row.object_key for row in raw_folder.read_records(spark, str(tmp_path)).collect()]
     assert len(keys) == len(set(keys)) == 4
-    earlier = raw_folder.read_records(spark, str(tmp_path), raw_folder.LandingDays(end=date(2026, 5, 6)))
+    earlier = raw_folder.read_records(spark, str(tmp_path), raw_folder.days_between(None, date(2026, 5, 6)))
     assert_rows(earlier.select("object_key", "landed_on"), [(f"{shard_folder(5)}/single.json", date(2026, 5, 5))])
     assert len(earlier.inputFiles()) == 1
 
@@ -109,6 +110,24 @@ def test_the_table_follows_the_folder_and_a_second_crawl_changes_nothing(spark,
     assert_rows(records_per_partition(spark, table).select("day", "record_count"), [("06", 2), ("07", 0)])
 
 
+def test_a_later_crawl_parses_only_changed_days_but_types_fit_all(spark, tmp_path, database):
+    raw = tmp_path / "raw"
+    put_file(raw, f"{shard_folder(5)}/a.json", payload(rating=1, offers=None))
+    put_file(raw, f"{shard_folder(6)}/a.json", payload())
+    crawler = Crawler(spark, str(tmp_path / "catalog"))
+    crawler.crawl(str(raw), database)
+
+    # Swapped behind the crawler's back: its new field would show if the file were read again.
+    settled = raw / shard_folder(5) / "a.json"
+    stamp = settled.stat().st_mtime_ns
+    settled.write_text(payload(reread=True))
+    os.utime(settled, ns=(stamp, stamp))
+    put_file(raw, f"{shard_folder(6)}/b.json", payload(rating="good", offers=3))
+
+    types = dict(spark.table(crawler.crawl(str(raw), database)).dtypes)
+    assert (types["rating"], types["offers"], "reread" in types) == ("string", "bigint", False)
+
+
 def test_archiving_loses_and_doubles_nothing_across_a_stop_and_later_runs(spark, tmp_path):
     days = [date(2026, 3, 31), date(2026, 4, 1), date(2026, 4, 2), date(2026, 7, 9)]
     raw = frame(spark, [raw_award(f"key{i}", amount="12d", landed_on=day) for i, day in enumerate(days)], "raw_awards")
