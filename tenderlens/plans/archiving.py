@@ -41,6 +41,7 @@ def archive_raw(raw: DataFrame, archive_folder: str, hot_folder: str, as_of: dat
         (earliest,) = raw.select(F.min("landed_on")).first()
         raw = raw.join(archive.read().where(F.col("landed_on") >= earliest), "object_key", "anti")
     is_due = (F.col("landed_on") <= as_of - timedelta(days=age_days)).eqNullSafe(True)
-    archive.append(raw.where(is_due).hint("rebalance", "landed_on").sortWithinPartitions("landed_on", "object_key"))
+    compacted = raw.where(is_due).hint("rebalance", "landed_on", "shard")
+    archive.append(compacted.sortWithinPartitions("landed_on", "object_key"))
     hot.replace(raw.where(~is_due))
     return Tiers(archive.read(), hot.read())

@@ -10,12 +10,15 @@ from tenderlens.operators import scoring
 from tenderlens.operators.cleaning import clean, cleaning_counts
 from tenderlens.rules import DEFAULT_RULES, Rules
 from tenderlens.schemas import LAYER_ROW, SCORED_AWARD
-from tenderlens.session import missing_recommendations, sql_settings
+from tenderlens.session import estimated_bytes, missing_recommendations, sql_settings
 from tenderlens.sources import files
 from tenderlens.sources.datasets import Commit, Dataset
 
 log = logging.getLogger(__name__)
 
+_LEAST_TASK_BYTES = 4 << 20
+_MOST_TASK_BYTES = 64 << 20
+
 
 @dataclass(frozen=True)
 class ScoringReport:
@@ -63,15 +66,21 @@ def write_processed(
     awards: DataFrame, processed: Dataset, rules: Rules = DEFAULT_RULES, append: bool = False, run_id: str | None = None
 ) -> Commit:
     """Score cleaned awards into the processed layer."""
-    # Literal semantics make up to 54 rows of each award. That happens after the shuffle, in smaller tasks.
+    # The flags come after the shuffle, because that is where literal semantics multiply the rows.
     scored = scoring.with_flags(by_award_date(scoring.with_baselines(awards, rules)), rules)
-    settings = missing_recommendations(awards.sparkSession)
-    if rules.semantics == "literal":
-        settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "4m"
-    with sql_settings(awards.sparkSession, settings):
+    task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_task_bytes(awards, rules))}
+    with sql_settings(awards.sparkSession, missing_recommendations(awards.sparkSession, task_size)):
         return (processed.append if append else processed.replace)(scored, run_id)
 
 
+def _task_bytes(awards: DataFrame, rules: Rules) -> int:
+    """The size above which a date is split: one core's share of the input, or less if each award makes many rows."""
+    if rules.semantics == "literal":
+        return _LEAST_TASK_BYTES
+    share = estimated_bytes(awards) // awards.sparkSession.sparkContext.defaultParallelism
+    return min(max(share, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)
+
+
 def write_curated(
     scored: DataFrame, curated: Dataset, rules: Rules = DEFAULT_RULES, append: bool = False, run_id: str | None = None
 ) -> Commit:

@@ -39,9 +39,10 @@ def build_session(app_name: str = "tenderlens", settings: Mapping[str, str] | No
     return spark
 
 
-def missing_recommendations(spark: SparkSession) -> dict[str, str]:
-    """The recommended settings for which the session has no value of its own."""
-    return {name: value for name, value in RECOMMENDED_SETTINGS.items() if spark.conf.get(name, None) is None}
+def missing_recommendations(spark: SparkSession, further: Mapping[str, str] | None = None) -> dict[str, str]:
+    """The recommended settings, and any ``further`` ones, for which the session has no value of its own."""
+    recommended = {**RECOMMENDED_SETTINGS, **(further or {})}
+    return {name: value for name, value in recommended.items() if spark.conf.get(name, None) is None}
 
 
 @contextmanager
@@ -74,7 +75,11 @@ def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     )
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate from the sizes of the input files. Nothing is read for it."""
+    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
 def fits_in_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimate from the sizes of its input files is within the session's broadcast threshold."""
-    estimate = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the estimated size is within the session's broadcast threshold."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
