@@ -10,7 +10,7 @@ from tenderlens.operators import scoring
 from tenderlens.operators.cleaning import clean, cleaning_counts
 from tenderlens.rules import DEFAULT_RULES, Rules
 from tenderlens.schemas import LAYER_ROW, SCORED_AWARD
-from tenderlens.session import estimated_bytes, missing_recommendations, sql_settings
+from tenderlens.session import JOIN_SETTINGS, estimated_bytes, left_unset, sql_settings
 from tenderlens.sources import files
 from tenderlens.sources.datasets import Commit, Dataset
 
@@ -69,7 +69,7 @@ def write_processed(
     # The flags come after the shuffle, because that is where literal semantics multiply the rows.
     scored = scoring.with_flags(by_award_date(scoring.with_baselines(awards, rules)), rules)
     task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_task_bytes(awards, rules))}
-    with sql_settings(awards.sparkSession, missing_recommendations(awards.sparkSession, task_size)):
+    with sql_settings(awards.sparkSession, left_unset(awards.sparkSession, JOIN_SETTINGS | task_size)):
         return (processed.append if append else processed.replace)(scored, run_id)
 
 

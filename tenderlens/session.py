@@ -16,14 +16,14 @@ STARTUP_SETTINGS = {
 }
 
 # No result depends on these; they only help large runs. Whatever the cluster sets wins.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+JOIN_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+RECOMMENDED_SETTINGS = JOIN_SETTINGS | {
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -34,15 +34,14 @@ RECOMMENDED_SETTINGS = {
 def build_session(app_name: str = "tenderlens", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with ``settings``, and with the recommended value for everything left unset."""
     spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for name, value in missing_recommendations(spark).items():
+    for name, value in left_unset(spark, RECOMMENDED_SETTINGS).items():
         spark.conf.set(name, value)
     return spark
 
 
-def missing_recommendations(spark: SparkSession, further: Mapping[str, str] | None = None) -> dict[str, str]:
-    """The recommended settings, and any ``further`` ones, for which the session has no value of its own."""
-    recommended = {**RECOMMENDED_SETTINGS, **(further or {})}
-    return {name: value for name, value in recommended.items() if spark.conf.get(name, None) is None}
+def left_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``settings`` for which the session has no value of its own."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
 @contextmanager

@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "tenderlens-tests",
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a failed task is tried again.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             # Without native libraries, Hadoop starts a process for each local file and for its checksum.

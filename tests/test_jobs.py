@@ -172,3 +172,10 @@ def test_the_full_run_survives_a_stop_at_every_stage(spark, lake):
     assert metrics.items() >= (expected | {"rows_loaded": 5, "rows_refused": 1, "PipelineSuccess": 1}).items()
     counts = {"raw_awards": 6, "contracts": 6, "anomalies": 1, "anomaly_summary": 1, "vendor_concentration": 0}
     assert {name: spark.table(f"{lake.database}.{name}").count() for name in counts} == counts
+
+
+def test_a_job_leaves_the_session_settings_as_they_were(spark, tmp_path):
+    session = spark.newSession()
+    before = session.conf.getAll
+    run_scoring(frame(session, USUAL, "raw_awards"), str(tmp_path / "processed"), str(tmp_path / "curated"))
+    assert session.conf.getAll == before

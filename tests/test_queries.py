@@ -6,7 +6,9 @@ import pytest
 
 from tenderlens.queries import statements
 from tenderlens.queries.directory import all_queries
+from tenderlens.schemas import INPUT_TABLES
 from tests.comparing import assert_same, run_sql
+from tests.samples import write_parquet
 
 QUERIES = all_queries()
 ORDERED = {
@@ -24,11 +26,19 @@ ORDERED = {
 
 
 @pytest.fixture(scope="module")
-def answers(request, spark, tables, odd):
+def empty(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for table in INPUT_TABLES:
+        write_parquet(folder / f"{table}.parquet", [], table)
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def answers(request, spark, tables, odd, empty):
     """Both engines' answers to every selected case. Several run at once, as small queries leave most cores idle."""
 
     def answer(name, data):
-        folder = {"given": tables, "odd": odd}[data]
+        folder = {"given": tables, "odd": odd, "empty": empty}[data]
         return QUERIES[name](spark, folder).toArrow(), run_sql(statements.statement(name), folder)
 
     cases = [item.callspec.params for item in request.session.items if "answers" in item.fixturenames]
@@ -45,5 +55,14 @@ def test_query_matches_its_statement(answers, name, data):
     assert_same(result, expected, ordered=name in ORDERED)
 
 
+@pytest.mark.parametrize("data", ["empty"])
+@pytest.mark.parametrize(
+    "name",
+    ["feed_to_warehouse", "crawl_and_score_run", "incremental_rescore", "threshold_sweep", "raw_quality_profile"],
+)
+def test_query_copes_without_rows(answers, name, data):
+    assert_same(*answers.pop((name, data)).result())
+
+
 def test_every_query_says_what_it_does():
     assert all(query.__doc__ for query in QUERIES.values())

@@ -6,18 +6,21 @@ from datetime import date
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tenderlens.operators import reports, skew
 from tenderlens.operators.contracts import amount_history
 from tenderlens.operators.ordering import SLICE, slice_in_order, with_global_rank, with_running_sum
 from tenderlens.operators.scoring import flag_concentration, flag_spikes
-from tenderlens.plans.scoring_job import layer, write_processed
+from tenderlens.plans.scoring_job import layer, run_scoring, write_processed
 from tenderlens.queries.directory import all_queries
 from tenderlens.queries.inputs import cleaned_awards
 from tenderlens.queries.statements import statement
+from tenderlens.schemas import SCORED_COLUMNS
 from tenderlens.session import sql_settings
 from tenderlens.sources import catalog
+from tenderlens.sources.tables import read_table
 from tests.comparing import assert_rows, assert_same, run_sql
 from tests.samples import cleaned, frame, raw_award
 
@@ -38,6 +41,13 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def easily_hot(monkeypatch):
+    """Let the dozen largest groups of a small table count as hot."""
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 3)
+    monkeypatch.setattr(skew, "MOST_HOT_GROUPS", 12)
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(result):
@@ -103,16 +113,28 @@ def test_a_hot_agency_day_is_split_if_the_agencies_cannot_be_broadcast(spark, pl
     assert "Join(skew=true)" in plan_of(flagged)
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("as_if_large", "easily_hot")
 @pytest.mark.parametrize(
     "name", ["processed_projection", "vendor_week_join_literal", "vendor_avg_award", "vendor_history_inflation"]
 )
-def test_hot_and_ordinary_groups_get_the_same_totals(spark, odd, monkeypatch, name):
-    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 3)
-    monkeypatch.setattr(skew, "MOST_HOT_GROUPS", 12)
+def test_hot_and_ordinary_groups_get_the_same_totals(spark, odd, name):
     assert_same(QUERIES[name](spark, odd), run_sql(statement(name), odd))
 
 
+@pytest.mark.usefixtures("as_if_large", "easily_hot")
+def test_the_layer_and_its_counts_are_right_when_every_reading_task_fails_once(spark, odd, tmp_path):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost for the test")
+
+    raw, processed = read_table(spark, odd, "raw_awards"), layer(spark, str(tmp_path / "processed"))
+    report = run_scoring(raw.mapInArrow(fail_first_attempt, raw.schema), processed.root, str(tmp_path / "curated"))
+    expected = run_sql(statement("score_awards"), odd)
+    assert (report.rows_read, report.rows_cleaned) == (raw.count(), expected.num_rows)
+    assert_same(processed.read().select(*SCORED_COLUMNS), expected)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_hot_date_is_written_by_several_tasks(spark, tmp_path):
     write_processed(hot_awards(spark), layer(spark, str(tmp_path)))
