@@ -7,6 +7,7 @@ from tenderlens.functions.money import exact_spend
 from tenderlens.operators.relational import join_on
 from tenderlens.operators.scoring import is_flagged
 from tenderlens.rules import DEFAULT_RULES, Rules
+from tenderlens.session import task_count
 from tenderlens.sources.scratch import materialize
 
 # Value only ever crosses from vendors to agencies or back, so two successive steps never mix. They
@@ -36,7 +37,8 @@ def risk_rank(
         raise ValueError("steps must be a positive even number")
     links, agency_bytes = _links(scored, rules)
     few_agencies = agency_bytes <= broadcast_bytes
-    resident = links.repartition("vendor_name").sortWithinPartitions("vendor_name") if few_agencies else links
+    by_vendor = links.repartition(task_count(links, bytes_per_task=32 << 20), "vendor_name")
+    resident = by_vendor.sortWithinPartitions("vendor_name") if few_agencies else links
     resident.persist()
     try:
         held = resident.withColumns({"earlier": F.col("seed_share"), "later": (1 - damping) * F.col("seed_share")})

@@ -12,6 +12,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
+from tenderlens.session import task_count
 from tenderlens.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -24,7 +25,7 @@ def close_pairs(texts: DataFrame, crowd: int = 32) -> DataFrame:
     A text is a member of the blocks for its own length, and visits those for slightly shorter texts.
     """
     # A text enters some fifty blocks, which Spark's size estimates miss: hence fixed tasks and no broadcast.
-    spread = texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "text").distinct()
+    spread = texts.repartition(task_count(texts, bytes_per_task=256 << 10), "text").distinct()
     entries = spread.selectExpr("*", f"explode(sequence(0, least({MAX_EDITS}, length(text)))) AS surplus").selectExpr(
         "text", "text AS rest", "surplus", "surplus = 0 AS is_member", "bigint(length(text) - surplus) AS block"
     )

@@ -1,4 +1,4 @@
-"""Spark settings for the library's jobs."""
+"""Spark settings for the library's jobs, and the size estimates by which they adapt to their input."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
@@ -82,3 +82,10 @@ def estimated_bytes(rows: DataFrame) -> int:
 def fits_in_broadcast(rows: DataFrame) -> bool:
     """Whether the estimated size is within the session's broadcast threshold."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def task_count(rows: DataFrame, bytes_per_task: int) -> int:
+    """The tasks for a shuffle that adaptive execution must not resize: one per core, up to the session's number."""
+    spark = rows.sparkSession
+    by_size = min(estimated_bytes(rows) // bytes_per_task, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(by_size, spark.sparkContext.defaultParallelism)
