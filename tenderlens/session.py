@@ -1,7 +1,9 @@
 """Spark settings for the library's jobs, and the size estimates by which they adapt to their input."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +32,10 @@ RECOMMENDED_SETTINGS = JOIN_SETTINGS | {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For each setting that is overridden just now: the session's own value, then those of the open blocks.
+_held_settings: WeakKeyDictionary[SparkSession, dict[str, list[str | None]]] = WeakKeyDictionary()
+_settings_lock = threading.Lock()
+
 
 def build_session(app_name: str = "tenderlens", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with ``settings``, and with the recommended value for everything left unset."""
@@ -46,18 +52,29 @@ def left_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, st
 
 @contextmanager
 def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` inside a ``with`` block and give the session its own values back afterwards."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
+    """Apply ``settings`` inside a ``with`` block and give the session its own values back afterwards.
+
+    Blocks of several threads may overlap in any order: the last one to end restores the value that
+    the first one found.
+    """
+    with _settings_lock:
+        held = _held_settings.setdefault(spark, {})
         for name, value in settings.items():
+            held.setdefault(name, [spark.conf.get(name, None)]).append(value)
             spark.conf.set(name, value)
+    try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _settings_lock:
+            for name, value in settings.items():
+                values = held[name]
+                del values[len(values) - 1 - values[::-1].index(value)]
+                if values[-1] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, values[-1])
+                if len(values) == 1:
+                    del held[name]
 
 
 def many_folders(spark: SparkSession) -> AbstractContextManager[None]:

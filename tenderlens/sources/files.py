@@ -90,3 +90,9 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
     return hadoop_path.toString()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder. Only for what the running job has made itself."""
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.delete(hadoop_path, True)

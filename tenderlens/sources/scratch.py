@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenderlens.sources import files
 
 _application_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
+_stored_steps: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,4 +43,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _stored_steps[stored] = folder
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Free the space of a result of :func:`materialize` that nothing will read again."""
+    files.remove(stored.sparkSession, _stored_steps.pop(stored))
