@@ -58,12 +58,13 @@ class _Page:
     def html(self) -> str:
         top = self.some(0.5, self.notice, self.header, self.menu, self.advert)
         column = self.some(0.2, self.menu, self.advert) + self.article()
-        column += self.some(0.3, self.links, self.advert, self.comments, self.form)
+        column += self.some(0.3, self.links, self.advert, self.comments, self.form) + self.some(0.15, self.teasers)
         sides = [self.maybe_framed(column), self.some(0.5, self.sidebar)]
         self.random.shuffle(sides)
-        if self.chance(0.1):
-            sides = ["<table><tr>", *(f"<td>{side}</td>" for side in sides), "</tr></table>"]
         bottom = self.some(0.8, self.footer) + self.some(0.2, self.notice)
+        if self.chance(0.12):
+            rows = [[self.words(1, 5)], sides, [f"© {self.words(1, 15)}"]] if self.chance(0.6) else [sides]
+            sides = ["<table>", *("<tr><td>" + "<td>".join(cells) for cells in rows), "</table>"]
         body = self.maybe_framed(top + self.maybe_framed("".join(sides)) + bottom)
         return f"<body><form><input>{body}</form>" if self.chance(0.04) else f"<body>{body}</body>"
 
@@ -76,8 +77,8 @@ class _Page:
         body = self.passages(self.random.randint(0, 3) if self.brief else self.random.randint(3, 12))
         if self.chance(0.25):
             body = f"<div>{body}</div>" if self.chance(0.5) else self.part("article", body)
-        ending = self.some(0.1, self.links, *([] if self.style == "bare" else [self.comments, self.footer]))
-        return self.part("article", headline + body + ending)
+        body += self.some(0.2, self.links, self.form, *([] if self.style == "bare" else [self.comments, self.footer]))
+        return headline + body if not self.brief and self.chance(0.12) else self.part("article", headline + body)
 
     def passages(self, count: int, nested: bool = False) -> str:
         paragraph = self.random.choice(["p"] * 8 + ["div", ""])
@@ -115,10 +116,10 @@ class _Page:
         return f"<{tag}>{' '.join(words)}</{tag}>" if tag else f"{' '.join(words)}<br><br>"
 
     def header(self) -> str:
-        name = self.random.choice(["<h1><a href=/>{}</a></h1>", "<a href=/>{}</a>", "<div>{}</div>"])
+        name = self.random.choice(["<h1><a href=/>{}</a></h1>", "<a href=/>{}</a>", "<div>{}</div>", "{}"])
         if self.style != "bare" and self.chance(0.3):
             name = "<h1>{}</h1>"
-        return self.part("header", name.format(self.words(1, 3)) + self.some(0.4, self.blurb, self.menu, self.form))
+        return self.part("header", name.format(self.words(1, 3 if self.style == "bare" else 12)) + self.some(0.4, self.blurb, self.menu, self.form))
 
     def menu(self) -> str:
         return self.part("menu", self.link_list(2))
@@ -158,9 +159,15 @@ class _Page:
             return self.part("comment", f"{author.format(self.words(1, 2))}<p>{self.words(3, most)}</p>{ending}")
 
         if self.style == "names" and self.chance(0.2):
-            return self.several(lambda: f'<div class="comment"><p>{self.words(3, most)}</p></div>')
+            return self.several(lambda: f'<div class="comment">{self.blurb(most)}</div>')
         title = self.some(0.7, lambda: f"<h3>{self.phrase('comments', 2)}</h3>")
-        return self.part("comments", title + self.several(comment) + self.some(0.3, self.form))
+        remarks = self.several(comment if self.style == "bare" or self.chance(0.6) else lambda: self.blurb(most))
+        return self.part("comments", title + remarks + self.some(0.3, self.form))
+
+    def teasers(self) -> str:
+        tag = "article" if self.style == "tags" else "div"
+        cards = self.several(lambda: f"<{tag}><h3><a href=/>{self.words(3, 8)}</a></h3>{self.blurb(30)}</{tag}>")
+        return self.part("links", cards) if self.chance(0.4) else f"<section>{self.some(0.7, self.caption)}{cards}</section>"
 
     def link_list(self, most: int) -> str:
         item, whole = self.random.choice([("<li>{}</li>", "<ul>{}</ul>")] * 2 + [("{} | ", "{}"), ("<p>{}</p>", "{}")])

@@ -123,6 +123,8 @@ def describe(pages: Sequence[str]) -> tuple[Forest, list[str | None]]:
     headline = in_page(np.minimum, np.where(is_headline, position, len(tags)))
     has_headline = subtree(position == headline) > 0
     headline_place = np.select([headline == len(tags), has_headline, position < headline], [1, 2, 3])
+    in_furniture = below(marked & ~has_headline & (articles == 0))
+    linked_headings = np.digitize(subtree((kind == _KIND_OF["h2"]) & (links > 2)) / blocks.clip(1), [0.001, 0.25])
     beside_headline = parents == np.append(parents, -1)[headline]
 
     templates = [
@@ -142,7 +144,9 @@ def describe(pages: Sequence[str]) -> tuple[Forest, list[str | None]]:
         (is_text, share(prose), in_marked),
         (is_text, paragraphs, in_richest),
         (is_text, headline_place, article_place, in_article),
+        (is_text, in_furniture),
         (controls, size, has_headline),
+        (linked_headings, has_headline),
     ]
     codes = [sum((part << 5 * at for at, part in enumerate(parts, 1)), number) for number, parts in enumerate(templates)]
     features = (scramble(np.column_stack(codes).astype(np.uint64)) % FEATURES).astype(np.int32)
