@@ -24,15 +24,17 @@ from tenderlens.operators.feed import DEFAULT_SOURCE, FeedRequest
 from tenderlens.operators.history import History
 from tenderlens.operators.monitoring import Alarm
 from tenderlens.plans import archiving, contract_table, publishing, rescoring, scoring_job
+from tenderlens.plans.backfill import Backfill
 from tenderlens.plans.crawler import Crawler, records_per_partition
 from tenderlens.plans.lake import Lake
+from tenderlens.plans.replay import replay_quarantine
 from tenderlens.plans.warehouse import Warehouse
 from tenderlens.queries.directory import all_queries
 from tenderlens.rules import SEMANTICS, Rules
 from tenderlens.session import build_session
-from tenderlens.sources import raw_folder
+from tenderlens.sources import landing, raw_folder
 from tenderlens.sources.datasets import superseded_folders
-from tenderlens.sources.deliveries import open_deliveries, starting_time
+from tenderlens.sources.deliveries import Subscription
 from tenderlens.sources.feed_client import FeedClient
 from tenderlens.sources.tables import read_input, stream_input
 from tenderlens.streaming.agency_baseline import AgencyBaseline
@@ -40,11 +42,12 @@ from tenderlens.streaming.alarms import ErrorAlarm, RejectAlarm
 from tenderlens.streaming.anomaly_alerts import AnomalyAlerts
 from tenderlens.streaming.concentration import ConcentrationWatch
 from tenderlens.streaming.contract_state import ContractState
-from tenderlens.streaming.ingest import run_ingest
+from tenderlens.streaming.ingest import Ingest
 from tenderlens.streaming.job import StreamJob
 from tenderlens.streaming.positions import ShardPositions
 from tenderlens.streaming.redeliveries import RedeliveryFilter
 from tenderlens.streaming.replay_copy import ReplayCopy
+from tenderlens.streaming.verdicts import VerdictLog
 
 REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     report.__name__: report
@@ -87,6 +90,8 @@ ARGUMENTS = {
     "--archive": {"help": "the folder of the archive tier"},
     "--hot": {"help": "the folder of the hot tier"},
     "--lake": {"help": "the root folder of all layers"},
+    "--listings": {"help": "the source's bulk export, as Parquet"},
+    "--quarantine": {"help": "the validator's rejects, which lie in STATE/rejects"},
     "--load-id": {"help": "names the load, which is merged once however often it is repeated"},
     "--as-of": {"type": date.fromisoformat, "help": "the day to count back from"},
     "--days": {"type": int, "default": FeedRequest.days, "help": "how far to look back"},
@@ -95,6 +100,11 @@ ARGUMENTS = {
     "--source": {"default": DEFAULT_SOURCE, "help": "the feed's name in each message"},
     "--shards": {"type": int, "default": 4, "help": "the number of shards to spread keys over"},
     "--starting-position": {"default": "earliest", "help": "earliest, latest or an ISO time"},
+    "--batch-size": {"type": int, "default": Subscription.batch_size, "help": "the most published messages in a batch"},
+    "--bytes-per-step": {"type": int, "default": Subscription.bytes_per_step, "help": "the most that a step reads of files"},
+    "--messages-per-step": {"type": int, "default": Subscription.messages_per_step, "help": "the same for Kafka"},
+    "--arrivals": {"default": None, "help": "also add new records to this Parquet folder, for track-baselines"},
+    "--refresh-catalog": {"default": None, "help": "afterwards refresh the layers' tables, with this crawler folder"},
     "--every": {"default": None, "help": "keep running, with a step this often, such as '10 seconds'"},
     "--max-errors": {"type": int, "default": Alarm.threshold, "help": "the most errors that are no breach"},
     "--allowed-lateness": {"default": None, "help": "close periods after this long, such as '2 days'"},
@@ -114,8 +124,9 @@ ARGUMENTS = {
 }
 RULE_OPTIONS = tuple("--" + field.name.replace("_", "-") for field in fields(Rules))
 RAW_OPTIONS = ("--raw", "--raw-format", "--landed-from", "--landed-before")
-STREAM_OPTIONS = ("--stream", "--state", "--every", "--output")
-DELIVERY_OPTIONS = (*STREAM_OPTIONS, "--starting-position")
+LAYER_OPTIONS = ("--processed", "--curated", "--refresh-catalog", "--database")
+STREAM_OPTIONS = ("--stream", "--state", "--every", "--bytes-per-step", "--output")
+DELIVERY_OPTIONS = ("--starting-position", "--batch-size", "--messages-per-step", *STREAM_OPTIONS)
 ALARM_OPTIONS = ("--max-errors", "--allowed-lateness")
 
 Outcome = DataFrame | dict | list
@@ -148,16 +159,29 @@ def publish(spark: SparkSession, args: Namespace) -> Outcome:
     return publishing.publish(pages, args.messages, args.source, args.shards, args.run_id)._asdict()
 
 
-@command("--stream", "--state", "--raw", "--starting-position", "--every")
+@command(*DELIVERY_OPTIONS[:-1], "--raw", "--arrivals")
 def ingest(spark: SparkSession, args: Namespace) -> Outcome:
     """Validate the award stream, land it in the raw layer and quarantine the rejects."""
-    return run_ingest(spark, args.stream, args.state, args.raw, args.starting_position, args.every).totals()
+    return Ingest(spark, args.state, args.raw, args.arrivals).follow(_subscription(args), args.every).totals()
+
+
+@command("--quarantine", "--raw", "--output")
+def replay(spark: SparkSession, args: Namespace) -> Outcome:
+    """Give quarantined messages without a date their day of delivery, and land those that then pass."""
+    return replay_quarantine(spark, args.quarantine, args.raw)
+
+
+@command("--listings", "--raw", "--raw-format", "--lake", "--database", "--as-of", "--source", *RULE_OPTIONS, "--output")
+def backfill(spark: SparkSession, args: Namespace) -> Outcome:
+    """Land the contract awards of a bulk export that the feed never delivered, and score the history with them."""
+    job = Backfill(Lake(spark, args.lake, args.database, args.raw), args.raw if args.raw_format == "parquet" else None)
+    return job.run(read_input(spark, args.listings, "award_listings"), args.as_of, _rules(args), args.source)
 
 
 @command("--objects", "--raw")
 def pack(spark: SparkSession, args: Namespace) -> Outcome:
     """Turn an export of one-record objects into a new raw folder with few, large files."""
-    raw_folder.pack(read_input(spark, args.objects, "raw_objects"), args.raw)
+    landing.pack(read_input(spark, args.objects, "raw_objects"), args.raw)
     return {"files_written": raw_folder.list_files(spark, args.raw).count()}
 
 
@@ -167,18 +191,25 @@ def crawl(spark: SparkSession, args: Namespace) -> Outcome:
     return records_per_partition(spark, Crawler(spark, args.catalog).crawl(args.raw, args.database))
 
 
-@command(*RAW_OPTIONS, "--processed", "--curated", *RULE_OPTIONS, "--append", "--run-id")
+@command(*RAW_OPTIONS, *LAYER_OPTIONS, *RULE_OPTIONS, "--append", "--run-id")
 def score(spark: SparkSession, args: Namespace) -> Outcome:
     """Score the raw layer into the processed and curated layers."""
+    others = [commit for commit in scoring_job.layer(spark, args.processed).live_commits() if commit.label != args.run_id]
+    if (args.landed_from or args.landed_before) and others and not args.append:
+        raise ValueError("Some landing days cannot replace whole layers; merge them in with rescore")
     raw = _raw_records(spark, args)
-    return scoring_job.run_scoring(raw, args.processed, args.curated, _rules(args), args.append, args.run_id).metrics()
+    counts = scoring_job.run_scoring(raw, args.processed, args.curated, _rules(args), args.append, args.run_id)
+    _refresh_tables(spark, args)
+    return counts.metrics()
 
 
-@command(*RAW_OPTIONS, "--processed", "--curated", "--changes", *RULE_OPTIONS, "--run-id", "--output")
+@command(*RAW_OPTIONS, *LAYER_OPTIONS, "--changes", *RULE_OPTIONS, "--run-id", "--output")
 def rescore(spark: SparkSession, args: Namespace) -> Outcome:
     """Merge newly landed records into both layers, and list the awards whose flags change."""
     arrivals = _raw_records(spark, args)
-    return rescoring.rescore(arrivals, args.processed, args.curated, args.changes, args.run_id, _rules(args))
+    changes = rescoring.rescore(arrivals, args.processed, args.curated, args.changes, args.run_id, _rules(args))
+    _refresh_tables(spark, args)
+    return changes
 
 
 @command(*RAW_OPTIONS, "--contracts", "--load-id", "--output")
@@ -211,6 +242,13 @@ def scheduled_run(spark: SparkSession, args: Namespace) -> Outcome:
     return _metrics(Lake(spark, args.lake, args.database, args.raw).crawl_and_score(args.run_id, _rules(args)))
 
 
+@command("--raw", "--lake", "--database", "--as-of", "--age-days", *RULE_OPTIONS, "--run-id")
+def tiered_run(spark: SparkSession, args: Namespace) -> Outcome:
+    """Move old files from the raw folder to the lake's archive, then make the scheduled run over both."""
+    lake = Lake(spark, args.lake, args.database, args.raw)
+    return _metrics(lake.archive_and_score(args.run_id, args.as_of, args.age_days, _rules(args)))
+
+
 @command("--pages", "--lake", "--database", "--source", *RULE_OPTIONS, "--run-id")
 def full_run(spark: SparkSession, args: Namespace) -> Outcome:
     """Take saved feed pages through every layer to the warehouse."""
@@ -222,7 +260,7 @@ def full_run(spark: SparkSession, args: Namespace) -> Outcome:
 def watch_errors(spark: SparkSession, args: Namespace) -> Outcome:
     """Raise the alarm when a validator function reports too many errors in five minutes."""
     job = ErrorAlarm(spark, args.state, _alarm(args))
-    return _watch(job, args, stream_input(spark, args.stream, "metric_points"))
+    return _watch(job, args, stream_input(spark, args.stream, "metric_points", args.bytes_per_step))
 
 
 @command(*DELIVERY_OPTIONS, *ALARM_OPTIONS)
@@ -246,9 +284,9 @@ def watch_concentration(spark: SparkSession, args: Namespace) -> Outcome:
 
 @command(*STREAM_OPTIONS, "--window-days")
 def track_baselines(spark: SparkSession, args: Namespace) -> Outcome:
-    """Keep the agencies' rolling means current from a stream of landed records."""
+    """Keep the agencies' rolling means current from a stream of landed records, such as the validator's arrivals."""
     job = AgencyBaseline(spark, args.state, _rules(args))
-    return _watch(job, args, stream_input(spark, args.stream, "raw_awards"))
+    return _watch(job, args, stream_input(spark, args.stream, "raw_awards", args.bytes_per_step))
 
 
 @command(*DELIVERY_OPTIONS)
@@ -269,6 +307,12 @@ def drop_redeliveries(spark: SparkSession, args: Namespace) -> Outcome:
     return _watch(RedeliveryFilter(spark, args.state), args)
 
 
+@command(*DELIVERY_OPTIONS)
+def log_verdicts(spark: SparkSession, args: Namespace) -> Outcome:
+    """Validate the award stream without landing it, and keep each message's verdict."""
+    return _watch(VerdictLog(spark, args.state), args)
+
+
 @command(*DELIVERY_OPTIONS)
 def copy_stream(spark: SparkSession, args: Namespace) -> Outcome:
     """Keep every delivered message in a table that outlasts the stream's retention."""
@@ -297,7 +341,7 @@ def query(spark: SparkSession, args: Namespace) -> Outcome:
 
 @command("dataset")
 def superseded(spark: SparkSession, args: Namespace) -> Outcome:
-    """List the folders of an output that a retention policy may expire."""
+    """List the folders that keep what an output has superseded."""
     return superseded_folders(spark, args.dataset)
 
 
@@ -309,6 +353,16 @@ def _alarm(args: Namespace) -> Alarm:
     return Alarm(threshold=args.max_errors, allowed_lateness=args.allowed_lateness)
 
 
+def _subscription(args: Namespace) -> Subscription:
+    return Subscription(args.stream, args.starting_position, args.batch_size, args.bytes_per_step, args.messages_per_step)
+
+
+def _refresh_tables(spark: SparkSession, args: Namespace) -> None:
+    if args.refresh_catalog:
+        layers = (scoring_job.layer(spark, folder) for folder in (args.processed, args.curated))
+        Crawler(spark, args.refresh_catalog).crawl_layers(scoring_job.layer_tables(*layers), args.database)
+
+
 def _raw_records(spark: SparkSession, args: Namespace) -> DataFrame:
     first, end = args.landed_from, args.landed_before
     if args.raw_format == "json":
@@ -320,7 +374,7 @@ def _raw_records(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _watch(job: StreamJob, args: Namespace, stream: DataFrame | None = None) -> DataFrame:
     if stream is None:
-        stream = open_deliveries(job.spark, args.stream, starting_time(job.spark, args.starting_position, job.folder))
+        stream = _subscription(args).open(job.spark, job.folder)
     job.start(stream, args.every).awaitTermination()
     return job.result()
 

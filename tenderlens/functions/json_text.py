@@ -1,5 +1,9 @@
 """Strict handling of JSON and base64 text, where Spark's own functions are more forgiving."""
 
+import re
+import secrets
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,24 +11,46 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 STRING_MARK = "'"
 
 _END_FIELD = "__end_of_text__"
+# No sender knows this value, so no text can bring an end marker of its own.
+_END_VALUE = secrets.token_hex(8)
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_JSON_SPACE = r"[ \t\r\n]"
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
 
-def parse_to_end(text: Column, fields: str | None = None) -> Column:
-    """Parse ``text`` followed by an end marker; :func:`sole_object` takes the result apart.
+def parse_to_end(text: str, fields: str | None = None, exact: Sequence[str] = ()) -> str:
+    """SQL that parses ``text`` followed by an end marker; :func:`sole_object` takes the result apart.
 
     ``from_json`` stops after the first value and ignores what follows. The marker only comes out
     in second place if the text was exactly one value, so one pass both parses and checks it. The
     object is read as a struct of ``fields``, or without them as a map from name to text.
+
+    Spark passes a number through a double even to read it as text. The numbers of the fields named
+    in ``exact`` are quoted first, so they keep every digit.
     """
+    if exact:
+        names = "|".join(map(re.escape, exact))
+        number = rf':(?={_JSON_SPACE}*+[-\d])(?<=[^\\]"(?:{names})"{_JSON_SPACE}{{0,8}}:){_JSON_SPACE}*+({_JSON_NUMBER})'
+        text = f"""regexp_replace({text}, {literal(number)}, ':"$1"')"""
     shape = f"struct<{fields}, {_END_FIELD} string>" if fields else "map<string, string>"
-    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_FIELD}":""}}]'))
-    return F.from_json(marked, f"array<{shape}>", STRICT_JSON)
+    options = ", ".join(literal(part) for option in STRICT_JSON.items() for part in option)
+    marked = f"""concat('[', {text}, ',{{"{_END_FIELD}":"{_END_VALUE}"}}]')"""
+    return f"from_json({marked}, {literal(f'array<{shape}>')}, map({options}))"
+
+
+def sole_object(parsed: str) -> str:
+    """SQL for the object in a column made by :func:`parse_to_end`; null unless the text was one JSON object."""
+    return f"if(size({parsed}) = 2 AND get({parsed}, 1).{_END_FIELD} = '{_END_VALUE}', get({parsed}, 0), NULL)"
+
+
+def object_sql(text: str, fields: str | None = None, exact: Sequence[str] = ()) -> str:
+    """Both steps in one SQL expression, for places such as a view that have no column to parse into."""
+    return f"transform(array({parse_to_end(text, fields, exact)}), parsed -> {sole_object('parsed')})[0]"
 
 
-def sole_object(parsed: str) -> Column:
-    """The object in a column made by :func:`parse_to_end`; null unless the text was one JSON object."""
-    return F.expr(f"if(size({parsed}) = 2 AND get({parsed}, 1).{_END_FIELD} = '', get({parsed}, 0), NULL)")
+def literal(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"
 
 
 def mark_strings(text: Column) -> Column:

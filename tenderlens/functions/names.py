@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 def name_key(name: str) -> Column:
     """The name in Unicode form NFKD, reduced to letters and decimal digits, in upper case.
 
-    Spark has no Unicode normalization, so this runs in Python. Apply it to distinct names rather
-    than to awards.
+    Spark has no Unicode normalization, so names outside ASCII go through Python. Apply it to distinct
+    names rather than to awards.
     """
 
     def reduce(text: str) -> str:
@@ -21,4 +21,6 @@ def name_key(name: str) -> Column:
     def reduce_names(names: pd.Series) -> pd.Series:
         return names.map(reduce, na_action="ignore")
 
-    return reduce_names(name)
+    is_ascii = F.octet_length(name) == F.length(name)
+    reduced = F.upper(F.regexp_replace(name, "[^A-Za-z0-9]+", ""))
+    return F.when(is_ascii, reduced).otherwise(reduce_names(F.when(~is_ascii, F.col(name))))

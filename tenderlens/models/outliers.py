@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tenderlens.models.features import LOG_AMOUNT
 from tenderlens.operators.ordering import with_running_sum
-from tenderlens.operators.relational import join_on
 from tenderlens.operators.skew import join_totals
 
 TRAITS = ("above_agency", "above_vendor", "weekly_reach")
@@ -30,10 +29,10 @@ def with_traits(awards: DataFrame) -> DataFrame:
     """
     described = awards.withColumn("log_amount", F.expr(LOG_AMOUNT))
     usual = F.expr("double(sum(log_amount)) / count(*)")
-    agencies = described.groupBy("agency_name").agg(usual.alias("agency_usual"))
+    agencies = described.groupBy("agency_name").agg(usual.alias("agency_usual"), F.count("*").alias("agency_awards"))
     vendors = described.groupBy("vendor_name").agg(usual.alias("vendor_usual"), F.count("*").alias("awards"))
     with_vendor = join_totals(described, vendors, ["vendor_name"], size="awards")
-    return join_on(with_vendor, agencies, ["agency_name"]).selectExpr(
+    return join_totals(with_vendor, agencies, ["agency_name"], size="agency_awards", like=described).selectExpr(
         *awards.columns,
         "log_amount - agency_usual AS above_agency",
         "log_amount - vendor_usual AS above_vendor",

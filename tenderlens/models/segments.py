@@ -12,6 +12,7 @@ from tenderlens.sources.scratch import materialize
 
 AXES = {"volume": "ln(award_count)", "size": "round(ln(avg_award), 12)", "reach": "log1p(agency_count)"}
 
+_FEWEST_TASKS = 4
 _POINTS_PER_TASK = 200_000
 
 Centre = tuple[float, ...]
@@ -55,7 +56,7 @@ def _fit_centres(points: DataFrame, vendors: int, segments: int, seed: int) -> l
     weighted = (
         points.groupBy(*AXES)
         .count()
-        .repartition(1 + vendors // _POINTS_PER_TASK, *AXES)
+        .repartition(_FEWEST_TASKS + vendors // _POINTS_PER_TASK, *AXES)
         .sortWithinPartitions(*AXES)
         .withColumn("features", array_to_vector(F.array(*AXES)))
         .persist()

@@ -31,6 +31,8 @@ DATE_SOURCES = {
     "action_date": "action_date",
 }
 CONTRACT_TYPE_CODES = ("A", "B", "C", "D")
+# The order that every request asks for. Pages fetched in parallel fit together only under a fixed one.
+FEED_ORDER = {"sort_field": FEED_FIELDS["award_amount"], "sort_order": "desc"}
 
 # The requested fields as the bulk export names them.
 LISTING_COLUMNS = (
@@ -45,6 +47,7 @@ LISTING_COLUMNS = (
 DEFAULT_SOURCE = "awards.example"
 IS_PUBLISHABLE = "contract_id != '' AND award_amount > 0"
 
+_TEXT_FIELDS = [name for field, name in FEED_FIELDS.items() if field != "award_amount"]
 _STATUS_OK = "http_status BETWEEN 200 AND 399"
 
 
@@ -85,12 +88,13 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     object. It is null itself unless the fetch succeeded and brought an array.
     """
     fields = "results array<map<string, string>>, page_metadata struct<total variant>"
-    parsed = with_json_object(pages, "page", F.expr(f"if({_STATUS_OK}, body, NULL)"), fields)
+    parsed = with_json_object(pages, "page", F.expr(f"if({_STATUS_OK}, body, NULL)"), fields, _TEXT_FIELDS)
     results = F.coalesce("page.results", F.when(F.expr("page IS NOT NULL"), _mixed_results(F.col("body"))))
     outcome = f"""CASE WHEN ({_STATUS_OK}) IS NOT TRUE THEN 'failed' WHEN page IS NULL THEN 'unreadable'
         WHEN results IS NULL THEN 'no_results' WHEN size(results) = 0 THEN 'empty' ELSE 'ok' END"""
-    stated_total = """if(schema_of_variant(page.page_metadata.total) = 'BIGINT',
-        try_cast(page.page_metadata.total AS int), NULL)"""
+    # A total beyond the range of page numbers counts as the nearest end of that range.
+    stated_total = f"""if(schema_of_variant(page.page_metadata.total) RLIKE '^(BIGINT|DECIMAL.(19|[23][0-9]),0.)$',
+        int(least(greatest(try_cast(page.page_metadata.total AS decimal(38,0)), {-(2**31)}), {2**31 - 1})), NULL)"""
     return (
         evaluate_once(parsed, results=results)
         .selectExpr(
@@ -194,6 +198,14 @@ def keyed_messages(awards: DataFrame, shards: int) -> DataFrame:
     )
 
 
+def place_in_feed() -> list[Column]:
+    """The ``fetch_id`` and ``result_index`` that a ``sequence_number`` of :func:`keyed_messages` stands for."""
+    return [
+        F.expr(f"bigint(cast(left(sequence_number, 20) AS decimal(20,0)) - {2**63}) AS fetch_id"),
+        F.expr("int(right(sequence_number, 10)) AS result_index"),
+    ]
+
+
 def date_fallbacks(pages: DataFrame) -> DataFrame:
     """Published awards and their amounts per agency and the field that their date came from."""
     return (

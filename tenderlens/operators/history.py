@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tenderlens.functions.times import week_start
 from tenderlens.operators import scoring
 from tenderlens.operators.baselines import totals_by, with_trailing_window
-from tenderlens.operators.relational import join_on, on_dates_of
+from tenderlens.operators.relational import join_on, near_dates_of
 from tenderlens.rules import DEFAULT_RULES, Rules
 from tenderlens.sources.scratch import materialize
 
@@ -42,7 +42,7 @@ class History:
             raise ValueError("Literal semantics give an award several scores, so they need a full scoring run")
         weekly = awards.withColumn("week_start", week_start("award_date"))
         # The history is cut down to these awards' weeks and vendors as it is read, so it is never shuffled whole.
-        same_weeks = self.weekly_agencies.where(on_dates_of(weekly, "week_start"))
+        same_weeks = self.weekly_agencies.where(near_dates_of(weekly, "week_start"))
         seen = join_on(same_weeks, weekly.select(*_VENDOR_WEEK), _VENDOR_WEEK, "semi")
         vendors = join_on(self.vendors, awards.select("vendor_name"), ["vendor_name"], "semi")
         lookups = (

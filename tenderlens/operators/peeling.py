@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.operators.relational import join_on
+from tenderlens.operators.skew import join_totals
 from tenderlens.rules import DEFAULT_RULES, Rules
 from tenderlens.sources.scratch import materialize
 
@@ -40,7 +41,7 @@ def peel_spikes(awards: DataFrame, rules: Rules = DEFAULT_RULES, exact_up_to: in
     amounts = materialize(awards.selectExpr("agency_name", "bigint(exact_amount * 100) AS cents")).withColumn(
         "band", F.expr(_BAND)
     )
-    sized = join_on(amounts, amounts.groupBy("agency_name").count(), ["agency_name"])
+    sized = join_totals(amounts, amounts.groupBy("agency_name").count(), ["agency_name"], size="count")
     cells = _cells(sized, f"if(count <= {exact_up_to}, cents, 0)")
     peel = _peeler(Fraction(str(rules.spike_factor)))
     settled = []

@@ -45,7 +45,7 @@ def in_partitions(objects: DataFrame) -> DataFrame:
 def parse_records(objects: DataFrame) -> DataFrame:
     """Read each body with the declared schema. Adds the twelve fields as text, the origin and ``is_corrupt``."""
     fields = f"{text_fields(RAW_FIELDS)}, {ORIGIN} {ORIGIN_TYPE}"
-    parsed = with_json_object(in_partitions(objects), "record", F.col("body"), fields)
+    parsed = with_json_object(in_partitions(objects), "record", F.col("body"), fields, exact=RAW_FIELDS)
     values = (f"record.{name}" for name in (*RAW_FIELDS, ORIGIN))
     return parsed.selectExpr("*", "record IS NULL AS is_corrupt", *values).drop("record")
 
@@ -74,9 +74,11 @@ def infer_columns(objects: DataFrame, *per: str) -> DataFrame:
 
 
 def combine_columns(parts: DataFrame) -> DataFrame:
-    """Each column's type over all objects, from :func:`infer_columns` for parts of them."""
-    kinds = parts.selectExpr("column_name", "if(null_count < present_count, data_type, NULL) AS kind")
-    return kinds.groupBy("column_name").agg(_common_type().alias("data_type"))
+    """Each column's type and count over all objects, from :func:`infer_columns` for parts of them."""
+    kinds = parts.selectExpr("*", "if(null_count < present_count, data_type, NULL) AS kind")
+    return kinds.groupBy("column_name").agg(
+        _common_type().alias("data_type"), F.sum("present_count").alias("present_count")
+    )
 
 
 def _common_type() -> Column:
@@ -87,7 +89,7 @@ def _common_type() -> Column:
 
 def merge_columns(found: DataFrame, registered: DataFrame) -> DataFrame:
     """Merge inferred columns into registered ones. New types win; vanished columns stay, as deprecated."""
-    merged = _merge_entries(
+    merged = merge_entries(
         found.selectExpr("column_name", "data_type AS found_type"),
         registered.selectExpr("column_name", "data_type AS old_type", "deprecated"),
         "column_name",
@@ -109,12 +111,13 @@ def merge_partitions(objects: DataFrame, registered: DataFrame) -> DataFrame:
         .groupBy("partition_path")
         .agg(F.count("*").alias("file_count"), F.max("modified_at").alias("last_modified"))
     )
-    return _merge_entries(found, registered.select("partition_path", "deprecated"), "partition_path").selectExpr(
+    return merge_entries(found, registered.select("partition_path", "deprecated"), "partition_path").selectExpr(
         "partition_path", "coalesce(file_count, 0) AS file_count", "last_modified", "deprecated", "change"
     )
 
 
-def _merge_entries(found: DataFrame, registered: DataFrame, key: str) -> DataFrame:
+def merge_entries(found: DataFrame, registered: DataFrame, key: str) -> DataFrame:
+    """Entries that are found or registered, each with whether it is ``deprecated`` now and its ``change``."""
     before = registered.withColumn("was_deprecated", F.expr("deprecated IS TRUE")).drop("deprecated")
     change = """CASE WHEN was_deprecated IS NULL THEN 'added' WHEN deprecated = was_deprecated THEN 'unchanged'
         WHEN deprecated THEN 'deprecated' ELSE 'restored' END"""

@@ -46,9 +46,16 @@ def date_filter(column: str, days: Sequence[date | str | None]) -> str:
     return f"({column} IS NULL OR {listed})" if None in days else f"({listed})"
 
 
-def on_dates_of(rows: DataFrame, column: str) -> str:
-    """:func:`date_filter` for the dates in ``rows``, which the calendar bounds. Unlike a join, it reaches a scan."""
-    return date_filter(column, [day for (day,) in rows.select(column).distinct().collect()])
+def near_dates_of(rows: DataFrame, column: str, most_listed: int = 1000) -> str:
+    """A SQL condition that holds on the dates in ``rows``: their list if it is short, and else their range.
+
+    Unlike a join it reaches the scan, so it goes before the semi-join that picks the exact rows.
+    """
+    days = rows.select(column).distinct().take(most_listed + 1)
+    if len(days) <= most_listed:
+        return date_filter(column, [day for (day,) in days])
+    first, last = rows.select(F.min(column), F.max(column)).first()
+    return f"({column} IS NULL OR {column} BETWEEN DATE '{first}' AND DATE '{last}')"
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -60,7 +67,12 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column, fields: str | None = None) -> DataFrame:
-    """Add ``text`` parsed as a struct of ``fields``, or as a map; null unless it is exactly one JSON object."""
-    parsed = evaluate_once(rows, _parsed=parse_to_end(text, fields))
-    return parsed.withColumn(name, sole_object("_parsed")).drop("_parsed")
+def with_json_object(
+    rows: DataFrame, name: str, text: Column, fields: str | None = None, exact: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``text`` parsed as a struct of ``fields``, or as a map; null unless it is exactly one JSON object.
+
+    Numbers under the names in ``exact`` keep their own text.
+    """
+    parsed = evaluate_once(rows.withColumn("_text", text), _parsed=F.expr(parse_to_end("_text", fields, exact)))
+    return parsed.withColumn(name, F.expr(sole_object("_parsed"))).drop("_text", "_parsed")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tenderlens.functions.money import exact_spend
 from tenderlens.operators.relational import join_on
 from tenderlens.operators.scoring import is_flagged
+from tenderlens.operators.skew import join_totals
 from tenderlens.rules import DEFAULT_RULES, Rules
 from tenderlens.session import task_count
 from tenderlens.sources.scratch import materialize
@@ -44,7 +45,8 @@ def risk_rank(
         held = resident.withColumns({"earlier": F.col("seed_share"), "later": (1 - damping) * F.col("seed_share")})
         agencies = _agency_values(held, damping)
         for trip in range(1, steps // 2):
-            if trip % _TRIPS_PER_PLAN == 0:
+            # The shuffle join reads the agencies twice, so its plan would double with every trip.
+            if trip % _TRIPS_PER_PLAN == 0 or not few_agencies:
                 agencies = materialize(agencies)
             agencies = _agency_values(_links_with_vendor_values(resident, agencies, damping, few_agencies), damping)
         agencies = materialize(agencies)
@@ -64,9 +66,10 @@ def _links(scored: DataFrame, rules: Rules) -> tuple[DataFrame, int]:
     )
     sums = (F.sum("total").cast("double"), F.sum("flagged").cast("double"))
     vendors = flows.groupBy("vendor_name").agg(*sums).toDF("vendor_name", "vendor_total", "vendor_flagged")
-    agencies = flows.groupBy("agency_name").agg(*sums).toDF("agency_name", "agency_total", "agency_flagged")
+    agencies = flows.groupBy("agency_name").agg(*sums, F.count("*"))
+    agencies = agencies.toDF("agency_name", "agency_total", "agency_flagged", "links")
     all_flagged, size = agencies.selectExpr("sum(agency_flagged)", "sum(octet_length(agency_name) + 64)").first()
-    links = join_on(join_on(flows, vendors, ["vendor_name"]), agencies, ["agency_name"]).select(
+    links = join_on(join_totals(flows, agencies, ["agency_name"], size="links"), vendors, ["vendor_name"]).select(
         "vendor_name",
         "agency_name",
         F.expr("total / vendor_total AS to_agency"),
@@ -79,7 +82,8 @@ def _links(scored: DataFrame, rules: Rules) -> tuple[DataFrame, int]:
 def _agency_values(links: DataFrame, damping: float) -> DataFrame:
     """What each agency holds next, from links that carry their vendor's values."""
     return links.groupBy("agency_name").agg(
-        *(F.expr(f"{damping}D * sum(to_agency * {step}) AS {step}") for step in _STEP_PAIR)
+        F.count("*").alias("links"),
+        *(F.expr(f"{damping}D * sum(to_agency * {step}) AS {step}") for step in _STEP_PAIR),
     )
 
 
@@ -94,7 +98,7 @@ def _with_seed(received: Column, damping: float) -> Column:
 def _vendor_values(links: DataFrame, agencies: DataFrame, damping: float) -> DataFrame:
     """What each vendor holds next, from the agencies' values."""
     return (
-        join_on(links, agencies, ["agency_name"])
+        join_totals(links, agencies, ["agency_name"], size="links")
         .groupBy("vendor_name", "seed_share")
         .agg(*(_with_seed(_received(step), damping).alias(step) for step in _STEP_PAIR))
     )

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tenderlens.functions.money import mean, multiple_of_mean
 from tenderlens.functions.times import week_start
 from tenderlens.operators import baselines
-from tenderlens.operators.relational import join_on
 from tenderlens.operators.skew import join_totals
 from tenderlens.rules import DEFAULT_RULES, Rules
 from tenderlens.schemas import FLAG_COLUMNS
@@ -28,7 +27,7 @@ def is_flagged(rules: Rules = DEFAULT_RULES) -> Column:
 
 def flag_spikes(awards: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The spike rule on its own. Adds ``agency_90day_avg`` and the flag."""
-    compared = join_on(awards, agency_limits(awards, rules), ["agency_name", "award_date"])
+    compared = join_totals(awards, agency_limits(awards, rules), ["agency_name", "award_date"], size="day_count")
     return _with_flag(compared, "flag_award_spike", rules)
 
 
@@ -52,7 +51,7 @@ def with_baselines(awards: DataFrame, rules: Rules) -> DataFrame:
     """Give each award the figures that the rules compare it with. The number of rows stays the same."""
     if rules.semantics == "literal":
         with_vendor = join_totals(awards, literal_vendor_limits(awards, rules), ["vendor_name"], size="vendor_count")
-        return join_on(with_vendor, literal_agency_limits(awards, rules), ["agency_name"])
+        return join_totals(with_vendor, literal_agency_limits(awards, rules), ["agency_name"], "window_count", like=awards)
     return join_limits(awards, vendor_limits(awards, rules), agency_limits(awards, rules))
 
 
@@ -89,8 +88,13 @@ def inflation_limit(factor: float) -> Column:
 
 def agency_limits(awards: DataFrame, rules: Rules) -> DataFrame:
     """The spike rule's figures per agency and day."""
-    windows = baselines.agency_windows(awards, rules.window_days).drop("award_count", "total")
-    return windows.withColumn("spike_limit", spike_limit(rules.spike_factor))
+    return spike_limits(baselines.agency_windows(awards, rules.window_days), rules)
+
+
+def spike_limits(windows: DataFrame, rules: Rules) -> DataFrame:
+    """Add the limit to each agency's window on each day. The day's own awards become ``day_count``."""
+    days = windows.withColumnRenamed("award_count", "day_count").drop("total")
+    return days.withColumn("spike_limit", spike_limit(rules.spike_factor))
 
 
 def vendor_limits(awards: DataFrame, rules: Rules) -> DataFrame:
@@ -106,7 +110,7 @@ def join_limits(awards: DataFrame, by_vendor_week: DataFrame, by_agency_day: Dat
     """
     weekly = awards.withColumn("week_start", week_start("award_date"))
     with_vendor = join_totals(weekly, by_vendor_week, ["vendor_name", "week_start"], size="week_count")
-    return join_on(with_vendor, by_agency_day, ["agency_name", "award_date"])
+    return join_totals(with_vendor, by_agency_day, ["agency_name", "award_date"], size="day_count", like=awards)
 
 
 def literal_agency_limits(awards: DataFrame, rules: Rules) -> DataFrame:

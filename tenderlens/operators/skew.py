@@ -12,14 +12,18 @@ HOT_GROUP_ROWS = 10_000
 MOST_HOT_GROUPS = 1000
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+def join_totals(
+    rows: DataFrame, totals: DataFrame, keys: Sequence[str], size: str, like: DataFrame | None = None
+) -> DataFrame:
     """A null-safe left join with ``totals``, which has one row per key and that key's number of rows in ``size``.
 
     The largest groups get their totals by a broadcast of at most ``MOST_HOT_GROUPS`` rows. Their rows
     are then salted, so they spread over all tasks of the shuffle join that serves the other groups.
     Each of those holds under a thousandth of the rows, and adaptive execution splits it if need be.
+
+    Spark has no useful size estimate for the result of a join; ``like`` then names a table as large as ``rows``.
     """
-    if fits_in_broadcast(rows) or fits_in_broadcast(totals):
+    if fits_in_broadcast(rows if like is None else like) or fits_in_broadcast(totals):
         return join_on(rows, totals, keys)
     hot_names = {name: f"_hot_{name}" for name in totals.columns if name not in keys}
     hot = totals.where(f"{size} > {HOT_GROUP_ROWS}").orderBy(F.desc(size)).limit(MOST_HOT_GROUPS)

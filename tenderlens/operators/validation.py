@@ -49,7 +49,7 @@ def decode(messages: DataFrame) -> DataFrame:
     """Add the ``payload`` text, ``is_decodable`` and the award fields as text; null if absent."""
     decoded = evaluate_once(messages, _bytes=F.expr(f"if({IS_ADDRESSED}, try_to_binary(data, 'base64'), NULL)"))
     texts = decoded.withColumn("payload", base64_text(F.col("data"), F.col("_bytes")))
-    parsed = with_json_object(texts, "award", F.col("payload"), text_fields(AWARD_FIELDS))
+    parsed = with_json_object(texts, "award", F.col("payload"), text_fields(AWARD_FIELDS), exact=AWARD_FIELDS)
     fields = (f"award.{name}" for name in AWARD_FIELDS)
     return parsed.selectExpr("*", "award IS NOT NULL AS is_decodable", *fields).drop("_bytes", "award")
 
@@ -73,7 +73,8 @@ def required_field_fault() -> Column:
 def amount_fault() -> Column:
     """An amount that is no decimal number, or not above 0."""
     too_low, no_number = (_fault(code, "award_amount") for code in ("amount_not_positive", "amount_not_numeric"))
-    fault_of_number = F.expr(f"if(try_cast(award_amount AS double) > 0, NULL, {too_low})")
+    # The text decides, as a double would take a tiny amount for 0.
+    fault_of_number = F.expr(f"if(award_amount RLIKE '^ *[+]?[0.]*+[1-9]', NULL, {too_low})")
     return F.when(is_number(F.col("award_amount")), fault_of_number).otherwise(F.expr(no_number))
 
 
@@ -97,10 +98,15 @@ def with_verdict(decoded: DataFrame, *checks: Column) -> DataFrame:
     )
 
 
-def validate(messages: DataFrame) -> DataFrame:
-    """Decode unpacked messages and run every check. A bad message gets a verdict; it never raises."""
+def check(decoded: DataFrame) -> DataFrame:
+    """Run every check on decoded messages. A bad message gets a verdict; it never raises."""
     undecodable = F.expr(f"if(is_decodable, NULL, {_fault('undecodable')})")
-    return with_verdict(decode(messages), undecodable, required_field_fault(), amount_fault(), date_fault())
+    return with_verdict(decoded, undecodable, required_field_fault(), amount_fault(), date_fault())
+
+
+def validate(messages: DataFrame) -> DataFrame:
+    """Decode unpacked messages and :func:`check` them."""
+    return check(decode(messages))
 
 
 def valid_messages(batches: DataFrame) -> DataFrame:

@@ -68,9 +68,9 @@ def agency_vendor_share(awards: DataFrame) -> DataFrame:
     """How concentrated each agency's spend is: its top vendor, the squared shares, and the vendors for half."""
     spends = totals_by(awards.where("vendor_name IS NOT NULL"), "agency_name", "vendor_name").drop("award_count")
     ranked = with_running_sum(spends, ["agency_name"], [F.desc("total"), F.asc("vendor_name")], "total", "so_far")
-    budgets = ranked.groupBy("agency_name").agg(F.sum("total").alias("budget"))
+    budgets = ranked.groupBy("agency_name").agg(F.sum("total").alias("budget"), F.count("*").alias("vendors"))
     return (
-        join_on(ranked, budgets, ["agency_name"])
+        join_totals(ranked, budgets, ["agency_name"], size="vendors")
         .withColumn("share", F.expr("double(total) / double(budget)"))
         .groupBy("agency_name")
         .agg(

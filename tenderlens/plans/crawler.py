@@ -1,19 +1,21 @@
-"""The crawler: keep the catalog in step with the columns and partitions of the raw folder."""
+"""The crawler: keep the catalog in step with the columns and partitions of the raw folder and the scored layers."""
 
 import logging
-from functools import partial
+from collections.abc import Mapping
+from functools import partial, reduce
 from operator import contains
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField
+from pyspark.sql.types import StringType, StructField
 
-from tenderlens.functions.json_text import STRICT_JSON
+from tenderlens.functions.json_text import object_sql
 from tenderlens.operators.raw_objects import (
     PARTITION_PATH,
     combine_columns,
     infer_columns,
     merge_columns,
+    merge_entries,
     merge_partitions,
 )
 from tenderlens.schemas import RAW_FIELDS, RAW_PARTITIONS
@@ -23,31 +25,36 @@ from tenderlens.sources.datasets import Dataset
 log = logging.getLogger(__name__)
 
 COLUMN_ENTRY = "column_name string, old_type string, new_type string, deprecated boolean, change string"
-PARTITION_ENTRY = (
-    "partition_path string, file_count bigint, last_modified timestamp_ntz, deprecated boolean, change string"
-)
-FINDING = (
-    "partition_path string, file_count bigint, last_modified timestamp_ntz, "
-    "column_name string, data_type string, present_count bigint, null_count bigint"
-)
-MAX_TABLE_COLUMNS = 10_000
-
 # A partition for which these are the same as in the last crawl has not changed.
-_PARTITION_STATE = ["partition_path", "file_count", "last_modified"]
-
+PARTITION_STATE = "partition_path string, file_count bigint, last_modified timestamp_ntz"
+PARTITION_ENTRY = f"{PARTITION_STATE}, deprecated boolean, change string"
+FINDING = f"{PARTITION_STATE}, column_name string, data_type string, present_count bigint, null_count bigint"
+LAYER_PARTITION = "table_name string, award_date date, deprecated boolean, change string"
+
+_STATE = ["partition_path", "file_count", "last_modified"]
+# The raw table shows each whole record under this name.
+_RECORD = "_record"
+_IS_PARTITION = r"concat_ws('/', year, month, day) RLIKE r'^\d{4}/\d\d/\d\d\z'"
 # Objects and arrays are declared as strings, and show their JSON text.
-_SCALAR_TYPES = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType()}
+_SCALAR_TYPES = ("bigint", "double", "boolean")
 
 
 class Crawler:
-    """Remembers, under ``folder``, every column and partition that a raw layer has ever had."""
+    """Remembers, under ``folder``, every column and partition that the layers have ever had.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Beside the award fields, the raw table has a column for each of the ``extra_columns`` most frequent
+    fields. No field is lost by that: all are in its column ``_record``, and :meth:`fields_without_column`
+    names the others.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, extra_columns: int = 500):
         self.spark = spark
         self.folder = folder
+        self.extra_columns = extra_columns
         self.columns = Dataset(spark, f"{folder}/columns", COLUMN_ENTRY)
         self.partitions = Dataset(spark, f"{folder}/partitions", PARTITION_ENTRY)
         self.findings = Dataset(spark, f"{folder}/findings", FINDING)
+        self.layer_partitions = Dataset(spark, f"{folder}/layer_partitions", LAYER_PARTITION)
 
     def sync_columns(self, found: DataFrame, inherited: DataFrame | None = None) -> DataFrame:
         """Merge the inferred columns ``found`` into the stored ones, or on the first crawl into ``inherited``."""
@@ -64,55 +71,112 @@ class Crawler:
         return self.partitions.read_commit(self.partitions.replace(merge_partitions(objects, known)))
 
     def crawl(self, folder: str, database: str, name: str = "raw_awards") -> str:
-        """Register the raw ``folder`` as a JSON table that skips corrupt lines, and return its SQL name."""
-        present = self.sync_partitions(raw_folder.list_files(self.spark, folder)).where("NOT deprecated")
-        findings = self._update_findings(folder, present.select(*_PARTITION_STATE))
-        columns = _table_columns(self.sync_columns(combine_columns(findings.where("column_name IS NOT NULL"))))
+        """Make the records of the raw ``folder`` queryable, without its corrupt ones, and return their SQL name."""
+        self.sync_partitions(raw_folder.list_files(self.spark, folder))
+        self._update_findings(folder)
+        self.sync_columns(self._found_columns())
+        fields = self._ranked_fields().limit(self.extra_columns + 10).collect()
+        columns = [field for field in fields if field.fits][: self.extra_columns]
+        if others := [field.column_name for field in fields if field not in columns]:
+            log.warning("Fields such as %s have no column of their own, and are only in %s", others, _RECORD)
+
+        catalog.create_database(self.spark, database, f"{self.folder}/database")
+        _register_records(self.spark, folder, database, name, columns)
+        return catalog.quoted(database, name)
+
+    def crawl_layers(self, layers: Mapping[str, Dataset], database: str) -> DataFrame:
+        """Bring the tables of scored layers, by name, in step with their folders, and list their partitions.
 
-        table = catalog.quoted(database, name)
-        partitions = [StructField(level, StringType()) for level in RAW_PARTITIONS]
+        A date that has left a layer gives no rows, but stays in the list as deprecated.
+        """
         catalog.create_database(self.spark, database, f"{self.folder}/database")
-        catalog.register_folder(
-            self.spark, table, folder, "json", columns, partitions, {"mode": "DROPMALFORMED", **STRICT_JSON}
+        listed = []
+        for name, layer in layers.items():
+            catalog.register_layer(layer, database, name)
+            dates = catalog.registered_partitions(self.spark, catalog.quoted(database, f"{name}_files"), ["award_date"])
+            listed.append(dates.select(F.lit(name).alias("table_name"), F.col("award_date").try_cast("date")))
+        key = F.struct("table_name", "award_date").alias("key")
+        found, known = reduce(DataFrame.union, listed).select(key).distinct(), self.layer_partitions.read()
+        merged = merge_entries(found, known.select(key, "deprecated"), "key").select("key.*", "deprecated", "change")
+        return self.layer_partitions.read_commit(self.layer_partitions.replace(merged))
+
+    def present_partitions(self) -> DataFrame:
+        """The ``PARTITION_STATE`` of the raw folder at the last crawl."""
+        return self.partitions.read().where("NOT deprecated").select(*_STATE)
+
+    def fields_without_column(self) -> DataFrame:
+        """The fields that the raw table shows only within ``_record``, each with the ``reason``."""
+        fields = self._ranked_fields()
+        others = fields.join(fields.where("fits").limit(self.extra_columns), "column_name", "anti")
+        return others.selectExpr("column_name", "if(fits, 'too_many_fields', 'name_taken') AS reason")
+
+    def _found_columns(self) -> DataFrame:
+        return combine_columns(self.findings.read().where("column_name IS NOT NULL"))
+
+    def _ranked_fields(self) -> DataFrame:
+        """All fields but the award's own, most frequent first. SQL ignores case, so only one of a name ``fits``."""
+        order = [F.desc_nulls_last("present_count"), F.asc("column_name")]
+        is_first = F.row_number().over(Window.partitionBy(F.lower("column_name")).orderBy(*order)) == 1
+        is_taken = F.lower("column_name").isin("", _RECORD, "_corrupt_record", *RAW_PARTITIONS, *RAW_FIELDS)
+        return (
+            self.columns.read()
+            .where(~F.col("column_name").isin(*RAW_FIELDS))
+            .join(self._found_columns(), "column_name", "left")
+            .withColumn("fits", is_first & ~is_taken & ~F.col("column_name").rlike(r"^__|\$\{"))
+            .orderBy(F.desc("fits"), *order)
         )
-        log.info("Registered %s with %d columns", table, len(columns))
-        return table
-
-    def _update_findings(self, folder: str, partitions: DataFrame) -> DataFrame:
-        """The columns of each partition. Only the days with new or changed files are parsed."""
-        known = self.findings.read()
-        changed, days = partitions.join(known, _PARTITION_STATE, "anti"), None
-        if self.findings.is_written():
-            changed_days = changed.select(F.regexp_replace("partition_path", PARTITION_PATH, "$1-$2-$3")).distinct()
-            days = partial(contains, {day for (day,) in changed_days.collect()})
+
+    def _update_findings(self, folder: str) -> None:
+        """Store the columns of each partition. Only the days with new or changed files are parsed."""
+        known, partitions = self.findings.read(), self.present_partitions()
+        changed = partitions.join(known, _STATE, "anti")
+        days = partial(contains, days_of(changed)) if self.findings.is_written() else None
         inferred = infer_columns(raw_folder.read_objects(self.spark, folder, days), "partition_path")
         fresh = changed.join(inferred, "partition_path", "left").select(*known.columns)
-        findings = known.join(partitions, _PARTITION_STATE, "semi").unionByName(fresh)
-        return self.findings.read_commit(self.findings.replace(findings))
-
+        self.findings.replace(known.join(partitions, _STATE, "semi").unionByName(fresh))
 
-def _table_columns(entries: DataFrame) -> list[StructField]:
-    """The table's columns: the award fields first, then the others by name.
 
-    SQL ignores case, so of names that differ only in case, from each other or from a folder level, one is kept.
-    """
-    found = {entry.column_name: entry for entry in entries.take(MAX_TABLE_COLUMNS + 1)}
-    if len(found) > MAX_TABLE_COLUMNS:
-        raise ValueError(f"The raw layer has more than {MAX_TABLE_COLUMNS} distinct fields, too many for a table")
-    columns: dict[str, StructField] = {}
-    for name in (*RAW_FIELDS, *sorted(found)):
-        entry = found.get(name)
-        data_type = _SCALAR_TYPES.get(entry and entry.new_type, StringType())
-        notes = {"comment": "deprecated"} if entry and entry.deprecated else None
-        columns.setdefault(name.lower(), StructField(name, data_type, metadata=notes))
-    return [field for name, field in columns.items() if name not in ("", "_corrupt_record", *RAW_PARTITIONS)]
+def days_of(partitions: DataFrame) -> set[str]:
+    """The landing days of raw partitions, as their folders spell them."""
+    days = partitions.select(F.regexp_replace("partition_path", PARTITION_PATH, "$1-$2-$3")).distinct()
+    return {day for (day,) in days.collect()}
 
 
 def records_per_partition(spark: SparkSession, table: str) -> DataFrame:
     """Every partition that the catalog lists for a raw table, with the number of records that SQL finds in it."""
     counts = spark.table(table).groupBy(*RAW_PARTITIONS).count()
     return (
-        catalog.registered_partitions(spark, table, RAW_PARTITIONS)
+        catalog.registered_partitions(spark, f"{table[:-1]}_files`", RAW_PARTITIONS)
+        .where(_IS_PARTITION)
         .join(counts, list(RAW_PARTITIONS), "left")
         .selectExpr(*RAW_PARTITIONS, "coalesce(count, 0) AS record_count")
     )
+
+
+def _register_records(spark: SparkSession, folder: str, database: str, name: str, extras: list) -> None:
+    """Two text tables, one of whole files and one of lines, and a view that parses them as the jobs do.
+
+    Spark's JSON tables would take an array, or an object followed by junk, for records.
+    """
+    view, whole, lines = (catalog.quoted(database, name + suffix) for suffix in ("", "_files", "_lines"))
+    value, *partitions = (StructField(column, StringType()) for column in ("value", *RAW_PARTITIONS))
+    catalog.register_folder(spark, whole, folder, "text", [value], partitions, {"wholetext": "true"})
+    catalog.register_folder(spark, lines, folder, "text", [value], partitions)
+
+    types = dict.fromkeys(map(catalog.quoted, RAW_FIELDS), "string")
+    types |= {catalog.quoted(e.column_name): e.new_type if e.new_type in _SCALAR_TYPES else "string" for e in extras}
+    notes = {catalog.quoted(extra.column_name): " COMMENT 'deprecated'" for extra in extras if extra.deprecated}
+    parsed = object_sql("body", ", ".join(f"{column} string" for column in types), exact=RAW_FIELDS)
+    declared = ", ".join(column + notes.get(column, "") for column in types)
+    typed = ", ".join(f"try_cast(record.{column} AS {kind}) AS {column}" for column, kind in types.items())
+    levels = ", ".join(RAW_PARTITIONS)
+    spark.sql(
+        f"""CREATE OR REPLACE VIEW {view} ({declared}, {_RECORD}, {levels}) AS
+        SELECT {typed}, body AS {_RECORD}, {levels}
+        FROM (
+            SELECT {levels}, {raw_folder.FILE_BODIES} FROM {whole} WHERE NOT {raw_folder.HOLDS_LINES}
+            UNION ALL
+            SELECT {levels}, value, NULL FROM {lines} WHERE {raw_folder.HOLDS_LINES}
+        ) LATERAL VIEW explode(array({parsed})) AS record
+        WHERE record IS NOT NULL"""
+    )

@@ -1,16 +1,20 @@
 """The whole system under one root folder: the scheduled scoring run, and the run from feed to warehouse."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlens.operators.feed import DEFAULT_SOURCE
 from tenderlens.plans.crawler import Crawler
 from tenderlens.plans.publishing import publish
+from tenderlens.plans.raw_history import RawHistory
+from tenderlens.plans.rescoring import rescore
 from tenderlens.plans.run_log import RunLog
-from tenderlens.plans.scoring_job import layer, run_scoring
+from tenderlens.plans.scoring_job import ScoringReport, layer, layer_tables, run_scoring
 from tenderlens.plans.warehouse import Warehouse
 from tenderlens.rules import DEFAULT_RULES, Rules
-from tenderlens.sources import catalog, raw_folder
-from tenderlens.sources.deliveries import published_deliveries
+from tenderlens.sources import catalog
+from tenderlens.sources.deliveries import PUBLISHED_SCHEME, Subscription
 from tenderlens.streaming.ingest import Ingest
 
 
@@ -26,6 +30,7 @@ class Lake:
         self.root = root
         self.database = database
         self.raw = raw or f"{root}/raw"
+        self.history = RawHistory(spark, self.raw, root)
         self.processed = layer(spark, f"{root}/processed")
         self.curated = layer(spark, f"{root}/curated")
         self.crawler = Crawler(spark, f"{root}/catalog")
@@ -38,6 +43,31 @@ class Lake:
             counts |= self._crawl_and_score(run_id, rules)
         return self.run_log.report(run_id)
 
+    def archive_and_score(self, run_id: str, as_of: date, age_days: int = 90, rules: Rules = DEFAULT_RULES) -> DataFrame:
+        """The scheduled run, after moving the old files of the raw folder to the archive. That changes no score."""
+        with self.run_log.track(run_id) as counts:
+            self.history.archive_files(as_of, age_days)
+            counts |= self._crawl_and_score(run_id, rules)
+        return self.run_log.report(run_id)
+
+    def score(self, raw: DataFrame, run_id: str | None = None, rules: Rules = DEFAULT_RULES) -> ScoringReport:
+        """Replace both layers by the scores of ``raw``, and refresh their tables."""
+        report = run_scoring(raw, self.processed.root, self.curated.root, rules, run_id=run_id)
+        self.register_layers()
+        return report
+
+    def rescore(self, arrivals: DataFrame, run_id: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+        """Merge raw ``arrivals`` into both layers and refresh their tables. Returns the awards whose flags change."""
+        changes = rescore(arrivals, self.processed.root, self.curated.root, f"{self.root}/changes", run_id, rules)
+        self.register_layers()
+        return changes
+
+    def raw_records(self) -> DataFrame:
+        """Catalog the raw folder, and return its records and the archive's, corrupt ones too."""
+        self.history.finish_moves()
+        self.crawler.crawl(self.raw, self.database)
+        return self.history.records(self.crawler.present_partitions())
+
     def feed_to_warehouse(
         self, pages: DataFrame, run_id: str, rules: Rules = DEFAULT_RULES, source: str = DEFAULT_SOURCE
     ) -> DataFrame:
@@ -45,10 +75,9 @@ class Lake:
         with self.run_log.track(run_id) as counts:
             publication = publish(pages, f"{self.root}/messages", source, run_id=run_id)
             counts["messages_published"] = publication.messages_sent
-            counts |= self.validator(run_id).catch_up(published_deliveries(self.spark, publication.folder)).totals()
+            counts |= self.validator(run_id).follow(Subscription(PUBLISHED_SCHEME + publication.folder)).totals()
 
             counts |= self._crawl_and_score(run_id, rules)
-            self.register_layers()
 
             self.warehouse.load(self.processed.read(), run_id)
             self.warehouse.create_views(rules)
@@ -59,18 +88,17 @@ class Lake:
         """The stream job that lands one run's messages, and that holds its rejects."""
         return Ingest(self.spark, f"{self.root}/validator/{run_id}", self.raw)
 
-    def register_layers(self) -> None:
-        """Let SQL read the current processed layer as ``contracts`` and the curated one as ``anomalies``."""
-        catalog.create_database(self.spark, self.database, f"{self.crawler.folder}/database")
-        catalog.register_layer(self.processed, self.database, "contracts")
-        catalog.register_layer(self.curated, self.database, "anomalies")
+    def register_layers(self) -> DataFrame:
+        """Let SQL read the layers as ``contracts`` and ``anomalies``. Returns their present and vanished dates."""
+        return self.crawler.crawl_layers(layer_tables(self.processed, self.curated), self.database)
 
     def sql(self, statement: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
         """Run ad-hoc SQL on both layers, the warehouse table and its views, and ``run_metrics``. Needs no metastore."""
         if not self.processed.is_written():
             raise FileNotFoundError(f"No processed layer under {self.root}")
-        self.register_layers()
         self.warehouse.create()
+        for name, scored in layer_tables(self.processed, self.curated).items():
+            catalog.register_layer(scored, self.database, name)
         self.warehouse.create_views(rules)
         self.run_log.metrics().createOrReplaceTempView("run_metrics")
         previous = self.spark.catalog.currentDatabase()
@@ -81,8 +109,6 @@ class Lake:
             self.spark.catalog.setCurrentDatabase(previous)
 
     def _crawl_and_score(self, run_id: str, rules: Rules) -> dict[str, int]:
-        self.crawler.crawl(self.raw, self.database)
-        records = raw_folder.stage_records(self.spark, self.raw)
-        readable, corrupt = records.where("NOT is_corrupt"), records.where("is_corrupt")
-        report = run_scoring(readable, self.processed.root, self.curated.root, rules, run_id=run_id)
-        return report.metrics() | {"files_corrupt": corrupt.count()}
+        records = self.raw_records()
+        report = self.score(records.where("NOT is_corrupt"), run_id, rules)
+        return report.metrics() | {"files_corrupt": records.count() - report.rows_read}

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.operators import scoring
+from tenderlens.operators import baselines, scoring
 from tenderlens.operators.cleaning import clean
 from tenderlens.operators.relational import date_filter, join_on
 from tenderlens.plans.scoring_job import by_award_date, layer
@@ -22,8 +22,9 @@ FLAG_CHANGE = (
     "object_key string, contract_id string, award_date date, old_score int, new_score int, curated_change string"
 )
 
+_MOST_BROADCAST_BYTES = 64 << 20
 _FLAGS = ", ".join(FLAG_COLUMNS)
-_BASELINES = "window_count, window_total, vendor_agency_count"
+_BASELINES = ("window_count", "window_total", "agency_90day_avg", "vendor_agency_count")
 
 
 def rescore(
@@ -53,38 +54,68 @@ def rescore(
         days = dict(changed.groupBy("award_date").agg(was_or_is_flagged).collect())
         curated_days = [day for day, affects_curated in days.items() if affects_curated]
         flagged = _merged(curated, changed, curated_days).where(scoring.is_flagged(rules))
-        curated.replace_dates(by_award_date(flagged), curated_days, run_id)
+        curated.replace_dates(flagged, curated_days, run_id)
         # Last, since a restart works out the changes from this layer again.
-        processed.replace_dates(by_award_date(_merged(processed, changed, list(days))), list(days), run_id)
+        processed.replace_dates(_merged(processed, changed, list(days)), list(days), run_id)
         log.info("Rewrote %d processed and %d curated dates", len(days), len(curated_days))
+    processed.tidy()
     return changes.read_commit(changes.find(run_id))
 
 
+def affected_awards(stored: DataFrame, arrivals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The stored awards that share a key or a vendor with an arrival, or its agency and roughly its time.
+
+    The arrivals' side is hashed and broadcast while it is small, so the other awards are read but not shuffled.
+    """
+    span = f"floor(unix_date(award_date) / {rules.window_days + 1})"
+
+    def ties(*shifts: int) -> list[str]:
+        periods = (f"xxhash64(2, agency_name, {span} + {shift})" for shift in shifts)
+        return ["xxhash64(0, object_key)", "xxhash64(1, vendor_name)", *periods]
+
+    wanted = materialize(arrivals.selectExpr(f"explode(array({', '.join(ties(-1, 0, 1))})) AS tie").distinct())
+    wanted, marked = F.broadcast(wanted) if 8 * wanted.count() <= _MOST_BROADCAST_BYTES else wanted, stored
+    for number, tie in enumerate(ties(0)):
+        marked = marked.join(wanted.toDF(f"tie_{number}"), F.expr(f"{tie} = tie_{number}"), "left")
+    return marked.where("coalesce(tie_0, tie_1, tie_2) IS NOT NULL").select(*stored.columns)
+
+
 def changed_awards(stored: DataFrame, arrivals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The new awards, and the stored ones whose baselines or flags they change, each with its old score and flags.
 
-    Vendor baselines are recomputed only for vendors with arrivals. Other awards keep their vendor flags.
+    The layer is read once. Baselines are then recomputed only for the vendors with new awards, and for the
+    days whose window holds one; all else keeps its stored figures.
     """
-    already_stored = stored.join(arrivals, "object_key", "semi")
-    new = materialize(arrivals.join(already_stored, "object_key", "anti"))
-    awards = stored.unionByName(new, allowMissingColumns=True).selectExpr(
-        *(name for name in LAYER_ROW.names if name in new.columns),
+    arrivals = materialize(arrivals.select(*(name for name in LAYER_ROW.names if name in arrivals.columns)))
+    affected = materialize(affected_awards(stored, arrivals, rules))
+    new = materialize(arrivals.join(affected, "object_key", "anti"))
+    awards = affected.unionByName(new, allowMissingColumns=True).selectExpr(
+        *arrivals.columns,
         "anomaly_score AS old_score",
         f"struct({_FLAGS}) AS old_flags",
-        f"struct({_BASELINES}) AS old_baselines",
+        f"struct({', '.join(_BASELINES)}) AS old_baselines",
     )
     of_active_vendors = join_on(awards, new.select("vendor_name").distinct(), ["vendor_name"], "semi")
-    compared = scoring.join_limits(
-        awards, scoring.vendor_limits(of_active_vendors, rules), scoring.agency_limits(awards, rules)
-    ).withColumn("vendor_agency_count", F.coalesce("vendor_agency_count", "old_baselines.vendor_agency_count"))
+    compared = scoring.join_limits(awards, scoring.vendor_limits(of_active_vendors, rules), _revised_days(awards, rules))
+    compared = compared.withColumns({name: F.coalesce(name, f"old_baselines.{name}") for name in _BASELINES})
     flags = {name: F.coalesce(flag, f"old_flags.{name}") for name, flag in scoring.rule_flags(rules).items()}
     return (
         scoring.with_score(compared.withColumns(flags))
-        .where(f"NOT (struct({_FLAGS}) <=> old_flags AND struct({_BASELINES}) <=> old_baselines)")
+        .where(f"NOT (struct({_FLAGS}) <=> old_flags AND struct({', '.join(_BASELINES)}) <=> old_baselines)")
         .select(*LAYER_ROW.names, "old_score", "old_flags")
     )
 
 
+def _revised_days(awards: DataFrame, rules: Rules) -> DataFrame:
+    """The spike rule's figures for each agency and day whose window holds a new award."""
+    days = awards.groupBy("agency_name", "award_date").agg(
+        F.count("*").alias("award_count"), F.sum("exact_amount").alias("total"), F.expr("count_if(old_score IS NULL) AS new")
+    )
+    windows = baselines.with_trailing_window(days, rules.window_days)
+    reached = windows.withColumn("new", baselines.trailing_sum("new", rules.window_days)).where("new > 0")
+    return scoring.spike_limits(reached.drop("new"), rules)
+
+
 def flag_changes(changed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The changed awards that are new or have another flag, and whether they enter or leave the curated layer."""
     is_flagged, was_flagged = (f"({score} >= {rules.flag_score}) IS TRUE" for score in ("anomaly_score", "old_score"))
@@ -100,6 +131,13 @@ def flag_changes(changed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def _merged(target: Dataset, changed: DataFrame, days: Sequence[date | None]) -> DataFrame:
-    """A layer's rows of the given dates, with the changed awards in place of their old versions."""
-    untouched = target.read().join(changed, "object_key", "anti")
-    return untouched.unionByName(changed.select(*LAYER_ROW.names)).where(date_filter("award_date", days))
+    """A layer's rows of the given dates, with the changed awards in place of their old versions.
+
+    The other rows go straight from their files to the new ones, unless too many have changed to broadcast.
+    """
+    keys, revised = changed.select("object_key"), changed.select(*LAYER_ROW.names)
+    if (keys.selectExpr("sum(octet_length(object_key))").first()[0] or 0) <= _MOST_BROADCAST_BYTES:
+        rows = target.read().join(F.broadcast(keys), "object_key", "anti").unionByName(by_award_date(revised))
+    else:
+        rows = by_award_date(target.read().join(keys, "object_key", "anti").unionByName(revised))
+    return rows.where(date_filter("award_date", days))

@@ -3,7 +3,8 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tenderlens.functions.money import MONEY, MONEY_TOTAL
 from tenderlens.operators import scoring
@@ -18,6 +19,7 @@ log = logging.getLogger(__name__)
 
 _LEAST_TASK_BYTES = 4 << 20
 _MOST_TASK_BYTES = 64 << 20
+_PER_SCORE = [f"count_if(anomaly_score = {points}) AS score_{points}" for points in range(4)]
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,11 @@ def layer(spark: SparkSession, folder: str) -> Dataset:
     return Dataset(spark, folder, LAYER_ROW, partition_by="award_date")
 
 
+def layer_tables(processed: Dataset, curated: Dataset) -> dict[str, Dataset]:
+    """The two layers by their names in SQL."""
+    return {"contracts": processed, "anomalies": curated}
+
+
 def read_scored(spark: SparkSession, folder: str) -> DataFrame:
     """A layer's rows for reports and the warehouse. It may also be plain Parquet from an older scoring job."""
     if (own := layer(spark, folder)).is_written():
@@ -63,11 +70,18 @@ def by_award_date(rows: DataFrame) -> DataFrame:
 
 
 def write_processed(
-    awards: DataFrame, processed: Dataset, rules: Rules = DEFAULT_RULES, append: bool = False, run_id: str | None = None
+    awards: DataFrame,
+    processed: Dataset,
+    rules: Rules = DEFAULT_RULES,
+    append: bool = False,
+    run_id: str | None = None,
+    per_score: Observation | None = None,
 ) -> Commit:
-    """Score cleaned awards into the processed layer."""
+    """Score cleaned awards into the processed layer. ``per_score`` counts them in the last stage, once per task."""
     # The flags come after the shuffle, because that is where literal semantics multiply the rows.
     scored = scoring.with_flags(by_award_date(scoring.with_baselines(awards, rules)), rules)
+    if per_score:
+        scored = scored.observe(per_score, *map(F.expr, _PER_SCORE))
     task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_task_bytes(awards, rules))}
     with sql_settings(awards.sparkSession, left_unset(awards.sparkSession, JOIN_SETTINGS | task_size)):
         return (processed.append if append else processed.replace)(scored, run_id)
@@ -118,10 +132,18 @@ def run_scoring(
     instead. A restart under the same ``run_id`` skips the layers that were already written.
     """
     processed, curated = (layer(raw.sparkSession, folder) for folder in (processed_folder, curated_folder))
-    written = write_layers(raw, processed, curated, rules, append, run_id)
+    is_restart, observed = run_id and processed.find(run_id), Observation()
+    commit = write_processed(clean(raw), processed, rules, append, run_id, observed)
+    written = processed.read_commit(commit)
+    write_curated(written, curated, rules, append, run_id)
 
-    per_score = tuple(written.selectExpr(*(f"count_if(anomaly_score = {points})" for points in range(4))).first())
-    rows_read, rows_cleaned = cleaning_counts(raw).first()
+    # A write that was skipped, or that Spark found to be empty, has observed nothing.
+    if is_restart or not any(files.paths_descending(raw.sparkSession, f"{processed.folder(commit)}/award_date=*")):
+        per_score = tuple(written.selectExpr(*_PER_SCORE).first())
+    else:
+        per_score = tuple(observed.get.values())
+    # Only literal semantics change the number of rows. Otherwise the files' own row counts are enough.
+    rows_read, rows_cleaned = cleaning_counts(raw).first() if rules.semantics == "literal" else (raw.count(), sum(per_score))
     report = ScoringReport(rows_read, rows_cleaned, sum(per_score), sum(per_score[rules.flag_score :]), per_score)
     log.info("Scored into %s: %s", processed.root, report.metrics())
     return report

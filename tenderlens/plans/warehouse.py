@@ -98,9 +98,7 @@ class Warehouse:
         self.create()
         rows = warehouse_rows(processed).selectExpr("*", "if(too_long IS NULL, 'loaded', 'refused') AS route")
         layout = ("route", "agency_name", "award_date", "object_key")
-        self.loads.replace(rows.repartitionByRange(*layout).sortWithinPartitions(*layout[:-1]), run_id)
-        self.spark.sql(f"ALTER TABLE {self.table} SET LOCATION {self._location()}")
-        self.spark.catalog.refreshTable(self.table)
+        self.loads.replace(rows.repartitionByRange(*layout).sortWithinPartitions(*layout[:-1]), run_id, self._show_last_load)
         log.info("Loaded %s", self.table)
 
     def refused(self) -> DataFrame:
@@ -133,6 +131,10 @@ class Warehouse:
         """The table, or one of the views."""
         return self.spark.table(catalog.quoted(self.database, name))
 
+    def _show_last_load(self) -> None:
+        self.spark.sql(f"ALTER TABLE {self.table} SET LOCATION {self._location()}")
+        self.spark.catalog.refreshTable(self.table)
+
     def _location(self) -> str:
         """The folder of the last load as a SQL literal. It is made if that load had no rows, or there was none."""
         last_load = self.loads.live_commits()

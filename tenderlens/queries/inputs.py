@@ -17,6 +17,7 @@ AS_OF = date(2026, 6, 30)
 LAST_FULL_QUARTER = (date(2026, 1, 1), date(2026, 3, 31))
 TRAIN_BEFORE = date(2026, 4, 1)
 LATEST_LOAD_FROM = date(2026, 6, 1)
+PUBLISHED_FIRST = (date(2026, 5, 1), date(2026, 5, 15))
 
 
 def cleaned_awards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tenderlens.functions.money import spend
 from tenderlens.operators import reports
 from tenderlens.operators.cleaning import cleaning_counts
+from tenderlens.operators.relational import join_on
 from tenderlens.operators.scoring import is_flagged
 from tenderlens.plans.lake import Lake
 from tenderlens.plans.rescoring import rescore
@@ -14,7 +15,7 @@ from tenderlens.plans.warehouse import Warehouse
 from tenderlens.queries.inputs import LAST_FULL_QUARTER, cleaned_awards, raw_loads, scored_awards, scratch_database
 from tenderlens.rules import Rules
 from tenderlens.schemas import LAYER_ROW, SCORED_COLUMNS
-from tenderlens.sources import catalog, raw_folder
+from tenderlens.sources import catalog, landing
 from tenderlens.sources.scratch import materialize, scratch_folder
 from tenderlens.sources.tables import read_table
 
@@ -106,6 +107,31 @@ def incremental_rescore(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rescore(latest, lake.processed.root, lake.curated.root, f"{lake.root}/changes", run_id="latest")
 
 
+def layer_catalog_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score before and after the latest load, and compare each date's rows in the layers' tables and folders."""
+    lake = _scratch_lake(spark)
+
+    def per_date(processed: DataFrame, curated: DataFrame, *measures: str) -> DataFrame:
+        both = processed.withColumn("layer", F.lit("processed")).union(curated.withColumn("layer", F.lit("curated")))
+        return both.groupBy("layer", "award_date").agg(*map(F.expr, measures))
+
+    def in_tables(*measures: str) -> DataFrame:
+        return per_date(*(spark.table(catalog.quoted(lake.database, name)) for name in ("contracts", "anomalies")), *measures)
+
+    lake.score(raw_loads(spark, tables_dir)[0])
+    before = materialize(in_tables("count(*) AS rows_before"))
+    lake.score(read_table(spark, tables_dir, "raw_awards"))
+    after = in_tables("count(*) AS rows_after", "sum(anomaly_score) AS score_total")
+    folders = (spark.read.schema(LAYER_ROW).parquet(layer.root).select("award_date") for layer in (lake.processed, lake.curated))
+
+    listed = lake.crawler.layer_partitions.read().selectExpr(
+        "if(table_name = 'contracts', 'processed', 'curated') AS layer", "award_date", "replace(change, 'unchanged', 'kept') AS change"
+    )
+    for counts in (before, after, per_date(*folders, "count(*) AS folder_rows")):
+        listed = join_on(listed, counts, ["layer", "award_date"])
+    return listed.select("layer", "award_date", "rows_before", "rows_after", "folder_rows", "score_total", "change").fillna(0)
+
+
 def warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the warehouse table from the partitioned processed layer and show it."""
     lake = _scratch_lake(spark)
@@ -137,7 +163,7 @@ def view_vendor_concentration(spark: SparkSession, tables_dir: str) -> DataFrame
 def crawl_and_score_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack the raw objects into a raw folder, make the scheduled run over it, and show the run's metrics."""
     lake = _scratch_lake(spark)
-    raw_folder.pack(read_table(spark, tables_dir, "raw_objects"), lake.raw)
+    landing.pack(read_table(spark, tables_dir, "raw_objects"), lake.raw)
     return lake.crawl_and_score(run_id="scheduled")
 
 

@@ -9,15 +9,16 @@ from tenderlens.plans.archiving import archive_raw
 from tenderlens.plans.crawler import Crawler, records_per_partition
 from tenderlens.plans.routing import route_raw_objects
 from tenderlens.queries.inputs import AS_OF, cleaned_awards, landed_view, scratch_database, with_instants
-from tenderlens.sources import raw_folder
-from tenderlens.sources.scratch import scratch_folder
+from tenderlens.sources import landing, raw_folder
+from tenderlens.sources.scratch import cached, scratch_folder
 from tenderlens.sources.tables import read_table
 
 
 def raw_json_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill a raw folder from saved deliveries in one batch job, and show its records."""
     folder = scratch_folder(spark, "raw")
-    raw_folder.land(validation.tag(validation.valid_messages(read_table(spark, tables_dir, "stream_batches"))), folder)
+    with cached(validation.tag(validation.valid_messages(read_table(spark, tables_dir, "stream_batches")))) as tagged:
+        landing.land(tagged, folder)
     return landed_view(raw_folder.read_records(spark, folder))
 
 
@@ -48,7 +49,7 @@ def catalog_partition_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
 def catalog_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack the raw objects into a raw folder, register it, and count each partition's records through SQL."""
     root = scratch_folder(spark, "lake")
-    raw_folder.pack(read_table(spark, tables_dir, "raw_objects"), f"{root}/raw")
+    landing.pack(read_table(spark, tables_dir, "raw_objects"), f"{root}/raw")
     table = Crawler(spark, f"{root}/catalog").crawl(f"{root}/raw", scratch_database())
     return records_per_partition(spark, table)
 

@@ -1,11 +1,16 @@
 """The stream jobs, each run until it has caught up with its input table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tenderlens.operators.feed import place_in_feed
 from tenderlens.operators.history import History
-from tenderlens.queries.inputs import cleaned_awards, landed_view, with_instants
+from tenderlens.plans.publishing import publish
+from tenderlens.plans.replay import replay_quarantine
+from tenderlens.queries.inputs import PUBLISHED_FIRST, cleaned_awards, landed_view, with_instants
+from tenderlens.sources.deliveries import PUBLISHED_SCHEME, Subscription
 from tenderlens.sources.scratch import scratch_folder
-from tenderlens.sources.tables import stream_table, table_path
+from tenderlens.sources.tables import read_table, stream_table, table_path
 from tenderlens.streaming.agency_baseline import AgencyBaseline
 from tenderlens.streaming.alarms import ErrorAlarm, RejectAlarm
 from tenderlens.streaming.anomaly_alerts import AnomalyAlerts
@@ -16,6 +21,7 @@ from tenderlens.streaming.job import StreamJob
 from tenderlens.streaming.positions import ShardPositions
 from tenderlens.streaming.redeliveries import RedeliveryFilter
 from tenderlens.streaming.replay_copy import ReplayCopy
+from tenderlens.streaming.verdicts import VerdictLog
 
 
 def _caught_up(job: StreamJob, tables_dir: str, table: str = "stream_batches") -> DataFrame:
@@ -34,6 +40,25 @@ def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed_view(validator.result())
 
 
+def stream_latest_trigger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Join a running stream at its latest position, and show the verdict on each message published afterwards."""
+    root, pages = scratch_folder(spark, "trigger"), read_table(spark, tables_dir, "feed_pages")
+    subscription = Subscription(f"{PUBLISHED_SCHEME}{root}/messages", "latest", batch_size=100)
+    day, (first, last) = F.expr("date(fetched_at)"), PUBLISHED_FIRST
+    for is_next in (day.between(first, last), day < first, day > last):
+        publish(pages.where(is_next), f"{root}/messages")
+        consumer = VerdictLog(spark, f"{root}/consumer").follow(subscription)
+    shown = ("partition_key", "contract_id", "ingestion_timestamp", "is_valid", "shard", "batch_id")
+    return consumer.result().select(*place_in_feed(), *shown)
+
+
+def quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the award stream, then replay its quarantine with fallback dates, and show each reject's outcome."""
+    root = scratch_folder(spark, "replay")
+    validator = run_ingest(spark, table_path(tables_dir, "stream_batches"), f"{root}/validator", f"{root}/raw")
+    return replay_quarantine(spark, validator.rejects.root, validator.raw)
+
+
 def stream_error_alarm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each validator function's errors per five minutes, breached above 5."""
     return _caught_up(ErrorAlarm(spark, scratch_folder(spark, "error-alarm")), tables_dir, "metric_points")

@@ -1,12 +1,12 @@
 """Making folders queryable by name. Every table is external, so no catalog change touches a file."""
 
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tenderlens.functions.json_text import literal
 from tenderlens.session import sql_settings
 from tenderlens.sources import files
 from tenderlens.sources.datasets import COMMIT, Dataset
@@ -17,11 +17,6 @@ def quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def literal(text: str) -> str:
-    """A SQL string literal."""
-    return "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"
-
-
 def create_database(spark: SparkSession, database: str, folder: str) -> None:
     """Create the database at ``folder`` unless it exists."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {literal(files.qualified(spark, folder))}")
@@ -73,16 +68,14 @@ def _declared(fields: Sequence[StructField]) -> str:
 def register_layer(layer: Dataset, database: str, name: str) -> str:
     """Make a partitioned dataset queryable as ``database.name``, and return that name for use in SQL.
 
-    A table covers all the files, and a view picks the current ones by partition. Call it again
-    after a write: replacing the view moves SQL readers to the new content in one step.
+    A table covers the folder, and a view hides which write each row came from. Call it again after a write.
     """
     spark, schema = layer.spark, StructType(layer.schema.fields)
     table, view = quoted(database, f"{name}_files"), quoted(database, name)
     columns = [field for field in schema if field.name != layer.partition_by]
     partitions = [StructField(COMMIT, StringType()), schema[layer.partition_by]]
-    current = layer.live_filter(layer.live_commits())
     register_folder(spark, table, layer.root, "parquet", columns, partitions)
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(schema.names)} FROM {table} WHERE {current}")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(schema.names)} FROM {table}")
     return view
 
 

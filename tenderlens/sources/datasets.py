@@ -1,20 +1,20 @@
-"""Job outputs that change all at once or not at all.
+"""Job outputs that change all at once or not at all, and that any Parquet reader can read.
 
 Overwriting a folder in place destroys the old data before the new data exists, and a plain append
-that is retried doubles rows. So every write goes to a new subfolder and counts only once an empty
-marker file names it::
+that is retried doubles rows. So every write goes to a hidden draft, gets an empty marker file that
+says what it is, and is then renamed into view::
 
     processed/commit=00000002_9f3a1c07/award_date=2026-05-05/part-....parquet
     processed/_commits/00000002_9f3a1c07.replace.nightly-2026-05-06
 
-Nothing is ever deleted here. ``superseded_folders`` tells a retention policy what it may expire.
-A dataset has one writer at a time and any number of readers.
+What a write supersedes is kept beside the output, in ``processed.superseded``. Nothing is deleted here,
+and files of other writers are not touched. A dataset has one writer at a time.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -27,6 +27,8 @@ from tenderlens.session import many_folders
 from tenderlens.sources import files
 
 COMMIT = "commit"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_ANY_NAME = "[0-9]" * 8 + "_*"
 
 
 class Commit(NamedTuple):
@@ -37,6 +39,16 @@ class Commit(NamedTuple):
     label: str
 
 
+def superseded_root(root: str) -> str:
+    """The folder, beside an output, that keeps what has left it."""
+    return f"{root.rstrip('/')}.superseded"
+
+
+def superseded_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders of an output's replaced or abandoned writes."""
+    return sorted(files.paths_descending(spark, f"{superseded_root(root)}/[!_]*"))
+
+
 class Dataset:
     """A Parquet output, optionally partitioned by one column.
 
@@ -49,10 +61,11 @@ class Dataset:
         self.root = files.qualified(spark, root)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
+        self._superseded = superseded_root(self.root)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> Commit:
-        """Make ``rows`` the whole content."""
-        return self._commit(rows, "replace", label)
+    def replace(self, rows: DataFrame, label: str | None = None, switch: Callable[[], None] | None = None) -> Commit:
+        """Make ``rows`` the whole content. ``switch`` is called while the old and the new files are both in place."""
+        return self._commit(rows, "replace", label, switch=switch)
 
     def append(self, rows: DataFrame, label: str | None = None) -> Commit:
         """Add ``rows`` and leave the earlier ones as they are."""
@@ -60,100 +73,130 @@ class Dataset:
 
     def replace_dates(self, rows: DataFrame, days: Sequence[date | None], label: str | None = None) -> Commit:
         """Make ``rows`` the content of the date partitions ``days``. Those without rows become empty."""
-        return self._commit(rows, "patch", label, [day and day.isoformat() for day in days])
+        return self._commit(rows, "patch", label, replaces=[day and day.isoformat() for day in days])
 
     def read(self) -> DataFrame:
-        """The current content. The DataFrame keeps showing it after later writes."""
+        """The current content. Read again after a write that supersedes part of it."""
         return self._read_live(self.live_commits()).drop(COMMIT)
 
     def read_commit(self, commit: Commit) -> DataFrame:
-        """The rows that one write added."""
-        return self._scan([commit]).drop(COMMIT)
+        """The rows that one write added, also if it has been superseded."""
+        return self._scan([commit], None if files.exists(self.spark, self.folder(commit)) else self._superseded).drop(COMMIT)
 
     def is_written(self) -> bool:
         """Whether any write has finished."""
-        return any(self._commits_newest_first())
+        return bool(self._finished())
 
     def live_commits(self) -> list[Commit]:
-        """The writes that make up the current content: the last replacement and all after it, oldest first."""
+        """The writes that make up the current content, oldest first. A merge is labelled with the first it stands for."""
         live = []
-        for commit in self._commits_newest_first():
+        for commit in self._finished():
+            if commit.mode in ("replace", "merge"):
+                live = [earlier for earlier in live if commit.mode == "merge" and earlier.name < commit.label]
             live.append(commit)
-            if commit.mode == "replace":
-                break
-        return live[::-1]
+        return live
 
     def find(self, label: str) -> Commit | None:
         """The finished write with this label, if any."""
         if not re.fullmatch(r"[\w.-]{1,160}", label, re.ASCII):
             raise ValueError(f"A label holds up to 160 letters, digits, dots, hyphens and underscores: {label!r}")
-        return next((commit for commit in self._commits_newest_first(label) if commit.label == label), None)
+        known = self._finished() + self._markers(f"{self._superseded}/_labels/label={label}")
+        return next((commit for commit in known if commit.label == label), None)
 
     def folder(self, commit: Commit) -> str:
-        """The plain Parquet folder that holds a write's files."""
+        """The plain Parquet folder that holds a live write's files."""
         return f"{self.root}/{COMMIT}={commit.name}"
 
-    def live_filter(self, live: Sequence[Commit]) -> str:
-        """A SQL condition on the folder columns that selects the current content from all files."""
-        names = ", ".join(f"'{commit.name}'" for commit in live)
-        conditions = [f"`{COMMIT}` IN ({names})" if live else "false"]
-        for commit in live:
-            if commit.mode == "patch":
-                days = json.loads(files.read_text(self.spark, f"{self.folder(commit)}/_replaces.json"))
-                conditions.append(f"(`{COMMIT}` >= '{commit.name}' OR NOT {date_filter(self.partition_by, days)})")
-        return " AND ".join(conditions)
-
-    def _commits_newest_first(self, label: str = "*") -> Iterator[Commit]:
-        markers = files.names_descending(self.spark, f"{self.root}/_commits/[0-9]*.{label}")
-        return (Commit(*marker.split(".", 2)) for marker in markers)
+    def tidy(self) -> None:
+        """Move superseded and abandoned writes out of the folder. Every write ends with this, a skipped one too."""
+        finished, live = self._finished(), self.live_commits()
+        for commit in set(self._markers(f"{self.root}/_commits")) - set(live):
+            shelf = f"_labels/label={commit.label}" if commit in finished else "_abandoned"
+            self._set_aside(f"_commits/{'.'.join(commit)}", f"{shelf}/{'.'.join(commit)}")
+        for name in self._names(f"{COMMIT}=") - {commit.name for commit in live}:
+            self._set_aside(f"{COMMIT}={name}", f"{COMMIT}={name}")
+        for name in self._names("_drafts/"):
+            self._set_aside(f"_drafts/{name}", f"abandoned-{name}")
+        for patch, days in self._open_patches(live):
+            replaced = {f"{self.partition_by}={day or NULL_FOLDER}" for day in days}
+            for earlier in live[: live.index(patch)]:
+                for name in replaced.intersection(files.names_descending(self.spark, f"{self.folder(earlier)}/*")):
+                    part = f"{COMMIT}={earlier.name}/{name}"
+                    self._set_aside(part, f"before-{patch.name}/{part}")
+            files.move(self.spark, f"{self.folder(patch)}/_replaces.json", f"{self.folder(patch)}/_replaced.json")
+
+    def _set_aside(self, path: str, new_path: str) -> None:
+        files.move(self.spark, f"{self.root}/{path}", f"{self._superseded}/{new_path}")
+
+    def _names(self, prefix: str) -> set[str]:
+        found = files.names_descending(self.spark, f"{self.root}/{prefix}{_ANY_NAME}")
+        return {name.removeprefix(prefix) for name in found}
+
+    def _markers(self, folder: str) -> list[Commit]:
+        return sorted(Commit(*name.split(".", 2)) for name in files.names_descending(self.spark, f"{folder}/{_ANY_NAME}"))
+
+    def _finished(self) -> list[Commit]:
+        # An object store renames file by file, so a write is finished only once its draft is gone.
+        in_view = self._names(f"{COMMIT}=") - self._names("_drafts/")
+        return [commit for commit in self._markers(f"{self.root}/_commits") if commit.name in in_view]
+
+    def _open_patches(self, live: Sequence[Commit]) -> list[tuple[Commit, list[str | None]]]:
+        """The writes of single dates whose old folders may still be there, each with those dates."""
+        notes = ((commit, f"{self.folder(commit)}/_replaces.json") for commit in live if commit.mode == "patch")
+        return [(patch, json.loads(files.read_text(self.spark, note))) for patch, note in notes if files.exists(self.spark, note)]
 
     def _read_live(self, live: Sequence[Commit]) -> DataFrame:
-        return self._scan(live).where(self.live_filter(live))
+        rows = self._scan(live)
+        for patch, days in self._open_patches(live):
+            rows = rows.where(f"`{COMMIT}` >= '{patch.name}' OR NOT {date_filter(self.partition_by, days)}")
+        return rows
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = StructType([*self.schema.fields, StructField(COMMIT, StringType())])
+    def _scan(self, commits: Sequence[Commit], root: str | None = None) -> DataFrame:
+        schema, root = StructType([*self.schema.fields, StructField(COMMIT, StringType())]), root or self.root
         if not commits:
             nulls = (f"cast(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-        reader = self.spark.read.schema(schema).option("basePath", self.root)
+        reader = self.spark.read.schema(schema).option("basePath", root)
         with many_folders(self.spark):
-            return reader.parquet(*map(self.folder, commits)).selectExpr(*schema.names)
+            return reader.parquet(*(f"{root}/{COMMIT}={commit.name}" for commit in commits)).selectExpr(*schema.names)
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        mode: str,
+        label: str | None,
+        replaces: list[str | None] | None = None,
+        switch: Callable[[], None] | None = None,
+    ) -> Commit:
+        if not (commit := label and self.find(label)):
+            number = int(max(self._names(f"{COMMIT}="), default="0")[:8]) + 1
+            commit = Commit(f"{number:08d}_{uuid.uuid4().hex[:8]}", mode, label or uuid.uuid4().hex)
+            self._write(rows, commit, replaces)
+        if switch:
+            switch()
+        self.tidy()
+        return commit
 
-    def _commit(self, rows: DataFrame, mode: str, label: str | None, replaces: list | None = None) -> Commit:
-        if label and (done := self.find(label)):
-            return done
-        commit = Commit(self._next_name(), mode, label or uuid.uuid4().hex)
-        writer = rows.selectExpr(*self.schema.names).to(self.schema).write
+    def _write(self, rows: DataFrame, commit: Commit, replaces: list[str | None] | None = None) -> None:
+        draft, writer = f"{self.root}/_drafts/{commit.name}", rows.selectExpr(*self.schema.names).to(self.schema).write
         if self.partition_by:
             with many_folders(rows.sparkSession):
-                writer.partitionBy(self.partition_by).parquet(self.folder(commit))
+                writer.partitionBy(self.partition_by).parquet(draft)
         else:
-            writer.parquet(self.folder(commit))
+            writer.parquet(draft)
         if replaces is not None:
-            files.create_text(self.spark, f"{self.folder(commit)}/_replaces.json", json.dumps(replaces))
+            files.create_text(self.spark, f"{draft}/_replaces.json", json.dumps(replaces))
         files.create_text(self.spark, f"{self.root}/_commits/{'.'.join(commit)}")
-        return commit
-
-    def _next_name(self) -> str:
-        last_started = next(files.names_descending(self.spark, f"{self.root}/{COMMIT}=*"), "0")
-        number = int(re.search(r"\d+", last_started).group()) + 1
-        return f"{number:08d}_{uuid.uuid4().hex[:8]}"
-
-
-def superseded_folders(spark: SparkSession, root: str) -> list[str]:
-    """The folders of a dataset's replaced or abandoned writes. No new reader will open them."""
-    dataset = Dataset(spark, root, StructType())
-    live = [f"{COMMIT}={commit.name}" for commit in dataset.live_commits()]
-    present = sorted(files.names_descending(spark, f"{dataset.root}/{COMMIT}=*"))
-    return [f"{dataset.root}/{name}" for name in present if live and name < live[-1] and name not in live]
+        files.move(self.spark, draft, self.folder(commit))
 
 
 class KeyedDataset(Dataset):
-    """A table with one row per key, updated by appending the changed rows.
+    """A table that takes many small writes, each costing as much as its changes and not as much as the table.
 
-    An upsert costs as much as its changes, not as much as the table. ``merge`` reduces the rows of
-    several writes to one per key when the table is read. After ``compact_after`` writes its result
-    is stored, in the order of ``sort_by``, so that reading stays cheap.
+    ``merge`` reduces the rows of several writes to one per key when the table is read; without it all
+    rows stay. Once there are ``compact_after`` recent writes of similar size they are stored as one, in
+    the order of ``sort_by``. Larger, older writes are left alone, so a row is rewritten about once for
+    each doubling of the table.
     """
 
     def __init__(
@@ -161,10 +204,10 @@ class KeyedDataset(Dataset):
         spark: SparkSession,
         root: str,
         schema: StructType | str,
-        merge: Callable[[DataFrame], DataFrame],
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         partition_by: str | None = None,
         sort_by: Sequence[str] = (),
-        compact_after: int = 24,
+        compact_after: int = 12,
     ):
         super().__init__(spark, root, schema, partition_by)
         self.merge = merge
@@ -173,16 +216,21 @@ class KeyedDataset(Dataset):
 
     def upsert(self, changes: DataFrame, label: str | None = None) -> Commit:
         """Merge in ``changes``, which hold at most one row per key."""
-        if len(self.live_commits()) >= self.compact_after:
-            self.compact()
-        return self.append(changes, label)
+        commit = self.append(changes, label)
+        if len(small := self._recent_small_writes()) >= self.compact_after:
+            self.compact(small)
+        return commit
 
-    def compact(self) -> None:
-        """Store the merged rows as the new content."""
-        rows = self.read()
+    def compact(self, commits: Sequence[Commit] | None = None) -> None:
+        """Store neighbouring live writes, by default all of them, as one that takes their place in the order."""
+        commits = commits or self.live_commits()
+        rows = self.merge(self._scan(commits))
         if self.sort_by:
             rows = rows.repartitionByRange(*self.sort_by).sortWithinPartitions(*self.sort_by)
-        self.replace(rows)
+        else:
+            rows = rows.hint("rebalance")
+        self._write(rows, Commit(f"{commits[-1].name}m{uuid.uuid4().hex[:6]}", "merge", commits[0].name))
+        self.tidy()
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """One row per key. ``narrow`` may pick keys beforehand, so that only those are merged."""
@@ -191,6 +239,17 @@ class KeyedDataset(Dataset):
         rows = narrow(rows) if narrow else rows
         return (self.merge(rows) if len(live) > 1 else rows).selectExpr(*self.schema.names)
 
+    def _recent_small_writes(self) -> list[Commit]:
+        """The writes before the last, back to one that is clearly larger than all that follow it together."""
+        earlier, chosen, chosen_bytes = self.live_commits()[:-1], [], 0
+        for commit in reversed(earlier if len(earlier) >= self.compact_after else []):
+            size = files.size(self.spark, self.folder(commit))
+            if chosen and size > 1.5 * chosen_bytes:
+                break
+            chosen.insert(0, commit)
+            chosen_bytes += size
+        return chosen
+
 
 def last_write_wins(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """The merge rule for tables whose changes are complete new rows."""

@@ -1,5 +1,8 @@
 """The award stream as batches of delivered messages, read from files or from a Kafka topic."""
 
+import json
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,63 +11,68 @@ from pyspark.sql import functions as F
 from tenderlens.functions.times import utc_clock
 from tenderlens.schemas import MESSAGE
 from tenderlens.sources import files
-from tenderlens.sources.tables import stream_input, stream_parquet
+from tenderlens.sources.tables import BYTES_PER_STEP, stream_input, stream_parquet
 
 KAFKA_SCHEME = "kafka://"
 PUBLISHED_SCHEME = "published:"
 MESSAGES_PER_STEP = 10_000_000
 
+# Names a file by its path, however its scheme is spelled.
+_FILE_ID = "xxhash64(regexp_replace(_metadata.file_path, '^[^/]*/+', ''))"
 
-def starting_time(spark: SparkSession, position: str, folder: str) -> datetime | None:
-    """The delivery time from which a consumer reads: None for ``earliest``, now for ``latest``, or an ISO time.
 
-    ``latest`` is settled at the first start and kept in the consumer's ``folder``, so that a
-    restart does not skip what was delivered in between.
-    """
-    if position == "earliest":
-        return None
-    if position == "latest":
-        note = f"{folder}/started_at"
-        if not files.exists(spark, note):
-            files.create_text(spark, note, datetime.now(UTC).isoformat())
-        position = files.read_text(spark, note)
-    start = datetime.fromisoformat(position)
-    return start.astimezone(UTC) if start.tzinfo else start.replace(tzinfo=UTC)
-
-
-def open_deliveries(spark: SparkSession, address: str, since: datetime | None = None) -> DataFrame:
-    """Stream the deliveries from the UTC time ``since`` on.
+@dataclass(frozen=True)
+class Subscription:
+    """A consumer's view of a stream.
 
     ``address`` is the path of Parquet batches, ``published:FOLDER`` for the producer's messages, or
     ``kafka://host:port/topic``, which needs Spark's Kafka connector on the class path.
-    """
-    if address.startswith(KAFKA_SCHEME):
-        return from_kafka(spark.readStream.format("kafka").options(**kafka_options(address, since)).load())
-    if address.startswith(PUBLISHED_SCHEME):
-        batches = published_deliveries(spark, address.removeprefix(PUBLISHED_SCHEME))
-    else:
-        batches = stream_input(spark, address, "stream_batches")
-    return batches.where(f"received_at >= TIMESTAMP_NTZ '{since.replace(tzinfo=None)}'") if since else batches
-
 
-def published_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The messages of one or all publishing runs, each delivered at the time of its fetch.
+    ``starting_position`` is ``earliest``, ``latest``, or an ISO time of delivery. ``latest`` skips what the
+    stream holds at the first start, and nothing that is published later, however old its timestamps.
 
-    Whatever a stopped run has left behind comes again under the same numbers, like any redelivery.
+    Published messages come in batches of one shard and at most ``batch_size`` messages; saved batches stay
+    as they were delivered. One step reads up to ``bytes_per_step`` of files or ``messages_per_step`` of Kafka.
     """
-    messages = stream_parquet(spark, folder, MESSAGE, recursive=True).withColumn(
-        "shard", F.regexp_extract("_metadata.file_path", "/shard=([^/]+)/[^/]+$", 1)
-    )
-    return as_batches(messages, batch_id=F.col("fetch_id"), received_at=F.col("fetched_at"))
-
 
-def kafka_options(address: str, since: datetime | None) -> dict[str, str]:
-    """The reader options for a ``kafka://`` address."""
+    address: str
+    starting_position: str = "earliest"
+    batch_size: int = 100
+    bytes_per_step: int = BYTES_PER_STEP
+    messages_per_step: int = MESSAGES_PER_STEP
+
+    def __post_init__(self) -> None:
+        if min(self.batch_size, self.bytes_per_step, self.messages_per_step) < 1:
+            raise ValueError("Batches and steps need a size of at least 1")
+
+    def open(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The stream of deliveries. The first call saves the starting position in the consumer's ``folder``."""
+        from_latest = self.starting_position == "latest"
+        since = None if from_latest or self.starting_position == "earliest" else _utc_time(self.starting_position)
+        if self.address.startswith(KAFKA_SCHEME):
+            options = kafka_options(self.address, since or self.starting_position, self.messages_per_step)
+            return from_kafka(spark.readStream.format("kafka").options(**options).load())
+
+        path = self.address.removeprefix(PUBLISHED_SCHEME)
+        skipped = _saved(spark, f"{folder}/skipped_files.json", lambda: _file_ids(spark, path)) if from_latest else []
+        # A condition on the path alone keeps the skipped files from being opened.
+        is_wanted = f"{_FILE_ID} NOT IN ({', '.join(f'{file_id}L' for file_id in skipped)})" if skipped else "true"
+        if self.address.startswith(PUBLISHED_SCHEME):
+            files.make_folder(spark, path)
+            messages = stream_parquet(spark, path, MESSAGE, self.bytes_per_step, recursive=True)
+            batches = _in_batches(messages.where(is_wanted), self.batch_size)
+        else:
+            batches = stream_input(spark, path, "stream_batches", self.bytes_per_step, is_wanted)
+        return batches.where(f"received_at >= TIMESTAMP_NTZ '{since.replace(tzinfo=None)}'") if since else batches
+
+
+def kafka_options(address: str, start: datetime | str, messages_per_step: int = MESSAGES_PER_STEP) -> dict[str, str]:
+    """The reader options for a ``kafka://`` address. Spark's checkpoint keeps the offsets that ``start`` stood for."""
     servers, _, topic = address.removeprefix(KAFKA_SCHEME).partition("/")
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "maxOffsetsPerTrigger": str(MESSAGES_PER_STEP)}
-    if since is None:
-        return options | {"startingOffsets": "earliest"}
-    milliseconds = str(int(since.timestamp() * 1000))
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "maxOffsetsPerTrigger": str(messages_per_step)}
+    if isinstance(start, str):
+        return options | {"startingOffsets": start}
+    milliseconds = str(int(start.timestamp() * 1000))
     return options | {"startingTimestamp": milliseconds, "startingOffsetsByTimestampStrategy": "latest"}
 
 
@@ -77,7 +85,37 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 def as_batches(messages: DataFrame, batch_id: Column, received_at: Column) -> DataFrame:
-    """Wrap rows of ``shard``, ``sequence_number``, ``key`` and binary ``value`` as deliveries of one message."""
+    """Wrap rows of ``shard``, ``sequence_number``, ``key`` and binary ``value`` as deliveries, one row per message."""
     body = "struct(string(key) AS partition_key, sequence_number, base64(value) AS data)"
     records = f"array(struct(concat(shard, ':', sequence_number) AS event_id, {body} AS kinesis)) AS records"
     return messages.select(batch_id.alias("batch_id"), received_at.alias("received_at"), F.expr(records))
+
+
+def _in_batches(messages: DataFrame, batch_size: int) -> DataFrame:
+    """Published messages, each delivered at the time of its fetch.
+
+    A batch is one shard's part of a stretch of a page. That takes no shuffle, and is the same after a restart.
+    """
+    run_and_shard = F.regexp_extract("_metadata.file_path", "([^/]*/shard=[^/]+)/[^/]+$", 1)
+    batch_id = F.xxhash64(run_and_shard, "fetch_id", F.expr(f"result_index div {batch_size}"))
+    batched = messages.withColumns({"shard": F.substring_index(run_and_shard, "/shard=", -1), "batch": batch_id})
+    return as_batches(batched, batch_id=F.col("batch"), received_at=F.col("fetched_at"))
+
+
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+def _file_ids(spark: SparkSession, path: str) -> list[int]:
+    """One number for each file that is there now. Spark's file source keeps a longer entry for each anyway."""
+    if not files.exists(spark, path):
+        return []
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return [file_id for (file_id,) in listing.selectExpr(_FILE_ID).collect()]
+
+
+def _saved(spark: SparkSession, note: str, first_value: Callable[[], list[int]]) -> list[int]:
+    if not files.exists(spark, note):
+        files.publish_text(spark, note, json.dumps(first_value()))
+    return json.loads(files.read_text(spark, note))

@@ -1,24 +1,29 @@
 """Pulling the remote paged feed from many tasks at once."""
 
+import logging
 import time
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlens.operators.feed import CONTRACT_TYPE_CODES, FEED_FIELDS, FeedRequest, parse_pages
+from tenderlens.operators.feed import CONTRACT_TYPE_CODES, FEED_FIELDS, FEED_ORDER, FeedRequest, parse_pages
 from tenderlens.operators.relational import first_per_key
 from tenderlens.schemas import INPUT_TABLES
 from tenderlens.sources.datasets import Dataset
 from tenderlens.sources.scratch import materialize
 
-# Takes a request with the keys producer_id, first_day, last_day, type_codes, fields, page and
-# page_size, and returns the HTTP status and the body. It runs on the executors and may raise.
+log = logging.getLogger(__name__)
+
+# Takes a request with the columns of its pull and the keys type_codes, fields, sort_field, sort_order,
+# page and page_size, and returns the HTTP status and the body. It runs on the executors and may raise.
 Fetcher = Callable[[dict], tuple[int | None, str | None]]
 
+_PAGE = ["producer_id", "page_no"]
 _ANSWERED = "outcome IN ('ok', 'empty')"
+_RESPONSE = "producer_id bigint, page_no int, fetched_at timestamp_ntz, http_status int, body string"
 
 
 class FeedClient:
@@ -51,21 +56,24 @@ class FeedClient:
     ) -> DataFrame:
         """Fetch what is still missing for ``pulls``, and return :meth:`pages`.
 
-        A pull is a row of a unique ``producer_id``, a ``first_day`` and a ``last_day``. Its first
-        page tells how many more there are. Pages that fail are asked for again by the next call.
+        A pull is a row of a unique ``producer_id``, a ``first_day`` and a ``last_day``. It may have
+        ``type_codes`` and a ``page_size`` of its own, and further columns for the fetcher. Every page up to
+        the highest total that one of its pages states is tried, however many fail on the way. Those that
+        fail are reported by :meth:`missing_pages`, and asked for again by the next call.
         """
-        fetch = self._fetch_function(type_codes, page_size)
-        tried = pulls.selectExpr("producer_id", "0 AS page_no").limit(0)
+        defaults = {"type_codes": F.lit(list(type_codes)), "page_size": F.lit(page_size)}
+        pulls = pulls.withColumns(
+            {name: F.coalesce(name, value) if name in pulls.columns else value for name, value in defaults.items()}
+        )
+        progress = pulls.withColumn("_last_page", F.lit(0))
         while True:
-            wanted = materialize(self._unanswered(pulls).join(tried, tried.columns, "anti"))
-            if wanted.isEmpty():
-                return self.pages()
-            requests = wanted.repartition(self.connections, *tried.columns).sortWithinPartitions(*tried.columns)
-            fetched = requests.mapInPandas(
-                fetch, "producer_id bigint, page_no int, fetched_at timestamp_ntz, http_status int, body string"
-            )
-            self.responses.append(parse_pages(fetched.withColumn("fetch_id", F.xxhash64(*tried.columns))))
-            tried = tried.union(wanted.select(*tried.columns))
+            progress = materialize(self._next_stretches(progress).where("_first_page <= _last_page"))
+            if progress.isEmpty():
+                break
+            self._fetch(progress)
+        if missing := self.missing_pages().join(pulls, "producer_id", "semi").count():
+            log.warning("%d pages are still missing; the next pull asks for them again", missing)
+        return self.pages()
 
     def pull_request(self, request: FeedRequest) -> DataFrame:
         """Fetch the pages of one request. An equal request gets the same ``producer_id``, and so resumes."""
@@ -77,44 +85,51 @@ class FeedClient:
     def pages(self) -> DataFrame:
         """For each page asked for so far, its answer or else its latest failure, ready for publishing."""
         best_first = [F.expr(_ANSWERED).desc(), F.desc("fetched_at")]
-        return first_per_key(self.responses.read(), ["producer_id", "page_no"], best_first)
-
-    def _unanswered(self, pulls: DataFrame) -> DataFrame:
-        answered = self.responses.read().where(_ANSWERED)
-        reach = f"least(max(total_pages), max(page_no) + {self.pages_per_step})"
-        extents = answered.where("outcome = 'ok'").groupBy("producer_id").agg(F.expr(reach).alias("last_page"))
-        return (
-            pulls.join(extents, "producer_id", "left")
-            .withColumn("page_no", F.expr("explode(sequence(1, greatest(last_page, 1)))"))
-            .select("producer_id", "first_day", "last_day", "page_no")
-            .join(answered, ["producer_id", "page_no"], "anti")
+        return first_per_key(self.responses.read(), _PAGE, best_first)
+
+    def missing_pages(self) -> DataFrame:
+        """The pages that were asked for but never answered, each with its latest failure."""
+        return self.pages().where(f"NOT {_ANSWERED}")
+
+    def _next_stretches(self, progress: DataFrame) -> DataFrame:
+        """Move each pull on to the pages behind its ``_last_page``. For a finished pull that stretch is empty."""
+        totals = self.responses.read().groupBy("producer_id").agg(F.max("total_pages").alias("_total"))
+        last_page = f"int(least(greatest(_total, 1), _last_page + {self.pages_per_step}L))"
+        stretch = {"_first_page": F.col("_last_page") + 1, "_last_page": F.expr(last_page)}
+        return progress.join(totals, "producer_id", "left").withColumns(stretch).drop("_total")
+
+    def _fetch(self, stretches: DataFrame) -> None:
+        wanted = (
+            stretches.withColumn("page_no", F.expr("explode(sequence(_first_page, _last_page))"))
+            .drop("_first_page", "_last_page")
+            .join(self.responses.read().where(_ANSWERED), _PAGE, "anti")
         )
+        requests = wanted.repartition(self.connections, F.xxhash64(*_PAGE)).sortWithinPartitions(*_PAGE)
+        fetched = requests.mapInArrow(self._fetch_function(), _RESPONSE)
+        self.responses.append(parse_pages(fetched.withColumn("fetch_id", F.xxhash64(*_PAGE))))
 
-    def _fetch_function(self, type_codes: tuple[str, ...], page_size: int):
+    def _fetch_function(self) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         fetcher, attempts, backoff_seconds = self.fetcher, self.attempts, self.backoff_seconds
-        filters = {"type_codes": list(type_codes), "fields": list(FEED_FIELDS.values()), "page_size": page_size}
+        fixed = {"fields": list(FEED_FIELDS.values()), **FEED_ORDER}
+        types = {"producer_id": pa.int64(), "page_no": pa.int32(), "fetched_at": pa.timestamp("us")}
+        schema = pa.schema(types | {"http_status": pa.int32(), "body": pa.string()})
 
-        def fetch_page(request: dict) -> tuple[int | None, str | None]:
+        def fetch_page(page_no: int, **pull) -> tuple:
             for attempt in range(attempts):
                 if attempt:
                     time.sleep(backoff_seconds * 2 ** (attempt - 1))
                 try:
-                    status, body = fetcher(request)
+                    status, body = fetcher({**pull, **fixed, "page": page_no})
                 except Exception as error:
                     status, body = None, f"{type(error).__name__}: {error}"
                 if status is not None and status != 429 and status < 500:
                     break
-            return status, body
+            return pull["producer_id"], page_no, datetime.now(UTC).replace(tzinfo=None), status, body
 
-        def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, len(batch), 100):
-                    pages = batch.iloc[start : start + 100]
-                    rows = []
-                    for request in pages.rename(columns={"page_no": "page"}).to_dict("records"):
-                        status, body = fetch_page({**request, **filters})
-                        now = datetime.now(UTC).replace(tzinfo=None)
-                        rows.append((request["producer_id"], request["page"], now, status, body))
-                    yield pd.DataFrame(rows, columns=["producer_id", "page_no", "fetched_at", "http_status", "body"])
+                    responses = [fetch_page(**request) for request in batch.slice(start, 100).to_pylist()]
+                    yield pa.record_batch(list(zip(*responses)), schema=schema)
 
         return fetch

@@ -1,14 +1,52 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
+import re
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timedelta
+from functools import lru_cache
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
+
+
+@lru_cache(maxsize=16)
+def _java_class(context: SparkContext, name: str):
+    return getattr(context._jvm, name)
+
+
+@lru_cache(maxsize=1)
+def _hadoop_settings(context: SparkContext):
+    return context._jsc.hadoopConfiguration()
 
 
 def _locate(spark: SparkSession, path: str):
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+    hadoop_path = _java_class(spark.sparkContext, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(_hadoop_settings(spark.sparkContext)), hadoop_path
+
+
+def _as_sequence(spark: SparkSession, java_array):
+    return _java_class(spark.sparkContext, "scala.Predef").genericWrapArray(java_array).toSeq()
+
+
+def path_of(address: str) -> str:
+    """The path of a file whose address, as Spark's ``_metadata.file_path`` gives it, is escaped like a URL."""
+    return unquote(address)
+
+
+def escape_glob(path: str) -> str:
+    """A glob that matches this path alone."""
+    return re.sub(r"([][{}*?\\])", r"\\\1", path)
+
+
+def input_addresses(scan: DataFrame) -> DataFrame:
+    """The ``address`` of every file that a scan has listed, spelled as in its rows. The list stays in the JVM."""
+    spark = scan.sparkSession
+    addresses = _as_sequence(spark, scan._jdf.inputFiles())
+    as_text = _java_class(spark.sparkContext, "org.apache.spark.sql.Encoders").STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(addresses, as_text).toDF(), spark)
+    return listed.selectExpr("replace(value, ':///', ':/') AS address")
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -30,10 +68,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def paths_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The paths that match a glob, greatest first. Only those that are used leave the JVM."""
+    """The paths that match a glob, greatest first."""
     file_system, hadoop_path = _locate(spark, pattern)
-    sorted_statuses = file_system.globStatus(hadoop_path) or []
-    return (sorted_statuses[i].getPath().toString() for i in reversed(range(len(sorted_statuses))))
+    if not (statuses := file_system.globStatus(hadoop_path)):
+        return iter(())
+    # As one text they leave the JVM in one call rather than three each.
+    paths = _java_class(spark.sparkContext, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return iter(sorted(_as_sequence(spark, paths).mkString("\0").split("\0"), reverse=True))
 
 
 def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
@@ -41,6 +82,24 @@ def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (path.rpartition("/")[2] for path in paths_descending(spark, pattern))
 
 
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """How many files and folders lie right in a folder."""
+    file_system, hadoop_path = _locate(spark, folder)
+    return len(file_system.listStatus(hadoop_path))
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    """When a file was last written, as a zoneless UTC time."""
+    file_system, hadoop_path = _locate(spark, path)
+    return datetime(1970, 1, 1) + timedelta(milliseconds=file_system.getFileStatus(hadoop_path).getModificationTime())
+
+
 def is_smaller_than(spark: SparkSession, path: str, limit_bytes: int, limit_files: int = 64) -> bool:
     """Whether a file or folder is small. The listing stops as soon as either limit is reached."""
     file_system, hadoop_path = _locate(spark, path)
@@ -68,6 +127,13 @@ def create_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Like :func:`create_text`, but the file appears only once it is complete."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    create_text(spark, draft, text)
+    move(spark, draft, path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     file_system, hadoop_path = _locate(spark, path)
@@ -92,6 +158,23 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return hadoop_path.toString()
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file or folder, making the new parent if need be. Fails rather than replace anything."""
+    (file_system, target), (_, source) = _locate(spark, new_path), _locate(spark, path)
+    if file_system.exists(target):
+        raise FileExistsError(new_path)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(source, target):
+        raise OSError(f"Could not move {path} to {new_path}")
+
+
+def move_contents(spark: SparkSession, folder: str, new_folder: str) -> None:
+    """Move all that is not hidden in a folder into another, joining subfolders of the same name."""
+    for name in names_descending(spark, f"{escape_glob(folder)}/[!_.]*"):
+        step = move_contents if is_folder(spark, f"{new_folder}/{name}") else move
+        step(spark, f"{folder}/{name}", f"{new_folder}/{name}")
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a file or folder. Only for what the running job has made itself."""
     file_system, hadoop_path = _locate(spark, path)

@@ -1,28 +1,37 @@
-"""The raw layer on disk: JSON records, one per line, in ``year=/month=/day=/shard=`` folders.
+"""Reading the raw layer on disk: JSON records in ``year=/month=/day=/shard=`` folders.
 
-Files are only ever added. A message that is delivered again in a later step on the same day adds
-a second line with the same origin, and :func:`read_records` keeps the later one.
+The library's own files have one record in each line. A file of another writer is one record if it is one
+JSON object, over however many lines; JSON lines if two or more of its lines are objects; and else corrupt.
 """
 
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlens.functions.json_text import add_fields, on_one_line
+from tenderlens.functions.json_text import object_sql
 from tenderlens.functions.times import utc_clock
 from tenderlens.operators.raw_objects import ORIGIN, parse_records
-from tenderlens.operators.relational import first_per_key
-from tenderlens.operators.validation import DELIVERY_ORDER, MESSAGE_KEY
-from tenderlens.schemas import AWARD_FIELDS, RAW_FIELDS, RAW_PARTITIONS, TAG_FIELDS
+from tenderlens.schemas import AWARD_FIELDS, RAW_FIELDS, RAW_PARTITIONS, text_fields
 from tenderlens.session import many_folders
 from tenderlens.sources import files
 from tenderlens.sources.scratch import materialize
 
-_DAY_FOLDERS = "year=[0-9][0-9][0-9][0-9]/month=[0-9][0-9]/day=[0-9][0-9]"
+PARSED_RECORD = f"object_key string, landed_on date, is_corrupt boolean, {text_fields(AWARD_FIELDS)}"
 # Starts a packed line that was no JSON object, so that no lenient reader takes it for a record.
-_CORRUPT_MARK = "#corrupt "
+CORRUPT_MARK = "#corrupt "
+
+# No single record is this large, so such a file is read line by line, and by several tasks.
+HOLDS_LINES = f"(_metadata.file_name RLIKE '^(landed|packed)_.*[0-9a-f]{{32}}' OR _metadata.file_size > {16 << 20})"
+# Takes the ``value`` of a whole file apart. A body that is the whole file has no ``line`` number.
+FILE_BODIES = rf"""inline(if(
+    regexp_count(value, r'(?md)^\{{.*\}}[ \t\r]*$') > 1 AND {object_sql("value", "any string")} IS NULL,
+    filter(transform(split(value, '\n'), (body, at) -> named_struct('body', body, 'line', at + 1)),
+        entry -> entry.body RLIKE r'\S'),
+    array(named_struct('body', value, 'line', int(NULL)))))"""
+
+_DAY_FOLDERS = "year=[0-9][0-9][0-9][0-9]/month=[0-9][0-9]/day=[0-9][0-9]"
 
 # Picks landing days by their ISO text, so that the folders of other days are not even listed. None picks all.
 DayFilter = Callable[[str], bool] | None
@@ -35,94 +44,90 @@ def days_between(first: date | None, end: date | None) -> DayFilter:
     return lambda day: (not first or day >= str(first)) and (not end or day < str(end))
 
 
-def land(tagged: DataFrame, folder: str, resume: bool = False) -> None:
-    """Add accepted messages under their processing day. The payload is kept whole, with the tags appended.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's path below the folder as ``object_key``, its ``address``, ``modified_at`` and ``content``.
 
-    With ``resume``, lines that an interrupted call has already written are not written again.
+    No file is opened unless its content is selected. Spark tells no time for an empty file.
     """
-    daily = tagged.withColumn("landed_on", F.expr("date(received_at)"))
-    latest = first_per_key(daily, ["landed_on", *MESSAGE_KEY], [F.desc(name) for name in DELIVERY_ORDER])
-    extras = F.struct(*TAG_FIELDS, F.struct(*MESSAGE_KEY, "batch_id", "record_index").alias(ORIGIN))
-    lines = latest.select(
-        on_one_line(add_fields(F.col("payload"), extras)).alias("body"),
-        F.expr("lpad(year(landed_on), 4, '0') AS year"),
-        F.expr("lpad(month(landed_on), 2, '0') AS month"),
-        F.expr("lpad(day(landed_on), 2, '0') AS day"),
-        # A shard name that would make no folder name must not stop the job. The origin keeps the real one.
-        F.expr(r"if(shard RLIKE r'^[\w.-]{1,100}\z', shard, md5(shard)) AS shard"),
-    )
-    if resume:
-        first, last = daily.selectExpr("min(landed_on)", "max(landed_on)").first()
-        written = _read_lines(tagged.sparkSession, folder, days_between(first, last and last + timedelta(days=1)))
-        lines = lines.join(written.select(F.col("value").alias("body")), "body", "anti")
-    _write_lines(lines, folder, "append")
+    filled, empty = _listing(spark, _shard_folders(spark, folder, None))
+    return filled.unionByName(empty)
 
 
-def pack(objects: DataFrame, folder: str) -> None:
-    """Turn an export of one-record objects into a new raw folder with few, large files. Strays are left out."""
-    origin = F.struct(F.struct(F.substring_index("object_key", "/", -1).alias("name")).alias(ORIGIN))
-    marked_corrupt = F.concat_ws("", F.lit(_CORRUPT_MARK), "body")
-    line = F.when(F.col("is_corrupt"), marked_corrupt).otherwise(add_fields(F.col("body"), origin))
-    _write_lines(parse_records(objects).select(on_one_line(line).alias("body"), *RAW_PARTITIONS), folder, "error")
-
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file's path below the folder as ``object_key``, and its ``modified_at``. No file is opened."""
-    with many_folders(spark):
-        found = spark.read.load(_shard_folders(spark, folder, None), "binaryFile", recursiveFileLookup=True)
-    return _with_file_details(found).select("object_key", "modified_at")
+def timed_files(spark: SparkSession, folder: str, before: date = date.max) -> DataFrame:
+    """:func:`list_files` for those last written before a UTC day. The times of empty files are looked up one by one."""
+    is_old = f"_metadata.file_modification_time < TIMESTAMP '{before} 00:00:00Z'"
+    filled, empty = _listing(spark, _shard_folders(spark, folder, None), is_old)
+    addresses = empty.select("address").toLocalIterator()
+    times = [(address, str(files.modified_at(spark, files.path_of(address)))) for (address,) in addresses]
+    timed = spark.createDataFrame([row for row in times if row[1] < str(before)], "address string, time string")
+    empty = empty.join(timed, "address").withColumn("modified_at", F.col("time").cast("timestamp_ntz"))
+    return filled.unionByName(empty.drop("time"))
 
 
 def read_objects(spark: SparkSession, folder: str, days: DayFilter = None) -> DataFrame:
-    """Each line as ``body``, with the details of its file and whether it ``fills_file``."""
-    return _with_file_details(_read_lines(spark, folder, days)).selectExpr(
-        "object_key", "modified_at", "value AS body", "file_size <= octet_length(value) + 2 AS fills_file"
+    """Each record, corrupt line or corrupt file as ``body``, with its file's key and time, and its ``place`` there."""
+    folders = _shard_folders(spark, folder, days)
+    lines = _scan(spark, folders, "text").where(HOLDS_LINES)
+    whole = _scan(spark, folders, "text", wholetext=True).where(f"NOT {HOLDS_LINES}")
+    parts = (
+        _with_file_details(lines).where(r"value RLIKE r'\S'").selectExpr("*", "value AS body", "md5(value) AS place"),
+        split_files(_with_file_details(whole)),
+        _listing(spark, folders)[1].selectExpr("*", "'' AS body", "string(NULL) AS place"),
     )
+    first, second, third = (part.select("object_key", "modified_at", "body", "place") for part in parts)
+    return first.union(second).union(third)
 
 
-def read_records(spark: SparkSession, folder: str, days: DayFilter = None) -> DataFrame:
-    """One row per record or corrupt line, with its fields as text and a unique ``object_key``.
+def split_files(whole_files: DataFrame) -> DataFrame:
+    """Add a row for each ``body`` in the ``value`` of a file, with its ``place`` if it is one of several."""
+    return whole_files.selectExpr("*", FILE_BODIES).withColumn("place", F.col("line").cast("string"))
+
 
-    A stream message counts once per day, shard and sequence number. Other lines all count.
+def as_records(objects: DataFrame) -> DataFrame:
+    """One row per row of :func:`read_objects`, with its fields as text and an ``object_key`` of its own.
+
+    Only identical lines of a very large file of another writer share a key.
     """
+    packed_name = f"if(startswith(body, '{CORRUPT_MARK}'), string(unhex(split_part(body, ' ', 2))), NULL)"
     key = f"""coalesce(
         partition_path || '/seq=' || {ORIGIN}.sequence_number || '.json',
-        partition_path || '/' || {ORIGIN}.name,
-        if(fills_file, object_key, object_key || '#' || md5(body)))"""
-    records = parse_records(read_objects(spark, folder, days)).withColumns(
-        {
-            "object_key": F.expr(key),
-            "landed_on": F.expr("try_cast(concat_ws('-', year, month, day) AS date)"),
-            "shard": F.coalesce(f"{ORIGIN}.shard", "shard"),
-            "sequence_number": F.col(f"{ORIGIN}.sequence_number"),
-        }
-    )
-    # Landing writes a key once per step, so this window holds a few rows however often a message came.
-    latest_first = Window.partitionBy("object_key").orderBy(
-        F.desc("processing_timestamp"), F.desc(f"{ORIGIN}.batch_id"), F.desc(f"{ORIGIN}.record_index")
-    )
-    return (
-        records.withColumn("copy", F.row_number().over(latest_first))
-        .where("copy = 1 OR sequence_number IS NULL")
-        .withColumn("object_key", F.expr("if(copy = 1, object_key, object_key || '.' || copy)"))
-        .selectExpr("object_key", "landed_on", *RAW_PARTITIONS, "sequence_number", "is_corrupt", *RAW_FIELDS, "body")
+        partition_path || '/' || coalesce({ORIGIN}.name, {packed_name}),
+        concat_ws('#', object_key, place))"""
+    return parse_records(objects).selectExpr(
+        f"{key} AS object_key",
+        "try_cast(concat_ws('-', year, month, day) AS date) AS landed_on",
+        *RAW_PARTITIONS[:-1],
+        f"coalesce({ORIGIN}.shard, shard) AS shard",
+        f"{ORIGIN}.sequence_number",
+        "is_corrupt",
+        *RAW_FIELDS,
+        "body",
     )
 
 
+def read_records(spark: SparkSession, folder: str, days: DayFilter = None) -> DataFrame:
+    """:func:`as_records` for a raw folder. No record is shuffled."""
+    return as_records(read_objects(spark, folder, days))
+
+
 def stage_records(spark: SparkSession, folder: str, days: DayFilter = None) -> DataFrame:
     """The award fields of :func:`read_records`, parsed once into columns for a job that reads them several times."""
     records = read_records(spark, folder, days)
     return materialize(records.selectExpr("object_key", "landed_on", "is_corrupt", *AWARD_FIELDS))
 
 
-def _write_lines(lines: DataFrame, folder: str, mode: str) -> None:
-    with many_folders(lines.sparkSession):
-        lines.hint("rebalance", *RAW_PARTITIONS).write.mode(mode).partitionBy(*RAW_PARTITIONS).text(folder)
+def _scan(spark: SparkSession, folders: list[str], file_format: str, **options: bool) -> DataFrame:
+    with many_folders(spark):
+        return spark.read.load(folders, file_format, recursiveFileLookup=True, **options)
 
 
-def _read_lines(spark: SparkSession, folder: str, days: DayFilter) -> DataFrame:
-    with many_folders(spark):
-        return spark.read.text(_shard_folders(spark, folder, days), recursiveFileLookup=True)
+def _listing(spark: SparkSession, folders: list[str], wanted: str = "true") -> tuple[DataFrame, DataFrame]:
+    """The ``wanted`` files with content, and all empty ones, which Spark lists but gives no row for."""
+    scan = _scan(spark, folders, "binaryFile")
+    filled = _with_file_details(scan.where(wanted)).select("object_key", "address", "modified_at", "content")
+    listed = files.input_addresses(scan).withColumn("object_key", _object_key())
+    blank = {"modified_at": F.lit(None).cast("timestamp_ntz"), "content": F.lit(b"")}
+    return filled, listed.join(_with_file_details(scan), "object_key", "anti").withColumns(blank)
 
 
 def _shard_folders(spark: SparkSession, folder: str, days: DayFilter) -> list[str]:
@@ -141,15 +146,17 @@ def _day_of(day_folder: str) -> str:
 
 
 def _with_file_details(scan: DataFrame) -> DataFrame:
+    details = {"address": F.col("_metadata.file_path"), "modified_at": utc_clock(F.col("_metadata.file_modification_time"))}
+    return scan.withColumns(details).withColumn("object_key", _object_key())
+
+
+def _object_key() -> Column:
+    """The key of the file at ``address``. Odd characters are escaped twice: in the folder name, and in the address."""
+
     def unescaped(path: str) -> str:
         return f"coalesce(try_url_decode(replace({path}, '+', '%2B')), {path})"
 
-    # Odd characters are escaped twice: in the folder name, and in the file's address.
-    key = F.expr(f"if(contains(escaped_key, '%'), {unescaped(unescaped('escaped_key'))}, escaped_key)")
-    return scan.withColumns(
-        {
-            "escaped_key": F.expr("substring_index(_metadata.file_path, '/', -5)"),
-            "modified_at": utc_clock(F.col("_metadata.file_modification_time")),
-            "file_size": F.col("_metadata.file_size"),
-        }
-    ).withColumn("object_key", key)
+    key = "substring_index(address, '/', -5)"
+    # A slash within a name stays escaped, or it would count as a folder level.
+    plain = unescaped(unescaped(f"replace({key}, '%252F', '%25252F')"))
+    return F.expr(f"if(contains(address, '%'), {plain}, {key})")

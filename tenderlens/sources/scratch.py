@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -51,3 +53,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 def release(stored: DataFrame) -> None:
     """Free the space of a result of :func:`materialize` that nothing will read again."""
     files.remove(stored.sparkSession, _stored_steps.pop(stored))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows of one stream step while several writes use them. Lost blocks are recomputed from the source."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

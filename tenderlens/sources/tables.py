@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenderlens.schemas import INPUT_TABLES
 from tenderlens.sources import files
+from tenderlens.sources.datasets import Dataset
 
 # Tables of compressed JSON take far longer to parse than to read. Each has this unique column.
 _PARSE_HEAVY = {"feed_pages": "fetch_id", "stream_batches": "batch_id", "raw_objects": "object_key"}
@@ -28,13 +29,17 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet data at ``path``, which has the shape of the input table ``name``."""
+    """The Parquet data at ``path``, which has the shape of the input table ``name``. It may be a job's output."""
+    if _is_output(spark, path):
+        return Dataset(spark, path, INPUT_TABLES[name]).read()
     return _spread(spark.read.schema(INPUT_TABLES[name]).parquet(path), path, name)
 
 
-def stream_input(spark: SparkSession, path: str, name: str, bytes_per_step: int = BYTES_PER_STEP) -> DataFrame:
+def stream_input(
+    spark: SparkSession, path: str, name: str, bytes_per_step: int = BYTES_PER_STEP, file_filter: str = "true"
+) -> DataFrame:
     """Like :func:`read_input`, but picking up files as they appear, in steps of bounded size."""
-    stream = stream_parquet(spark, path, INPUT_TABLES[name], bytes_per_step)
+    stream = stream_parquet(spark, path, INPUT_TABLES[name], bytes_per_step, _is_output(spark, path)).where(file_filter)
     # A folder's present size says nothing about the steps to come.
     return stream if files.is_folder(spark, path) else _spread(stream, path, name)
 
@@ -50,6 +55,10 @@ def stream_parquet(
     return reader.parquet(path if files.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]")
 
 
+def _is_output(spark: SparkSession, path: str) -> bool:
+    return files.is_folder(spark, path) and files.exists(spark, f"{path}/_commits")
+
+
 def _spread(rows: DataFrame, path: str, name: str) -> DataFrame:
     """Deal out a JSON table with too few row groups to occupy every core. Large ones are not shuffled."""
     if name not in _PARSE_HEAVY:

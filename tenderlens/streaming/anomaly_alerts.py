@@ -10,7 +10,8 @@ from tenderlens.operators.scoring import is_flagged
 from tenderlens.operators.validation import DELIVERY_ORDER, MESSAGE_KEY, valid_messages
 from tenderlens.rules import DEFAULT_RULES, Rules
 from tenderlens.sources.datasets import KeyedDataset, last_write_wins
-from tenderlens.streaming.job import StreamJob, cached
+from tenderlens.sources.scratch import cached
+from tenderlens.streaming.job import StreamJob
 from tenderlens.streaming.ledger import Ledger
 
 ALERT = (
@@ -43,9 +44,8 @@ class AnomalyAlerts(StreamJob):
             scored = self.history.score_each(unjudged, self.rules).withColumn(
                 "anomaly_score", F.expr(f"if({IS_SCORABLE}, anomaly_score, 0)")
             )
-            standing = self.result().select(*MESSAGE_KEY, F.lit(True).alias("has_alert"))
-            news = scored.join(standing, MESSAGE_KEY, "left").where(is_flagged(self.rules) | F.col("has_alert"))
-            self.alerts.upsert(news, label)
+            # A correction is written whether or not an alert stands, so no step has to read the alerts.
+            self.alerts.upsert(scored.where(is_flagged(self.rules) | F.col("is_correction")), label)
             # Last, so that a replayed step finds the ledger as it was.
             self.judged.record(unjudged, label)
 
@@ -56,6 +56,7 @@ class AnomalyAlerts(StreamJob):
     def _not_yet_judged(self, deliveries: DataFrame) -> DataFrame:
         """Each message's earliest delivery in this step, unless an earlier one has been judged."""
         delivery = F.struct(*DELIVERY_ORDER)
-        judged = self.judged.near(deliveries).groupBy(*MESSAGE_KEY).agg(F.min(delivery).alias("judged"))
+        judged = self.judged.entries_for(deliveries).groupBy(*MESSAGE_KEY).agg(F.min(delivery).alias("judged"))
         earliest = first_per_key(deliveries, MESSAGE_KEY, ascending(*DELIVERY_ORDER)).join(judged, MESSAGE_KEY, "left")
-        return earliest.where(F.isnull("judged") | (delivery < F.col("judged"))).drop("judged")
+        unjudged = earliest.where(F.isnull("judged") | (delivery < F.col("judged")))
+        return unjudged.withColumn("is_correction", F.col("judged").isNotNull()).drop("judged")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlens.functions.times import read_date, week_start
-from tenderlens.operators.relational import on_dates_of, top_per_key
+from tenderlens.operators.relational import near_dates_of, top_per_key
 from tenderlens.operators.validation import valid_messages
 from tenderlens.rules import DEFAULT_RULES, Rules
 from tenderlens.sources.datasets import KeyedDataset, last_write_wins
@@ -35,7 +35,7 @@ class ConcentrationWatch(StreamJob):
 
     def process(self, step: DataFrame, label: str) -> None:
         touched = self.sightings.read_commit(self.sightings.upsert(_first_sightings(step), label))
-        in_weeks = on_dates_of(touched, "week_start")
+        in_weeks = near_dates_of(touched, "week_start")
         agencies = self.sightings.read(lambda stored: stored.where(in_weeks).join(touched, _WEEK, "semi"))
         needed = self.rules.min_agencies
         reached = top_per_key(agencies, _WEEK, [F.asc("received_at")], needed, "place").where(f"place = {needed}")

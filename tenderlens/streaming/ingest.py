@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlens.operators.relational import with_json_object
 from tenderlens.operators.validation import outcome_counts, tag, unpack, validate
-from tenderlens.sources import files, raw_folder
+from tenderlens.schemas import INPUT_TABLES, RAW_FIELDS, text_fields
+from tenderlens.sources import files, landing, raw_folder
 from tenderlens.sources.datasets import Dataset, KeyedDataset
-from tenderlens.sources.deliveries import open_deliveries, starting_time
-from tenderlens.streaming.job import StreamJob, cached
+from tenderlens.sources.deliveries import Subscription
+from tenderlens.sources.scratch import cached
+from tenderlens.streaming.job import StreamJob
 
 REJECT = (
     "batch_id bigint, record_index int, received_at timestamp_ntz, shard string, sequence_number string, "
@@ -16,13 +19,23 @@ REJECT = (
 OUTCOME = "batch_id bigint, received_at timestamp_ntz, record_count bigint, success_count bigint, error_count bigint"
 
 
+def quarantine(spark: SparkSession, folder: str) -> KeyedDataset:
+    """The rejected messages at ``folder``, each with its reason and its original data."""
+    return KeyedDataset(spark, folder, REJECT)
+
+
 class Ingest(StreamJob):
-    """Lands valid messages in ``raw``, quarantines the others with their reason, and counts both per batch."""
+    """Lands valid messages in ``raw``, quarantines the others with their reason, and counts both per batch.
 
-    def __init__(self, spark: SparkSession, folder: str, raw: str):
+    With ``arrivals``, each record is also added to that Parquet folder when it first lands. Stream jobs
+    follow that folder, since in the raw one a redelivery replaces a file.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, raw: str, arrivals: str | None = None):
         super().__init__(spark, folder)
         self.raw = raw
-        self.rejects = Dataset(spark, f"{folder}/rejects", REJECT)
+        self.arrivals = arrivals and Dataset(spark, arrivals, INPUT_TABLES["raw_awards"])
+        self.rejects = quarantine(spark, f"{folder}/rejects")
         self.outcomes = KeyedDataset(spark, f"{folder}/outcomes", OUTCOME, _add_counts)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -35,13 +48,17 @@ class Ingest(StreamJob):
         )
 
     def process(self, step: DataFrame, label: str) -> None:
-        # The rejects are committed first and the counts last, which tells a replay how far the step had come.
+        def announce(lines: DataFrame) -> None:
+            records = with_json_object(lines, "record", F.col("body"), text_fields(RAW_FIELDS), RAW_FIELDS)
+            columns = f"{landing.OBJECT_KEY} AS object_key", "record.*", "landed_on", "shard"
+            self.arrivals.append(records.selectExpr(*columns), label)
+
+        # The counts are committed last, which tells a replay that nothing is left to do.
         if self.outcomes.find(label):
             return
-        was_begun = self.rejects.find(label) is not None
         with cached(step) as checked:
-            self.rejects.append(checked.where("NOT is_valid AND record_index IS NOT NULL").hint("rebalance"), label)
-            raw_folder.land(tag(checked.where("is_valid")), self.raw, resume=was_begun)
+            self.rejects.upsert(checked.where("NOT is_valid AND record_index IS NOT NULL").hint("rebalance"), label)
+            landing.land(tag(checked.where("is_valid")), self.raw, on_new=announce if self.arrivals else None)
             self.outcomes.upsert(outcome_counts(checked), label)
 
     def result(self) -> DataFrame:
@@ -61,15 +78,15 @@ def run_ingest(
     raw: str,
     starting_position: str = "earliest",
     every: str | None = None,
+    arrivals: str | None = None,
+    **sizes: int,
 ) -> Ingest:
     """Run the validator from ``earliest``, ``latest`` or an ISO time on, until it has caught up.
 
     With ``every`` it goes on for good. A restart with the same ``folder`` resumes where it stopped.
+    ``sizes`` sets the batches and steps of the :class:`Subscription`.
     """
-    job = Ingest(spark, folder, raw)
-    deliveries = open_deliveries(spark, stream_address, starting_time(spark, starting_position, folder))
-    job.start(deliveries, every).awaitTermination()
-    return job
+    return Ingest(spark, folder, raw, arrivals).follow(Subscription(stream_address, starting_position, **sizes), every)
 
 
 def _add_counts(parts: DataFrame) -> DataFrame:

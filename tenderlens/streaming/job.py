@@ -2,13 +2,13 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tenderlens.sources.deliveries import Subscription
+
 log = logging.getLogger(__name__)
 
 
@@ -53,18 +53,13 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self
 
+    def follow(self, subscription: Subscription, every: str | None = None) -> Self:
+        """Work on the award stream from the saved position: until it has caught up or, with ``every``, for good."""
+        self.start(subscription.open(self.spark, self.folder), every).awaitTermination()
+        return self
+
     def _run_step(self, step: DataFrame, number: int) -> None:
         # Step numbers start again with a new checkpoint, so the label also holds the checkpoint's own id.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         self.process(step, f"{query_id}-{number}")
         log.info("%s finished step %d", type(self).__name__, number)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows of one step while several writes use them. Lost blocks are recomputed from the source."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -1,45 +1,42 @@
 """A memory of the messages seen so far that never forgets.
 
 A watermark would drop a very late message, and a state store without one grows for ever. The ledger
-is a table instead. Sequence numbers rise within a shard, so a step's messages can only match a
-narrow range of it, and Parquet statistics skip all other files.
+is a table instead. A step's messages can only match a few narrow ranges of it, and Parquet statistics
+skip all other files.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlens.operators.sequences import LANE, sequence_ranges
+from tenderlens.operators.validation import MESSAGE_KEY
 from tenderlens.sources.datasets import Commit, KeyedDataset
 
-# Shards are hashed into this many folders, which bounds the folders and the ranges per lookup.
-_LANES = 64
-_LANE = f"int(pmod(xxhash64(shard), {_LANES}))"
-
 
 class Ledger(KeyedDataset):
     """Entries for messages, each with its shard, its sequence number and the further ``columns``."""
 
-    def __init__(self, spark: SparkSession, root: str, columns: str):
-        super().__init__(
-            spark,
-            root,
-            f"shard string, sequence_number string, {columns}, lane int",
-            merge=lambda entries: entries,
-            partition_by="lane",
-            sort_by=("lane", "sequence_number"),
-            compact_after=200,
-        )
+    def __init__(self, spark: SparkSession, root: str, columns: str, partition_by: str = "lane"):
+        schema = f"shard string, sequence_number string, {columns}, lane int"
+        order = list(dict.fromkeys([partition_by, "lane", "sequence_number"]))
+        super().__init__(spark, root, schema, partition_by=partition_by, sort_by=order)
 
     def record(self, entries: DataFrame, label: str) -> Commit:
         """Add one step's entries."""
-        return self.upsert(entries.withColumn("lane", F.expr(_LANE)).hint("rebalance", "lane"), label)
+        laned = entries.withColumn("lane", F.expr(LANE)).hint("rebalance", "lane")
+        return self.upsert(laned.sortWithinPartitions(*self.sort_by), label)
 
     def near(self, messages: DataFrame) -> DataFrame:
-        """The part of the ledger that can hold entries for ``messages``."""
-        if not self.is_written():
-            return self.read().drop("lane")
-        ranges = messages.groupBy(F.expr(_LANE)).agg(F.min("sequence_number"), F.max("sequence_number")).collect()
-        within = ((F.col("lane") == lane) & F.col("sequence_number").between(low, high) for lane, low, high in ranges)
-        return self.read().where(reduce(or_, within, F.lit(False))).drop("lane")
+        """The parts of the ledger that can hold entries for ``messages``."""
+        ranges = sequence_ranges(messages) if self.is_written() else []
+        within = (f"lane = {lane} AND sequence_number >= {_text(low)} AND sequence_number <= {_text(high)}" for lane, low, high in ranges)
+        return self.read().where(" OR ".join(within) or "false").drop("lane")
+
+    def entries_for(self, messages: DataFrame) -> DataFrame:
+        """The entries of exactly these messages."""
+        return self.near(messages).join(messages, MESSAGE_KEY, "semi")
+
+
+def _text(value: str) -> str:
+    """A SQL constant that needs no escaping."""
+    return f"string(X'{value.encode().hex()}')"

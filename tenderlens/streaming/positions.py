@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.operators.validation import IS_ADDRESSED, MESSAGE_KEY, unpack
 from tenderlens.sources.datasets import Dataset
+from tenderlens.sources.scratch import cached
 from tenderlens.streaming.job import StreamJob
 from tenderlens.streaming.ledger import Ledger
 
@@ -34,7 +35,8 @@ class ShardPositions(StreamJob):
         return unpack(stream).where(IS_ADDRESSED).select(*MESSAGE_KEY, "received_at")
 
     def process(self, step: DataFrame, label: str) -> None:
-        entries = self.ledger.read_commit(self.ledger.record(self._entries(step), label))
+        with cached(step):
+            entries = self.ledger.read_commit(self.ledger.record(self._entries(step), label))
         totals = self._advanced_by(entries)
         self.positions.replace(totals.join(self._replayable(totals), "shard", "left").fillna(0), label)
 
@@ -43,7 +45,7 @@ class ShardPositions(StreamJob):
         return self.positions.read()
 
     def _entries(self, step: DataFrame) -> DataFrame:
-        known = self.ledger.near(step).groupBy(*MESSAGE_KEY).agg(F.min("first_received").alias("known_since"))
+        known = self.ledger.entries_for(step).groupBy(*MESSAGE_KEY).agg(F.min("first_received").alias("known_since"))
         return (
             step.groupBy(*MESSAGE_KEY)
             .agg(

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlens.operators.relational import first_per_key
+from tenderlens.operators.relational import first_per_key, near_dates_of
 from tenderlens.operators.validation import IS_ADDRESSED, MESSAGE_KEY, unpack
+from tenderlens.sources.scratch import cached
 from tenderlens.streaming.job import StreamJob
 from tenderlens.streaming.ledger import Ledger
 
@@ -16,15 +17,16 @@ class RedeliveryFilter(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.passed = Ledger(spark, f"{folder}/messages", "processing_day date, data string")
+        self.passed = Ledger(spark, f"{folder}/messages", "processing_day date, data string", "processing_day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         messages = unpack(stream).where(IS_ADDRESSED)
         return messages.selectExpr("date(received_at) AS processing_day", *MESSAGE_KEY, "received_at", "data")
 
     def process(self, step: DataFrame, label: str) -> None:
-        unique = first_per_key(step, _KEY, [F.asc("received_at")])
-        self.passed.record(unique.join(self.passed.near(step), _KEY, "anti"), label)
+        with cached(step):
+            known = self.passed.near(step).where(near_dates_of(step, "processing_day"))
+            self.passed.record(first_per_key(step, _KEY, [F.asc("received_at")]).join(known, _KEY, "anti"), label)
 
     def result(self) -> DataFrame:
         """Every message passed on so far."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlens.operators.validation import unpack
-from tenderlens.sources.datasets import Dataset
+from tenderlens.sources.datasets import KeyedDataset
 from tenderlens.streaming.job import StreamJob
 
 DELIVERY = (
@@ -17,13 +17,13 @@ class ReplayCopy(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.deliveries = Dataset(spark, f"{folder}/deliveries", DELIVERY)
+        self.deliveries = KeyedDataset(spark, f"{folder}/deliveries", DELIVERY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return unpack(stream)
 
     def process(self, step: DataFrame, label: str) -> None:
-        self.deliveries.append(step, label)
+        self.deliveries.upsert(step, label)
 
     def result(self) -> DataFrame:
         """One row per delivery so far."""

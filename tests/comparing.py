@@ -1,23 +1,18 @@
 """Comparing Spark results with DuckDB's and with rows written out in a test."""
 
 import math
-import os
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
-from tenderlens.schemas import INPUT_TABLES
-from tenderlens.sources.tables import table_path
-
 
 def run_sql(sql, tables_dir):
     """The result of a DuckDB statement over a folder of input tables."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = table_path(tables_dir, name)
-            if os.path.exists(path):
-                pattern = f"{path}/*.parquet" if os.path.isdir(path) else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{pattern}')")
+        for path in Path(tables_dir).glob("*.parquet"):
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{pattern}')")
         return pa.table(connection.sql(sql))
 
 

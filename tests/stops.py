@@ -20,3 +20,20 @@ def stop_before_commit(output):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
         patch.setattr(files, "create_text", create_unless_marker)
         yield
+
+
+@contextmanager
+def stop_before_move(folder, after=0):
+    """Expect the ``with`` block to fail as it is about to move something into ``folder``, ``after`` so many moves."""
+    move, moved = files.move, []
+
+    def move_until_stopped(spark, path, new_path):
+        if f"/{folder}/" in new_path:
+            if len(moved) == after:
+                raise OSError("stopped for the test")
+            moved.append(path)
+        move(spark, path, new_path)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(files, "move", move_until_stopped)
+        yield

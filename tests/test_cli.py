@@ -25,7 +25,7 @@ def one_page_feed(request):
     return 200, json.dumps({"results": [feed_award({"Award Date": str(request["last_day"])})]})
 
 
-def test_from_the_stream_to_a_report_and_the_warehouse(run, tmp_path, database):
+def test_from_the_stream_to_a_report_and_the_warehouse(spark, run, tmp_path, database):
     messages = [message(number, award_amount=amount) for number, amount in enumerate([100] * 4 + [10_000, -1])]
     batches = [batch(1, "2026-05-05T10:00", *messages), batch(2, "2026-05-06T10:00", message(9, contract_id="C2"))]
     write_parquet(tmp_path / "stream/0.parquet", batches, "stream_batches")
@@ -36,7 +36,11 @@ def test_from_the_stream_to_a_report_and_the_warehouse(run, tmp_path, database):
     scored = json.loads(run(f"score --raw ~/raw --landed-before 2026-05-06 {layers}"))
     assert (scored["rows_scored"], scored["rows_anomalous"]) == (5, 1)
 
-    run(f"rescore --raw ~/raw --landed-from 2026-05-06 {layers} --changes ~/changes --output ~/news")
+    with pytest.raises(ValueError, match="rescore"):
+        run(f"score --raw ~/raw --landed-from 2026-05-06 {layers}")
+    tables = f"--refresh-catalog ~/catalog --database {database}"
+    run(f"rescore --raw ~/raw --landed-from 2026-05-06 {layers} {tables} --changes ~/changes --output ~/news")
+    assert spark.table(f"{database}.contracts").count() == 6
     assert pq.read_table(tmp_path / "news")["contract_id"].to_pylist() == ["C2"]
     assert "10000.0" in run("report top_flagged_agencies --processed ~/processed")
     loaded = run(f"load-warehouse --processed ~/processed --warehouse ~/warehouse --database {database}")
@@ -61,7 +65,7 @@ def test_fetched_pages_can_be_published_and_ingested(run, tmp_path):
     run(f"fetch --fetcher {__name__}:one_page_feed --responses ~/responses --as-of 2026-06-30 --output ~/pages")
     assert json.loads(run("publish --pages ~/pages --messages ~/messages"))["messages_sent"] == 1
     run("ingest --stream published:~/messages --state ~/validator --raw ~/raw")
-    (landed,) = tmp_path.glob("raw/*/*/*/shard=shardId-*/part-*")
+    (landed,) = tmp_path.glob("raw/*/*/*/shard=shardId-*/*.json")
     assert json.loads(landed.read_text())["award_date"] == "2026-06-30"
 
 

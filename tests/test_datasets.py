@@ -3,13 +3,15 @@
 from datetime import date
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
+from tenderlens.session import sql_settings
 from tenderlens.sources import catalog, scratch
 from tenderlens.sources.datasets import Dataset, KeyedDataset, last_write_wins, superseded_folders
 from tests.comparing import assert_rows
 from tests.samples import frame
-from tests.stops import stop_before_commit
+from tests.stops import stop_before_commit, stop_before_move
 
 ROW = "name string, day date"
 MAY, JUNE = date(2026, 5, 1), date(2026, 6, 1)
@@ -40,13 +42,25 @@ def test_a_stopped_write_shows_nothing_and_its_label_counts_once(spark, output):
     assert len(superseded_folders(spark, output.root)) == 1
 
 
-def test_readers_keep_their_rows_through_a_replacement(spark, output):
-    first = output.replace(frame(spark, [("a", MAY)], ROW))
-    before = output.read()
+def test_a_replacement_leaves_only_its_rows_in_the_folder_and_deletes_nothing(spark, output, tmp_path):
+    first = output.replace(frame(spark, [("a", MAY)], ROW), "monday")
+    (tmp_path / "output/_notes.txt").write_text("somebody else's")
     output.replace(frame(spark, [("b", JUNE)], ROW))
-    assert_rows(before, [("a", MAY)])
-    assert_rows(output.read(), [("b", JUNE)])
-    assert superseded_folders(spark, output.root) == [output.folder(first)]
+    assert output.replace(frame(spark, [("a", MAY)], ROW), "monday") == first
+    for rows in (output.read(), spark.read.parquet(output.root).drop("commit")):
+        assert_rows(rows, [("b", JUNE)])
+    assert_rows(output.read_commit(first), [("a", MAY)])
+    assert superseded_folders(spark, output.root) == [f"{output.root}.superseded/commit={first.name}"]
+    assert (tmp_path / "output/_notes.txt").exists()
+
+
+def test_a_stop_while_tidying_misleads_no_job_and_is_mended_by_the_rerun(spark, output):
+    output.replace(frame(spark, [("a", MAY), ("b", JUNE)], ROW))
+    with stop_before_move("output.superseded"):
+        output.replace_dates(frame(spark, [("c", MAY)], ROW), [MAY], "patch")
+    assert_rows(output.read(), [("c", MAY), ("b", JUNE)])
+    output.replace_dates(frame(spark, [("c", MAY)], ROW), [MAY], "patch")
+    assert_rows(spark.read.parquet(output.root).drop("commit"), [("c", MAY), ("b", JUNE)])
 
 
 def test_replacing_dates_leaves_the_others_also_for_sql(spark, output, database, tmp_path):
@@ -68,6 +82,29 @@ def test_upserts_survive_compaction(spark, tmp_path):
     assert len(table.live_commits()) <= 2
 
 
+def test_many_small_upserts_never_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedDataset(spark, str(tmp_path / "table"), "id long, step int", last_write_wins("id"), compact_after=4)
+    large = table.upsert(spark.range(100_000).selectExpr("id", "-1 AS step"))
+    for step in range(30):
+        table.upsert(spark.range(1, numPartitions=1).selectExpr(f"{step % 3}L AS id", f"{step} AS step"), f"step-{step}")
+    assert table.live_commits()[0] == large
+    assert len(list(tmp_path.glob("table/_commits/*"))) < 10
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) < 100_100
+    assert_rows(table.read().where("step >= 0"), [(0, 27), (1, 28), (2, 29)])
+
+
+def test_overlapping_settings_of_several_threads_are_all_taken_back(spark):
+    name = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    session = spark.newSession()
+    first, second = (sql_settings(session, {name: size}) for size in ("1k", "2k"))
+    first.__enter__()
+    second.__enter__()
+    first.__exit__(None, None, None)
+    assert session.conf.get(name) == "2k"
+    second.__exit__(None, None, None)
+    assert session.conf.get(name, None) is None
+
+
 def test_a_label_cannot_leave_its_folder(spark, output):
     with pytest.raises(ValueError, match="label"):
         output.append(frame(spark, [], ROW), "../elsewhere")

@@ -5,6 +5,8 @@ from datetime import date
 from pathlib import Path
 from uuid import uuid4
 
+import pytest
+
 from tenderlens.operators import feed
 from tenderlens.plans.publishing import outbox, publish
 from tenderlens.sources.feed_client import FeedClient
@@ -20,6 +22,7 @@ def test_pages_are_classified_by_their_first_fault(spark):
         ({"body": '{"results": [{}], "page_metadata": {"total": "3"}}'}, ("ok", 1, 1, 1)),
         ({"body": '{"results": [{}], "page_metadata": {"total": 3.0}}'}, ("ok", 1, 1, 1)),
         ({"body": '{"page_metadata": [3], "results": [{}]}'}, ("ok", 1, 1, 1)),
+        ({"body": '{"results": [{}], "page_metadata": {"total": 3000000000}}'}, ("ok", 1, 2**31 - 1, 2)),
         ({"body": []}, ("empty", 0, None, 1)),
         ({"body": '{"Results": [{}]}'}, ("no_results", 0, None, 1)),
         ({"body": '{"results": {"Award ID": "C1"}}'}, ("no_results", 0, None, 1)),
@@ -116,6 +119,7 @@ def test_a_pull_passes_its_filters_retries_and_resumes(spark, tmp_path):
     assert (first[3].http_status, first[3].body) == (None, "TimeoutError: no answer")
     asked = json.loads(first[4].body)["request"]
     assert (asked["first_day"], asked["last_day"], asked["type_codes"]) == ("2026-05-31", "2026-06-30", ["A", "B"])
+    assert (asked["sort_field"], asked["sort_order"]) == ("Award Amount", "desc")
 
     assert [row.outcome for row in pull().values()] == ["ok"] * 4
     assert requests_per_page(journal) == {1: 1, 2: 2, 3: 3, 4: 1}
@@ -131,3 +135,12 @@ def test_long_pulls_are_saved_in_steps(spark, tmp_path):
     assert pages.select("fetch_id").distinct().count() == 14
     assert requests_per_page(journal) == dict.fromkeys(range(1, 8), 2)
     assert len(client.responses.live_commits()) == 3
+
+
+@pytest.mark.parametrize("pages_per_step", [2, 1000])
+def test_a_run_of_failures_ends_no_pull_and_is_reported(spark, tmp_path, pages_per_step):
+    fetcher = remote_feed(str(tmp_path / "journal"), total_pages=6, failures={2: 9, 3: 9})
+    client = FeedClient(spark, str(tmp_path / "responses"), fetcher, 2, attempts=1, pages_per_step=pages_per_step)
+    pages = client.pull_request(feed.FeedRequest(date(2026, 6, 30)))
+    assert_rows(pages.where("outcome = 'ok'").select("page_no"), [(1,), (4,), (5,), (6,)])
+    assert_rows(client.missing_pages().select("page_no"), [(2,), (3,)])

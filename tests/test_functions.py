@@ -84,11 +84,21 @@ def test_quotients_and_limits_match_fractions(spark):
 def test_only_one_complete_object_is_an_object(spark):
     objects = {'{"a": "x"}': "x", ' {\n"a": 7 }\n': "7", '{"a": 1, "a": 2}': "2", '{"A": 1}': None, "{}": None}
     others = ['{"a": 1', '{"a": 1} x', '{"a": 1}{}', '{"a": 1},{}', '{"a": 1}]', "{'a': 1}", '[{"a": 1}]', "7", "null"]
-    texts = frame(spark, [(text,) for text in (*objects, *others, '"{}"', "", None)], "text string")
+    forged = '{"a": 1},{"__end_of_text__": ""}]'
+    texts = frame(spark, [(text,) for text in (*objects, *others, forged, '"{}"', "", None)], "text string")
     parsed = with_json_object(texts, "object", F.col("text"), "a string").where("object IS NOT NULL")
     assert_rows(parsed.select("text", "object.a"), objects.items())
 
 
+def test_numbers_keep_their_own_text(spark):
+    numbers = ["12345678.0", "1.50", "99999999999999.99", "1e400", "-1E-400", "-0"]
+    expected = {f'{{"b": 1.0, "a" :\n{number}}}': number for number in numbers}
+    expected |= {'{"a": "\\"a\\": 1.50"}': '"a": 1.50'} | {f'{{"a": {bad}}}': None for bad in ("01", "1.", "1.5.5", "-", "1e")}
+    texts = frame(spark, [(text,) for text in expected], "text string")
+    parsed = with_json_object(texts, "object", F.col("text"), "a string", exact=["a"])
+    assert_rows(parsed.select("text", "object.a"), expected.items())
+
+
 def test_added_fields_leave_the_object_text_alone(spark):
     texts = ['{"a": 1.50, "é": {"b": "}"}}', '{"tag": "old"} \r\n', " { } ", "{}"]
     tag = F.struct(F.lit("new").alias("tag"))

@@ -8,13 +8,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tenderlens.operators.cleaning import clean
 from tenderlens.operators.reports import top_award_spikes
 from tenderlens.operators.scoring import is_flagged, score
+from tenderlens.plans.backfill import Backfill
 from tenderlens.plans.contract_table import contract_table, upsert_contracts
 from tenderlens.plans.lake import Lake
-from tenderlens.plans.rescoring import rescore
+from tenderlens.plans.rescoring import affected_awards, rescore
 from tenderlens.plans.scoring_job import ScoringReport, read_scored, run_scoring
 from tenderlens.schemas import LAYER_ROW, SCORED_COLUMNS
+from tenderlens.sources.tables import read_table
 from tests.comparing import assert_rows, assert_same
 from tests.samples import cleaned, feed_award, frame, page, payload, raw_award
 from tests.stops import stop_before_commit
@@ -95,6 +98,40 @@ def test_rescoring_equals_a_full_run_and_rewrites_only_changed_dates(spark, lake
     full = score(cleaned(spark, earlier + arrivals)).to(LAYER_ROW)
     assert_same(lake.processed.read(), full)
     assert_same(lake.curated.read(), full.where(is_flagged()))
+    assert_same(spark.read.parquet(lake.processed.root).to(LAYER_ROW), full)
+
+
+def test_rescoring_in_small_loads_equals_a_full_run_on_odd_awards(spark, odd, lake):
+    raw = read_table(spark, odd, "raw_awards")
+    lake.score(raw.where("pmod(hash(object_key), 150) > 1"))
+    for load in (0, 1):
+        lake.rescore(raw.where(f"pmod(hash(object_key), 150) = {load}"), f"load-{load}")
+    assert_same(spark.table(f"{lake.database}.contracts"), score(clean(raw)).to(LAYER_ROW))
+
+
+def test_unaffected_awards_are_left_out_without_a_shuffle(spark, lake):
+    same_vendor, far_off = raw_award("same vendor", "B", day="2020-01-01"), raw_award("far off", "A", "W", "2025-01-01")
+    score_into(lake, [*USUAL[:1], ELSEWHERE, same_vendor, far_off, raw_award("soon after", "A", "W", "2026-04-01")])
+    affected = affected_awards(lake.processed.read(), cleaned(spark, [GIANT]))
+    assert sorted(row.object_key for row in affected.collect()) == ["same vendor", "soon after", "usual0"]
+    assert "hashpartitioning" not in affected._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_backfill_lands_each_missing_award_once_however_often_it_runs(spark, lake):
+    def listing(award_id, **fields):
+        usual = {"recipient_name": "V", "awarding_agency": "A", "award_amount": Decimal("99999999999999.99")}
+        return {"award_id": award_id, "award_type_code": "A", **usual, **fields}
+
+    Path(lake.raw, "year=2026/month=05/day=05/shard=s1").mkdir(parents=True)
+    Path(lake.raw, "year=2026/month=05/day=05/shard=s1/old.json").write_text(payload())
+    rows = [listing("C1"), listing("C2"), listing("C2"), listing("C3", recipient_name=""), listing("G", award_type_code="02")]
+    listings, job = frame(spark, rows, "award_listings"), Backfill(lake)
+    with stop_before_commit("processed"):
+        job.run(listings, date(2026, 7, 1))
+    landed = job.run(listings, date(2026, 7, 1)).select("contract_id", "award_date", "naics_code", "exact_amount")
+    assert_rows(landed, [("C2", date(2026, 7, 1), "None", Decimal("99999999999999.99"))])
+    assert_rows(lake.processed.read().select("contract_id"), [("C1",), ("C2",)])
+    assert_rows(job.rejects().select("error_code", "error_field"), [("empty_field", "vendor_name")])
 
 
 def test_a_late_old_sending_never_wins_and_a_load_counts_once(spark, tmp_path):

@@ -1,18 +1,21 @@
 """The raw folder, its crawler and its archive. The corrupt files are made up for the tests."""
 
+import json
 import os
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 import pytest
 
 from tenderlens.operators.raw_objects import infer_columns
 from tenderlens.plans.archiving import archive_raw
 from tenderlens.plans.crawler import Crawler, records_per_partition
+from tenderlens.plans.lake import Lake
 from tenderlens.plans.routing import route_raw_objects
-from tenderlens.sources import raw_folder
+from tenderlens.sources import landing, raw_folder
+from tenderlens.sources.tables import read_input
 from tests.comparing import assert_rows, assert_same
 from tests.samples import frame, payload, raw_award
-from tests.stops import stop_before_commit
+from tests.stops import stop_before_commit, stop_before_move
 
 WRITTEN = datetime(2026, 5, 5, 10)
 
@@ -60,12 +63,12 @@ def test_types_fit_every_value_of_a_field(spark):
 
 def test_packing_keeps_every_record_under_its_key(spark, tmp_path):
     raw = str(tmp_path / "raw")
-    raw_folder.pack(objects(spark, payload(), payload(), '{\n"contract_id": "C2"\n}', "[\n{}\n]", None), raw)
+    landing.pack(objects(spark, payload(), payload(), '{\n"contract_id": "C2"\n}', "[\n{}\n]", None), raw)
     records = raw_folder.read_records(spark, raw)
 
     expected = [(f"{shard_folder(5)}/{i}.json", contract) for i, contract in enumerate(["C1", "C1", "C2"])]
     assert_rows(records.where("NOT is_corrupt").select("object_key", "contract_id"), expected)
-    assert records.where("is_corrupt").count() == 2
+    assert_rows(records.where("is_corrupt").select("object_key"), [(f"{shard_folder(5)}/{i}.json",) for i in (3, 4)])
     assert raw_folder.list_files(spark, raw).count() == 1
 
 
@@ -110,6 +113,72 @@ def test_the_table_follows_the_folder_and_a_second_crawl_changes_nothing(spark,
     assert_rows(records_per_partition(spark, table).select("day", "record_count"), [("06", 2), ("07", 0)])
 
 
+def test_a_file_of_another_writer_is_a_record_only_if_it_is_one_object(spark, tmp_path, database):
+    good = [payload(), json.dumps(json.loads(payload(nested=[{}, {}])), indent=0)]
+    bad = ["", f"[{payload()}, {payload()}]", f"[\n{payload()},\n{payload()}\n]", payload() + " junk", payload() + "\njunk"]
+    for number, body in enumerate(good + bad):
+        put_file(tmp_path / "raw", f"{shard_folder(5)}/{number}.json", body)
+    put_file(tmp_path / "raw", f"{shard_folder(6)}/empty.json")
+
+    lake = Lake(spark, str(tmp_path), database)
+    metrics = dict(lake.crawl_and_score("run").drop("unit").collect())
+    assert (metrics["rows_read"], metrics["files_corrupt"]) == (2, 6)
+    counts = records_per_partition(spark, f"`{database}`.`raw_awards`")
+    assert_rows(counts.select("day", "record_count"), [("05", 2), ("06", 0)])
+
+
+def test_a_very_wide_record_stops_no_run_and_its_fields_are_reported(spark, tmp_path, database):
+    wide = payload(Source="x", **{f"field{number:05}": number for number in range(10_001)})
+    put_file(tmp_path / "raw", f"{shard_folder(5)}/wide.json", wide)
+    put_file(tmp_path / "raw", f"{shard_folder(5)}/usual.json", payload(usual=1), payload(usual=2))
+    lake = Lake(spark, str(tmp_path), database)
+    lake.crawler.extra_columns = 20
+    for run_id in ("first", "next"):
+        assert dict(lake.crawl_and_score(run_id).drop("unit").collect())["rows_scored"] == 3
+
+    table = spark.table(f"{database}.raw_awards")
+    assert_rows(table.selectExpr("sum(usual)", "max(get_json_object(_record, '$.field10000'))"), [(3, "10000")])
+    assert_rows(lake.crawler.fields_without_column().groupBy("reason").count(), [("name_taken", 1), ("too_many_fields", 9982)])
+
+
+def test_a_scheduled_run_parses_only_the_days_that_changed(spark, tmp_path, database):
+    raw, lake = tmp_path / "raw", Lake(spark, str(tmp_path), database)
+    for day in (5, 6, 7):
+        put_file(raw, f"{shard_folder(day)}/a.json", payload(contract_id=f"day {day}"))
+    lake.crawl_and_score("first")
+
+    # Swapped behind the job's back: the new id would show if the file were read again.
+    settled = raw / shard_folder(5) / "a.json"
+    stamp = settled.stat().st_mtime_ns
+    settled.write_text(payload(contract_id="reread"))
+    os.utime(settled, ns=(stamp, stamp))
+    put_file(raw, f"{shard_folder(6)}/b.json", payload(contract_id="new"))
+    (raw / shard_folder(7)).parent.rename(raw / "year=2026/month=05/day=40")
+
+    lake.crawl_and_score("second")
+    keys = [("05", "day 5"), ("06", "day 6"), ("06", "new"), ("40", "day 7")]
+    for reader in (lake.processed.read(), spark.table(f"{database}.contracts"), spark.read.parquet(lake.processed.root)):
+        assert_rows(reader.selectExpr("substr(object_key, 24, 2)", "contract_id"), keys)
+
+
+def test_a_tiered_run_stopped_in_mid_move_loses_and_doubles_nothing(spark, tmp_path, database):
+    raw, lake = tmp_path / "raw", Lake(spark, str(tmp_path), database)
+    old = {f"{shard_folder(5)}/a.json": payload(), f"{shard_folder(5)}/empty.json": "", f"{shard_folder(6)}/a.json": "{cut"}
+    young = {f"{shard_folder(6)}/b.json": payload(award_amount=900)}
+    for key, body in (old | young | {"uploads/stray.json": payload()}).items():
+        put_file(raw, key, body)
+        os.utime(raw / key, (datetime(2026, 5, 7, tzinfo=UTC).timestamp() - (key not in young),) * 2)
+
+    as_of = date(2026, 5, 16)
+    with stop_before_move("raw.superseded", after=1):
+        lake.archive_and_score("run", as_of, age_days=10)
+    metrics = dict(lake.archive_and_score("run", as_of, age_days=10).drop("unit").collect())
+    assert (metrics["rows_read"], metrics["files_corrupt"], metrics["score_1"]) == (2, 2, 1)
+    expected = [(key, "archive", as_of, body.encode()) for key, body in old.items()]
+    assert_rows(lake.history.inventory(), expected + [(key, "hot", None, body.encode()) for key, body in young.items()])
+    assert sorted(str(path.relative_to(raw)) for path in raw.rglob("*.json")) == ["uploads/stray.json", *young]
+
+
 def test_a_later_crawl_parses_only_changed_days_but_types_fit_all(spark, tmp_path, database):
     raw = tmp_path / "raw"
     put_file(raw, f"{shard_folder(5)}/a.json", payload(rating=1, offers=None))
@@ -141,3 +210,5 @@ def test_archiving_loses_and_doubles_nothing_across_a_stop_and_later_runs(spark,
     tiers = archive_raw(tiers.hot, *folders, as_of=date(2026, 7, 1))
     assert_rows(tiers.hot.select("landed_on"), [(days[-1],)])
     assert_same(tiers.archive.union(tiers.hot), raw)
+    for reader in (read_input(spark, folders[1], "raw_awards"), spark.read.parquet(folders[1]).drop("commit")):
+        assert_same(reader, tiers.hot)

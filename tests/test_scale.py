@@ -107,10 +107,11 @@ def test_a_hot_vendor_week_is_spread_even_without_adaptive_execution(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_hot_agency_day_is_split_if_the_agencies_cannot_be_broadcast(spark, plan_of):
-    flagged = flag_spikes(hot_awards(spark)).select("object_key", "flag_award_spike")
-    assert len(flagged.collect()) == 20_020
-    assert "Join(skew=true)" in plan_of(flagged)
+def test_a_hot_agency_day_is_spread_even_without_adaptive_execution(spark):
+    with sql_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = flag_spikes(hot_awards(spark)).select(F.spark_partition_id(), "flag_award_spike").collect()
+    assert [flag for _, flag in rows] == [0] * 20_020
+    assert max(Counter(task for task, _ in rows).values()) < len(rows) / 2
 
 
 @pytest.mark.usefixtures("as_if_large", "easily_hot")

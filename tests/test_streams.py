@@ -1,19 +1,23 @@
 """Arrival order, batching and restarts never change what a stream job ends up with."""
 
 import json
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tenderlens.operators.history import History
 from tenderlens.operators.monitoring import Alarm
+from tenderlens.plans.crawler import Crawler
+from tenderlens.plans.publishing import publish
+from tenderlens.plans.replay import replay_quarantine
 from tenderlens.queries.inputs import cleaned_awards, landed_view
 from tenderlens.queries.statements import statement
-from tenderlens.queries.streams import stream_redelivery_dedup
-from tenderlens.sources.deliveries import starting_time
+from tenderlens.queries.streams import stream_latest_trigger, stream_redelivery_dedup
+from tenderlens.sources.deliveries import Subscription
 from tenderlens.sources.tables import stream_input, table_path
 from tenderlens.streaming.agency_baseline import AgencyBaseline
 from tenderlens.streaming.alarms import ErrorAlarm, RejectAlarm
@@ -25,9 +29,10 @@ from tenderlens.streaming.ledger import Ledger
 from tenderlens.streaming.positions import ShardPositions
 from tenderlens.streaming.redeliveries import RedeliveryFilter
 from tenderlens.streaming.replay_copy import ReplayCopy
+from tenderlens.streaming.verdicts import VerdictLog
 from tests.comparing import assert_rows, assert_same, ordered_rows, run_sql
-from tests.samples import batch, cleaned, frame, message, raw_award, write_parquet
-from tests.stops import stop_before_commit
+from tests.samples import ABSENT, batch, cleaned, feed_award, frame, message, page, raw_award, write_parquet
+from tests.stops import stop_before_commit, stop_before_move
 
 
 def feed_roughly(job, tables_dir, table, stop_at):
@@ -73,7 +78,7 @@ def test_roughly_fed_alerts_end_with_the_stated_result(spark, odd, tmp_path):
     assert_same(feed_roughly(job, odd, "stream_batches", "judged"), run_sql(statement("stream_anomaly_alerts"), odd))
 
 
-def test_the_roughly_fed_validator_loses_and_doubles_nothing(spark, odd, tmp_path):
+def test_the_roughly_fed_validator_loses_and_doubles_nothing(spark, odd, tmp_path, database):
     job = Ingest(spark, str(tmp_path / "job"), str(tmp_path / "raw"))
     landed = landed_view(feed_roughly(job, odd, "stream_batches", "outcomes"))
 
@@ -81,8 +86,9 @@ def test_the_roughly_fed_validator_loses_and_doubles_nothing(spark, odd, tmp_pat
     assert_same(job.outcomes.read(), run_sql(statement("batch_outcome_counts"), odd))
     rejects = run_sql(f"SELECT * EXCLUDE (is_valid) FROM ({statement('validate_and_route')}) WHERE NOT is_valid", odd)
     assert_same(job.rejects.read().select(*rejects.column_names), rejects)
-    lines = [line for path in (tmp_path / "raw").rglob("part-*") for line in path.read_bytes().splitlines()]
-    assert len(lines) == len(set(lines))
+    table = spark.table(Crawler(spark, str(tmp_path / "catalog")).crawl(job.raw, database))
+    compared = ("year", "month", "day", "contract_id", "vendor_name", "processing_timestamp")
+    assert_same(table.select(*compared), landed.select(*compared))
 
 
 def assert_one_delivery_per_key(result, tables_dir):
@@ -105,7 +111,7 @@ def test_the_given_deliveries_pass_once_per_day(spark, tables):
 def test_landing_keeps_unknown_fields_under_the_processing_day(spark, tmp_path):
     job = Ingest(spark, str(tmp_path / "job"), str(tmp_path / "raw"))
     deliver(job, batch(1, "2026-05-05T23:59:59", message(7, award_date="2020-01-01", extra={"kept": [1]})))
-    (path,) = (tmp_path / "raw/year=2026/month=05/day=05/shard=s1").glob("part-*")
+    (path,) = (tmp_path / "raw/year=2026/month=05/day=05/shard=s1").glob("*.json")
     record = json.loads(path.read_text())
     assert (record["extra"], record["processing_timestamp"]) == ({"kept": [1]}, "2026-05-05T23:59:59.000000")
 
@@ -118,12 +124,69 @@ def test_the_validator_starts_at_its_position(spark, tmp_path):
     assert_rows(job.result().select("sequence_number"), [("11",), ("12",)])
 
 
-def test_latest_is_settled_at_the_first_start(spark, tmp_path):
-    before = datetime.now(UTC)
-    first = starting_time(spark, "latest", str(tmp_path))
-    assert before <= first <= datetime.now(UTC)
-    assert starting_time(spark, "latest", str(tmp_path)) == first
-    assert starting_time(spark, "earliest", str(tmp_path)) is None
+def test_latest_skips_the_files_of_the_first_start_and_no_older_message_after_them(spark, tmp_path):
+    folders = [str(tmp_path / name) for name in ("the source", "job", "raw")]
+    for number, day in enumerate(["2026-05-05", "2020-01-01", "2019-01-01"]):
+        write_parquet(tmp_path / f"the source/{number}.parquet", [batch(number, day, message(number))], "stream_batches")
+        job = run_ingest(spark, *folders, starting_position="latest", bytes_per_step=1)
+    assert_rows(job.result().select("sequence_number"), [("1",), ("2",)])
+
+
+def test_the_trigger_delivers_everything_published_after_it_joined(spark, tables):
+    delivered = stream_latest_trigger(spark, tables)
+    assert_same(delivered.drop("shard", "batch_id"), run_sql(statement("published_after_joining"), tables))
+    assert delivered.select("partition_key", "shard").distinct().count() == delivered.select("partition_key").distinct().count()
+
+
+def test_published_messages_come_in_batches_of_one_shard_and_bounded_size(spark, tmp_path):
+    pages = frame(spark, [page(-1, [feed_award({"Awarding Agency": agency}) for agency in "AAAAAAABCDE"])], "feed_pages")
+    for _ in range(2):
+        publish(pages, str(tmp_path / "messages"))
+    job = VerdictLog(spark, str(tmp_path / "job")).follow(Subscription(f"published:{tmp_path}/messages", batch_size=3))
+    batches = job.result().groupBy("batch_id").agg(F.count("*").alias("size"), F.count_distinct("shard").alias("shards"))
+    assert_rows(batches.selectExpr("sum(size)", "max(size)", "max(shards)"), [(22, 3, 1)])
+
+
+def test_shards_keep_their_names_unless_no_folder_can_have_them(spark, tmp_path, database):
+    shards = ["s 1", "a/b%[c]", "é" * 100, "x" * 300, ""]
+    job = Ingest(spark, str(tmp_path / "job"), str(tmp_path / "raw"))
+    for number in range(2):
+        landed = deliver(job, batch(number, "2026-05-05", *(message(1, shard=shard) for shard in shards)))
+    assert_rows(landed.select("shard"), [(shard,) for shard in shards])
+    table = spark.table(Crawler(spark, str(tmp_path / "catalog")).crawl(job.raw, database))
+    assert_rows(table.where("shard NOT LIKE 'hashed-%'").select("shard"), [(shard,) for shard in shards[:3]])
+
+
+def test_a_redelivery_replaces_its_line_and_touches_no_other_file_even_across_a_stop(spark, tmp_path):
+    job = Ingest(spark, str(tmp_path / "job"), str(tmp_path / "raw"), arrivals=str(tmp_path / "arrivals"))
+    deliver(job, batch(1, "2026-05-05T10:00", message(11), message(12)))
+    deliver(job, batch(2, "2026-05-05T11:00", message(21), message(22)))
+    (between,) = tmp_path.glob("raw/**/landed_*_21_22_*.json")
+    with stop_before_move("raw.superseded"):
+        deliver(job, batch(3, "2026-05-05T12:00", message(11, award_amount=5), message(31)))
+    landed = deliver(job, batch(0, "2026-05-05T09:00", message(12, award_amount=6)))
+
+    expected = [("11", "5"), *((number, "100.5") for number in ("12", "21", "22", "31"))]
+    assert_rows(landed.select("sequence_number", "award_amount"), expected)
+    assert between.exists()
+    baseline = AgencyBaseline(spark, str(tmp_path / "baseline")).catch_up(stream_input(spark, job.arrivals.root, "raw_awards"))
+    assert_rows(baseline.result().select("award_count"), [(5,)])
+
+
+def test_a_replay_lands_each_mended_message_once_and_keeps_the_others_in_quarantine(spark, tmp_path):
+    job = Ingest(spark, str(tmp_path / "job"), str(tmp_path / "raw"))
+    undated = [message(1, award_date=""), message(2, award_date=ABSENT), message(2, award_date=None, award_amount=7)]
+    hopeless = [message(3, award_date=" "), message(4, award_date=None, award_amount=-1)]
+    deliver(job, batch(1, "2026-05-09T10:00", message(1), *undated, *hopeless))
+    with stop_before_commit("rejects"):
+        replay_quarantine(spark, job.rejects.root, job.raw)
+    outcomes = replay_quarantine(spark, job.rejects.root, job.raw).orderBy("record_index").collect()
+
+    assert [row.outcome for row in outcomes] == ["duplicate", "duplicate", "landed", "rejected", "rejected"]
+    expected = [("1", "2026-05-05", "100.5"), ("2", "2026-05-09", "7")]
+    assert_rows(job.result().select("sequence_number", "award_date", "award_amount"), expected)
+    kept = [(code, entry["kinesis"]["data"]) for code, entry in zip(["bad_date", "empty_field"], hopeless)]
+    assert_rows(job.rejects.read().select("error_code", "data"), kept)
 
 
 def test_a_backlog_is_worked_off_in_steps_of_bounded_size(spark, tmp_path):
@@ -168,4 +231,6 @@ def test_the_ledger_is_searched_by_range_also_after_compaction(spark, tmp_path):
         ledger.record(entries(shard, range(100)), shard)
     ledger.compact()
     assert ledger.read().count() == 200
-    assert_same(ledger.near(entries("s1", [97, 120])), entries("s1", [97, 98, 99]))
+    assert_same(ledger.near(entries("s1", [4, 97, 120])), entries("s1", [4, 97]))
+    assert_same(ledger.near(entries("s1", [4, *range(100, 999)])), entries("s1", [4]))
+    assert_same(ledger.entries_for(entries("s2", range(0, 999, 2))), entries("s2", range(0, 100, 2)))

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from tenderlens.operators.validation import valid_messages
+from tenderlens.operators.validation import unpack, valid_messages, validate
 from tenderlens.plans.routing import route_messages
 from tenderlens.sources.deliveries import from_kafka, kafka_options
 from tests.comparing import assert_rows
@@ -68,4 +68,11 @@ def test_a_kafka_address_gives_the_reader_options():
     options = kafka_options("kafka://one.example:9092,two.example:9092/awards", datetime(2026, 1, 1, tzinfo=UTC))
     assert options["kafka.bootstrap.servers"] == "one.example:9092,two.example:9092"
     assert (options["subscribe"], options["startingTimestamp"]) == ("awards", "1767225600000")
-    assert kafka_options("kafka://one.example:9092/awards", None)["startingOffsets"] == "earliest"
+    assert kafka_options("kafka://one.example:9092/awards", "latest")["startingOffsets"] == "latest"
+
+
+def test_json_numbers_beyond_a_double_are_judged_by_their_text(spark):
+    expected = {"1e400": None, "1e-400": None, "0e400": "amount_not_positive", "-1e-400": "amount_not_positive"}
+    messages = [message(1, encoded(payload(award_amount=7).replace(": 7,", f": {text},"))) for text in expected]
+    checked = validate(unpack(frame(spark, [batch(1, "2026-05-05", *messages)], "stream_batches")))
+    assert_rows(checked.select("award_amount", "error_code"), expected.items())
