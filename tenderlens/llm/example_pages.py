@@ -119,7 +119,8 @@ class _Page:
         name = self.random.choice(["<h1><a href=/>{}</a></h1>", "<a href=/>{}</a>", "<div>{}</div>", "{}"])
         if self.style != "bare" and self.chance(0.3):
             name = "<h1>{}</h1>"
-        return self.part("header", name.format(self.words(1, 3 if self.style == "bare" else 12)) + self.some(0.4, self.blurb, self.menu, self.form))
+        name = name.format(self.words(1, 3 if self.style == "bare" else 12))
+        return self.part("header", name + self.some(0.4, self.blurb, self.menu, self.form))
 
     def menu(self) -> str:
         return self.part("menu", self.link_list(2))
@@ -147,7 +148,8 @@ class _Page:
         return self.part("footer", self.some(0.4, self.menu) + line)
 
     def form(self) -> str:
-        fields = self.some(0.5, self.caption, self.blurb) + f"<label>{self.words(1, 2)}</label><input><button>Go</button>"
+        controls = self.random.choice(["<label>Name<input></label>", "<input>", "<textarea></textarea>"])
+        fields = self.some(0.5, self.caption, self.blurb) + controls
         return f"<form>{fields}</form>" if self.style == "bare" else self.part("form", fields)
 
     def comments(self) -> str:
@@ -167,7 +169,8 @@ class _Page:
     def teasers(self) -> str:
         tag = "article" if self.style == "tags" else "div"
         cards = self.several(lambda: f"<{tag}><h3><a href=/>{self.words(3, 8)}</a></h3>{self.blurb(30)}</{tag}>")
-        return self.part("links", cards) if self.chance(0.4) else f"<section>{self.some(0.7, self.caption)}{cards}</section>"
+        cards = self.some(0.7, self.caption) + cards
+        return self.part("links", cards) if self.chance(0.4) else f"<section>{cards}</section>"
 
     def link_list(self, most: int) -> str:
         item, whole = self.random.choice([("<li>{}</li>", "<ul>{}</ul>")] * 2 + [("{} | ", "{}"), ("<p>{}</p>", "{}")])

@@ -65,7 +65,8 @@ def extract_main_text(
             pa.array((sureness / blocks.clip(1)).round(6), mask=blocks == 0),
         ]
 
-    rows = documents(pages, id_column, html_column, url=url_column).selectExpr("doc_id AS page_id", "url", "text AS html")
+    rows = documents(pages, id_column, html_column, url=url_column)
+    rows = rows.selectExpr("doc_id AS page_id", "url", "text AS html")
     return map_columns(rows, ["html"], "text string, n_blocks long, confidence double", compute)
 
 

@@ -6,8 +6,9 @@ from html import unescape
 
 TEXT = "#text"
 _BLOCKS = set(
-    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form "
-    "h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre search section summary table td th tr ul".split()
+    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
+    form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre search section summary table td th tr ul
+    """.split()
 )
 _HEADINGS = {f"h{level}" for level in range(1, 7)}
 _BREAKS = {"br", "hr"}

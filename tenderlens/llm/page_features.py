@@ -94,7 +94,8 @@ def describe(pages: Sequence[str]) -> tuple[Forest, list[str | None]]:
     texts = [detail if tag == TEXT else None for tag, detail in zip(tags, details)]
     kind = np.array([_KIND_OF.get(tag, _KIND_OF["div"]) for tag in tags])
     is_text = kind == _KIND_OF[TEXT]
-    markups = ["" if tag == TEXT else f"id={tag} {detail}" if "-" in tag else detail for tag, detail in zip(tags, details)]
+    # The name of a custom element says as much as an id would.
+    markups = ["" if tag == TEXT else f"id={tag} " * ("-" in tag) + detail for tag, detail in zip(tags, details)]
     hint, content_hint = _each_distinct(_hints, markups).T
     own_chars = np.array([len(text or "") for text in texts])
     own_cue = np.array([bool(text and len(text) <= _LONGEST_CUE_BLOCK and _CUE.search(text.lower())) for text in texts])
@@ -148,7 +149,8 @@ def describe(pages: Sequence[str]) -> tuple[Forest, list[str | None]]:
         (controls, size, has_headline),
         (linked_headings, has_headline),
     ]
-    codes = [sum((part << 5 * at for at, part in enumerate(parts, 1)), number) for number, parts in enumerate(templates)]
+    # A feature is a template's number with its values, five bits each, hashed to a row of the weights.
+    codes = [number + sum(part << 5 * at for at, part in enumerate(parts, 1)) for number, parts in enumerate(templates)]
     features = (scramble(np.column_stack(codes).astype(np.uint64)) % FEATURES).astype(np.int32)
     return Forest(parents, levels, features, is_text.astype(np.int8)), texts
 

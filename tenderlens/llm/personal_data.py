@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tenderlens.llm.expressions import let, located_matches, matches, running, total
 from tenderlens.llm.rows import documents
 from tenderlens.operators.relational import evaluate_once
-from tenderlens.operators.skew import join_totals
+from tenderlens.operators.skew import HOT_GROUP_ROWS, join_totals
 from tenderlens.sources.scratch import materialize
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -116,16 +116,19 @@ def _revealing_spans(rows: DataFrame, exposed: DataFrame, policy: Policy) -> Dat
 
     information = F.log(rows.count() / F.col("with_entity"))
     disclosure = 1 + F.try_divide(F.log(F.col("with_both") / F.col("count")), information)
-    revealing = (
+    reveals = F.col("disclosure") >= min(policy.generalise_from, policy.remove_from)
+    # Very frequent pairs stay even if they are harmless, so that the join knows to spread them.
+    pairs = (
         meetings.groupBy("subject", "with_entity", "term")
         .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
         .where(F.col("texts") >= policy.min_texts)
         .join(frequencies, "term")
         .select("subject", "term", "texts", disclosure.alias("disclosure"))
-        .where(F.col("disclosure") >= min(policy.generalise_from, policy.remove_from))
+        .where(reveals | (F.col("texts") > HOT_GROUP_ROWS))
     )
     in_texts = (
-        meetings.join(materialize(revealing), ["subject", "term"])
+        join_totals(meetings, materialize(pairs), ["subject", "term"], "texts")
+        .where(reveals)
         .groupBy("text_key", "term")
         .agg(F.max("disclosure").alias("disclosure"))
     )
@@ -194,7 +197,8 @@ def _rewrite(text: Column, spans: Column, policy: Policy) -> Column:
     def rewrite(ordered: Column, wide: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             # In UTF-32 a slice costs its own length. The byte order mark shields one that the text has there.
-            return F.decode(F.concat(F.lit(b"\0\0\xfe\xff"), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+            encoded = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(b"\0\0\xfe\xff"), encoded), "UTF-32")
 
         uncovered = F.filter(ordered, lambda span: span.end > span.reach)
         pieces = F.transform(uncovered, lambda span: F.concat(between(span.reach, span.start), replacement(span)))

@@ -39,14 +39,15 @@ class PieceModel:
         self.merger = Merger(symbols, np.array([processor.get_score(i) for i in ids]))
 
         # A space mark in the text itself is spelled in bytes, or it would come back as a space.
-        characters = {ord(piece.replace(SPACE_MARK, " ")): symbol for piece, symbol in symbols.items() if len(piece) == 1}
+        spelled = {piece.replace(SPACE_MARK, " "): symbol for piece, symbol in symbols.items()}
+        characters = {ord(text): symbol for text, symbol in spelled.items() if len(text) == 1}
         self.symbol_of = np.full(max(characters) + 2, NO_PIECE, np.int32)
         self.symbol_of[list(characters)] = list(characters.values())
 
-        spellings = {symbol - 1: piece.replace(SPACE_MARK, " ").encode() for piece, symbol in symbols.items()}
+        spellings = {symbol - 1: text.encode() for text, symbol in spelled.items()}
         spellings |= {int(i): bytes([byte]) for byte, i in enumerate(self.byte_ids)}
         spellings |= {i: b"" for i in ids if processor.is_control(i)}
-        self.spellings = pa.array([spellings.get(i, "�".encode()) for i in range(len(ids) + 1)])
+        self.spellings = pa.array([spellings.get(i, "\ufffd".encode()) for i in range(len(ids) + 1)])
         if self.encode([_PROBE], np.zeros(1, np.int64), 0.0)[0].as_py() != processor.encode(_PROBE):
             raise ValueError("Only merge-type models that add a leading space and do not normalise are supported")
 

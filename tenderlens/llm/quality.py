@@ -129,7 +129,8 @@ def _repeated_words(tokens: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin).start)
 
     def covered(starts: Column) -> Column:
-        return total(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW))))
+        strides = F.transform(starts, lambda start, at: start - F.get(starts, at - 1))
+        return total(F.transform(strides, lambda stride: F.least(stride, F.lit(REPEAT_WINDOW))))
 
     def count(windows: Column) -> Column:
         ordered = F.sort_array(F.transform(windows, lambda text, at: F.struct(text.alias("words"), at.alias("start"))))

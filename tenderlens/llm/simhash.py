@@ -38,8 +38,10 @@ def find_near_copies(
     A component whose ids are all null has a null id. ``tiling`` goes to :func:`link_fingerprints`.
     """
     prints = materialize(fingerprint_documents(docs, id_column, text_column, shingle_words))
-    keepers = _keepers(prints, radius, tiling).select("fingerprint", "copies", F.col("keeper.doc_id").alias("component_id"))
-    return join_totals(prints, keepers, ["fingerprint"], "copies").select("doc_id", "fingerprint", "component_id")
+    members, components = _components(prints, radius, tiling)
+    named = join_totals(members, components, ["component"], "members")
+    named = named.selectExpr("fingerprint", "copies", "keeper.doc_id AS component_id")
+    return join_totals(prints, named, ["fingerprint"], "copies").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(
@@ -52,8 +54,8 @@ def drop_near_copies(
 ) -> DataFrame:
     """One row, unchanged, of each component of :func:`find_near_copies`: that with the smallest id."""
     prints = materialize(fingerprint_documents(docs, id_column, text_column, shingle_words))
-    kept = _keepers(prints, radius, tiling).where(f"first.{ROW_KEY} = keeper.{ROW_KEY}")
-    return take_rows(docs, kept.select(f"keeper.{ROW_KEY}"), F.lit(1))
+    _, components = _components(prints, radius, tiling)
+    return take_rows(docs, components.select(f"keeper.{ROW_KEY}"), F.lit(1))
 
 
 def fingerprint_documents(
@@ -152,8 +154,8 @@ def _spanning_links(left: np.ndarray, right: np.ndarray, radius: int) -> list[np
     return [members[linked], members[root][linked]]
 
 
-def _keepers(prints: DataFrame, radius: int, tiling: dict[str, int]) -> DataFrame:
-    """Per distinct fingerprint: its number of ``copies``, its ``first`` row, and its component's, the ``keeper``."""
+def _components(prints: DataFrame, radius: int, tiling: dict[str, int]) -> tuple[DataFrame, DataFrame]:
+    """Each distinct fingerprint with its ``copies`` and ``component``, and each component with its ``keeper`` row."""
     precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", ROW_KEY)
     distinct = materialize(
         prints.groupBy("fingerprint").agg(F.count("*").alias("copies"), F.min(precedence).alias("first"))
@@ -162,5 +164,4 @@ def _keepers(prints: DataFrame, radius: int, tiling: dict[str, int]) -> DataFram
     members = materialize(
         distinct.join(components, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     )
-    firsts = members.groupBy("component").agg(F.count("*").alias("members"), F.min("first").alias("keeper"))
-    return join_totals(members, firsts, ["component"], "members")
+    return members, members.groupBy("component").agg(F.count("*").alias("members"), F.min("first").alias("keeper"))

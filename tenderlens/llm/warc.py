@@ -36,6 +36,7 @@ ENTRIES = (
 )
 _BATCH_BYTES = 4 << 20
 _ADDRESS_CHARACTERS = "%/:?#[]@!$&'()*+,;="
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _HTTP_LENGTH = re.compile(rb"\ncontent-length: *([0-9]{1,18})\b", re.IGNORECASE)
 
 
@@ -75,7 +76,8 @@ def write_archives(
         .where("copies > 1")
     )
     is_revisit = (F.col("doc_id") < F.col("response_id")) & (F.length("payload") >= min_revisit_bytes)
-    planned = join_totals(rows, repeated, ["content_key"], "copies").sortWithinPartitions("content_key", "doc_id", "url")
+    planned = join_totals(rows, repeated, ["content_key"], "copies")
+    planned = planned.sortWithinPartitions("content_key", "doc_id", "url")
     planned = planned.select("doc_id", "url", "payload", F.when(is_revisit, F.col("response_id")).alias("response_id"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +135,7 @@ def _fields_and_block(
     doc_id: int | None, url: str | None, payload: bytes, response_id: int | None, date: str
 ) -> tuple[dict[str, str], bytes]:
     digest = sha1_label(payload)
-    http_head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    http_head = _HTTP_HEAD % len(payload)
     fields = {
         "WARC-Type": "response" if response_id is None else "revisit",
         "WARC-Record-ID": f"<urn:page:{'unnamed' if doc_id is None else doc_id}:{digest}>",

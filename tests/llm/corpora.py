@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 # Names that the operators use for columns of their own, or that are awkward in SQL.
 CLASHING_NAMES = ["row_key", "kept", "size", "copies", "content", "fingerprint", "c0", "TEXT", "Doc_ID", "a.b", "`x"]
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "\0", "nb\xa0sp wide\x85line", "\U0001f600 İ ▁mark ﻿"]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "\0", "nb\xa0sp wide\x85line", "\U0001f600 İ ▁mark \ufeff"]
 
 
 def split_words(text):
@@ -36,7 +36,8 @@ def odd_rows():
 
 
 def stored_rows(tables_dir, name="documents", columns=("doc_id", "text", "source")):
-    return [tuple(row.values()) for row in pq.read_table(f"{tables_dir}/{name}.parquet", columns=list(columns)).to_pylist()]
+    stored = pq.read_table(f"{tables_dir}/{name}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in stored.to_pylist()]
 
 
 def id_order(doc_id):

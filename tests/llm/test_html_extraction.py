@@ -17,7 +17,8 @@ LINKS = "<a href=/a>Home</a> <a href=/b>World</a> <a href=/c>Sport</a>"
 # Made-up pages in layouts of their own, each with its blocks of main text.
 HAND_MADE = {
     f"<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article><h1>Title</h1><p>{A}<aside>{NOISE}</aside><p>Yes."
-    f"<ul><li>one<li>two</ul></article><section id=comments><article><p>{NOISE} {NOISE} {NOISE}</article></section></main>"
+    "<ul><li>one<li>two</ul></article>"
+    f"<section id=comments><article><p>{NOISE} {NOISE} {NOISE}</article></section></main>"
     f"<footer><p>{NOISE}</footer>": ["Title", A, "Yes.", "one", "two"],
     f"<div id=topNav>{LINKS}</div><div class=cookieBar>We use cookies. {NOISE}</div><div class=postBody><h2>Title</h2>"
     f"<p>{A}</p><div class='ad-unit'>{NOISE}</div><p>{B} <a href=/x>source</a></p><p>All rights reserved.</p></div>"
@@ -29,7 +30,8 @@ HAND_MADE = {
     ],
     f"<table><tr><td>{LINKS}<td><h1>Title</h1><p>{A}<p>{B}<p>{C}</table><div>© 2001 Somebody</div>": ["Title", A, B, C],
     f"<form id=all><div class=menu>{LINKS}</div><div><h1>Title</h1>{A}<br><br>{B}</div><input></form>": ["Title", A, B],
-    f"<article><h1>Title</h1><p>{A}</p><form><p>Join us</p><input></form><div hidden>{NOISE}</div></article>": ["Title", A],
+    f"<article><h1>Title</h1><p>{A}</p><form><p>Join us</p><input></form>"
+    f"<div hidden>{NOISE}</div></article>": ["Title", A],
     f"<p>{A}</p><p>{B}</p>": [A, B],
     "<html><body><p>Only this.</p></body></html>": ["Only this."],
     "plain text": ["plain text"],
@@ -79,7 +81,8 @@ def test_hand_made_layouts(spark, model):
 
 def test_held_out_pages_are_extracted_accurately(spark, model):
     pages, texts = zip(*map(draw_page, range(10_000, 10_400)))
-    pairs = [(set(got.splitlines()), set(text.splitlines())) for got, text in zip(extracted(spark, model, pages), texts)]
+    found = extracted(spark, model, pages)
+    pairs = [(set(got.splitlines()), set(text.splitlines())) for got, text in zip(found, texts)]
     right = sum(len(got & wanted) for got, wanted in pairs)
     assert right / sum(len(got) for got, _ in pairs) > 0.98
     assert right / sum(len(wanted) for _, wanted in pairs) > 0.98

@@ -57,7 +57,8 @@ def test_paragraphs_of_long_and_odd_documents(spark, model):
 
 def test_a_prediction_without_a_close_template_is_not_confirmed(spark, model):
     templates = {"MIT": ["Permission is hereby granted, free of charge"]}
-    row = licences.scan_documents(table(spark, [(1, "Released under the MIT License.")]), model, templates=templates).first()
+    docs = table(spark, [(1, "Released under the MIT License.")])
+    row = licences.scan_documents(docs, model, templates=templates).first()
     assert (row.licence, row.findings[0].family, row.findings[0].confirmed) == ("unknown", "MIT", False)
 
 

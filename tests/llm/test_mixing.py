@@ -14,7 +14,8 @@ def assert_near_targets(plan, max_copies=2):
         by_source[row.source].append(row)
     for rows in by_source.values():
         assert rows[0].source_size == sum(row.size for row in rows)
-        assert abs(sum(row.copies * row.size for row in rows) - rows[0].target) <= max(row.size for row in rows) / 2 + 0.01
+        taken = sum(row.copies * row.size for row in rows)
+        assert abs(taken - rows[0].target) <= max(row.size for row in rows) / 2 + 0.01
         assert all(abs(row.copies - row.target / row.source_size) < 1 for row in rows if row.size)
         assert all(row.copies <= (max_copies if row.size else 0) for row in rows)
 
@@ -38,8 +39,9 @@ def test_the_excess_of_full_sources_is_shared_again(spark, share, targets):
 
 
 def test_weights_by_turn_and_by_name(spark):
-    sources = spark.createDataFrame([(name,) for name in ["é", None, "a", "Z", "\U0001f600", "￮"]], "source string")
-    turns = [("Z", 3.0), ("a", 1.0), ("é", 2.0), ("￮", 3.0), ("\U0001f600", 1.0), (None, 2.0)]
+    names = ["é", None, "a", "Z", "\U0001f600", "\uffee"]
+    sources = spark.createDataFrame([(name,) for name in names], "source string")
+    turns = [("Z", 3.0), ("a", 1.0), ("é", 2.0), ("\uffee", 3.0), ("\U0001f600", 1.0), (None, 2.0)]
     assert_rows(mixing.cycled_weights(3, 1, 2)(sources), turns)
     assert_rows(mixing.named_weights({"a": 2, None: 5})(sources).where("weight > 0"), [("a", 2.0), (None, 5.0)])
 
@@ -50,7 +52,8 @@ def test_a_deep_tree_meets_the_targets_whatever_the_partitioning(spark):
     docs = table(spark, rows)
     options = {"weights": mixing.named_weights({"long": 500, "hot": 20}, 1), "share": 0.6, "leaf_rows": 16, "fan_in": 5}
     plan = mixing.plan_mix(docs, **options).collect()
-    assert Counter((row.doc_id, row.size) for row in plan) == Counter((i, len(split_words(text))) for i, text, _ in rows)
+    sizes = Counter((doc_id, len(split_words(text))) for doc_id, text, _ in rows)
+    assert Counter((row.doc_id, row.size) for row in plan) == sizes
     assert_near_targets(plan)
     mixed = mixing.mix(docs.repartition(7), **options)
     assert mixed.columns == docs.columns

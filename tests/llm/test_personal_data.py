@@ -40,7 +40,7 @@ def test_entities_match_the_plain_patterns(spark):
     rows = odd_rows() + [(at, "".join(random.choices(parts, k=60))) for at in range(600)]
     rows += [(700, "a@b.c_d@e.f"), (701, "1.2.3.4.5.6.7.8 999.1.1.1.1 " + "0" * 30 + "1.2.3.4")]
     result = personal_data.sanitise(table(spark, rows))
-    found = [(row.doc_id, [tuple(span) for span in row.spans if span.kind in PLAIN_PATTERNS]) for row in result.collect()]
+    found = [(i, [tuple(span) for span in spans if span.kind in PLAIN_PATTERNS]) for i, _, spans in result.collect()]
     assert sorted(found, key=repr) == sorted(((row[0], entities(row[1])) for row in rows), key=repr)
     assert {span[0] for _, spans in found for span in spans} == set(PLAIN_PATTERNS)
     assert not runs_python(result)
@@ -48,12 +48,13 @@ def test_entities_match_the_plain_patterns(spark):
 
 def test_revealing_terms_are_removed_or_generalised(spark):
     rows = [(at, f"the common {prose(at, 5)}") for at in range(100, 400)]
-    rows += [(at, f"\U0001f600 Vexley, the Oboist{' ' * at}of Tarnwick: vexley@mail.example ﻿common") for at in (1, 2, 3)]
+    ending = "of Tarnwick: vexley@mail.example \ufeffcommon"
+    rows += [(at, "\U0001f600 Vexley, the Oboist" + " " * at + ending) for at in (1, 2, 3)]
     rows += [(4, "an oboist of Tarnwick"), *((at, f"of {prose(at, 3)}") for at in range(5, 40))]
     rows += [(at, "Copied thrice 10.0.0.1") for at in (50, 51, 52)] + [(60, "+1 192.168.100.200 4111111111111111@a.b")]
     policy = personal_data.Policy(broader_terms={"oboist": "musician"})
     found = {row.doc_id: row for row in personal_data.sanitise(table(spark, rows), policy).collect()}
-    assert found[1].text == "\U0001f600 , the musician of [NAME]: [EMAIL] ﻿common"
+    assert found[1].text == "\U0001f600 , the musician of [NAME]: [EMAIL] \ufeffcommon"
     assert list(map(tuple, found[1].spans)) == [
         ("email", 34, 53),
         ("generalised", 14, 20),
@@ -67,10 +68,12 @@ def test_revealing_terms_are_removed_or_generalised(spark):
 
 def test_very_long_texts_take_neither_the_stack_nor_quadratic_time(spark):
     directory = " ".join(f"user{number}@mail.example" for number in range(20_000))
-    rows = [(1, "a" * 500_000 + " @ " + "1" * 500_000 + " 1.1"), (2, "x@" + "a." * 100_000 + "a"), (3, "+1" + " 2" * 100_000)]
+    rows = [(1, "a" * 500_000 + " @ " + "1" * 500_000 + " 1.1"), (2, "x@" + "a." * 100_000 + "a")]
+    rows += [(3, "+1" + " 2" * 100_000)]
     rows += [(10 + at, directory + " " * at) for at in range(3)]
     result = personal_data.sanitise(table(spark, rows)).selectExpr("doc_id", "size(spans)", "length(rtrim(text))")
-    assert_rows(result, [(1, 0, 1_000_007), (2, 1, 7), (3, 0, 200_002), *((10 + at, 20_000, 159_999) for at in range(3))])
+    directories = [(10 + at, 20_000, 159_999) for at in range(3)]
+    assert_rows(result, [(1, 0, 1_000_007), (2, 1, 7), (3, 0, 200_002), *directories])
 
 
 def test_the_query_lists_every_entity_and_leaves_other_documents_alone(spark, tables):

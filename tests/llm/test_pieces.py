@@ -57,7 +57,7 @@ def test_odd_rows_make_the_round_trip_and_only_the_seed_varies_them(spark, model
 def test_decoding_ids_that_no_text_gave(spark, model, library):
     rows = [(1, None), (2, [1, *library.encode("hi"), 2]), (3, [None, -5, 10**6, 0, library.piece_to_id("<0xFF>")])]
     decoded = pieces.decode(spark.createDataFrame(rows, "doc_id long, ids array<int>"), model)
-    assert_rows(decoded, [(1, ""), (2, "hi"), (3, "�" * 5)])
+    assert_rows(decoded, [(1, ""), (2, "hi"), (3, "\ufffd" * 5)])
 
 
 def test_the_query_is_lossless_and_finer_than_the_usual_split(spark, tables, library):

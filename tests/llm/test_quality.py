@@ -42,7 +42,8 @@ def test_the_query_keeps_the_documents_labelled_good_and_no_others(spark, tables
     result = queries.quality_verdicts(spark, tables)
     assert_rows(result.select(MEASURES), [measured(*row) for row in stored_rows(tables)])
     labels = dict(stored_rows(tables, "labels", ["doc_id", "quality"]))
-    agreeing = [row.kept == labels[row.doc_id] for row in result.where("NOT base_failed").collect() if row.doc_id in labels]
+    judged = result.where("NOT base_failed").collect()
+    agreeing = [row.kept == labels[row.doc_id] for row in judged if row.doc_id in labels]
     assert np.mean(agreeing) > 0.98
     assert result.where("base_failed AND kept").isEmpty()
 

@@ -35,7 +35,8 @@ def components(rows):
     prints = [(doc_id, fingerprint(text)) for doc_id, text, *_ in rows]
     values = {value for _, value in prints}
     cluster_of = clusters(values, close_pairs(values))
-    return [(i, value, min((j for j, other in prints if other in cluster_of[value]), key=id_order)) for i, value in prints]
+    first = {value: min((i for i, other in prints if other in cluster_of[value]), key=id_order) for value in values}
+    return [(doc_id, value, first[value]) for doc_id, value in prints]
 
 
 def test_components_match_brute_force(spark):

@@ -56,7 +56,8 @@ def test_texts_of_two_words_over_several_hops(spark, window, first_length):
 
 def test_kept_words_keep_their_white_space(spark):
     found = substring_dedup.remove_repeats(table(spark, [(1, " b c "), (2, "a\n\nb  c\td\n")]), 2).orderBy("doc_id")
-    assert [(row.text, list(map(tuple, row.removed))) for row in found.collect()] == [(" b c ", []), ("a\n\nd\n", [(1, 3)])]
+    expected = [(" b c ", []), ("a\n\nd\n", [(1, 3)])]
+    assert [(row.text, list(map(tuple, row.removed))) for row in found.collect()] == expected
 
 
 def test_doubling_goes_on_until_nothing_survives(spark):

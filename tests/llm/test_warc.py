@@ -42,7 +42,7 @@ def test_junk_with_false_starts_is_one_gap():
     junk = Random(0).randbytes(40_000) + b"\x1f\x8b\x08 WARC/1.0\r\nno header\r\n\r\n" + bytes(9000)
     parts = [junk, record(0, True), junk, record(1, False), record(2, True)[:-3]]
     ends = list(accumulate(map(len, parts)))
-    gaps = [(0, ends[0], "no_version_line"), (ends[1], ends[2], "no_version_line"), (ends[3], ends[4], "truncated_member")]
+    gaps = [(0, ends[0], "no_version_line"), (*ends[1:3], "no_version_line"), (*ends[3:], "truncated_member")]
     assert salvaged(b"".join(parts)) == ([prose(0, 20), prose(1, 20)], gaps)
     assert salvaged(b"") == ([], [])
 
