@@ -101,7 +101,7 @@ ARGUMENTS = {
     "--shards": {"type": int, "default": 4, "help": "the number of shards to spread keys over"},
     "--starting-position": {"default": "earliest", "help": "earliest, latest or an ISO time"},
     "--batch-size": {"type": int, "default": Subscription.batch_size, "help": "the most published messages in a batch"},
-    "--bytes-per-step": {"type": int, "default": Subscription.bytes_per_step, "help": "the most that a step reads of files"},
+    "--bytes-per-step": {"type": int, "default": Subscription.bytes_per_step, "help": "the most that one step reads"},
     "--messages-per-step": {"type": int, "default": Subscription.messages_per_step, "help": "the same for Kafka"},
     "--arrivals": {"default": None, "help": "also add new records to this Parquet folder, for track-baselines"},
     "--refresh-catalog": {"default": None, "help": "afterwards refresh the layers' tables, with this crawler folder"},
@@ -171,7 +171,7 @@ def replay(spark: SparkSession, args: Namespace) -> Outcome:
     return replay_quarantine(spark, args.quarantine, args.raw)
 
 
-@command("--listings", "--raw", "--raw-format", "--lake", "--database", "--as-of", "--source", *RULE_OPTIONS, "--output")
+@command("--listings", *RAW_OPTIONS[:2], "--lake", "--database", "--as-of", "--source", *RULE_OPTIONS, "--output")
 def backfill(spark: SparkSession, args: Namespace) -> Outcome:
     """Land the contract awards of a bulk export that the feed never delivered, and score the history with them."""
     job = Backfill(Lake(spark, args.lake, args.database, args.raw), args.raw if args.raw_format == "parquet" else None)
@@ -194,7 +194,7 @@ def crawl(spark: SparkSession, args: Namespace) -> Outcome:
 @command(*RAW_OPTIONS, *LAYER_OPTIONS, *RULE_OPTIONS, "--append", "--run-id")
 def score(spark: SparkSession, args: Namespace) -> Outcome:
     """Score the raw layer into the processed and curated layers."""
-    others = [commit for commit in scoring_job.layer(spark, args.processed).live_commits() if commit.label != args.run_id]
+    others = {commit.label for commit in scoring_job.layer(spark, args.processed).live_commits()} - {args.run_id}
     if (args.landed_from or args.landed_before) and others and not args.append:
         raise ValueError("Some landing days cannot replace whole layers; merge them in with rescore")
     raw = _raw_records(spark, args)
@@ -354,7 +354,8 @@ def _alarm(args: Namespace) -> Alarm:
 
 
 def _subscription(args: Namespace) -> Subscription:
-    return Subscription(args.stream, args.starting_position, args.batch_size, args.bytes_per_step, args.messages_per_step)
+    sizes = (args.batch_size, args.bytes_per_step, args.messages_per_step)
+    return Subscription(args.stream, args.starting_position, *sizes)
 
 
 def _refresh_tables(spark: SparkSession, args: Namespace) -> None:

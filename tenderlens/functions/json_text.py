@@ -30,7 +30,8 @@ def parse_to_end(text: str, fields: str | None = None, exact: Sequence[str] = ()
     """
     if exact:
         names = "|".join(map(re.escape, exact))
-        number = rf':(?={_JSON_SPACE}*+[-\d])(?<=[^\\]"(?:{names})"{_JSON_SPACE}{{0,8}}:){_JSON_SPACE}*+({_JSON_NUMBER})'
+        after_name = rf'(?<=[^\\]"(?:{names})"{_JSON_SPACE}{{0,8}}:)'
+        number = rf":(?={_JSON_SPACE}*+[-\d]){after_name}{_JSON_SPACE}*+({_JSON_NUMBER})"
         text = f"""regexp_replace({text}, {literal(number)}, ':"$1"')"""
     shape = f"struct<{fields}, {_END_FIELD} string>" if fields else "map<string, string>"
     options = ", ".join(literal(part) for option in STRICT_JSON.items() for part in option)

@@ -51,7 +51,8 @@ def with_baselines(awards: DataFrame, rules: Rules) -> DataFrame:
     """Give each award the figures that the rules compare it with. The number of rows stays the same."""
     if rules.semantics == "literal":
         with_vendor = join_totals(awards, literal_vendor_limits(awards, rules), ["vendor_name"], size="vendor_count")
-        return join_totals(with_vendor, literal_agency_limits(awards, rules), ["agency_name"], "window_count", like=awards)
+        by_agency = literal_agency_limits(awards, rules)
+        return join_totals(with_vendor, by_agency, ["agency_name"], size="window_count", like=awards)
     return join_limits(awards, vendor_limits(awards, rules), agency_limits(awards, rules))
 
 

@@ -33,7 +33,7 @@ def sequence_ranges(messages: DataFrame) -> list[SequenceRange]:
     cells = (
         keys.join(F.broadcast(newest), "lane")
         .withColumn("agreeing", F.expr(agreeing))
-        .groupBy("lane", "agreeing", *(F.expr(f"ascii(substr(sequence_number, agreeing + {n}, 1)) % 16") for n in (1, 2)))
+        .groupBy("lane", "agreeing", *(F.expr(f"ascii(substr(sequence_number, agreeing + {n})) % 16") for n in (1, 2)))
         .agg(F.min("sequence_number").alias("low"), F.max("sequence_number").alias("high"))
     )
     found = sorted(SequenceRange(*cell) for cell in cells.select(*SequenceRange._fields).collect())

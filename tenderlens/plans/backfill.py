@@ -34,22 +34,24 @@ class Backfill:
         self.raw_table = raw_table and Dataset(lake.spark, raw_table, INPUT_TABLES["raw_awards"])
         self.entries = Dataset(lake.spark, f"{lake.root}/backfill", ENTRY, partition_by="route")
         if self.raw_table and not self.raw_table.is_written():
-            raise FileNotFoundError(f"{raw_table} is no output of a job, such as the hot tier, so nothing can be added to it")
+            raise FileNotFoundError(f"Records can be added only to a job's output, such as the hot tier: {raw_table}")
 
-    def run(self, listings: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES, source: str = DEFAULT_SOURCE) -> DataFrame:
+    def run(
+        self, listings: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES, source: str = DEFAULT_SOURCE
+    ) -> DataFrame:
         """Land the missing awards under ``as_of``, score all awards anew, and return the scored rows of that day's."""
         missing = as_messages(missing_listings(listings, clean(self._raw_records())), as_of, source)
         checked = tag(validate(missing.join(self.entries.read(), "sequence_number", "anti")))
-        self.entries.append(
-            checked.selectExpr("*", f"{landing.OBJECT_KEY} AS object_key", "if(is_valid, 'accepted', 'rejected') AS route")
-        )
+        route = "if(is_valid, 'accepted', 'rejected') AS route"
+        self.entries.append(checked.selectExpr("*", f"{landing.OBJECT_KEY} AS object_key", route))
 
         accepted = self.entries.read().where("route = 'accepted'")
         if self.raw_table:
             landed = self.raw_table.read().where(F.col("shard") == BACKFILL_SHARD)
             self.raw_table.append(accepted.join(landed, "object_key", "anti"))
         else:
-            landing.land(accepted.selectExpr("*", "0L AS batch_id", "0 AS record_index"), self.lake.raw, keep_landed=True)
+            deliveries = accepted.selectExpr("*", "0L AS batch_id", "0 AS record_index")
+            landing.land(deliveries, self.lake.raw, keep_landed=True)
         self.lake.score(self._raw_records(), rules=rules)
         return self.lake.processed.read().join(accepted.where(F.col("landed_on") == as_of), "object_key", "semi")
 
@@ -64,7 +66,8 @@ class Backfill:
 
 def missing_listings(listings: DataFrame, awards: DataFrame) -> DataFrame:
     """The distinct rows of the export that are contract awards and whose contract no cleaned award has."""
-    contracts = listings.where(F.col("award_type_code").isin(*CONTRACT_TYPE_CODES)).where("award_id != '' AND award_amount > 0")
+    is_contract = F.col("award_type_code").isin(*CONTRACT_TYPE_CODES)
+    contracts = listings.where(is_contract).where("award_id != '' AND award_amount > 0")
     landed = awards.selectExpr("contract_id AS award_id", "agency_name AS awarding_agency").distinct()
     return join_on(contracts, landed, landed.columns, "anti").distinct()
 

@@ -162,6 +162,9 @@ def _register_records(spark: SparkSession, folder: str, database: str, name: str
     value, *partitions = (StructField(column, StringType()) for column in ("value", *RAW_PARTITIONS))
     catalog.register_folder(spark, whole, folder, "text", [value], partitions, {"wholetext": "true"})
     catalog.register_folder(spark, lines, folder, "text", [value], partitions)
+    # Earlier versions had an external JSON table under this name. Dropping it touches no file.
+    if spark.catalog.tableExists(view) and spark.catalog.getTable(view).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {view}")
 
     types = dict.fromkeys(map(catalog.quoted, RAW_FIELDS), "string")
     types |= {catalog.quoted(e.column_name): e.new_type if e.new_type in _SCALAR_TYPES else "string" for e in extras}

@@ -43,7 +43,9 @@ class Lake:
             counts |= self._crawl_and_score(run_id, rules)
         return self.run_log.report(run_id)
 
-    def archive_and_score(self, run_id: str, as_of: date, age_days: int = 90, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    def archive_and_score(
+        self, run_id: str, as_of: date, age_days: int = 90, rules: Rules = DEFAULT_RULES
+    ) -> DataFrame:
         """The scheduled run, after moving the old files of the raw folder to the archive. That changes no score."""
         with self.run_log.track(run_id) as counts:
             self.history.archive_files(as_of, age_days)

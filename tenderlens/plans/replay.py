@@ -1,4 +1,4 @@
-"""Recover quarantined messages that lack their award date: give them the producer's fallback, and land those that pass."""
+"""Recover quarantined messages that lack their award date, by giving them the producer's fallback."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,8 @@ from tenderlens.streaming.ingest import quarantine
 
 REPLAY = (
     "batch_id bigint, record_index int, old_error_code string, fallback_date date, error_code string, "
-    "error_field string, outcome string, received_at timestamp_ntz, shard string, sequence_number string, payload string"
+    "error_field string, outcome string, "
+    "received_at timestamp_ntz, shard string, sequence_number string, payload string"
 )
 _DELIVERY = [*DELIVERY_ORDER, *MESSAGE_KEY]
 _EMPTY_DATE = r'"award_date"\s*:\s*(?:null|"")'
@@ -57,6 +58,7 @@ def _outcomes(checked: DataFrame, raw: str) -> DataFrame:
     checked = materialize(checked.withColumn("landed_on", F.expr("date(received_at)")))
     valid = checked.where("is_valid")
     latest = first_per_key(valid, landing.LANDING_KEY, [F.desc(name) for name in DELIVERY_ORDER])
-    winners = latest.join(landing.landed_keys(valid, raw), landing.LANDING_KEY, "anti").selectExpr(*_DELIVERY, "true AS wins")
+    winners = latest.join(landing.landed_keys(valid, raw), landing.LANDING_KEY, "anti")
+    winners = winners.selectExpr(*_DELIVERY, "true AS wins")
     outcome = "CASE WHEN NOT is_valid THEN 'rejected' WHEN wins THEN 'landed' ELSE 'duplicate' END AS outcome"
     return join_on(checked, winners, _DELIVERY).selectExpr("*", outcome)

@@ -96,7 +96,8 @@ def changed_awards(stored: DataFrame, arrivals: DataFrame, rules: Rules = DEFAUL
         f"struct({', '.join(_BASELINES)}) AS old_baselines",
     )
     of_active_vendors = join_on(awards, new.select("vendor_name").distinct(), ["vendor_name"], "semi")
-    compared = scoring.join_limits(awards, scoring.vendor_limits(of_active_vendors, rules), _revised_days(awards, rules))
+    by_vendor_week = scoring.vendor_limits(of_active_vendors, rules)
+    compared = scoring.join_limits(awards, by_vendor_week, _revised_days(awards, rules))
     compared = compared.withColumns({name: F.coalesce(name, f"old_baselines.{name}") for name in _BASELINES})
     flags = {name: F.coalesce(flag, f"old_flags.{name}") for name, flag in scoring.rule_flags(rules).items()}
     return (
@@ -109,7 +110,9 @@ def changed_awards(stored: DataFrame, arrivals: DataFrame, rules: Rules = DEFAUL
 def _revised_days(awards: DataFrame, rules: Rules) -> DataFrame:
     """The spike rule's figures for each agency and day whose window holds a new award."""
     days = awards.groupBy("agency_name", "award_date").agg(
-        F.count("*").alias("award_count"), F.sum("exact_amount").alias("total"), F.expr("count_if(old_score IS NULL) AS new")
+        F.count("*").alias("award_count"),
+        F.sum("exact_amount").alias("total"),
+        F.expr("count_if(old_score IS NULL) AS new"),
     )
     windows = baselines.with_trailing_window(days, rules.window_days)
     reached = windows.withColumn("new", baselines.trailing_sum("new", rules.window_days)).where("new > 0")

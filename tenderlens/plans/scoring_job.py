@@ -143,7 +143,8 @@ def run_scoring(
     else:
         per_score = tuple(observed.get.values())
     # Only literal semantics change the number of rows. Otherwise the files' own row counts are enough.
-    rows_read, rows_cleaned = cleaning_counts(raw).first() if rules.semantics == "literal" else (raw.count(), sum(per_score))
+    is_literal = rules.semantics == "literal"
+    rows_read, rows_cleaned = cleaning_counts(raw).first() if is_literal else (raw.count(), sum(per_score))
     report = ScoringReport(rows_read, rows_cleaned, sum(per_score), sum(per_score[rules.flag_score :]), per_score)
     log.info("Scored into %s: %s", processed.root, report.metrics())
     return report

@@ -98,7 +98,8 @@ class Warehouse:
         self.create()
         rows = warehouse_rows(processed).selectExpr("*", "if(too_long IS NULL, 'loaded', 'refused') AS route")
         layout = ("route", "agency_name", "award_date", "object_key")
-        self.loads.replace(rows.repartitionByRange(*layout).sortWithinPartitions(*layout[:-1]), run_id, self._show_last_load)
+        ordered = rows.repartitionByRange(*layout).sortWithinPartitions(*layout[:-1])
+        self.loads.replace(ordered, run_id, switch=self._show_last_load)
         log.info("Loaded %s", self.table)
 
     def refused(self) -> DataFrame:

@@ -116,20 +116,25 @@ def layer_catalog_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         return both.groupBy("layer", "award_date").agg(*map(F.expr, measures))
 
     def in_tables(*measures: str) -> DataFrame:
-        return per_date(*(spark.table(catalog.quoted(lake.database, name)) for name in ("contracts", "anomalies")), *measures)
+        tables = (spark.table(catalog.quoted(lake.database, name)) for name in ("contracts", "anomalies"))
+        return per_date(*tables, *measures)
 
     lake.score(raw_loads(spark, tables_dir)[0])
     before = materialize(in_tables("count(*) AS rows_before"))
     lake.score(read_table(spark, tables_dir, "raw_awards"))
     after = in_tables("count(*) AS rows_after", "sum(anomaly_score) AS score_total")
-    folders = (spark.read.schema(LAYER_ROW).parquet(layer.root).select("award_date") for layer in (lake.processed, lake.curated))
+    roots = (lake.processed.root, lake.curated.root)
+    folders = (spark.read.schema(LAYER_ROW).parquet(root).select("award_date") for root in roots)
 
     listed = lake.crawler.layer_partitions.read().selectExpr(
-        "if(table_name = 'contracts', 'processed', 'curated') AS layer", "award_date", "replace(change, 'unchanged', 'kept') AS change"
+        "if(table_name = 'contracts', 'processed', 'curated') AS layer",
+        "award_date",
+        "replace(change, 'unchanged', 'kept') AS change",
     )
     for counts in (before, after, per_date(*folders, "count(*) AS folder_rows")):
         listed = join_on(listed, counts, ["layer", "award_date"])
-    return listed.select("layer", "award_date", "rows_before", "rows_after", "folder_rows", "score_total", "change").fillna(0)
+    measures = ("rows_before", "rows_after", "folder_rows", "score_total")
+    return listed.select("layer", "award_date", *measures, "change").fillna(0)
 
 
 def warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,14 +81,15 @@ class Dataset:
 
     def read_commit(self, commit: Commit) -> DataFrame:
         """The rows that one write added, also if it has been superseded."""
-        return self._scan([commit], None if files.exists(self.spark, self.folder(commit)) else self._superseded).drop(COMMIT)
+        is_live = files.exists(self.spark, self.folder(commit))
+        return self._scan([commit], self.root if is_live else self._superseded).drop(COMMIT)
 
     def is_written(self) -> bool:
         """Whether any write has finished."""
         return bool(self._finished())
 
     def live_commits(self) -> list[Commit]:
-        """The writes that make up the current content, oldest first. A merge is labelled with the first it stands for."""
+        """The writes that make up the current content, oldest first. A merge's label is the first it stands for."""
         live = []
         for commit in self._finished():
             if commit.mode in ("replace", "merge"):
@@ -133,7 +134,8 @@ class Dataset:
         return {name.removeprefix(prefix) for name in found}
 
     def _markers(self, folder: str) -> list[Commit]:
-        return sorted(Commit(*name.split(".", 2)) for name in files.names_descending(self.spark, f"{folder}/{_ANY_NAME}"))
+        names = files.names_descending(self.spark, f"{folder}/{_ANY_NAME}")
+        return sorted(Commit(*name.split(".", 2)) for name in names)
 
     def _finished(self) -> list[Commit]:
         # An object store renames file by file, so a write is finished only once its draft is gone.
@@ -143,7 +145,8 @@ class Dataset:
     def _open_patches(self, live: Sequence[Commit]) -> list[tuple[Commit, list[str | None]]]:
         """The writes of single dates whose old folders may still be there, each with those dates."""
         notes = ((commit, f"{self.folder(commit)}/_replaces.json") for commit in live if commit.mode == "patch")
-        return [(patch, json.loads(files.read_text(self.spark, note))) for patch, note in notes if files.exists(self.spark, note)]
+        present = ((patch, note) for patch, note in notes if files.exists(self.spark, note))
+        return [(patch, json.loads(files.read_text(self.spark, note))) for patch, note in present]
 
     def _read_live(self, live: Sequence[Commit]) -> DataFrame:
         rows = self._scan(live)

@@ -79,7 +79,8 @@ def land(
             on_new(new)
         # A redelivery takes the place of the line it beats, so that no file's range grows.
         name = F.coalesce(F.regexp_extract("home", r"/(landed_\d+_\d*_\d*)_[^/]+$", 1), _range_name(new))
-        _publish(_in_folders(contest.where(F.col("wins") & (F.isnull("home") | F.col("home").isin(stale))), name), folder)
+        written = contest.where("wins").where(F.isnull("home") | F.col("home").isin(stale))
+        _publish(_in_folders(written, name), folder)
     for path in map(files.path_of, stale):
         files.move(spark, path, "/".join([superseded_root(folder), *path.split("/")[-5:]]))
 
@@ -97,7 +98,8 @@ def pack(objects: DataFrame, folder: str) -> None:
     name = F.substring_index("object_key", "/", -1)
     record = add_fields(F.col("body"), F.struct(F.struct(name.alias("name")).alias(ORIGIN)))
     line = F.when(F.col("is_corrupt"), F.concat_ws("", F.lit(CORRUPT_MARK), F.hex(name), F.lit(" "), "body"))
-    lines = parse_records(objects).select(on_one_line(line.otherwise(record)), *RAW_PARTITIONS, F.lit("packed").alias("name"))
+    columns = (on_one_line(line.otherwise(record)), *RAW_PARTITIONS, F.lit("packed").alias("name"))
+    lines = parse_records(objects).select(*columns)
     _publish(lines, files.qualified(objects.sparkSession, folder))
 
 
@@ -106,14 +108,16 @@ def _files_near(messages: DataFrame, folder: str) -> list[str]:
     spark = messages.sparkSession
     if not any(files.paths_descending(spark, f"{folder}/year=*")):
         return []
-    days = [f"year={day.year:04}/month={day:%m}/day={day:%d}" for (day,) in messages.select("landed_on").distinct().collect()]
+    dates = messages.select("landed_on").distinct().collect()
+    days = [f"year={day.year:04}/month={day:%m}/day={day:%d}" for (day,) in dates]
     paths = [path for day in days for path in files.paths_descending(spark, f"{folder}/{day}/shard=*/landed_*")]
     ranges = sequence_ranges(messages) if paths else []
 
     def fits(lane: str, low: str, high: str) -> bool:
         return any(r.lane == int(lane) and (not high or r.low <= high and low <= r.high) for r in ranges)
 
-    return [path for path in paths if (name := _LANDED_NAME.fullmatch(path.rpartition("/")[2])) and fits(*name.groups())]
+    names = {path: _LANDED_NAME.fullmatch(path.rpartition("/")[2]) for path in paths}
+    return [path for path, name in names.items() if name and fits(*name.groups())]
 
 
 def _read_landed(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -146,7 +146,8 @@ def _day_of(day_folder: str) -> str:
 
 
 def _with_file_details(scan: DataFrame) -> DataFrame:
-    details = {"address": F.col("_metadata.file_path"), "modified_at": utc_clock(F.col("_metadata.file_modification_time"))}
+    modified_at = utc_clock(F.col("_metadata.file_modification_time"))
+    details = {"address": F.col("_metadata.file_path"), "modified_at": modified_at}
     return scan.withColumns(details).withColumn("object_key", _object_key())
 
 

@@ -29,7 +29,10 @@ class Ledger(KeyedDataset):
     def near(self, messages: DataFrame) -> DataFrame:
         """The parts of the ledger that can hold entries for ``messages``."""
         ranges = sequence_ranges(messages) if self.is_written() else []
-        within = (f"lane = {lane} AND sequence_number >= {_text(low)} AND sequence_number <= {_text(high)}" for lane, low, high in ranges)
+        within = (
+            f"lane = {lane} AND sequence_number >= {_text(low)} AND sequence_number <= {_text(high)}"
+            for lane, low, high in ranges
+        )
         return self.read().where(" OR ".join(within) or "false").drop("lane")
 
     def entries_for(self, messages: DataFrame) -> DataFrame:

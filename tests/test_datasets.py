@@ -86,7 +86,8 @@ def test_many_small_upserts_never_rewrite_a_large_table(spark, tmp_path):
     table = KeyedDataset(spark, str(tmp_path / "table"), "id long, step int", last_write_wins("id"), compact_after=4)
     large = table.upsert(spark.range(100_000).selectExpr("id", "-1 AS step"))
     for step in range(30):
-        table.upsert(spark.range(1, numPartitions=1).selectExpr(f"{step % 3}L AS id", f"{step} AS step"), f"step-{step}")
+        change = spark.range(1, numPartitions=1).selectExpr(f"{step % 3}L AS id", f"{step} AS step")
+        table.upsert(change, f"step-{step}")
     assert table.live_commits()[0] == large
     assert len(list(tmp_path.glob("table/_commits/*"))) < 10
     assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) < 100_100

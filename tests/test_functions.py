@@ -93,7 +93,8 @@ def test_only_one_complete_object_is_an_object(spark):
 def test_numbers_keep_their_own_text(spark):
     numbers = ["12345678.0", "1.50", "99999999999999.99", "1e400", "-1E-400", "-0"]
     expected = {f'{{"b": 1.0, "a" :\n{number}}}': number for number in numbers}
-    expected |= {'{"a": "\\"a\\": 1.50"}': '"a": 1.50'} | {f'{{"a": {bad}}}': None for bad in ("01", "1.", "1.5.5", "-", "1e")}
+    expected |= {'{"a": "\\"a\\": 1.50"}': '"a": 1.50'}
+    expected |= {f'{{"a": {bad}}}': None for bad in ("01", "1.", "1.5.5", "-", "1e")}
     texts = frame(spark, [(text,) for text in expected], "text string")
     parsed = with_json_object(texts, "object", F.col("text"), "a string", exact=["a"])
     assert_rows(parsed.select("text", "object.a"), expected.items())

@@ -124,7 +124,8 @@ def test_a_backfill_lands_each_missing_award_once_however_often_it_runs(spark, l
 
     Path(lake.raw, "year=2026/month=05/day=05/shard=s1").mkdir(parents=True)
     Path(lake.raw, "year=2026/month=05/day=05/shard=s1/old.json").write_text(payload())
-    rows = [listing("C1"), listing("C2"), listing("C2"), listing("C3", recipient_name=""), listing("G", award_type_code="02")]
+    rows = [listing("C1"), listing("C2"), listing("C2")]
+    rows += [listing("C3", recipient_name=""), listing("G", award_type_code="02")]
     listings, job = frame(spark, rows, "award_listings"), Backfill(lake)
     with stop_before_commit("processed"):
         job.run(listings, date(2026, 7, 1))

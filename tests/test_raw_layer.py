@@ -115,7 +115,8 @@ def test_the_table_follows_the_folder_and_a_second_crawl_changes_nothing(spark,
 
 def test_a_file_of_another_writer_is_a_record_only_if_it_is_one_object(spark, tmp_path, database):
     good = [payload(), json.dumps(json.loads(payload(nested=[{}, {}])), indent=0)]
-    bad = ["", f"[{payload()}, {payload()}]", f"[\n{payload()},\n{payload()}\n]", payload() + " junk", payload() + "\njunk"]
+    bad = ["", f"[{payload()}, {payload()}]", f"[\n{payload()},\n{payload()}\n]"]
+    bad += [payload() + " junk", payload() + "\njunk"]
     for number, body in enumerate(good + bad):
         put_file(tmp_path / "raw", f"{shard_folder(5)}/{number}.json", body)
     put_file(tmp_path / "raw", f"{shard_folder(6)}/empty.json")
@@ -138,7 +139,8 @@ def test_a_very_wide_record_stops_no_run_and_its_fields_are_reported(spark, tmp_
 
     table = spark.table(f"{database}.raw_awards")
     assert_rows(table.selectExpr("sum(usual)", "max(get_json_object(_record, '$.field10000'))"), [(3, "10000")])
-    assert_rows(lake.crawler.fields_without_column().groupBy("reason").count(), [("name_taken", 1), ("too_many_fields", 9982)])
+    reasons = lake.crawler.fields_without_column().groupBy("reason").count()
+    assert_rows(reasons, [("name_taken", 1), ("too_many_fields", 9982)])
 
 
 def test_a_scheduled_run_parses_only_the_days_that_changed(spark, tmp_path, database):
@@ -157,13 +159,15 @@ def test_a_scheduled_run_parses_only_the_days_that_changed(spark, tmp_path, data
 
     lake.crawl_and_score("second")
     keys = [("05", "day 5"), ("06", "day 6"), ("06", "new"), ("40", "day 7")]
-    for reader in (lake.processed.read(), spark.table(f"{database}.contracts"), spark.read.parquet(lake.processed.root)):
+    readers = (lake.processed.read(), spark.table(f"{database}.contracts"), spark.read.parquet(lake.processed.root))
+    for reader in readers:
         assert_rows(reader.selectExpr("substr(object_key, 24, 2)", "contract_id"), keys)
 
 
 def test_a_tiered_run_stopped_in_mid_move_loses_and_doubles_nothing(spark, tmp_path, database):
     raw, lake = tmp_path / "raw", Lake(spark, str(tmp_path), database)
-    old = {f"{shard_folder(5)}/a.json": payload(), f"{shard_folder(5)}/empty.json": "", f"{shard_folder(6)}/a.json": "{cut"}
+    old = {f"{shard_folder(5)}/a.json": payload(), f"{shard_folder(5)}/empty.json": ""}
+    old |= {f"{shard_folder(6)}/a.json": "{cut"}
     young = {f"{shard_folder(6)}/b.json": payload(award_amount=900)}
     for key, body in (old | young | {"uploads/stray.json": payload()}).items():
         put_file(raw, key, body)

@@ -127,7 +127,8 @@ def test_the_validator_starts_at_its_position(spark, tmp_path):
 def test_latest_skips_the_files_of_the_first_start_and_no_older_message_after_them(spark, tmp_path):
     folders = [str(tmp_path / name) for name in ("the source", "job", "raw")]
     for number, day in enumerate(["2026-05-05", "2020-01-01", "2019-01-01"]):
-        write_parquet(tmp_path / f"the source/{number}.parquet", [batch(number, day, message(number))], "stream_batches")
+        batches = [batch(number, day, message(number))]
+        write_parquet(tmp_path / f"the source/{number}.parquet", batches, "stream_batches")
         job = run_ingest(spark, *folders, starting_position="latest", bytes_per_step=1)
     assert_rows(job.result().select("sequence_number"), [("1",), ("2",)])
 
@@ -135,15 +136,17 @@ def test_latest_skips_the_files_of_the_first_start_and_no_older_message_after_th
 def test_the_trigger_delivers_everything_published_after_it_joined(spark, tables):
     delivered = stream_latest_trigger(spark, tables)
     assert_same(delivered.drop("shard", "batch_id"), run_sql(statement("published_after_joining"), tables))
-    assert delivered.select("partition_key", "shard").distinct().count() == delivered.select("partition_key").distinct().count()
+    assert delivered.groupBy("partition_key").agg(F.count_distinct("shard").alias("n")).where("n != 1").isEmpty()
 
 
 def test_published_messages_come_in_batches_of_one_shard_and_bounded_size(spark, tmp_path):
-    pages = frame(spark, [page(-1, [feed_award({"Awarding Agency": agency}) for agency in "AAAAAAABCDE"])], "feed_pages")
+    awards = [feed_award({"Awarding Agency": agency}) for agency in "AAAAAAABCDE"]
+    pages = frame(spark, [page(-1, awards)], "feed_pages")
     for _ in range(2):
         publish(pages, str(tmp_path / "messages"))
     job = VerdictLog(spark, str(tmp_path / "job")).follow(Subscription(f"published:{tmp_path}/messages", batch_size=3))
-    batches = job.result().groupBy("batch_id").agg(F.count("*").alias("size"), F.count_distinct("shard").alias("shards"))
+    counts = F.count("*").alias("size"), F.count_distinct("shard").alias("shards")
+    batches = job.result().groupBy("batch_id").agg(*counts)
     assert_rows(batches.selectExpr("sum(size)", "max(size)", "max(shards)"), [(22, 3, 1)])
 
 
@@ -169,7 +172,8 @@ def test_a_redelivery_replaces_its_line_and_touches_no_other_file_even_across_a_
     expected = [("11", "5"), *((number, "100.5") for number in ("12", "21", "22", "31"))]
     assert_rows(landed.select("sequence_number", "award_amount"), expected)
     assert between.exists()
-    baseline = AgencyBaseline(spark, str(tmp_path / "baseline")).catch_up(stream_input(spark, job.arrivals.root, "raw_awards"))
+    arrivals = stream_input(spark, job.arrivals.root, "raw_awards")
+    baseline = AgencyBaseline(spark, str(tmp_path / "baseline")).catch_up(arrivals)
     assert_rows(baseline.result().select("award_count"), [(5,)])
 
 

@@ -155,7 +155,7 @@ def test_a_streak_crosses_new_year_and_ends_at_a_week_with_a_null_agency(spark):
 
 def test_exactly_half_of_the_spend_is_enough_and_a_tie_goes_to_the_least_name(spark):
     rows = [("A", "b", 50), ("A", "Z", 20), ("A", "Z", 30), ("A", None, 999), *((None, name, 10) for name in "wxyz")]
-    shares = vendors.agency_vendor_share(awards(spark, *((agency, name, None, amount) for agency, name, amount in rows)))
+    shares = vendors.agency_vendor_share(awards(spark, *((*parties, None, amount) for *parties, amount in rows)))
     assert_rows(shares, [("A", 2, 100.0, "Z", 0.5, 0.5, 1), (None, 4, 40.0, "w", 0.25, 0.25, 2)])
 
 
@@ -170,7 +170,7 @@ def test_split_and_repeated_amounts(spark):
 def test_coverage_tells_missing_from_changed_and_matches_null_agencies(spark):
     listed = [("key0", None, 100, "A"), ("key0", "B", 100, "A"), *[("key1", "A", 7, "D")] * 2, ("x", "A", 1, "a")]
     listed += [("", "A", 1, "A"), ("y", "A", 0, "A")]
-    rows = [(contract, "V", Decimal(amount), agency, None, None, None, code) for contract, agency, amount, code in listed]
+    rows = [(award, "V", Decimal(amount), agency, None, None, None, code) for award, agency, amount, code in listed]
     landed = awards(spark, (None, "V", None, "100.004"), ("A", "V", None, "7.005"))
     expected = [("key0", "B", Decimal(100), "missing", 0), ("key1", "A", Decimal(7), "amount_differs", 1)]
     assert_rows(contracts.coverage_gaps(frame(spark, rows, "award_listings"), landed), expected)
@@ -189,7 +189,8 @@ def test_an_episode_ends_at_five_errors_or_at_a_period_without_data(spark):
         return datetime(2026, 5, 5, 10, minute, second)
 
     errors = [(at(0), 3), (at(4, 59), 3), (at(5), 9), (at(10), 5), (at(15), 6), (at(20), None), (at(25), 7)]
-    points = [(time, "f", "Errors", count) for time, count in errors] + [(at(20), "f", "errors", 9), (at(0), None, "Errors", 9)]
+    points = [(time, "f", "Errors", count) for time, count in errors]
+    points += [(at(20), "f", "errors", 9), (at(0), None, "Errors", 9)]
     expected = [
         ("f", at(0), at(10), 2, 15, 9, "OK"),
         ("f", at(15), at(20), 1, 6, 6, "INSUFFICIENT_DATA"),
