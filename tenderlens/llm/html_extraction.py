@@ -66,7 +66,7 @@ def extract_main_text(
         ]
 
     rows = documents(pages, id_column, html_column, url=url_column)
-    rows = rows.selectExpr("doc_id AS page_id", "url", "text AS html")
+    rows = rows.selectExpr("doc_id AS page_id", "url", "make_valid_utf8(text) AS html")
     return map_columns(rows, ["html"], "text string, n_blocks long, confidence double", compute)
 
 

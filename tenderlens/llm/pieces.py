@@ -114,7 +114,8 @@ def encode(
     """Per document: its ``ids``, ``n_pieces``, and ``lossless``, which says that decoding them gave the text back.
 
     Each candidate merge is skipped with the probability ``dropout``; take another ``seed`` for each epoch.
-    Null and empty texts have no ids, and rows with the same id and text get the same ones.
+    Null and empty texts have no ids, and rows with the same id and text get the same ones. Bytes that are
+    no UTF-8 count as U+FFFD.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("The dropout must lie between 0 and 1")
@@ -126,7 +127,7 @@ def encode(
         return [ids, ids.value_lengths().cast(pa.int64()), pa.array(lossless)]
 
     key = F.xxhash64(F.lit(seed), "doc_id", "text").alias("key")
-    rows = documents(docs, id_column, text_column).select("doc_id", "text", key)
+    rows = documents(docs, id_column, text_column).select("doc_id", F.make_valid_utf8("text").alias("text"), key)
     return map_columns(rows, ["text", "key"], "ids array<int>, n_pieces long, lossless boolean", compute)
 
 

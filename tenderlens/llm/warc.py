@@ -67,7 +67,9 @@ def write_archives(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     rows = documents(pages, id_column, html_column, url=url_column).select(
-        F.col("doc_id").cast("long"), F.col("url").cast("string"), F.col("text").cast("binary").alias("payload")
+        F.col("doc_id").cast("long"),
+        F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
+        F.col("text").cast("binary").alias("payload"),
     )
     rows = rows.withColumn("content_key", F.unhex(F.sha2("payload", 256)))
     repeated = materialize(

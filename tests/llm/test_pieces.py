@@ -60,6 +60,11 @@ def test_decoding_ids_that_no_text_gave(spark, model, library):
     assert_rows(decoded, [(1, ""), (2, "hi"), (3, "\ufffd" * 5)])
 
 
+def test_broken_bytes_are_encoded_as_the_replacement_character(spark, model):
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF') AS text")
+    assert_rows(pieces.decode(pieces.encode(docs, model), model), [(1, "a" + chr(0xFFFD))])
+
+
 def test_the_query_is_lossless_and_finer_than_the_usual_split(spark, tables, library):
     texts = {doc_id: text for doc_id, text, _ in stored_rows(tables)}
     found = queries.document_pieces(spark, tables).collect()
