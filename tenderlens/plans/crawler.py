@@ -131,7 +131,7 @@ class Crawler:
         known, partitions = self.findings.read(), self.present_partitions()
         changed = partitions.join(known, _STATE, "anti")
         days = partial(contains, days_of(changed)) if self.findings.is_written() else None
-        inferred = infer_columns(raw_folder.read_objects(self.spark, folder, days), "partition_path")
+        inferred = infer_columns(raw_folder.read_objects(self.spark, folder, days, empty_files=False), "partition_path")
         fresh = changed.join(inferred, "partition_path", "left").select(*known.columns)
         self.findings.replace(known.join(partitions, _STATE, "semi").unionByName(fresh))
 
@@ -181,5 +181,5 @@ def _register_records(spark: SparkSession, folder: str, database: str, name: str
             UNION ALL
             SELECT {levels}, value, NULL FROM {lines} WHERE {raw_folder.HOLDS_LINES}
         ) LATERAL VIEW explode(array({parsed})) AS record
-        WHERE record IS NOT NULL"""
+        WHERE record IS NOT NULL AND {_IS_PARTITION}"""
     )

@@ -1,8 +1,6 @@
-"""All raw records of a lake, from the raw folder and from its archive, without parsing any file twice."""
+"""All raw records of a lake, from the raw folder and from its archive, with each file parsed for scoring only once."""
 
 from datetime import date, timedelta
-from functools import partial
-from operator import contains
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,16 +81,20 @@ class RawHistory:
         return self._hot_records.read().union(self._archived_records.read())
 
     def _parse_changed_days(self, partitions: DataFrame) -> None:
+        def parsed(days: raw_folder.DayFilter) -> DataFrame:
+            # A day is shuffled this once, so that its many small files become few for all later runs.
+            records = raw_folder.read_records(self.spark, self.raw, days)
+            return records.select(*self._hot_records.schema.names).hint("rebalance", "landed_on")
+
         if self._parsed_partitions.is_written():
             known = self._parsed_partitions.read()
             dates = {_as_date(day) for day in days_of(partitions.exceptAll(known).union(known.exceptAll(partitions)))}
             if not dates:
                 return
             # Folders that spell no real date share the undated partition, so they are parsed together.
-            days = partial(contains, {day for day in days_of(partitions) if _as_date(day) in dates})
-            self._hot_records.replace_dates(raw_folder.read_records(self.spark, self.raw, days), list(dates))
+            self._hot_records.replace_dates(parsed(lambda day: _as_date(day) in dates), list(dates))
         else:
-            self._hot_records.replace(raw_folder.read_records(self.spark, self.raw))
+            self._hot_records.replace(parsed(None))
         self._parsed_partitions.replace(partitions)
 
 

@@ -63,20 +63,23 @@ def rescore(
 
 
 def affected_awards(stored: DataFrame, arrivals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The stored awards that share a key or a vendor with an arrival, or its agency and roughly its time.
+    """The stored awards that share a raw folder or a vendor with an arrival, or its agency and roughly its time.
 
-    The arrivals' side is hashed and broadcast while it is small, so the other awards are read but not shuffled.
+    These ties are hashed and broadcast, so the other awards are read but not shuffled. Arrivals with too
+    many for that, millions of vendors, touch most of the layer anyway, and all of it counts as affected.
     """
     span = f"floor(unix_date(award_date) / {rules.window_days + 1})"
 
     def ties(*shifts: int) -> list[str]:
         periods = (f"xxhash64(2, agency_name, {span} + {shift})" for shift in shifts)
-        return ["xxhash64(0, object_key)", "xxhash64(1, vendor_name)", *periods]
+        return ["xxhash64(0, substring_index(object_key, '/', 4))", "xxhash64(1, vendor_name)", *periods]
 
     wanted = materialize(arrivals.selectExpr(f"explode(array({', '.join(ties(-1, 0, 1))})) AS tie").distinct())
-    wanted, marked = F.broadcast(wanted) if 8 * wanted.count() <= _MOST_BROADCAST_BYTES else wanted, stored
+    if 8 * wanted.count() > _MOST_BROADCAST_BYTES:
+        return stored
+    marked = stored
     for number, tie in enumerate(ties(0)):
-        marked = marked.join(wanted.toDF(f"tie_{number}"), F.expr(f"{tie} = tie_{number}"), "left")
+        marked = marked.join(F.broadcast(wanted.toDF(f"tie_{number}")), F.expr(f"{tie} = tie_{number}"), "left")
     return marked.where("coalesce(tie_0, tie_1, tie_2) IS NOT NULL").select(*stored.columns)
 
 

@@ -6,6 +6,7 @@ JSON object, over however many lines; JSON lines if two or more of its lines are
 
 from collections.abc import Callable
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ FILE_BODIES = rf"""inline(if(
         entry -> entry.body RLIKE r'\S'),
     array(named_struct('body', value, 'line', int(NULL)))))"""
 
+# A task that reads part of a file knows no line numbers.
+_LINE_PLACE = "hex(xxhash64(value)) AS place"
 _DAY_FOLDERS = "year=[0-9][0-9][0-9][0-9]/month=[0-9][0-9]/day=[0-9][0-9]"
 
 # Picks landing days by their ISO text, so that the folders of other days are not even listed. None picks all.
@@ -64,18 +67,18 @@ def timed_files(spark: SparkSession, folder: str, before: date = date.max) -> Da
     return filled.unionByName(empty.drop("time"))
 
 
-def read_objects(spark: SparkSession, folder: str, days: DayFilter = None) -> DataFrame:
+def read_objects(spark: SparkSession, folder: str, days: DayFilter = None, empty_files: bool = True) -> DataFrame:
     """Each record, corrupt line or corrupt file as ``body``, with its file's key and time, and its ``place`` there."""
     folders = _shard_folders(spark, folder, days)
     lines = _scan(spark, folders, "text").where(HOLDS_LINES)
     whole = _scan(spark, folders, "text", wholetext=True).where(f"NOT {HOLDS_LINES}")
-    parts = (
-        _with_file_details(lines).where(r"value RLIKE r'\S'").selectExpr("*", "value AS body", "md5(value) AS place"),
+    parts = [
+        _with_file_details(lines).where(r"value RLIKE r'\S'").selectExpr("*", "value AS body", _LINE_PLACE),
         split_files(_with_file_details(whole)),
-        _listing(spark, folders)[1].selectExpr("*", "'' AS body", "string(NULL) AS place"),
-    )
-    first, second, third = (part.select("object_key", "modified_at", "body", "place") for part in parts)
-    return first.union(second).union(third)
+    ]
+    if empty_files:
+        parts.append(_listing(spark, folders)[1].selectExpr("*", "'' AS body", "string(NULL) AS place"))
+    return reduce(DataFrame.union, (part.select("object_key", "modified_at", "body", "place") for part in parts))
 
 
 def split_files(whole_files: DataFrame) -> DataFrame:

@@ -120,12 +120,14 @@ def test_a_file_of_another_writer_is_a_record_only_if_it_is_one_object(spark, tm
     for number, body in enumerate(good + bad):
         put_file(tmp_path / "raw", f"{shard_folder(5)}/{number}.json", body)
     put_file(tmp_path / "raw", f"{shard_folder(6)}/empty.json")
+    put_file(tmp_path / "raw", "year=2026/month=5/day=05/shard=s1/stray.json", payload())
 
     lake = Lake(spark, str(tmp_path), database)
     metrics = dict(lake.crawl_and_score("run").drop("unit").collect())
     assert (metrics["rows_read"], metrics["files_corrupt"]) == (2, 6)
     counts = records_per_partition(spark, f"`{database}`.`raw_awards`")
     assert_rows(counts.select("day", "record_count"), [("05", 2), ("06", 0)])
+    assert spark.table(f"{database}.raw_awards").count() == 2
 
 
 def test_a_very_wide_record_stops_no_run_and_its_fields_are_reported(spark, tmp_path, database):
