@@ -36,8 +36,12 @@ def documents(table: DataFrame, id_column: str, text_column: str, **others: str)
 def take_rows(table: DataFrame, decisions: DataFrame, copies: Column) -> DataFrame:
     """The rows of ``table``, unchanged, each as often as ``copies`` says in its row of ``decisions``."""
     plain = _named_by_position(table)
-    wanted = decisions.groupBy(ROW_KEY).agg(F.sum(copies.cast("long")).alias("copies")).where("copies > 0")
-    taken = plain.select("*", _row_key(plain)).dropDuplicates([ROW_KEY]).join(wanted, ROW_KEY)
+    # A join on the struct would cast it, and so shuffle the rows a second time.
+    halves = ["high", "low"]
+    wanted = decisions.select(f"{ROW_KEY}.*", copies.cast("long").alias("copies"))
+    wanted = wanted.groupBy(*halves).agg(F.sum("copies").alias("copies")).where("copies > 0")
+    keyed = plain.select("*", _row_key(plain)).select(*plain.columns, f"{ROW_KEY}.*")
+    taken = keyed.dropDuplicates(halves).join(wanted, halves)
     return repeat_rows(taken, "copies", "copy").select(*plain.columns).toDF(*table.columns)
 
 

@@ -3,6 +3,8 @@ from pyspark.sql import functions as F
 
 from tenderlens.llm.expressions import located_matches, running
 from tenderlens.llm.rows import documents, repeat_rows, take_rows
+from tenderlens.session import sql_settings
+from tenderlens.sources.scratch import materialize
 from tests.comparing import assert_rows
 
 
@@ -14,6 +16,14 @@ def test_decisions_find_their_rows_whatever_the_ids_and_types(spark):
     assert sorted(map(tuple, taken.collect()), key=repr) == [rows[0], *[rows[2]] * 4]
 
 
+def test_applying_decisions_shuffles_each_side_once(spark):
+    table = materialize(spark.range(100).selectExpr("id", "string(id) AS text"))
+    decisions = materialize(documents(table, "id", "text"))
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = take_rows(table, decisions, F.lit(1))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_a_missing_column_is_named(spark):
     with pytest.raises(ValueError, match="'text'"):
         documents(spark.range(1), "id", "text")
