@@ -63,7 +63,7 @@ class Ingest(StreamJob):
 
     def result(self) -> DataFrame:
         """The records of the raw layer."""
-        return raw_folder.read_records(self.spark, self.raw)
+        return raw_folder.as_records(raw_folder.read_objects(self.spark, self.raw, empty_files=False))
 
     def totals(self) -> dict[str, int]:
         """The deliveries that were accepted and rejected so far, by metric name."""
