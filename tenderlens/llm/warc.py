@@ -28,11 +28,14 @@ from tenderlens.operators.skew import join_totals
 from tenderlens.sources import files
 from tenderlens.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # The standard's name for a revisit of an identical payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 ENTRIES = (
-    "path string, start long, end long, damage string, record_type string, record_id string, url string, "
-    "captured_at string, refers_to string, payload_bytes long, payload_digest string, payload binary"
+    "path string, start long, end long, inflated struct<start: long, end: long>, damage string, "
+    "record_type string, record_id string, url string, captured_at string, refers_to string, "
+    "payload_bytes long, payload_digest string, payload binary"
 )
 _BATCH_BYTES = 4 << 20
 _ADDRESS_CHARACTERS = "%/:?#[]@!$&'()*+,;="
@@ -98,8 +101,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     A gap is a stretch of bytes that failed a check: of the gzip member, the version line, the header, the
     length or a digest. It names that check in ``damage``, which is null for records, and is also logged.
-    Entries cover each file without overlap, except that records of one gzip member share its bytes. For a
-    revisit, ``payload_bytes`` and ``payload_digest`` describe the full payload that it leaves out.
+    Entries cover each file without overlap, except that those of one gzip member share its bytes; ``inflated``
+    then has their range in its content. A cut-off or corrupt member of many records still gives those that
+    inflate and match their block digest. For a revisit, ``payload_bytes`` and ``payload_digest`` describe
+    the full payload that it leaves out.
     """
     schema = to_arrow_schema(StructType.fromDDL(ENTRIES))
 
@@ -124,7 +129,7 @@ def salvage_archives(spark: SparkSession, path: str, output: str) -> tuple[DataF
     part = F.when(F.isnull("damage"), "records").otherwise("quarantine")
     entries.withColumn("part", part).write.partitionBy("part").parquet(output)
     stored = spark.read.schema(f"{ENTRIES}, part string").parquet(output)
-    gaps = stored.where("part = 'quarantine'").select("path", "start", "end", "damage")
+    gaps = stored.where("part = 'quarantine'").select("path", "start", "end", "inflated", "damage")
     return stored.where("part = 'records'").drop("part", "damage"), gaps
 
 
@@ -168,12 +173,14 @@ def _write_file(path: str, records: Iterator[bytes], file_bytes: int) -> int:
 def _entries(path: str) -> Iterator[dict]:
     system, source = _locate(path)
     with io.BufferedReader(system.open_input_file(source), 1 << 20) as file:
-        for start, end, records, damage in salvage(file):
-            place = {"path": path, "start": start, "end": end}
-            if damage:
-                logging.getLogger(__name__).warning("Quarantined bytes %d to %d of %s: %s", start, end, path, damage)
+        for start, end, record, damage, inflated in salvage(file):
+            place = {"path": path, "start": start, "end": end, "inflated": inflated}
+            if record:
+                yield place | _describe(record)
+            elif damage:
+                where = f"the content of the member at byte {start} of {path}" if inflated else path
+                log.warning("Quarantined bytes %d to %d of %s: %s", *(inflated or (start, end)), where, damage)
                 yield place | {"damage": damage}
-            yield from (place | _describe(record) for record in records)
 
 
 def _describe(record: Record) -> dict:

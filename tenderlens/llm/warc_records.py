@@ -5,7 +5,9 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections import deque
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from typing import BinaryIO, NamedTuple
 
 _GZIP_START = b"\x1f\x8b\x08"
@@ -16,6 +18,10 @@ _BLANK_LINE = b"\r\n\r\n"
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _LONGEST_HEADER = 1 << 24
 _CHUNK = 1 << 14
+_PAGE = 1 << 23
+
+# Gives so many bytes from a position on, or fewer at the end.
+_Read = Callable[[int, int], bytes]
 
 
 class Record(NamedTuple):
@@ -27,18 +33,75 @@ class Record(NamedTuple):
 
 
 class Stretch(NamedTuple):
-    """Bytes ``start`` to ``end`` of a file: the ``records`` that they hold, or the ``damage`` found at their start."""
+    """Bytes ``start`` to ``end`` of a file: the ``record`` that they hold, or the ``damage`` found at their start.
+
+    The stretches of one gzip member share its bytes, and ``inflated`` gives each one's range in its content.
+    """
 
     start: int
     end: int
-    records: list[Record]
+    record: Record | None = None
     damage: str | None = None
+    inflated: tuple[int, int] | None = None
 
 
 class _Damaged(Exception):
     """A check failed; the argument says which."""
 
 
+class _Member:
+    """The content of a gzip member, as far as it inflates, with one page of it in memory at a time.
+
+    A first pass finds its ``length``, its ``end`` in the file and any ``damage``. It also keeps the inflater's
+    state, some 40 kB, at the start of each page, from which that page can be inflated again.
+    """
+
+    def __init__(self, read_file: _Read, start: int):
+        self._read_file, self._restarts = read_file, []
+        self.length, self.end, self.damage = 0, start, None
+        inflater = zlib.decompressobj(_GZIP_FORMAT)
+        while not (inflater.eof or self.damage):
+            self._restarts.append((inflater.copy(), self.end))
+            self._page, self.end, self.damage = self._inflate(inflater, self.end, _PAGE)
+            self.length += len(self._page)
+        self._page_number = len(self._restarts) - 1
+
+    def read(self, position: int, length: int) -> bytes:
+        """So many bytes of the content."""
+        parts, end = [], min(position + length, self.length)
+        while position < end:
+            number, offset = divmod(position, _PAGE)
+            if number != self._page_number:
+                self._page_number, self._page = number, self._inflate_again(number, _PAGE)[0]
+            parts.append(self._page[offset : offset + end - position])
+            position += _PAGE - offset
+        return b"".join(parts)
+
+    def file_position(self, length: int) -> int:
+        """How far the file must be read for the first ``length`` bytes of the content."""
+        number, offset = divmod(length - 1, _PAGE)
+        return self._inflate_again(number, offset + 1)[1]
+
+    def _inflate_again(self, number: int, length: int) -> tuple[bytearray, int, str | None]:
+        inflater, position = self._restarts[number]
+        return self._inflate(inflater.copy(), position, length)
+
+    def _inflate(self, inflater, position: int, length: int) -> tuple[bytearray, int, str | None]:
+        """Up to ``length`` further bytes, the position in the file behind them, and the damage that cut them short."""
+        content = bytearray()
+        while len(content) < length and not inflater.eof:
+            chunk = self._read_file(position, _CHUNK)
+            try:
+                inflated = inflater.decompress(chunk, length - len(content))
+            except zlib.error:
+                return content, position, "corrupt_member"
+            if not (chunk or inflated):
+                return content, position, "truncated_member"
+            content += inflated
+            position += len(chunk) - len(inflater.unused_data if inflater.eof else inflater.unconsumed_tail)
+        return content, position, None
+
+
 def sha1_label(content: bytes) -> str:
     """A digest as WARC fields give it."""
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
@@ -53,73 +116,81 @@ def format_record(fields: Mapping[str, str], block: bytes, compress: bool) -> by
 
 
 def salvage(file: BinaryIO) -> Iterator[Stretch]:
-    """Stretches that cover the whole file in order: a gzip member, a plain record, or a gap between sound ones.
+    """Stretches that cover the whole file in order: each a record, or a gap between sound ones.
 
     After a failed check the search for the next member or version line goes on one byte further, so a wrong
-    length cannot swallow the records behind it. Only one member or record is in memory at a time.
+    length cannot swallow the records behind it. A member that holds many records, as in an archive that was
+    compressed whole, is searched in the same way. Only one record is in memory at a time.
     """
-    size = file.seek(0, io.SEEK_END)
+
+    def read(position: int, length: int) -> bytes:
+        file.seek(position)
+        return file.read(length)
+
+    return _stretches(read, file.seek(0, io.SEEK_END), _read_member_or_record)
+
+
+def _stretches(read: _Read, size: int, read_at: Callable[[_Read, int, int], Iterator[Stretch]]) -> Iterator[Stretch]:
     position, gap = 0, None
-    while position < size:
+    while (start := position) < size:
         try:
-            read = _read_member if _read(file, position, 3) == _GZIP_START else _read_record
-            sound = read(file, position, size)
+            for stretch in read_at(read, start, size):
+                if gap:
+                    yield gap._replace(end=start)
+                yield stretch
+                position, gap = stretch.end, None
         except _Damaged as damage:
-            gap = gap or Stretch(position, size, [], str(damage))
-            position = _next_start(file, position + 1, size)
-            continue
-        if gap:
-            yield gap._replace(end=position)
-        yield sound
-        position, gap = sound.end, None
+            gap = gap or Stretch(position, size, damage=str(damage))
+            position = _next_start(read, max(position, start + 1), size)
     if gap:
         yield gap
 
 
-def _read(file: BinaryIO, position: int, length: int) -> bytes:
-    file.seek(position)
-    return file.read(length)
-
-
-def _next_start(file: BinaryIO, position: int, size: int) -> int:
+def _next_start(read: _Read, position: int, size: int) -> int:
     for start in range(position, size, _CHUNK):
-        if found := _ANY_START.search(_read(file, start, _CHUNK + len(b"WARC/0.18\r\n"))):
+        if found := _ANY_START.search(read(start, _CHUNK + len(b"WARC/0.18\r\n"))):
             return start + found.start()
     return size
 
 
-def _read_member(file: BinaryIO, start: int, size: int) -> Stretch:
-    inflater, content, position = zlib.decompressobj(_GZIP_FORMAT), io.BytesIO(), start
-    while not inflater.eof:
-        if position >= size:
-            raise _Damaged("truncated_member")
-        try:
-            content.write(inflater.decompress(_read(file, position, _CHUNK)))
-        except zlib.error:
-            raise _Damaged("corrupt_member") from None
-        position = min(position + _CHUNK, size)
-    records, offset, length = [], 0, content.tell()
-    while offset < length:
-        _, offset, found, _ = _read_record(content, offset, length)
-        records += found
-    return Stretch(start, position - len(inflater.unused_data), records)
-
-
-def _read_record(file: BinaryIO, start: int, size: int) -> Stretch:
-    head = _read(file, start, 1024)
+def _read_member_or_record(read: _Read, start: int, size: int) -> Iterator[Stretch]:
+    is_member = read(start, len(_GZIP_START)) == _GZIP_START
+    return _read_member(read, start) if is_member else _read_record(read, start, size)
+
+
+def _read_member(read: _Read, start: int) -> Iterator[Stretch]:
+    """A member's records and gaps. A damaged one ends with the last of several records that a digest vouches for."""
+    member = _Member(read, start)
+    length, end = member.length, member.end
+    read_record = partial(_read_record, needs_digest=bool(member.damage))
+    if member.damage:
+        last_ends = deque((part.end for part in _stretches(member.read, length, read_record) if part.record), maxlen=2)
+        if len(last_ends) < 2:
+            raise _Damaged(member.damage)
+        length, end = last_ends[-1], member.file_position(last_ends[-1])
+    for part in _stretches(member.read, length, read_record) if length else [Stretch(0, 0)]:
+        yield part._replace(start=start, end=end, inflated=(part.start, part.end))
+    if member.damage:
+        raise _Damaged(member.damage)
+
+
+def _read_record(read: _Read, start: int, size: int, needs_digest: bool = False) -> Iterator[Stretch]:
+    head = read(start, 1024)
     if not _VERSION_LINE.match(head):
         raise _Damaged("no_version_line")
     while _BLANK_LINE not in head:
         if start + len(head) >= size or len(head) >= _LONGEST_HEADER:
             raise _Damaged("unended_header")
-        head = _read(file, start, 4 * len(head))
+        head = read(start, 4 * len(head))
     header = head[: head.index(_BLANK_LINE)]
     fields = _parse_fields(header)
+    if needs_digest and "warc-block-digest" not in fields:
+        raise _Damaged("no_block_digest")
     block_start, length = start + len(header) + len(_BLANK_LINE), int(fields["content-length"])
     end = block_start + length + len(_BLANK_LINE)
-    if end > size or _read(file, block_start + length, len(_BLANK_LINE)) != _BLANK_LINE:
+    if end > size or read(block_start + length, len(_BLANK_LINE)) != _BLANK_LINE:
         raise _Damaged("wrong_length")
-    block = _read(file, block_start, length)
+    block = read(block_start, length)
     if not _digest_agrees(fields.get("warc-block-digest"), block):
         raise _Damaged("wrong_block_digest")
 
@@ -130,7 +201,7 @@ def _read_record(file: BinaryIO, start: int, size: int) -> Stretch:
     if not in_part and b"transfer-encoding:" not in http_head.lower():
         if not _digest_agrees(fields.get("warc-payload-digest"), payload):
             raise _Damaged("wrong_payload_digest")
-    return Stretch(start, end, [Record(fields, http_head, payload)])
+    yield Stretch(start, end, Record(fields, http_head, payload))
 
 
 def _parse_fields(header: bytes) -> dict[str, str]:

@@ -1,5 +1,6 @@
 import gzip
 import io
+import tracemalloc
 from base64 import b32encode
 from hashlib import sha1
 from itertools import accumulate
@@ -22,8 +23,9 @@ def record(number, compress):
 
 def salvaged(content):
     stretches = list(warc_records.salvage(io.BytesIO(content)))
-    assert [0, *(stretch.end for stretch in stretches)] == [*(stretch.start for stretch in stretches), len(content)]
-    payloads = [found.payload.decode() for stretch in stretches for found in stretch.records]
+    starts, ends = ([place[side] for place in dict.fromkeys(stretch[:2] for stretch in stretches)] for side in (0, 1))
+    assert [0, *ends] == [*starts, len(content)]
+    payloads = [stretch.record.payload.decode() for stretch in stretches if stretch.record]
     return payloads, [(stretch.start, stretch.end, stretch.damage) for stretch in stretches if stretch.damage]
 
 
@@ -47,6 +49,53 @@ def test_junk_with_false_starts_is_one_gap():
     assert salvaged(b"") == ([], [])
 
 
+@pytest.mark.parametrize("page", [7, 1000, 1 << 20])
+@pytest.mark.parametrize("level", [0, 6])
+def test_an_archive_compressed_whole_gives_its_records_up_to_a_cut(monkeypatch, page, level):
+    monkeypatch.setattr(warc_records, "_PAGE", page)
+    whole = gzip.compress(b"".join(record(number, False) for number in range(40)), level)
+    texts = [prose(number, 20) for number in range(40)]
+    assert salvaged(whole + gzip.compress(b"") + whole) == (texts * 2, [])
+    # The archive is cut off on purpose.
+    for cut in range(len(whole) // 4, len(whole), 997):
+        payloads, gaps = salvaged(whole[:cut])
+        assert payloads == texts[: len(payloads)] and len(payloads) >= 40 * cut // len(whole) - 2
+        assert [damage for *_, damage in gaps] == ["truncated_member"]
+        assert salvaged(whole[:cut] + record(99, True))[0][-1] == prose(99, 20)
+
+
+def test_a_member_that_fails_its_checksum_gives_only_records_with_a_digest(monkeypatch):
+    monkeypatch.setattr(warc_records, "_CHUNK", 4)
+    parts = [record(number, False) for number in range(3)]
+    parts[1] = parts[1].replace(b"WARC-Block-Digest", b"X-Former-Digest")
+    whole = gzip.compress(b"".join(parts))
+    assert salvaged(whole) == ([prose(number, 20) for number in range(3)], [])
+    # The checksum is overwritten on purpose.
+    payloads, gaps = salvaged(whole[:-4] + bytes(4))
+    assert payloads == [prose(0, 20), prose(2, 20)]
+    assert [damage for *_, damage in gaps] == ["no_block_digest", "corrupt_member"]
+
+
+def test_a_large_member_is_read_a_page_at_a_time(monkeypatch):
+    monkeypatch.setattr(warc_records, "_PAGE", 1 << 20)
+    fields = {"WARC-Type": "resource", "WARC-Record-ID": "1", "WARC-Date": "2026-01-01T00:00:00Z"}
+    archive = io.BytesIO(gzip.compress(warc_records.format_record(fields, bytes(100_000), False) * 500, 1))
+    tracemalloc.start()
+    found = sum(stretch.record is not None for stretch in warc_records.salvage(archive))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 500 and peak < 10_000_000
+
+
+def test_a_gap_inside_a_member_costs_no_other_record(spark, tmp_path):
+    first, second, third = (record(number, False) for number in range(3))
+    # The second record loses its end on purpose.
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(first + second[:-30] + third))
+    records, gaps = warc.salvage_archives(spark, str(tmp_path / "whole.warc.gz"), str(tmp_path / "out"))
+    assert_rows(records.select("record_id"), [("0",), ("2",)])
+    assert_rows(gaps.select("inflated.*", "damage"), [(len(first), len(first + second) - 30, "wrong_length")])
+
+
 @pytest.mark.parametrize("compress", [True, False])
 def test_odd_pages_make_the_round_trip(spark, tmp_path, compress):
     long_page, nested = prose(0, 200_000), record(5, False).decode()
@@ -75,7 +124,7 @@ def test_gaps_are_quarantined_beside_the_recovered_records(spark, tmp_path):
     (tmp_path / "cut.warc.gz").write_bytes(content[20:])
     records, gaps = warc.salvage_archives(spark, str(tmp_path / "cut.warc.gz"), str(tmp_path / "out"))
     assert records.count() == 2
-    assert_rows(gaps.drop("path"), [(0, records.agg(F.min("start")).first()[0], "no_version_line")])
+    assert_rows(gaps.drop("path"), [(0, records.agg(F.min("start")).first()[0], None, "no_version_line")])
 
 
 def test_the_query_matches_brute_force(spark, tables, tmp_path):
