@@ -162,6 +162,10 @@ class _Page:
 
         if self.style == "names" and self.chance(0.2):
             return self.several(lambda: f'<div class="comment">{self.blurb(most)}</div>')
+        if self.chance(0.25):
+            tag = self.random.choice(["article", "div"])
+            remarks = self.several(lambda: f"<{tag}>{author.format(self.words(1, 2))}{self.blurb(most)}</{tag}>")
+            return f"<section><h2>{self.random.choice(_PHRASES['comments'])}</h2>{remarks}</section>"
         title = self.some(0.7, lambda: f"<h3>{self.phrase('comments', 2)}</h3>")
         remarks = self.several(comment if self.style == "bare" or self.chance(0.6) else lambda: self.blurb(most))
         return self.part("comments", title + remarks + self.some(0.3, self.form))

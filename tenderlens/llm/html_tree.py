@@ -12,13 +12,13 @@ _BLOCKS = set(
 )
 _HEADINGS = {f"h{level}" for level in range(1, 7)}
 _BREAKS = {"br", "hr"}
-_CLICKABLE = {"a", "button", "label"}
+_CLICKABLE = {"a", "label"}
+_PARAGRAPHS = {"p", "li", "dt", "dd", "pre", *_HEADINGS}
+_WRAPPERS = {"ins", "small", "span"}
 _CONTROLS = {"button", "input", "select", "textarea"}
-# Elements whose content is not text of the page, each with the pattern that ends it.
-_OPAQUE = {
-    tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?", re.IGNORECASE)
-    for tag in "audio canvas iframe noscript object script select style svg template textarea title video".split()
-}
+# Elements whose content is not text of the page, and for each the pattern that ends it.
+_OPAQUE_TAGS = "audio button canvas iframe noscript object script select style svg template textarea title video"
+_OPAQUE = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in _OPAQUE_TAGS.split()}
 # Open elements that a start tag ends by implication. Every block also ends a paragraph.
 _IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}}
 _IMPLIED_ENDS |= dict.fromkeys(("td", "th"), {"td", "th"}) | dict.fromkeys((*_HEADINGS, "p"), _HEADINGS)
@@ -26,6 +26,8 @@ _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
     re.DOTALL,
 )
+# Python refuses to read thousands of digits. Without leading zeros, eight already lie beyond every code point.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # Its parent's position, its depth, its tag, its attributes (or text, for a leaf), and its clickable characters.
 Node = tuple[int, int, str, str, int]
@@ -35,59 +37,105 @@ def parse(html: str) -> tuple[list[Node], list[int]]:
     """The nodes of a page in order, the root first, and the positions of those that hold a form control.
 
     Text has its character references decoded and its white space collapsed. Block tags, ``<br>`` and ``<hr>``
-    end a block of text; other tags vanish. Missing end tags are implied, and stray ones close nothing.
+    end a block of text. Other tags vanish, unless they have attributes and enclose a whole block outside any
+    paragraph. Missing end tags are implied, and stray ones close nothing. A byte order mark is no text, and a
+    reference to a number beyond Unicode gives U+FFFD.
     """
-    nodes, with_controls = [(0, 0, "body", "", 0)], []
-    path, open_tags, unended = [0], Counter(), set()
-    parts, clickable_parts, in_link, position = [], [], False, 0
-
-    def end_text() -> None:
-        if text := " ".join("".join(parts).split()):
-            clickable = len(" ".join("".join(clickable_parts).split())) if clickable_parts else 0
-            nodes.append((path[-1], len(path), TEXT, text, clickable))
-        parts.clear()
-        clickable_parts.clear()
-
-    def close() -> str:
-        tag = nodes[path.pop()][2]
-        open_tags[tag] -= 1
-        return tag
-
+    html = _LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff"))
+    tree, unended, position = _Tree(), set(), 0
     while position < len(html):
         markup = _MARKUP.search(html, position)
         start, end = markup.span() if markup else (len(html), len(html))
         if start > position:
-            parts.append(unescape(html[position:start]))
-            if in_link:
-                clickable_parts.append(parts[-1])
+            tree.add_text(unescape(html[position:start]))
         position = end
         if not markup or not markup[2]:
             continue
-        closing, tag, attributes = markup[1], markup[2].lower(), markup[3]
-        if tag in _BREAKS:
-            end_text()
-        elif tag in _BLOCKS or "-" in tag:
-            if parts:
-                end_text()
-            if closing:
-                while open_tags[tag] and close() != tag:
-                    pass
-                continue
-            while (innermost := nodes[path[-1]][2]) == "p" or innermost in _IMPLIED_ENDS.get(tag, ()):
-                close()
-            nodes.append((path[-1], len(path), tag, attributes, 0))
-            path.append(len(nodes) - 1)
-            open_tags[tag] += 1
-        elif tag in _CLICKABLE:
-            in_link = not closing and (tag != "a" or "href" in attributes.lower())
-        elif tag in _OPAQUE and not closing and tag not in unended and not attributes.endswith("/"):
+        tag, attributes = markup[2].lower(), markup[3]
+        if markup[1]:
+            tree.end_tag(tag)
+            continue
+        tree.start_tag(tag, attributes)
+        if tag in _OPAQUE and tag not in unended and not attributes.endswith("/"):
             if found := _OPAQUE[tag].search(html, position):
-                position = found.end()
+                position = found.start()
             elif tag in ("script", "style"):
                 break
             else:
                 unended.add(tag)
-        if tag in _CONTROLS and not closing:
-            with_controls.append(path[-1])
-    end_text()
-    return nodes, with_controls
+    tree.end_text()
+    return tree.nodes, tree.with_controls
+
+
+class _Tree:
+    """The nodes of a page as far as it has been read."""
+
+    def __init__(self):
+        self.nodes: list[Node] = [(0, 0, "body", "", 0)]
+        self.with_controls: list[int] = []
+        self._path, self._open_tags = [0], Counter()
+        self._parts, self._clickable_parts = [], []
+        # The depth at which a link is open, or 0. It ends with the element around it at the latest.
+        self._link_depth = 0
+        # The tag and attributes of the inline element that holds all of the block's text so far.
+        self._wrapper, self._wrapper_ended = None, False
+
+    def add_text(self, text: str) -> None:
+        if text.isspace() and not self._parts:
+            return
+        self._parts.append(text)
+        if self._link_depth:
+            self._clickable_parts.append(text)
+        if self._wrapper_ended and not text.isspace():
+            self._wrapper = None
+
+    def start_tag(self, tag: str, attributes: str) -> None:
+        if tag in _BREAKS:
+            self.end_text()
+        elif tag in _BLOCKS or "-" in tag:
+            self.end_text()
+            while (innermost := self._innermost()) == "p" or innermost in _IMPLIED_ENDS.get(tag, ()):
+                self._close()
+            self._open(tag, attributes)
+        elif tag in _CLICKABLE:
+            self._link_depth = len(self._path) if tag != "a" or "href" in attributes.lower() else 0
+        elif tag in _CONTROLS:
+            self.with_controls.append(self._path[-1])
+        elif tag in _WRAPPERS and attributes and not (self._parts or self._wrapper):
+            self._wrapper, self._wrapper_ended = (tag, attributes), False
+
+    def end_tag(self, tag: str) -> None:
+        if tag in _BREAKS or tag in _BLOCKS or "-" in tag:
+            self.end_text()
+            while self._open_tags[tag] and self._close() != tag:
+                pass
+        elif tag in _CLICKABLE:
+            self._link_depth = 0
+        elif self._wrapper and tag == self._wrapper[0]:
+            self._wrapper, self._wrapper_ended = self._wrapper if self._parts else None, True
+
+    def end_text(self) -> None:
+        if text := " ".join("".join(self._parts).split()):
+            is_wrapped = self._wrapper and self._innermost() not in _PARAGRAPHS
+            if is_wrapped:
+                self._open(*self._wrapper)
+            clickable = len(" ".join("".join(self._clickable_parts).split()))
+            self.nodes.append((self._path[-1], len(self._path), TEXT, text, clickable))
+            if is_wrapped:
+                self._close()
+        self._parts, self._clickable_parts, self._wrapper = [], [], None
+
+    def _innermost(self) -> str:
+        return self.nodes[self._path[-1]][2]
+
+    def _open(self, tag: str, attributes: str) -> None:
+        self.nodes.append((self._path[-1], len(self._path), tag, attributes, 0))
+        self._path.append(len(self.nodes) - 1)
+        self._open_tags[tag] += 1
+
+    def _close(self) -> str:
+        tag = self.nodes[self._path.pop()][2]
+        self._open_tags[tag] -= 1
+        if len(self._path) < self._link_depth:
+            self._link_depth = 0
+        return tag

@@ -54,6 +54,8 @@ _HINT_PATTERNS = [re.compile(rf"\b({words})\b") for words in _HINTS.values()]
 _CONTENT_HINT = re.compile(r"\b(article\w*|\w{0,6}content|post|entry|story|main|text|body|prose|blog)\b")
 _NAMING = re.compile(r"""(?:^|[\s"'])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDING = re.compile(r"""\shidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
+# Class names that tell an element's state or topic, and not what it is.
+_MODIFIER = re.compile(r"(?<![\w-])((has|no|with|category|tag)-[\w-]+|\w++-(open|closed|enabled|disabled)\b)")
 _NAME_BREAK = re.compile(r"(?<=[a-z])(?=[A-Z])|[^A-Za-z]+")
 # Phrases of notices, adverts, footers and comments, looked for in short blocks.
 _CUE = re.compile(
@@ -61,6 +63,12 @@ _CUE = re.compile(
     "comments?\\b|reply|says:|wrote:|share (this|on)|follow us|read more|powered by"
 )
 _LONGEST_CUE_BLOCK = 200
+# Whole blocks that announce reader comments, adverts or further reading, in English, German, French and Spanish.
+_CAPTION = re.compile(
+    r"(\d+ |reader |leave a )?(comments?|repl(y|ies)|kommentare?|commentaires?|comentarios?|advertisement|sponsored|"
+    r"anzeige|werbung|publicité|publicidad|related (posts|articles|stories))[ :(\d)]*",
+    re.IGNORECASE,
+)
 
 
 def describe(pages: Sequence[str]) -> tuple[Forest, list[str | None]]:
@@ -127,6 +135,9 @@ def describe(pages: Sequence[str]) -> tuple[Forest, list[str | None]]:
     in_furniture = below(marked & ~has_headline & (articles == 0))
     linked_headings = np.digitize(subtree((kind == _KIND_OF["h2"]) & (links > 2)) / blocks.clip(1), [0.001, 0.25])
     beside_headline = parents == np.append(parents, -1)[headline]
+    is_caption = np.array([bool(text and _CAPTION.fullmatch(text)) for text in texts])
+    first_block = np.minimum.accumulate(np.where(is_text, position, position[-1])[::-1])[::-1]
+    captioned = is_caption[first_block] & (blocks > 0) & ~has_headline & (position != root)
 
     templates = [
         (kind,),
@@ -148,6 +159,7 @@ def describe(pages: Sequence[str]) -> tuple[Forest, list[str | None]]:
         (is_text, in_furniture),
         (controls, size, has_headline),
         (linked_headings, has_headline),
+        (captioned, below(captioned), blocks > 1),
     ]
     # A feature is a template's number with its values, five bits each, hashed to a row of the weights.
     codes = [number + sum(part << 5 * at for at, part in enumerate(parts, 1)) for number, parts in enumerate(templates)]
@@ -157,7 +169,7 @@ def describe(pages: Sequence[str]) -> tuple[Forest, list[str | None]]:
 
 def _hints(attributes: str) -> tuple[int, int]:
     """The number, from 1, of the first group of ``_HINTS`` that the attributes suggest, and if they suggest content."""
-    names = _NAME_BREAK.sub(" ", " ".join(_NAMING.findall(attributes))).lower()
+    names = _NAME_BREAK.sub(" ", _MODIFIER.sub("", " ".join(_NAMING.findall(attributes)))).lower()
     if _HIDING.search(attributes):
         names += " hidden"
     group = next((number for number, pattern in enumerate(_HINT_PATTERNS, 1) if pattern.search(names)), 0)

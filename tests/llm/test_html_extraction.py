@@ -32,6 +32,12 @@ HAND_MADE = {
     f"<form id=all><div class=menu>{LINKS}</div><div><h1>Title</h1>{A}<br><br>{B}</div><input></form>": ["Title", A, B],
     f"<article><h1>Title</h1><p>{A}</p><form><p>Join us</p><input></form>"
     f"<div hidden>{NOISE}</div></article>": ["Title", A],
+    f"<nav><ul><li><a href=/a>Home<li><a href=/b>World</ul></nav><article><h1>Title</h1><p>{A}": ["Title", A],
+    f"<article><h1>Title</h1><p>{A}</p><ins class=adsbygoogle>{NOISE}</ins><p><span class=top>Yes</span>, {B}</p>"
+    "<button>Print</button></article>": ["Title", A, f"Yes, {B}"],
+    f"<article><h1>Title</h1><p>{A}<section><h2>Kommentare (2)</h2><article><p>{NOISE}</article>"
+    f"<article><p>{C}</article></section></article>": ["Title", A],
+    f"<nav>{LINKS}</nav><div class='post tag-ads comments-open'><h1>Title</h1><p>Short.</div>": ["Title", "Short."],
     f"<p>{A}</p><p>{B}</p>": [A, B],
     "<html><body><p>Only this.</p></body></html>": ["Only this."],
     "plain text": ["plain text"],
@@ -69,12 +75,19 @@ def test_marginals_equal_the_sum_over_all_labellings():
         ("<title>t</title><script>'</p><p>x'</SCRIPT ><style>p{}</style>a<!-- <p>b -->c", ["ac"]),
         ("<div title='a > b'>1 < 2</span></div></div>3<br>4<div class=\"cut", ["1 < 2", "3", "4"]),
         ("<svg/>a<video>b<script>never ended<p>c", ["ab"]),
+        ("\ufeff<!DOCTYPE html><p>a", ["a"]),
+        pytest.param(f"&#{'9' * 5000};&#{'0' * 5000}65;&#{'0' * 5000};", ["\ufffdA\ufffd"], id="long references"),
     ],
 )
 def test_broken_markup_gives_its_blocks(page, blocks):
     assert [node[3] for node in html_tree.parse(page)[0] if node[2] == html_tree.TEXT] == blocks
 
 
+def test_an_inline_element_is_a_node_only_if_it_holds_a_whole_block():
+    page = "<div> <span id=a>x</span> </div><div><span id=b>x</span>y</div><div><span id=c></span>x<p><span id=d>x"
+    assert [node[3] for node in html_tree.parse(page)[0] if node[2] == "span"] == [" id=a"]
+
+
 def test_hand_made_layouts(spark, model):
     assert [text.splitlines() for text in extracted(spark, model, HAND_MADE)] == list(HAND_MADE.values())
 
