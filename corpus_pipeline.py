@@ -1,17 +1,20 @@
 """From raw documents to token ids: filter by quality, remove exact and near copies, mix the sources, encode.
 
-Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``, where TABLES holds ``documents.parquet``. Every
-stage takes the session, all that the stage before it kept, and that folder. All but the last return rows
-of ``documents`` unchanged, so nulls and further columns pass through, and an empty table stays empty.
+Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``, where TABLES holds ``documents.parquet``, and repeat
+that command to resume after a stop. Every stage takes the session, all that the stage before it kept, and the
+folder TABLES. All but the last return rows of ``documents`` unchanged, so nulls and further columns pass
+through, and an empty table stays empty.
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlens.llm import exact_dedup, mixing, pieces, quality, simhash
 from tenderlens.llm.queries import STANDARD_MIX, read_corpus
 from tenderlens.session import build_session
+from tenderlens.sources import files
 from tenderlens.sources.scratch import materialize, release
 
 
@@ -59,12 +62,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_into(spark: SparkSession, tables_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like :func:`run`, but keep each stage's result in a subfolder of ``output``, and return them all by name.
+
+    A subfolder gets the stage's name only when it is complete. Such stages are not run again, so a stopped
+    run resumes behind them; other documents need another ``output``.
+    """
+    docs, results = read_corpus(spark, tables_dir), {}
+    for name, stage in STAGES:
+        if not files.exists(spark, folder := f"{output}/{name}"):
+            draft = f"{output}/_drafts/{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, tables_dir).write.parquet(draft)
+            files.move(spark, draft, folder)
+        docs = results[name] = spark.read.parquet(folder)
+    return results
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("tables", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the token ids")
+    parser.add_argument("output", help="the folder for each stage's result; the last holds the token ids")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.output)
+    for name, result in run_into(build_session("corpus-pipeline"), arguments.tables, arguments.output).items():
+        print(f"{name}: {result.count()} rows")
 
 
 if __name__ == "__main__":
