@@ -33,6 +33,19 @@ def test_the_run_decodes_to_documents_of_the_corpus(spark, small_tables):
     assert max(Counter(row.text for row in decoded).values()) == 2
 
 
+def test_a_stopped_run_resumes_behind_its_finished_stages(spark, small_tables, tmp_path, monkeypatch):
+    def failing(spark, docs, tables_dir):
+        return docs.where("assert_true(doc_id IS NULL, 'stopped for the test') IS NULL")
+
+    first, *_, last = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, (last[0], failing)])
+    with pytest.raises(Exception, match="stopped for the test"):
+        corpus_pipeline.run_into(spark, small_tables, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first[0], failing), last])
+    kept, encoded = corpus_pipeline.run_into(spark, small_tables, str(tmp_path)).values()
+    assert encoded.where("lossless").count() == kept.count() > 0
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_an_empty_table_stays_empty(spark, stage):
     assert stage(spark, spark.createDataFrame([], SCHEMA), "unused").isEmpty()
