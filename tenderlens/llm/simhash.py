@@ -21,6 +21,7 @@ from tenderlens.sources.scratch import materialize
 BITS = 64
 # So many rows of a tile meet the other tile at once, which keeps their distances in the processor's cache.
 _ROWS_AT_ONCE = 32
+_COMPARISONS_PER_TASK = 1 << 34
 
 
 def find_near_copies(
@@ -112,6 +113,7 @@ def link_fingerprints(distinct: DataFrame, radius: int, tile_size: int = 4096, l
         visitors.join(tiles.select(*shelf, "tiles").distinct(), shelf)
         .withColumn("tile", F.explode(F.expr("sequence(if(ones = home.ones, home.tile, 0), tiles - 1)")))
         .join(tiles.drop("tiles"), [*shelf, "tile"])
+        .repartition(_task_count(tiles, radius), *shelf, "tile", "home")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,6 +126,12 @@ def link_fingerprints(distinct: DataFrame, radius: int, tile_size: int = 4096, l
     return tile_pairs.select("visitors", "members").mapInArrow(compare, "a long, b long")
 
 
+def _task_count(tiles: DataFrame, radius: int) -> int:
+    """Enough tasks for the comparisons. Spark would go by the tiles' bytes, and give minutes of work to one."""
+    comparisons = (radius + 1) * (tiles.selectExpr("sum(tiles * pow(size(members), 2))").first()[0] or 0)
+    return max(int(comparisons // _COMPARISONS_PER_TASK), 2 * tiles.sparkSession.sparkContext.defaultParallelism)
+
+
 def _lanes(count: int, radius: int, lane_size: int) -> Column:
     """The lanes that a fingerprint lies in; their number grows with ``count``, so the work per fingerprint does not.
 

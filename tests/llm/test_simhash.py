@@ -5,6 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tenderlens.llm import queries, simhash
 from tests.comparing import assert_rows
@@ -70,6 +71,12 @@ def test_no_link_is_lost_between_tiles_or_lanes(spark, radius, lane_size):
     assert clusters(values, links) == clusters(values, close_pairs(values, radius))
 
 
+def test_tiles_of_few_bytes_are_still_compared_in_many_tasks(spark):
+    links = simhash.link_fingerprints(spark.range(4096).toDF("fingerprint"), 3, tile_size=256)
+    per_task = [count for _, count in links.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) > spark.sparkContext.defaultParallelism
+
+
 def test_a_dense_cluster_gives_few_links(spark):
     links = simhash.link_fingerprints(spark.range(1024).toDF("fingerprint"), 3).collect()
     assert len(links) < 8 * 1024
