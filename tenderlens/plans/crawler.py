@@ -73,6 +73,10 @@ class Crawler:
     def crawl(self, folder: str, database: str, name: str = "raw_awards") -> str:
         """Make the records of the raw ``folder`` queryable, without its corrupt ones, and return their SQL name."""
         self.sync_partitions(raw_folder.list_files(self.spark, folder))
+        return self.register(folder, database, name)
+
+    def register(self, folder: str, database: str, name: str = "raw_awards") -> str:
+        """The rest of :meth:`crawl` after :meth:`sync_partitions`: infer the columns and declare the table."""
         self._update_findings(folder)
         self.sync_columns(self._found_columns())
         fields = self._ranked_fields().limit(self.extra_columns + 10).collect()

@@ -13,7 +13,8 @@ from tenderlens.plans.run_log import RunLog
 from tenderlens.plans.scoring_job import ScoringReport, layer, layer_tables, run_scoring
 from tenderlens.plans.warehouse import Warehouse
 from tenderlens.rules import DEFAULT_RULES, Rules
-from tenderlens.sources import catalog
+from tenderlens.session import meanwhile
+from tenderlens.sources import catalog, raw_folder
 from tenderlens.sources.deliveries import PUBLISHED_SCHEME, Subscription
 from tenderlens.streaming.ingest import Ingest
 
@@ -67,8 +68,9 @@ class Lake:
     def raw_records(self) -> DataFrame:
         """Catalog the raw folder, and return its records and the archive's, corrupt ones too."""
         self.history.finish_moves()
-        self.crawler.crawl(self.raw, self.database)
-        return self.history.records(self.crawler.present_partitions())
+        self.crawler.sync_partitions(raw_folder.list_files(self.spark, self.raw))
+        with meanwhile(self.spark, lambda: self.crawler.register(self.raw, self.database)):
+            return self.history.records(self.crawler.present_partitions())
 
     def feed_to_warehouse(
         self, pages: DataFrame, run_id: str, rules: Rules = DEFAULT_RULES, source: str = DEFAULT_SOURCE

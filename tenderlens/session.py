@@ -1,10 +1,12 @@
 """Spark settings for the library's jobs, and the size estimates by which they adapt to their input."""
 
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from weakref import WeakKeyDictionary
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Jobs run unattended, so they need no web page and no Python line noted behind every column. A stream
@@ -91,6 +93,18 @@ def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     )
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, work: Callable[[], object]) -> Iterator[None]:
+    """Run ``work`` while a ``with`` block runs, so that the Spark jobs of both share the executors.
+
+    Its jobs belong to the caller's job group. The block ends when both have, and fails if either does.
+    """
+    with ThreadPoolExecutor(1) as pool:
+        outcome = pool.submit(inheritable_thread_target(spark)(work))
+        yield
+        outcome.result()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate from the sizes of the input files. Nothing is read for it."""
     return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
