@@ -4,6 +4,10 @@ Patterns find the protected entities: addresses and numbers. Masking one is of l
 to it occurs almost only where that entity does. An entity e carries -log P(e) of information, and a term
 t reveals log P(e | t) - log P(e) of it, with both probabilities counted over all documents. The share
 that it reveals is its disclosure: 0 for a term that says nothing, 1 for one that never occurs without e.
+
+Every entity is scored, however rare. But by the counts alone, an entity of one text is given away by each
+word that happens to occur only in that text. So a disclosure is weighted by how surely the two belong
+together: fully if they stand side by side or meet in several texts, and else the less the further apart they are.
 """
 
 from collections.abc import Callable, Mapping
@@ -63,14 +67,17 @@ KINDS = (
 class Policy:
     """What to protect, and from which disclosure on a term is generalised or removed.
 
-    A term and an entity must meet in ``min_texts`` different texts; copies of one text are no evidence.
+    If a term and an entity meet in one text only, or in copies of it, the disclosure has full weight where they
+    touch and half of it at ``half_weight_gap`` code points apart. Each further text in which they meet makes up
+    for part of the distance, and from ``full_weight_texts`` different texts on it no longer matters.
     ``broader_terms`` maps lower-case terms to what replaces them. Others become [NAME], [NUMBER] or [TERM].
     """
 
     kinds: tuple[Kind, ...] = KINDS
     generalise_from: float = 0.8
     remove_from: float = 0.95
-    min_texts: int = 3
+    half_weight_gap: int = 80
+    full_weight_texts: int = 3
     broader_terms: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -109,21 +116,23 @@ def _span(rank: Column, match: Column) -> Column:
 
 def _revealing_spans(rows: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
     """Per distinct text with such terms: its ``copies``, and the ``terms`` that reveal one of its entities."""
-    texts = materialize(_texts_with_subjects(exposed, policy.min_texts))
-    meetings = texts.select("text_key", "copies", "subjects", F.explode(_distinct_terms("text")).alias("term"))
-    meetings = meetings.select("text_key", "copies", "term", F.inline("subjects"))
+    texts = materialize(_texts_with_subjects(exposed))
+    located = evaluate_once(texts, terms=located_matches(F.col("text"), TERM))
+    meetings = located.select("text_key", "copies", "terms", F.inline("subjects"))
+    gaps = _nearest_gaps(F.col("terms"), F.col("starts"), F.col("reaches"))
+    meetings = meetings.select("text_key", "copies", "subject", "with_entity", F.inline(gaps))
     frequencies = rows.select(F.explode(_distinct_terms("text")).alias("term")).groupBy("term").count()
 
     information = F.log(rows.count() / F.col("with_entity"))
     disclosure = 1 + F.try_divide(F.log(F.col("with_both") / F.col("count")), information)
+    weight = _weight(F.col("gap"), F.col("texts"), policy)
     reveals = F.col("disclosure") >= min(policy.generalise_from, policy.remove_from)
     # Very frequent pairs stay even if they are harmless, so that the join knows to spread them.
     pairs = (
         meetings.groupBy("subject", "with_entity", "term")
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"), F.min("gap").alias("gap"))
         .join(frequencies, "term")
-        .select("subject", "term", "texts", disclosure.alias("disclosure"))
+        .select("subject", "term", "texts", (weight * disclosure).alias("disclosure"))
         .where(reveals | (F.col("texts") > HOT_GROUP_ROWS))
     )
     in_texts = (
@@ -142,17 +151,50 @@ def _revealing_spans(rows: DataFrame, exposed: DataFrame, policy: Policy) -> Dat
     )
 
 
-def _texts_with_subjects(exposed: DataFrame, min_texts: int) -> DataFrame:
-    """The distinct texts with an entity that occurs in enough of them, each with its ``subjects``.
+def _weight(gap: Column, texts: Column, policy: Policy) -> Column:
+    """From 0 to 1: how surely a pair belongs together that meets in ``texts`` texts, at its nearest ``gap`` apart."""
+    closeness = 1 / (1 + (gap / policy.half_weight_gap) ** 2)
+    recurrence = (texts - 1) / (policy.full_weight_texts - 1)
+    return F.when(texts < policy.full_weight_texts, closeness + (1 - closeness) * recurrence).otherwise(1.0)
+
+
+def _nearest_gaps(terms: Column, starts: Column, reaches: Column) -> Column:
+    """Each distinct ``term`` of a text with its least ``gap`` to a mention, which a binary search finds."""
+    powers = F.sequence(F.log2(F.size(starts) + 1).cast("int"), F.lit(0))
+    steps = F.transform(powers, lambda power: F.pow(F.lit(2), power).cast("int"))
+
+    def with_gap(match: Column, steps: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(starts, passed + step - 1) < match.end, passed + step).otherwise(passed)
+
+        def gap(passed: Column) -> Column:
+            nearer = F.least(match.start - F.get(reaches, passed - 1), F.get(starts, passed) - match.end)
+            return F.greatest(nearer, F.lit(0))
+
+        return F.struct(F.lower(match.value).alias("term"), F.aggregate(steps, F.lit(0), advance, gap).alias("gap"))
+
+    def first_of_each(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, at: ~entry.term.eqNullSafe(F.get(ordered, at - 1).term))
+
+    gaps = let(steps, lambda bound: F.transform(terms, lambda match: with_gap(match, bound)))
+    return let(F.sort_array(gaps), first_of_each)
+
+
+def _texts_with_subjects(exposed: DataFrame) -> DataFrame:
+    """The distinct texts with an entity, each with its ``subjects``.
 
     Entities that occur in exactly the same texts have the same counts and form one subject. A list of
-    thousands of addresses is thus paired with its terms once, not once for each address.
+    thousands of addresses is thus paired with its terms once, not once for each address. A subject has the
+    ordered ``starts`` of its mentions in the text, and in ``reaches`` the furthest end up to each of them.
     """
     texts = exposed.groupBy("text_key").agg(
         F.count("*").alias("copies"), F.first("text").alias("text"), F.first("entities").alias("entities")
     )
-    identities = F.transform("entities", lambda entity: F.concat_ws(":", entity.rank, _identity(entity.value)))
-    mentions = materialize(texts.select("text_key", "copies", F.explode(F.array_distinct(identities)).alias("entity")))
+    mentions = materialize(
+        texts.select("text_key", "copies", F.inline("entities"))
+        .groupBy("text_key", "copies", F.concat_ws(":", "rank", _identity(F.col("value"))).alias("entity"))
+        .agg(F.collect_list(F.struct("start", "end")).alias("places"))
+    )
     entities = mentions.groupBy("entity").agg(
         F.count("*").alias("texts"),
         F.sum("copies").alias("with_entity"),
@@ -160,9 +202,11 @@ def _texts_with_subjects(exposed: DataFrame, min_texts: int) -> DataFrame:
     )
     subjects = (
         join_totals(mentions, entities, ["entity"], "texts")
-        .where(F.col("texts") >= min_texts)
+        .groupBy("text_key", "subject", "with_entity")
+        .agg(F.sort_array(F.flatten(F.collect_list("places"))).alias("places"))
+        .withColumns({"starts": F.col("places.start"), "reaches": running(F.col("places.end"), F.greatest)})
         .groupBy("text_key")
-        .agg(F.collect_set(F.struct("subject", "with_entity")).alias("subjects"))
+        .agg(F.collect_list(F.struct("subject", "with_entity", "starts", "reaches")).alias("subjects"))
     )
     return texts.drop("entities").join(subjects, "text_key")
 

@@ -61,11 +61,29 @@ def test_revealing_terms_are_removed_or_generalised(spark):
         ("generalised", 24, 32),
         ("removed", 2, 8),
     ]
-    assert found[50].text == "Copied thrice [IP]"
+    assert found[50].text == "  [IP]"
     assert found[60].text == "+1 [IP] [EMAIL]"
     assert all((found[i].text, found[i].spans) == (text, []) for i, text in rows if not entities(text))
 
 
+def test_rare_entities_lose_the_names_beside_them_but_not_distant_rare_words(spark):
+    filler = " the common" * 30
+    expected = {
+        "Quillon the q1@mail.example": (1, " the [EMAIL]"),
+        "the Marwick +49 30 5550100": (1, "the  [PHONE]"),
+        "+49 (30) 5550100 the Marwick": (1, "[PHONE] the "),
+        f"Ondrel 10.0.0.2{filler} gazebo": (1000, f" [IP]{filler} gazebo"),
+        f"zither{filler} Brannock the common the common 10.0.0.3": (1, f"zither{filler} [NAME]{filler[:22]} [IP]"),
+        f"Yarrow{filler} yarrow@post.example": (1, f"{filler} [EMAIL]"),
+        f"10.0.1.1{filler} 10.0.1.2 Sedley{filler} 10.0.1.3": (1, f"[IP]{filler} [IP] {filler} [IP]"),
+        **{f"Tolvane{filler * times} 10.0.0.4": (1, f"{filler * times} [IP]") for times in (1, 2, 3)},
+        "the common": (3000, "the common"),
+    }
+    texts = [text for text, (copies, _) in expected.items() for _ in range(copies)]
+    result = personal_data.sanitise(table(spark, list(enumerate(texts)))).select("doc_id", "text")
+    assert_rows(result, [(at, expected[text][1]) for at, text in enumerate(texts)])
+
+
 def test_very_long_texts_take_neither_the_stack_nor_quadratic_time(spark):
     directory = " ".join(f"user{number}@mail.example" for number in range(20_000))
     rows = [(1, "a" * 500_000 + " @ " + "1" * 500_000 + " 1.1"), (2, "x@" + "a." * 100_000 + "a")]
