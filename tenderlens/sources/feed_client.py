@@ -32,6 +32,8 @@ class FeedClient:
     At most ``connections`` requests are open at a time. A timeout, a 429 or a server error is tried
     ``attempts`` times, with a pause that starts at ``backoff_seconds`` and doubles. Responses are
     saved after every ``pages_per_step`` pages of a pull, so a stop loses no more work than that.
+
+    ``prepare`` may add columns for the fetcher to the page requests, which are a pull's columns and ``page_no``.
     """
 
     def __init__(
@@ -43,6 +45,7 @@ class FeedClient:
         attempts: int = 3,
         backoff_seconds: float = 2.0,
         pages_per_step: int = 1000,
+        prepare: Callable[[DataFrame], DataFrame] = lambda requests: requests,
     ):
         self.responses = Dataset(spark, folder, f"{INPUT_TABLES['feed_pages']}, outcome string, total_pages int")
         self.fetcher = fetcher
@@ -50,6 +53,7 @@ class FeedClient:
         self.attempts = attempts
         self.backoff_seconds = backoff_seconds
         self.pages_per_step = pages_per_step
+        self.prepare = prepare
 
     def pull(
         self, pulls: DataFrame, type_codes: tuple[str, ...] = CONTRACT_TYPE_CODES, page_size: int = 100
@@ -103,6 +107,7 @@ class FeedClient:
             stretches.withColumn("page_no", F.expr("explode(sequence(_first_page, _last_page))"))
             .drop("_first_page", "_last_page")
             .join(self.responses.read().where(_ANSWERED), _PAGE, "anti")
+            .transform(self.prepare)
         )
         requests = wanted.repartition(self.connections, F.xxhash64(*_PAGE)).sortWithinPartitions(*_PAGE)
         fetched = requests.mapInArrow(self._fetch_function(), _RESPONSE)
