@@ -48,18 +48,14 @@ class RawHistory:
         archived = materialize(archived.selectExpr("address", "regexp_replace(address, '/[^/]+$', '') AS folder"))
         shelf = f"{superseded_root(files.qualified(self.spark, self.raw))}/archived-{commits[-1].name}"
 
-        def move(address: str, levels: int) -> None:
-            path = files.path_of(address)
-            files.move(self.spark, path, "/".join([shelf, *path.split("/")[-levels:]]))
-
         mixed = []
         for folder, count in archived.groupBy("folder").count().toLocalIterator():
-            if files.count_entries(self.spark, files.path_of(folder)) == count:
-                move(folder, 4)
+            if files.count_entries(self.spark, path := files.path_of(folder)) == count:
+                files.move(self.spark, path, "/".join([shelf, *path.split("/")[-4:]]))
             else:
                 mixed.append(folder)
-        for address, _ in archived.where(F.col("folder").isin(mixed)).toLocalIterator():
-            move(address, 5)
+        if mixed:
+            files.move_files(archived.where(F.col("folder").isin(mixed)), shelf, levels=5)
         files.create_text(self.spark, done)
 
     def inventory(self) -> DataFrame:

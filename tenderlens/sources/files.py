@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
+import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -7,8 +8,11 @@ from datetime import datetime, timedelta
 from functools import lru_cache
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+
+_MOUNTED = "file:"
 
 
 @lru_cache(maxsize=16)
@@ -55,6 +59,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def _is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether Python tasks reach the path. Other stores need Hadoop's client, which only the main process can call."""
+    return qualified(spark, path).startswith(_MOUNTED)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, hadoop_path = _locate(spark, path)
@@ -100,6 +109,24 @@ def modified_at(spark: SparkSession, path: str) -> datetime:
     return datetime(1970, 1, 1) + timedelta(milliseconds=file_system.getFileStatus(hadoop_path).getModificationTime())
 
 
+def modification_times(listed: DataFrame, folder: str) -> DataFrame:
+    """Each ``address`` of files in ``folder`` with its :func:`modified_at`. Tasks look them up if it is mounted."""
+    spark, addresses = listed.sparkSession, listed.select("address")
+    if not _is_mounted(spark, folder):
+        times = [(address, str(modified_at(spark, path_of(address)))) for (address,) in addresses.toLocalIterator()]
+        timed = spark.createDataFrame(times, "address string, time string")
+        return timed.selectExpr("address", "cast(time AS timestamp_ntz) AS modified_at")
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = (unquote(address).removeprefix(_MOUNTED) for address in batch["address"].to_pylist())
+            # Whole milliseconds, as Hadoop tells them.
+            micros = [os.stat(path).st_mtime_ns // 1_000_000 * 1000 for path in paths]
+            yield batch.append_column("modified_at", pa.array(micros, pa.timestamp("us")))
+
+    return addresses.mapInArrow(look_up, "address string, modified_at timestamp_ntz")
+
+
 def is_smaller_than(spark: SparkSession, path: str, limit_bytes: int, limit_files: int = 64) -> bool:
     """Whether a file or folder is small. The listing stops as soon as either limit is reached."""
     file_system, hadoop_path = _locate(spark, path)
@@ -168,6 +195,43 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not move {path} to {new_path}")
 
 
+def move_files(listed: DataFrame, new_folder: str, levels: int) -> None:
+    """Move the file at each ``address`` into a folder, under the last ``levels`` parts of its path.
+
+    Tasks do so if the folder is mounted. Files that have moved already are passed over, and nothing is replaced.
+    """
+    spark, addresses = listed.sparkSession, listed.select("address")
+    root = qualified(spark, new_folder).removeprefix(_MOUNTED)
+
+    def new_path_of(path: str) -> str:
+        return "/".join([root, *path.split("/")[-levels:]])
+
+    def rename(path: str) -> None:
+        new_path = new_path_of(path)
+        if os.path.lexists(new_path) and os.path.lexists(path):
+            raise FileExistsError(new_path)
+        os.makedirs(os.path.dirname(new_path), exist_ok=True)
+        try:
+            os.rename(path, new_path)
+        except FileNotFoundError:
+            if not os.path.lexists(new_path):
+                raise
+
+    def rename_all(rows: Iterator[Row]) -> None:
+        for (address,) in rows:
+            rename(path := unquote(address).removeprefix(_MOUNTED))
+            # Hadoop would hold a checksum that stays behind against the next file of this name.
+            if os.path.exists(checksum := "{}/.{}.crc".format(*os.path.split(path))):
+                rename(checksum)
+
+    if _is_mounted(spark, new_folder):
+        addresses.repartition(spark.sparkContext.defaultParallelism, "address").foreachPartition(rename_all)
+        return
+    for (address,) in addresses.toLocalIterator():
+        if exists(spark, path := path_of(address)) or not exists(spark, new_path_of(path)):
+            move(spark, path, new_path_of(path))
+
+
 def move_contents(spark: SparkSession, folder: str, new_folder: str) -> None:
     """Move all that is not hidden in a folder into another, joining subfolders of the same name."""
     for name in names_descending(spark, f"{escape_glob(folder)}/[!_.]*"):

@@ -60,11 +60,8 @@ def timed_files(spark: SparkSession, folder: str, before: date = date.max) -> Da
     """:func:`list_files` for those last written before a UTC day. The times of empty files are looked up one by one."""
     is_old = f"_metadata.file_modification_time < TIMESTAMP '{before} 00:00:00Z'"
     filled, empty = _listing(spark, _shard_folders(spark, folder, None), is_old)
-    addresses = empty.select("address").toLocalIterator()
-    times = [(address, str(files.modified_at(spark, files.path_of(address)))) for (address,) in addresses]
-    timed = spark.createDataFrame([row for row in times if row[1] < str(before)], "address string, time string")
-    empty = empty.join(timed, "address").withColumn("modified_at", F.col("time").cast("timestamp_ntz"))
-    return filled.unionByName(empty.drop("time"))
+    timed = files.modification_times(empty, folder).where(f"modified_at < TIMESTAMP_NTZ '{before} 00:00:00'")
+    return filled.unionByName(timed.withColumns({"object_key": _object_key(), "content": F.lit(b"")}))
 
 
 def read_objects(spark: SparkSession, folder: str, days: DayFilter = None, empty_files: bool = True) -> DataFrame:

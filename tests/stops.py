@@ -25,15 +25,24 @@ def stop_before_commit(output):
 @contextmanager
 def stop_before_move(folder, after=0):
     """Expect the ``with`` block to fail as it is about to move something into ``folder``, ``after`` so many moves."""
-    move, moved = files.move, []
+    move, move_files, moved = files.move, files.move_files, []
 
-    def move_until_stopped(spark, path, new_path):
+    def stop_if_due(new_path):
         if f"/{folder}/" in new_path:
             if len(moved) == after:
                 raise OSError("stopped for the test")
-            moved.append(path)
+            moved.append(new_path)
+
+    def move_until_stopped(spark, path, new_path):
+        stop_if_due(new_path)
         move(spark, path, new_path)
 
+    def move_files_until_stopped(listed, new_folder, levels):
+        for row in listed.collect():
+            stop_if_due(f"{new_folder}/")
+            move_files(listed.where(listed.address == row.address), new_folder, levels)
+
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
         patch.setattr(files, "move", move_until_stopped)
+        patch.setattr(files, "move_files", move_files_until_stopped)
         yield

@@ -10,8 +10,9 @@ from tenderlens.operators.raw_objects import infer_columns
 from tenderlens.plans.archiving import archive_raw
 from tenderlens.plans.crawler import Crawler, records_per_partition
 from tenderlens.plans.lake import Lake
+from tenderlens.plans.raw_history import RawHistory
 from tenderlens.plans.routing import route_raw_objects
-from tenderlens.sources import landing, raw_folder
+from tenderlens.sources import files, landing, raw_folder
 from tenderlens.sources.tables import read_input
 from tests.comparing import assert_rows, assert_same
 from tests.samples import frame, payload, raw_award
@@ -185,6 +186,45 @@ def test_a_tiered_run_stopped_in_mid_move_loses_and_doubles_nothing(spark, tmp_p
     assert sorted(str(path.relative_to(raw)) for path in raw.rglob("*.json")) == ["uploads/stray.json", *young]
 
 
+def test_single_files_are_timed_and_moved_by_tasks(spark, tmp_path, monkeypatch):
+    raw, handled = tmp_path / "raw", []
+    old = {f"{shard_folder(5)}/a.json": payload(), f"{shard_folder(5)}/no body+.json": ""}
+    for key, body in old.items():
+        put_file(raw, key, body)
+        os.utime(raw / key, (WRITTEN.replace(tzinfo=UTC).timestamp() + 0.1234,) * 2)
+    put_file(raw, f"{shard_folder(5)}/young.json", "")
+
+    def watched(step):
+        return lambda spark, path, *rest: handled.append(path) or step(spark, path, *rest)
+
+    for name in ("move", "modified_at"):
+        monkeypatch.setattr(files, name, watched(getattr(files, name)))
+    history = RawHistory(spark, str(raw), str(tmp_path))
+    history.archive_files(date(2026, 5, 16), age_days=10)
+
+    archived = history.archive.read().select("object_key", "modified_at")
+    assert_rows(archived, [(key, WRITTEN.replace(microsecond=123_000)) for key in old])
+    assert [path.name for path in raw.rglob("*.json")] == ["young.json"]
+    assert not [path for path in handled if path.endswith(".json")]
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_moving_files_can_be_repeated_and_replaces_nothing(spark, tmp_path, monkeypatch, mounted):
+    monkeypatch.setattr(files, "_is_mounted", lambda spark, path: mounted)
+    put_file(tmp_path, "raw/a.json", "first")
+    os.utime(tmp_path / "raw/a.json", (WRITTEN.replace(tzinfo=UTC).timestamp(),) * 2)
+    listed = spark.sql("SELECT ? AS address", [f"file:{tmp_path}/raw/a.json"])
+    assert_rows(files.modification_times(listed, str(tmp_path)).select("modified_at"), [(WRITTEN,)])
+    for _ in range(2):
+        files.move_files(listed, str(tmp_path / "shelf"), levels=2)
+    assert not (tmp_path / "raw/a.json").exists()
+
+    put_file(tmp_path, "raw/a.json", "second")
+    with pytest.raises(Exception, match="shelf/raw/a.json"):
+        files.move_files(listed, str(tmp_path / "shelf"), levels=2)
+    assert [(tmp_path / path).read_text() for path in ("shelf/raw/a.json", "raw/a.json")] == ["first", "second"]
+
+
 def test_a_later_crawl_parses_only_changed_days_but_types_fit_all(spark, tmp_path, database):
     raw = tmp_path / "raw"
     put_file(raw, f"{shard_folder(5)}/a.json", payload(rating=1, offers=None))
