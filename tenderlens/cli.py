@@ -182,7 +182,7 @@ def backfill(spark: SparkSession, args: Namespace) -> Outcome:
 def pack(spark: SparkSession, args: Namespace) -> Outcome:
     """Turn an export of one-record objects into a new raw folder with few, large files."""
     landing.pack(read_input(spark, args.objects, "raw_objects"), args.raw)
-    return {"files_written": raw_folder.list_files(spark, args.raw).count()}
+    return {"files_written": raw_folder.list_files(spark, args.raw, content=False).count()}
 
 
 @command("--raw", "--catalog", "--database", "--output")

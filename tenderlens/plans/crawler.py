@@ -72,7 +72,7 @@ class Crawler:
 
     def crawl(self, folder: str, database: str, name: str = "raw_awards") -> str:
         """Make the records of the raw ``folder`` queryable, without its corrupt ones, and return their SQL name."""
-        self.sync_partitions(raw_folder.list_files(self.spark, folder))
+        self.sync_partitions(raw_folder.list_files(self.spark, folder, content=False))
         return self.register(folder, database, name)
 
     def register(self, folder: str, database: str, name: str = "raw_awards") -> str:

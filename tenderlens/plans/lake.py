@@ -68,7 +68,7 @@ class Lake:
     def raw_records(self) -> DataFrame:
         """Catalog the raw folder, and return its records and the archive's, corrupt ones too."""
         self.history.finish_moves()
-        self.crawler.sync_partitions(raw_folder.list_files(self.spark, self.raw))
+        self.crawler.sync_partitions(raw_folder.list_files(self.spark, self.raw, content=False))
         with meanwhile(self.spark, lambda: self.crawler.register(self.raw, self.database)):
             return self.history.records(self.crawler.present_partitions())
 

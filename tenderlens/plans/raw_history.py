@@ -44,7 +44,9 @@ class RawHistory:
             return
         if files.exists(self.spark, done := f"{self.archive.folder(commits[-1])}/_moved"):
             return
-        archived = raw_folder.timed_files(self.spark, self.raw).join(self.archive.read(), _FILE, "semi")
+        # Keys compress so well that Spark would take millions of them for small enough to broadcast.
+        held = self.archive.read().hint("merge")
+        archived = raw_folder.timed_files(self.spark, self.raw, content=False).join(held, _FILE, "semi")
         archived = materialize(archived.selectExpr("address", "regexp_replace(address, '/[^/]+$', '') AS folder"))
         shelf = f"{superseded_root(files.qualified(self.spark, self.raw))}/archived-{commits[-1].name}"
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, Row, SparkSession
 
-_MOUNTED = "file:"
+MOUNTED = "file:"
 
 
 @lru_cache(maxsize=16)
@@ -61,7 +61,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def _is_mounted(spark: SparkSession, path: str) -> bool:
     """Whether Python tasks reach the path. Other stores need Hadoop's client, which only the main process can call."""
-    return qualified(spark, path).startswith(_MOUNTED)
+    return qualified(spark, path).startswith(MOUNTED)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -92,7 +92,10 @@ def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
 
 
 def count_entries(spark: SparkSession, folder: str) -> int:
-    """How many files and folders lie right in a folder."""
+    """How many files and folders lie right in a folder, Hadoop's checksums aside."""
+    if _is_mounted(spark, folder):
+        with os.scandir(qualified(spark, folder).removeprefix(MOUNTED)) as entries:
+            return sum(not (entry.name.startswith(".") and entry.name.endswith(".crc")) for entry in entries)
     file_system, hadoop_path = _locate(spark, folder)
     return len(file_system.listStatus(hadoop_path))
 
@@ -119,7 +122,7 @@ def modification_times(listed: DataFrame, folder: str) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = (unquote(address).removeprefix(_MOUNTED) for address in batch["address"].to_pylist())
+            paths = (unquote(address).removeprefix(MOUNTED) for address in batch["address"].to_pylist())
             # Whole milliseconds, as Hadoop tells them.
             micros = [os.stat(path).st_mtime_ns // 1_000_000 * 1000 for path in paths]
             yield batch.append_column("modified_at", pa.array(micros, pa.timestamp("us")))
@@ -201,7 +204,7 @@ def move_files(listed: DataFrame, new_folder: str, levels: int) -> None:
     Tasks do so if the folder is mounted. Files that have moved already are passed over, and nothing is replaced.
     """
     spark, addresses = listed.sparkSession, listed.select("address")
-    root = qualified(spark, new_folder).removeprefix(_MOUNTED)
+    root = qualified(spark, new_folder).removeprefix(MOUNTED)
 
     def new_path_of(path: str) -> str:
         return "/".join([root, *path.split("/")[-levels:]])
@@ -219,7 +222,7 @@ def move_files(listed: DataFrame, new_folder: str, levels: int) -> None:
 
     def rename_all(rows: Iterator[Row]) -> None:
         for (address,) in rows:
-            rename(path := unquote(address).removeprefix(_MOUNTED))
+            rename(path := unquote(address).removeprefix(MOUNTED))
             # Hadoop would hold a checksum that stays behind against the next file of this name.
             if os.path.exists(checksum := "{}/.{}.crc".format(*os.path.split(path))):
                 rename(checksum)

@@ -16,15 +16,20 @@ from tenderlens.functions.times import utc_clock
 from tenderlens.operators.raw_objects import ORIGIN, parse_records
 from tenderlens.schemas import AWARD_FIELDS, RAW_FIELDS, RAW_PARTITIONS, text_fields
 from tenderlens.session import many_folders
-from tenderlens.sources import files
+from tenderlens.sources import crowded_folders, files
 from tenderlens.sources.scratch import materialize
 
 PARSED_RECORD = f"object_key string, landed_on date, is_corrupt boolean, {text_fields(AWARD_FIELDS)}"
 # Starts a packed line that was no JSON object, so that no lenient reader takes it for a record.
 CORRUPT_MARK = "#corrupt "
 
-# No single record is this large, so such a file is read line by line, and by several tasks.
-HOLDS_LINES = f"(_metadata.file_name RLIKE '^(landed|packed)_.*[0-9a-f]{{32}}' OR _metadata.file_size > {16 << 20})"
+_OWN_NAME = "^(landed|packed)_.*[0-9a-f]{32}"
+# No single record is larger, so such a file is read line by line, and by several tasks.
+_MOST_RECORD_BYTES = 16 << 20
+HOLDS_LINES = f"(_metadata.file_name RLIKE '{_OWN_NAME}' OR _metadata.file_size > {_MOST_RECORD_BYTES})"
+# The listed files that Spark's text reader must split into lines or decompress.
+_NEEDS_SCAN = f"""(substring_index(address, '/', -1) RLIKE '{_OWN_NAME}' OR size > {_MOST_RECORD_BYTES}
+    OR lower(substring_index(address, '.', -1)) IN ('bz2', 'deflate', 'gz', 'gzip', 'lz4', 'snappy', 'zst', 'zstd'))"""
 # Takes the ``value`` of a whole file apart. A body that is the whole file has no ``line`` number.
 FILE_BODIES = rf"""inline(if(
     regexp_count(value, r'(?md)^\{{.*\}}[ \t\r]*$') > 1 AND {object_sql("value", "any string")} IS NULL,
@@ -47,34 +52,40 @@ def days_between(first: date | None, end: date | None) -> DayFilter:
     return lambda day: (not first or day >= str(first)) and (not end or day < str(end))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, content: bool = True) -> DataFrame:
     """Each file's path below the folder as ``object_key``, its ``address``, ``modified_at`` and ``content``.
 
-    No file is opened unless its content is selected. Spark tells no time for an empty file.
+    Without ``content`` no file is opened. An empty file has no time, since Spark's scans tell none.
     """
-    filled, empty = _listing(spark, _shard_folders(spark, folder, None))
-    return filled.unionByName(empty)
+    folders = _shard_folders(spark, folder, None)
+    if (listed := _crowded_listing(spark, folders)) is not None:
+        listed = listed.selectExpr("object_key", "address", "if(size > 0, modified_at, NULL) AS modified_at")
+        return crowded_folders.with_content(listed) if content else listed
+    listed = DataFrame.unionByName(*_listing(spark, folders))
+    return listed if content else listed.drop("content")
 
 
-def timed_files(spark: SparkSession, folder: str, before: date = date.max) -> DataFrame:
+def timed_files(spark: SparkSession, folder: str, before: date = date.max, content: bool = True) -> DataFrame:
     """:func:`list_files` for those last written before a UTC day. The times of empty files are looked up one by one."""
-    is_old = f"_metadata.file_modification_time < TIMESTAMP '{before} 00:00:00Z'"
-    filled, empty = _listing(spark, _shard_folders(spark, folder, None), is_old)
-    timed = files.modification_times(empty, folder).where(f"modified_at < TIMESTAMP_NTZ '{before} 00:00:00'")
-    return filled.unionByName(timed.withColumns({"object_key": _object_key(), "content": F.lit(b"")}))
+    folders, is_old = _shard_folders(spark, folder, None), f"modified_at < TIMESTAMP_NTZ '{before} 00:00:00'"
+    if (listed := _crowded_listing(spark, folders)) is not None:
+        listed = listed.where(is_old).drop("size")
+        return crowded_folders.with_content(listed) if content else listed
+    filled, empty = _listing(spark, folders, f"_metadata.file_modification_time < TIMESTAMP '{before} 00:00:00Z'")
+    timed = files.modification_times(empty, folder).where(is_old)
+    listed = filled.unionByName(timed.withColumns({"object_key": _object_key(), "content": F.lit(b"")}))
+    return listed if content else listed.drop("content")
 
 
 def read_objects(spark: SparkSession, folder: str, days: DayFilter = None, empty_files: bool = True) -> DataFrame:
     """Each record, corrupt line or corrupt file as ``body``, with its file's key and time, and its ``place`` there."""
     folders = _shard_folders(spark, folder, days)
-    lines = _scan(spark, folders, "text").where(HOLDS_LINES)
-    whole = _scan(spark, folders, "text", wholetext=True).where(f"NOT {HOLDS_LINES}")
-    parts = [
-        _with_file_details(lines).where(r"value RLIKE r'\S'").selectExpr("*", "value AS body", _LINE_PLACE),
-        split_files(_with_file_details(whole)),
-    ]
+    listed = _crowded_listing(spark, folders)
+    parts = _scanned_bodies(spark, folders) if listed is None else _listed_bodies(listed.where("size > 0"))
     if empty_files:
-        parts.append(_listing(spark, folders)[1].selectExpr("*", "'' AS body", "string(NULL) AS place"))
+        empty = _listing(spark, folders)[1] if listed is None else listed.where("size = 0")
+        blank = ("cast(NULL AS timestamp_ntz) AS modified_at", "'' AS body", "string(NULL) AS place")
+        parts.append(empty.selectExpr("object_key", *blank))
     return reduce(DataFrame.union, (part.select("object_key", "modified_at", "body", "place") for part in parts))
 
 
@@ -116,6 +127,32 @@ def stage_records(spark: SparkSession, folder: str, days: DayFilter = None) -> D
     return materialize(records.selectExpr("object_key", "landed_on", "is_corrupt", *AWARD_FIELDS))
 
 
+def _scanned_bodies(spark: SparkSession, globs: list[str]) -> list[DataFrame]:
+    lines = _scan(spark, globs, "text").where(HOLDS_LINES)
+    whole = _scan(spark, globs, "text", wholetext=True).where(f"NOT {HOLDS_LINES}")
+    return [
+        _with_file_details(lines).where(r"value RLIKE r'\S'").selectExpr("*", "value AS body", _LINE_PLACE),
+        split_files(_with_file_details(whole)),
+    ]
+
+
+def _listed_bodies(listed: DataFrame) -> list[DataFrame]:
+    whole = crowded_folders.with_content(listed.where(f"NOT {_NEEDS_SCAN}"))
+    parts = [split_files(whole.withColumn("value", F.col("content").cast("string")))]
+    if others := listed.where(_NEEDS_SCAN).select("address").collect():
+        parts += _scanned_bodies(listed.sparkSession, [files.escape_glob(files.path_of(row.address)) for row in others])
+    return parts
+
+
+def _crowded_listing(spark: SparkSession, globs: list[str]) -> DataFrame | None:
+    """The files of shard folders that hold too many for a scan, each with its ``size``. None for other folders."""
+    folders = [path for glob in globs for path in files.paths_descending(spark, glob)]
+    if not crowded_folders.are_crowded(folders, ignored=_OWN_NAME):
+        return None
+    listed = crowded_folders.list_files(spark, folders)
+    return listed.select(_object_key().alias("object_key"), "address", "modified_at", "size")
+
+
 def _scan(spark: SparkSession, folders: list[str], file_format: str, **options: bool) -> DataFrame:
     with many_folders(spark):
         return spark.read.load(folders, file_format, recursiveFileLookup=True, **options)

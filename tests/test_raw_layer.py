@@ -1,5 +1,6 @@
 """The raw folder, its crawler and its archive. The corrupt files are made up for the tests."""
 
+import gzip
 import json
 import os
 from datetime import UTC, date, datetime
@@ -12,7 +13,7 @@ from tenderlens.plans.crawler import Crawler, records_per_partition
 from tenderlens.plans.lake import Lake
 from tenderlens.plans.raw_history import RawHistory
 from tenderlens.plans.routing import route_raw_objects
-from tenderlens.sources import files, landing, raw_folder
+from tenderlens.sources import crowded_folders, files, landing, raw_folder
 from tenderlens.sources.tables import read_input
 from tests.comparing import assert_rows, assert_same
 from tests.samples import frame, payload, raw_award
@@ -208,6 +209,45 @@ def test_single_files_are_timed_and_moved_by_tasks(spark, tmp_path, monkeypatch)
     assert not [path for path in handled if path.endswith(".json")]
 
 
+def test_very_many_small_files_are_archived_without_a_scan_that_lists_them(spark, tmp_path):
+    raw, keys = tmp_path / "raw", [f"{shard_folder(5 + number % 2)}/{number}.json" for number in range(2100)]
+    for key in keys:
+        put_file(raw, key, key)
+    old = {*keys[::2], keys[1]}
+    for key in old:
+        os.utime(raw / key, (WRITTEN.replace(tzinfo=UTC).timestamp(),) * 2)
+    for read in (raw_folder.list_files, raw_folder.timed_files, raw_folder.read_objects):
+        assert not [path for path in read(spark, str(raw)).inputFiles() if path.endswith(".json")]
+
+    history = RawHistory(spark, str(raw), str(tmp_path))
+    history.archive_files(date(2026, 5, 16), age_days=10)
+    expected = [(key, "archive" if key in old else "hot", key.encode()) for key in keys]
+    assert_rows(history.inventory().drop("archived_on"), expected)
+
+
+def test_tasks_find_the_same_files_and_bodies_as_a_scan(spark, tmp_path, monkeypatch):
+    names = ["a.json", "b c+é.json", "%5Fd%2Fe.json", "_f=1", "_hidden", ".hidden", "g._COPYING_", "deeper/h.json"]
+    for name in names:
+        put_file(tmp_path, f"{shard_folder(5)}/{name}", payload())
+    for name in ("lines.json", f"packed_[1]_{'0' * 32}.json"):
+        put_file(tmp_path, f"{shard_folder(6)}/{name}", payload(), "{cut", payload(contract_id="C2"))
+    put_file(tmp_path, f"{shard_folder(6)}/empty.json")
+    (tmp_path / shard_folder(6) / "broken.json").write_bytes(b"\xff{")
+    (tmp_path / shard_folder(6) / "small.json.gz").write_bytes(gzip.compress(payload().encode()))
+
+    def findings():
+        listings = (read(spark, str(tmp_path)) for read in (raw_folder.list_files, raw_folder.timed_files))
+        bodies = raw_folder.read_objects(spark, str(tmp_path))
+        bodies = bodies.selectExpr("object_key", "modified_at", "hex(body)", "place")
+        return [sorted(rows.drop("address").collect(), key=str) for rows in (*listings, bodies)]
+
+    scanned = findings()
+    monkeypatch.setattr(crowded_folders, "MOST_SCANNED_FILES", 0)
+    monkeypatch.setattr(crowded_folders, "_BATCH_FILES", 2)
+    monkeypatch.setattr(crowded_folders, "_BATCH_BYTES", 100)
+    assert findings() == scanned
+
+
 @pytest.mark.parametrize("mounted", [True, False])
 def test_moving_files_can_be_repeated_and_replaces_nothing(spark, tmp_path, monkeypatch, mounted):
     monkeypatch.setattr(files, "_is_mounted", lambda spark, path: mounted)
