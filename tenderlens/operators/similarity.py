@@ -12,32 +12,52 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from tenderlens.session import task_count
-from tenderlens.sources.scratch import materialize
+from tenderlens.session import sql_settings
+from tenderlens.sources.scratch import materialize, release
 
 MAX_EDITS = 2
 PARTS = 5
 
+_ROWS_PER_TASK = 400_000
+# The finer blocks that an entry moves into, on average.
+_BLOCKS_PER_ENTRY = 16
+
 
 def close_pairs(texts: DataFrame, crowd: int = 32) -> DataFrame:
     """From a column ``text``: every close pair ``text_a < text_b`` with its ``edit_distance``.
 
     A text is a member of the blocks for its own length, and visits those for slightly shorter texts.
     """
-    # A text enters some fifty blocks, which Spark's size estimates miss: hence fixed tasks and no broadcast.
-    spread = texts.repartition(task_count(texts, bytes_per_task=256 << 10), "text").distinct()
-    entries = spread.selectExpr("*", f"explode(sequence(0, least({MAX_EDITS}, length(text)))) AS surplus").selectExpr(
+    surplus = f"explode(sequence(0, least({MAX_EDITS}, length(text)))) AS surplus"
+    entries = texts.distinct().selectExpr("*", surplus).selectExpr(
         "text", "text AS rest", "surplus", "surplus = 0 AS is_member", "bigint(length(text) - surplus) AS block"
     )
-    found = []
-    while True:
-        blocks = _split(entries)
+    entries, found = materialize(entries), []
+    while entries is not None:
+        pairs, left_over = _search_blocks(entries, crowd)
+        release(entries)
+        entries = left_over
+        found.append(pairs)
+    pairs = reduce(DataFrame.union, found)
+    return pairs.repartition(_tasks_for(pairs), "text_a", "text_b").distinct()
+
+
+def _tasks_for(stored: DataFrame, growth: int = 1) -> int:
+    """Enough tasks for each to hold a fixed number of rows, once every stored row has become ``growth`` rows."""
+    return max(stored.count() * growth // _ROWS_PER_TASK + 1, stored.sparkSession.sparkContext.defaultParallelism)
+
+
+def _search_blocks(entries: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame | None]:
+    """Split the blocks once. Returns the pairs in the small ones, and the entries of the crowded ones, if any."""
+    # Entries multiply and compress well, so tasks that Spark sizes by their bytes would hold far too many.
+    tasks = _tasks_for(entries, _BLOCKS_PER_ENTRY)
+    fixed_tasks = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with sql_settings(entries.sparkSession, fixed_tasks):
+        blocks = _split(entries.repartition(tasks, "text"))
         divisible = blocks.where(f"is_member AND length(rest) > {MAX_EDITS}")
         crowded = materialize(divisible.groupBy("block").count().where(f"count > {crowd}").select("block"))
-        found.append(_compare(blocks.join(crowded, "block", "anti")))
-        if crowded.isEmpty():
-            return reduce(DataFrame.union, found).distinct()
-        entries = materialize(blocks.join(crowded, "block", "semi").distinct())
+        pairs = materialize(_compare(blocks.join(crowded, "block", "anti")).distinct())
+        return pairs, None if crowded.isEmpty() else materialize(blocks.join(crowded, "block", "semi").distinct())
 
 
 def _alignments(surplus: int) -> str:

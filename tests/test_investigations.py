@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from tenderlens.operators import similarity
 from tenderlens.operators.components import connected_components
 from tenderlens.operators.peeling import peel_spikes
 from tenderlens.operators.risk_rank import risk_rank
@@ -51,6 +52,21 @@ def test_crowded_blocks_are_split_without_losing_a_pair(spark):
     assert_rows(pairs, brute_force.close_pairs(texts))
 
 
+def test_more_texts_are_compared_by_more_tasks_than_the_session_sets(spark, monkeypatch):
+    compare, tasks = similarity._compare, []
+
+    def counted(blocks):
+        tasks.append(compare(blocks).rdd.getNumPartitions())
+        return compare(blocks)
+
+    monkeypatch.setattr(similarity, "_compare", counted)
+    monkeypatch.setattr(similarity, "_ROWS_PER_TASK", 100)
+    usual = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    texts = {f"{number:03}" * 4 + ending for number in range(2 * usual) for ending in ("", "S")}
+    assert_rows(close_pairs(frame(spark, [(text,) for text in texts], "text string")), brute_force.close_pairs(texts))
+    assert tasks[0] > 1.5 * usual
+
+
 def test_identity_clusters(spark, any_tables, awards_of):
     counts = spellings(awards_of(any_tables))
     held = [a for a in awards_of(any_tables) if a.vendor_name in counts and a.contract_id and a.agency_name is not None]
