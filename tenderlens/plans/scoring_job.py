@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tenderlens.functions.money import MONEY, MONEY_TOTAL
 from tenderlens.operators import scoring
@@ -19,6 +20,12 @@ log = logging.getLogger(__name__)
 
 _LEAST_TASK_BYTES = 4 << 20
 _MOST_TASK_BYTES = 64 << 20
+# Years of award dates, spread over this many partitions, leave each only a few.
+_DATE_PARTITIONS = 200
+# Parquet would compare every copy of a text with the least and greatest so far. In unordered files they skip nothing.
+_NO_TEXT_STATISTICS = {"parquet.size.statistics.enabled": "false"} | {
+    f"parquet.column.statistics.enabled#{field.name}": "false" for field in LAYER_ROW if field.dataType == StringType()
+}
 _PER_SCORE = [f"count_if(anomaly_score = {points}) AS score_{points}" for points in range(4)]
 
 
@@ -82,11 +89,21 @@ def write_processed(
     scored = scoring.with_flags(by_award_date(scoring.with_baselines(awards, rules)), rules)
     if per_score:
         scored = scored.observe(per_score, *map(F.expr, _PER_SCORE))
-    task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_task_bytes(awards, rules))}
-    with sql_settings(awards.sparkSession, left_unset(awards.sparkSession, JOIN_SETTINGS | task_size)):
+    settings = JOIN_SETTINGS | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_task_bytes(awards, rules))}
+    if rules.semantics == "literal":
+        # With few dates to a task, the many small tasks write few files each.
+        settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(_date_partitions(awards))
+        settings |= _NO_TEXT_STATISTICS
+    with sql_settings(awards.sparkSession, left_unset(awards.sparkSession, settings)):
         return (processed.append if append else processed.replace)(scored, run_id)
 
 
+def _date_partitions(awards: DataFrame) -> int:
+    """The session's number of shuffle partitions, raised towards ``_DATE_PARTITIONS`` as the input grows."""
+    by_size = min(estimated_bytes(awards) // (256 << 10), _DATE_PARTITIONS)
+    return max(by_size, int(awards.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _task_bytes(awards: DataFrame, rules: Rules) -> int:
     """The size above which a date is split: one core's share of the input, or less if each award makes many rows."""
     if rules.semantics == "literal":
@@ -96,11 +113,19 @@ def _task_bytes(awards: DataFrame, rules: Rules) -> int:
 
 
 def write_curated(
-    scored: DataFrame, curated: Dataset, rules: Rules = DEFAULT_RULES, append: bool = False, run_id: str | None = None
+    scored: DataFrame,
+    curated: Dataset,
+    rules: Rules = DEFAULT_RULES,
+    append: bool = False,
+    run_id: str | None = None,
+    from_layer: bool = False,
 ) -> Commit:
-    """Write the flagged awards to the curated layer. If there are none, no data file is written."""
-    flagged = by_award_date(scored.where(scoring.is_flagged(rules)))
-    return (curated.append if append else curated.replace)(flagged, run_id)
+    """Write the flagged awards to the curated layer. If there are none, no data file is written.
+
+    Awards that are read ``from_layer`` come date by date already, so they are not shuffled.
+    """
+    flagged = scored.where(scoring.is_flagged(rules))
+    return (curated.append if append else curated.replace)(flagged if from_layer else by_award_date(flagged), run_id)
 
 
 def write_layers(
@@ -113,7 +138,7 @@ def write_layers(
 ) -> DataFrame:
     """Clean and score raw records into both layers, and return this run's rows of the processed one."""
     written = processed.read_commit(write_processed(clean(raw), processed, rules, append, run_id))
-    write_curated(written, curated, rules, append, run_id)
+    write_curated(written, curated, rules, append, run_id, from_layer=True)
     return written
 
 
@@ -132,18 +157,20 @@ def run_scoring(
     instead. A restart under the same ``run_id`` skips the layers that were already written.
     """
     processed, curated = (layer(raw.sparkSession, folder) for folder in (processed_folder, curated_folder))
-    is_restart, observed = run_id and processed.find(run_id), Observation()
+    is_restart, is_literal = run_id and processed.find(run_id), rules.semantics == "literal"
+    # Observing copies each whole row. Multiplied rows are cheaper to count from one column of their files.
+    observed = None if is_literal else Observation()
     commit = write_processed(clean(raw), processed, rules, append, run_id, observed)
     written = processed.read_commit(commit)
-    write_curated(written, curated, rules, append, run_id)
+    write_curated(written, curated, rules, append, run_id, from_layer=True)
 
     # A write that was skipped, or that Spark found to be empty, has observed nothing.
-    if is_restart or not any(files.paths_descending(raw.sparkSession, f"{processed.folder(commit)}/award_date=*")):
+    date_folders = f"{processed.folder(commit)}/award_date=*"
+    if is_literal or is_restart or not any(files.paths_descending(raw.sparkSession, date_folders)):
         per_score = tuple(written.selectExpr(*_PER_SCORE).first())
     else:
         per_score = tuple(observed.get.values())
     # Only literal semantics change the number of rows. Otherwise the files' own row counts are enough.
-    is_literal = rules.semantics == "literal"
     rows_read, rows_cleaned = cleaning_counts(raw).first() if is_literal else (raw.count(), sum(per_score))
     report = ScoringReport(rows_read, rows_cleaned, sum(per_score), sum(per_score[rules.flag_score :]), per_score)
     log.info("Scored into %s: %s", processed.root, report.metrics())

@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tenderlens.operators import reports, skew
@@ -17,6 +18,7 @@ from tenderlens.plans.scoring_job import layer, run_scoring, write_processed
 from tenderlens.queries.directory import all_queries
 from tenderlens.queries.inputs import cleaned_awards
 from tenderlens.queries.statements import statement
+from tenderlens.rules import Rules
 from tenderlens.schemas import SCORED_COLUMNS
 from tenderlens.session import sql_settings
 from tenderlens.sources import catalog
@@ -142,6 +144,27 @@ def test_a_hot_date_is_written_by_several_tasks(spark, tmp_path):
     assert len(list(tmp_path.glob("*/award_date=2026-01-05/*.parquet"))) > 1
 
 
+def test_multiplied_awards_reach_the_curated_layer_without_another_shuffle(spark, tmp_path, monkeypatch, database):
+    write, plans = DataFrameWriter.parquet, []
+    catalog.create_database(spark, database, str(tmp_path / "database"))
+
+    def explained(writer, path):
+        table, columns = f"{database}.layer_{len(plans)}", writer._df.schema.toDDL()
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (award_date)")
+        plans.append(spark.sql(f"EXPLAIN INSERT INTO {table} BY NAME TABLE {{rows}}", rows=writer._df).first().plan)
+        write(writer, path)
+
+    awards = [raw_award(f"usual{i}", f"A{i}", day="2026-01-05") for i in range(3)]
+    raw = frame(spark, [*awards, raw_award("high", day="2026-02-05", amount=1_000_000)], "raw_awards")
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    report = run_scoring(raw, str(tmp_path / "processed"), str(tmp_path / "curated"), Rules(semantics="literal"))
+
+    assert report.rows_scored == 8
+    assert_rows(layer(spark, str(tmp_path / "curated")).read().select("object_key"), [("high",)])
+    assert ["WriteFiles" in plan for plan in plans] == [True, True]
+    assert "Exchange" not in plans[1]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_running_sum_carries_across_the_slices_of_a_hot_group(spark):
     random = Random(4)
