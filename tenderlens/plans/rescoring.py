@@ -3,13 +3,16 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderlens.functions.times import week_start
 from tenderlens.operators import baselines, scoring
 from tenderlens.operators.cleaning import clean
 from tenderlens.operators.relational import date_filter, join_on
+from tenderlens.operators.skew import join_totals
 from tenderlens.plans.scoring_job import by_award_date, layer
 from tenderlens.rules import DEFAULT_RULES, Rules
 from tenderlens.schemas import FLAG_COLUMNS, LAYER_ROW
@@ -25,6 +28,15 @@ FLAG_CHANGE = (
 _MOST_BROADCAST_BYTES = 64 << 20
 _FLAGS = ", ".join(FLAG_COLUMNS)
 _BASELINES = ("window_count", "window_total", "agency_90day_avg", "vendor_agency_count")
+_RULE_INPUTS = ("object_key", "agency_name", "vendor_name", "award_date", "exact_amount")
+_FOLDER_TIE = "xxhash64(0, substring_index(object_key, '/', 4))"
+
+
+class Rescored(NamedTuple):
+    """All awards with their new and old figures. Those revised ``in_place`` still come date by date."""
+
+    in_place: DataFrame
+    shuffled: DataFrame
 
 
 def rescore(
@@ -47,16 +59,17 @@ def rescore(
     processed, curated = layer(spark, processed_folder), layer(spark, curated_folder)
     changes = Dataset(spark, changes_folder, FLAG_CHANGE)
     if not (changes.find(run_id) and processed.find(run_id)):
-        changed = materialize(changed_awards(processed.read(), clean(arrivals), rules))
+        rescored = rescored_awards(processed.read(), clean(arrivals), rules)
+        changed = materialize(changed_awards(rescored))
         changes.append(flag_changes(changed, rules), run_id)
         was_or_is_flagged = F.expr(f"bool_or(greatest(old_score, anomaly_score) >= {rules.flag_score})")
         # One row per calendar day at most.
         days = dict(changed.groupBy("award_date").agg(was_or_is_flagged).collect())
         curated_days = [day for day, affects_curated in days.items() if affects_curated]
-        flagged = _merged(curated, changed, curated_days).where(scoring.is_flagged(rules))
+        flagged = _merged(rescored, curated_days).where(scoring.is_flagged(rules))
         curated.replace_dates(flagged, curated_days, run_id)
         # Last, since a restart works out the changes from this layer again.
-        processed.replace_dates(_merged(processed, changed, list(days)), list(days), run_id)
+        processed.replace_dates(_merged(rescored, list(days)), list(days), run_id)
         log.info("Rewrote %d processed and %d curated dates", len(days), len(curated_days))
     processed.tidy()
     return changes.read_commit(changes.find(run_id))
@@ -72,42 +85,100 @@ def affected_awards(stored: DataFrame, arrivals: DataFrame, rules: Rules = DEFAU
 
     def ties(*shifts: int) -> list[str]:
         periods = (f"xxhash64(2, agency_name, {span} + {shift})" for shift in shifts)
-        return ["xxhash64(0, substring_index(object_key, '/', 4))", "xxhash64(1, vendor_name)", *periods]
+        return [_FOLDER_TIE, "xxhash64(1, vendor_name)", *periods]
 
-    wanted = materialize(arrivals.selectExpr(f"explode(array({', '.join(ties(-1, 0, 1))})) AS tie").distinct())
+    wanted = arrivals.selectExpr(f"explode(array({', '.join(ties(-1, 0, 1))}))")
+    return _split_by_ties(stored, [F.expr(tie) for tie in ties(0)], wanted)[0]
+
+
+def _split_by_ties(rows: DataFrame, ties: Sequence[Column], wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with one of the ``wanted`` hashes, and the others. If those are too many to broadcast, all have one."""
+    wanted = materialize(wanted.toDF("tie").distinct())
     if 8 * wanted.count() > _MOST_BROADCAST_BYTES:
-        return stored
-    marked = stored
-    for number, tie in enumerate(ties(0)):
-        marked = marked.join(F.broadcast(wanted.toDF(f"tie_{number}")), F.expr(f"{tie} = tie_{number}"), "left")
-    return marked.where("coalesce(tie_0, tie_1, tie_2) IS NOT NULL").select(*stored.columns)
+        return rows, rows.limit(0)
+    marked, names = rows, [f"tie_{number}" for number in range(len(ties))]
+    for name, tie in zip(names, ties):
+        marked = marked.join(F.broadcast(wanted.toDF(name)), tie == F.col(name), "left")
+    is_tied = F.coalesce(*names).isNotNull()
+    return marked.where(is_tied).drop(*names), marked.where(~is_tied).drop(*names)
 
 
-def changed_awards(stored: DataFrame, arrivals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The new awards, and the stored ones whose baselines or flags they change, each with its old score and flags.
+def rescored_awards(stored: DataFrame, arrivals: DataFrame, rules: Rules = DEFAULT_RULES) -> Rescored:
+    """The stored and the new awards as a full rescoring would give them.
 
-    The layer is read once. Baselines are then recomputed only for the vendors with new awards, and for the
-    days whose window holds one; all else keeps its stored figures.
+    Baselines are recomputed, from the few columns that they need, only for the vendors and weeks with new
+    awards, and for the days whose window holds one; all else keeps its stored figures. A whole award is
+    shuffled only if its vendor has a new award in its week, or if the inflation limit moves past its amount.
     """
     arrivals = materialize(arrivals.select(*(name for name in LAYER_ROW.names if name in arrivals.columns)))
-    affected = materialize(affected_awards(stored, arrivals, rules))
-    new = materialize(arrivals.join(affected, "object_key", "anti"))
-    awards = affected.unionByName(new, allowMissingColumns=True).selectExpr(
-        *arrivals.columns,
-        "anomaly_score AS old_score",
-        f"struct({_FLAGS}) AS old_flags",
-        f"struct({', '.join(_BASELINES)}) AS old_baselines",
+    old_verdicts = ("anomaly_score AS old_score", "flag_modification_inflation AS was_inflated")
+    affected = materialize(affected_awards(stored, arrivals, rules).selectExpr(*_RULE_INPUTS, *old_verdicts))
+    neighbours, _ = _split_by_ties(affected, [F.expr(_FOLDER_TIE)], arrivals.selectExpr(_FOLDER_TIE))
+    new = materialize(arrivals.join(neighbours, "object_key", "anti"))
+    awards = affected.unionByName(new.select(*_RULE_INPUTS), allowMissingColumns=True)
+    days, vendors = materialize(_revised_days(awards, rules)), materialize(_revised_vendors(awards, rules))
+
+    flips = scoring.rule_flags(rules)["flag_modification_inflation"] != F.col("was_inflated")
+    flipped = join_totals(affected, vendors, ["vendor_name"], size="vendor_count").where(flips)
+    week, amount = F.xxhash64("vendor_name", week_start("award_date")), F.xxhash64("vendor_name", "exact_amount")
+    tied, others = _split_by_ties(stored, [week, amount], new.select(week).union(flipped.select(amount)))
+    tied = materialize(tied).unionByName(new, allowMissingColumns=True)
+    compared = scoring.join_limits(_with_old_figures(tied), _revised_weeks(tied, new, vendors), days)
+    return Rescored(_judged(_join_days(_with_old_figures(others), days), rules), materialize(_judged(compared, rules)))
+
+
+def changed_awards(rescored: Rescored) -> DataFrame:
+    """The new awards, and the stored ones whose baselines or flags change, each with its old score and flags."""
+    return (
+        rescored.in_place.unionByName(rescored.shuffled)
+        .where(f"NOT (struct({_FLAGS}) <=> old_flags AND struct({', '.join(_BASELINES)}) <=> old_baselines)")
+        .select("object_key", "contract_id", "award_date", "anomaly_score", *FLAG_COLUMNS, "old_score", "old_flags")
     )
-    of_active_vendors = join_on(awards, new.select("vendor_name").distinct(), ["vendor_name"], "semi")
-    by_vendor_week = scoring.vendor_limits(of_active_vendors, rules)
-    compared = scoring.join_limits(awards, by_vendor_week, _revised_days(awards, rules))
+
+
+def _with_old_figures(awards: DataFrame) -> DataFrame:
+    """Set the score, flags and baselines aside as old ones."""
+    old = {"old_flags": F.struct(*FLAG_COLUMNS), "old_baselines": F.struct(*_BASELINES)}
+    return awards.withColumns(old).withColumnRenamed("anomaly_score", "old_score").drop(*FLAG_COLUMNS, *_BASELINES)
+
+
+def _judged(compared: DataFrame, rules: Rules) -> DataFrame:
+    """Score awards by their revised figures, and by the old ones where they have none."""
     compared = compared.withColumns({name: F.coalesce(name, f"old_baselines.{name}") for name in _BASELINES})
     flags = {name: F.coalesce(flag, f"old_flags.{name}") for name, flag in scoring.rule_flags(rules).items()}
-    return (
-        scoring.with_score(compared.withColumns(flags))
-        .where(f"NOT (struct({_FLAGS}) <=> old_flags AND struct({', '.join(_BASELINES)}) <=> old_baselines)")
-        .select(*LAYER_ROW.names, "old_score", "old_flags")
+    scored = scoring.with_score(compared.withColumns(flags))
+    return scored.select(*LAYER_ROW.names, "old_score", "old_flags", "old_baselines")
+
+
+def _join_days(awards: DataFrame, days: DataFrame) -> DataFrame:
+    """Give the revised ``days`` to awards whose vendor rules stand. Each date's awards stay together."""
+    keys = ["agency_name", "award_date"]
+    awards = awards.withColumns({"vendor_agency_count": F.lit(None), "inflation_limit": F.lit(None)})
+    (size,) = days.selectExpr(f"sum(coalesce(octet_length(agency_name), 0) + {8 * len(days.columns)})").first()
+    if (size or 0) <= _MOST_BROADCAST_BYTES:
+        return join_on(awards, F.broadcast(days), keys)
+    return by_award_date(materialize(join_totals(awards, days, keys, size="day_count")))
+
+
+def _revised_vendors(awards: DataFrame, rules: Rules) -> DataFrame:
+    """The inflation limit of each vendor with a new award."""
+    totals = awards.groupBy("vendor_name").agg(
+        F.count("*").alias("vendor_count"),
+        F.sum("exact_amount").alias("vendor_total"),
+        F.expr("count_if(old_score IS NULL) AS new"),
     )
+    limit = scoring.inflation_limit(rules.inflation_factor).alias("inflation_limit")
+    return totals.where("new > 0").select("vendor_name", "vendor_count", limit)
+
+
+def _revised_weeks(awards: DataFrame, new: DataFrame, vendors: DataFrame) -> DataFrame:
+    """The vendor rules' figures for the weeks of ``awards``. Only those with a new award are whole, and recounted."""
+    keys = ["vendor_name", "week_start"]
+    reopened = new.select("vendor_name", week_start("award_date").alias("week_start")).distinct()
+    weeks = join_on(baselines.vendor_weeks(awards), reopened.withColumn("is_whole", F.lit(True)), keys).selectExpr(
+        *keys, "award_count AS week_count", "if(is_whole, vendor_agency_count, NULL) AS vendor_agency_count"
+    )
+    return join_on(weeks, vendors.drop("vendor_count"), ["vendor_name"])
 
 
 def _revised_days(awards: DataFrame, rules: Rules) -> DataFrame:
@@ -136,14 +207,6 @@ def flag_changes(changed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def _merged(target: Dataset, changed: DataFrame, days: Sequence[date | None]) -> DataFrame:
-    """A layer's rows of the given dates, with the changed awards in place of their old versions.
-
-    The other rows go straight from their files to the new ones, unless too many have changed to broadcast.
-    """
-    keys, revised = changed.select("object_key"), changed.select(*LAYER_ROW.names)
-    if (keys.selectExpr("sum(octet_length(object_key))").first()[0] or 0) <= _MOST_BROADCAST_BYTES:
-        rows = target.read().join(F.broadcast(keys), "object_key", "anti").unionByName(by_award_date(revised))
-    else:
-        rows = by_award_date(target.read().join(keys, "object_key", "anti").unionByName(revised))
-    return rows.where(date_filter("award_date", days))
+def _merged(rescored: Rescored, days: Sequence[date | None]) -> DataFrame:
+    """All awards of the given dates, ready to be written. Most go straight from their files to the new ones."""
+    return rescored.in_place.unionByName(by_award_date(rescored.shuffled)).where(date_filter("award_date", days))

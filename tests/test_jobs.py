@@ -11,6 +11,7 @@ import pytest
 from tenderlens.operators.cleaning import clean
 from tenderlens.operators.reports import top_award_spikes
 from tenderlens.operators.scoring import is_flagged, score
+from tenderlens.plans import rescoring
 from tenderlens.plans.backfill import Backfill
 from tenderlens.plans.contract_table import contract_table, upsert_contracts
 from tenderlens.plans.lake import Lake
@@ -27,6 +28,7 @@ SPIKE = raw_award("spike", day="2026-01-06", amount=10_000)
 ELSEWHERE = raw_award("elsewhere", "B", "W", day=None)
 # Lands late, and lifts both means so far that the spike no longer stands out.
 GIANT = raw_award("giant", day="2026-01-01", amount=1_000_000)
+OVER_WEEKS = [*USUAL, SPIKE, ELSEWHERE, raw_award("same week", "B", day="2026-01-02"), raw_award("later", "A", "W")]
 
 
 @pytest.fixture
@@ -117,6 +119,25 @@ def test_unaffected_awards_are_left_out_without_a_shuffle(spark, lake):
     assert "hashpartitioning" not in affected._jdf.queryExecution().executedPlan().toString()
 
 
+def test_only_awards_that_a_vendor_rule_may_judge_anew_are_shuffled(spark, lake):
+    score_into(lake, OVER_WEEKS)
+    in_place, shuffled = rescoring.rescored_awards(lake.processed.read(), cleaned(spark, [GIANT]))
+    assert sorted(row.object_key for row in shuffled.collect()) == ["giant", "same week", "spike"]
+    assert "hashpartitioning" not in in_place._jdf.queryExecution().executedPlan().toString()
+    full = score(cleaned(spark, [*OVER_WEEKS, GIANT]))
+    assert_same(in_place.unionByName(shuffled).to(LAYER_ROW), full.to(LAYER_ROW))
+
+
+@pytest.mark.parametrize("most_bytes", [0, 64])
+def test_rescoring_equals_a_full_run_when_little_or_nothing_can_be_broadcast(spark, lake, monkeypatch, most_bytes):
+    monkeypatch.setattr(rescoring, "_MOST_BROADCAST_BYTES", most_bytes)
+    score_into(lake, OVER_WEEKS)
+    rescore(frame(spark, [GIANT], "raw_awards"), lake.processed.root, lake.curated.root, f"{lake.root}/changes", "late")
+    full = score(cleaned(spark, [*OVER_WEEKS, GIANT])).to(LAYER_ROW)
+    assert_same(lake.processed.read(), full)
+    assert_same(lake.curated.read(), full.where(is_flagged()))
+
+
 def test_a_backfill_lands_each_missing_award_once_however_often_it_runs(spark, lake):
     def listing(award_id, **fields):
         usual = {"recipient_name": "V", "awarding_agency": "A", "award_amount": Decimal("99999999999999.99")}
