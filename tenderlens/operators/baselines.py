@@ -12,10 +12,12 @@ from tenderlens.functions.times import week_start
 from tenderlens.operators.skew import join_totals
 from tenderlens.rules import DEFAULT_RULES, Rules
 
+_TOTALS = ("count(*) AS award_count", "sum(exact_amount) AS total")
+
 
 def totals_by(awards: DataFrame, *keys: str | Column) -> DataFrame:
     """``award_count`` and the exact ``total`` of the awards in each group."""
-    return awards.groupBy(*keys).agg(F.expr("count(*) AS award_count"), F.expr("sum(exact_amount) AS total"))
+    return awards.groupBy(*keys).agg(*map(F.expr, _TOTALS))
 
 
 def trailing_sum(value: str, days: int) -> Column:
@@ -43,14 +45,20 @@ def agency_windows(awards: DataFrame, days: int) -> DataFrame:
 
 
 def vendor_periods(awards: DataFrame, name: str, period: Column) -> DataFrame:
-    """Totals and the number of distinct agencies per vendor and period. A null vendor counts no agencies."""
+    """Totals and the number of distinct agencies per vendor and period. A null vendor counts no agencies.
+
+    ``weekdays`` has a bit for each day of the week with an award. The lowest is for Monday, and for no date.
+    """
+    weekdays = "bit_or(shiftleft(1, coalesce(weekday(award_date), 0))) AS weekdays"
     return (
-        totals_by(awards, "vendor_name", period.alias(name), "agency_name")
+        awards.groupBy("vendor_name", period.alias(name), "agency_name")
+        .agg(*map(F.expr, (*_TOTALS, weekdays)))
         .groupBy("vendor_name", name)
         .agg(
             F.expr("sum(award_count) AS award_count"),
             F.expr("sum(total) AS total"),
             F.expr("count(vendor_name, agency_name) AS vendor_agency_count"),
+            F.expr("bit_or(weekdays) AS weekdays"),
         )
     )
 
@@ -60,6 +68,12 @@ def vendor_weeks(awards: DataFrame) -> DataFrame:
     return vendor_periods(awards, "week_start", week_start("award_date"))
 
 
+def on_award_days(weeks: DataFrame) -> DataFrame:
+    """Repeat each vendor's week for every ``award_date`` on which it has an award."""
+    days = weeks.withColumn("_day", F.explode(F.lit(list(range(7))))).where("bit_get(weekdays, _day) = 1")
+    return days.withColumn("award_date", F.date_add("week_start", "_day")).drop("week_start", "weekdays", "_day")
+
+
 def vendor_baselines(awards: DataFrame) -> DataFrame:
     """Per vendor and week: the awards and agencies of that week, and the vendor's count and total over all time.
 
@@ -68,6 +82,7 @@ def vendor_baselines(awards: DataFrame) -> DataFrame:
     return vendor_weeks(awards).selectExpr(
         "vendor_name",
         "week_start",
+        "weekdays",
         "vendor_agency_count",
         "award_count AS week_count",
         "sum(award_count) OVER (PARTITION BY vendor_name) AS vendor_count",

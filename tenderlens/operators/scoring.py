@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tenderlens.functions.money import mean, multiple_of_mean
 from tenderlens.functions.times import week_start
 from tenderlens.operators import baselines
-from tenderlens.operators.skew import join_totals
+from tenderlens.operators.date_join import join_by_date
+from tenderlens.operators.relational import join_on
+from tenderlens.operators.skew import MOST_BROADCAST_BYTES, join_totals, measured_bytes
 from tenderlens.rules import DEFAULT_RULES, Rules
 from tenderlens.schemas import FLAG_COLUMNS
 
@@ -34,7 +36,8 @@ def flag_spikes(awards: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def flag_concentration(awards: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The concentration rule on its own. Adds ``week_start``, ``vendor_agency_count`` and the flag."""
     weekly = awards.withColumn("week_start", week_start("award_date"))
-    compared = join_totals(weekly, baselines.vendor_weeks(awards), ["vendor_name", "week_start"], size="award_count")
+    weeks = baselines.vendor_weeks(awards).drop("weekdays")
+    compared = join_totals(weekly, weeks, ["vendor_name", "week_start"], size="award_count")
     return _with_flag(compared, "flag_vendor_concentration", rules)
 
 
@@ -110,10 +113,28 @@ def join_limits(awards: DataFrame, by_vendor_week: DataFrame, by_agency_day: Dat
     measured the agency table and broadcasts it if it is small enough; if not, it shuffles again.
     """
     weekly = awards.withColumn("week_start", week_start("award_date"))
-    with_vendor = join_totals(weekly, by_vendor_week, ["vendor_name", "week_start"], size="week_count")
+    with_vendor = join_totals(weekly, by_vendor_week.drop("weekdays"), ["vendor_name", "week_start"], size="week_count")
     return join_totals(with_vendor, by_agency_day, ["agency_name", "award_date"], size="day_count", like=awards)
 
 
+def join_limits_by_date(
+    awards: DataFrame, by_vendor_week: DataFrame, by_agency_day: DataFrame, date_counts: DataFrame
+) -> DataFrame:
+    """Like :func:`join_limits`, for awards that are to be written: its one shuffle leaves them date by date.
+
+    The vendor figures travel to the awards' dates. The agency table, which should be a stored one, is
+    measured and broadcast; only if it is too large for that does it cost a shuffle of its own.
+    """
+    keys, by_vendor_day = ["agency_name", "award_date"], baselines.on_award_days(by_vendor_week)
+
+    def with_vendor(rows: DataFrame) -> DataFrame:
+        return join_by_date(rows, by_vendor_day, ["vendor_name"], "week_count", date_counts)
+
+    if measured_bytes(by_agency_day) <= MOST_BROADCAST_BYTES:
+        return join_on(with_vendor(awards), F.broadcast(by_agency_day), keys)
+    return with_vendor(join_totals(awards, by_agency_day, keys, size="day_count"))
+
+
 def literal_agency_limits(awards: DataFrame, rules: Rules) -> DataFrame:
     """The spike rule's figures per agency, with its whole history as the window."""
     return (

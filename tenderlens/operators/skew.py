@@ -10,6 +10,13 @@ from tenderlens.session import fits_in_broadcast
 
 HOT_GROUP_ROWS = 10_000
 MOST_HOT_GROUPS = 1000
+MOST_BROADCAST_BYTES = 64 << 20
+
+
+def measured_bytes(totals: DataFrame) -> int:
+    """The uncompressed size of a table of texts and numbers, by which to decide on a broadcast."""
+    sizes = (f"coalesce(octet_length({name}), 0)" if kind == "string" else "8" for name, kind in totals.dtypes)
+    return totals.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
 
 
 def join_totals(

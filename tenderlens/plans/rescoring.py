@@ -12,10 +12,11 @@ from tenderlens.functions.times import week_start
 from tenderlens.operators import baselines, scoring
 from tenderlens.operators.cleaning import clean
 from tenderlens.operators.relational import date_filter, join_on
-from tenderlens.operators.skew import join_totals
+from tenderlens.operators.skew import MOST_BROADCAST_BYTES, join_totals, measured_bytes
 from tenderlens.plans.scoring_job import by_award_date, layer
 from tenderlens.rules import DEFAULT_RULES, Rules
 from tenderlens.schemas import FLAG_COLUMNS, LAYER_ROW
+from tenderlens.session import size_setting, sql_settings
 from tenderlens.sources.datasets import Dataset
 from tenderlens.sources.scratch import materialize
 
@@ -25,15 +26,17 @@ FLAG_CHANGE = (
     "object_key string, contract_id string, award_date date, old_score int, new_score int, curated_change string"
 )
 
-_MOST_BROADCAST_BYTES = 64 << 20
+_MOST_BROADCAST_BYTES = MOST_BROADCAST_BYTES
+# A task sorts what it rewrites, and awards take several times as much memory as Parquet. Larger splits would spill.
+_MOST_SPLIT_BYTES = {"spark.sql.files.maxPartitionBytes": 16 << 20, "spark.sql.files.openCostInBytes": 256 << 10}
 _FLAGS = ", ".join(FLAG_COLUMNS)
 _BASELINES = ("window_count", "window_total", "agency_90day_avg", "vendor_agency_count")
-_RULE_INPUTS = ("object_key", "agency_name", "vendor_name", "award_date", "exact_amount")
+_RULE_INPUTS = ("agency_name", "vendor_name", "award_date", "exact_amount")
 _FOLDER_TIE = "xxhash64(0, substring_index(object_key, '/', 4))"
 
 
 class Rescored(NamedTuple):
-    """All awards with their new and old figures. Those revised ``in_place`` still come date by date."""
+    """All awards with their new and old figures. Both parts come date by date."""
 
     in_place: DataFrame
     shuffled: DataFrame
@@ -67,16 +70,18 @@ def rescore(
         days = dict(changed.groupBy("award_date").agg(was_or_is_flagged).collect())
         curated_days = [day for day, affects_curated in days.items() if affects_curated]
         flagged = _merged(rescored, curated_days).where(scoring.is_flagged(rules))
-        curated.replace_dates(flagged, curated_days, run_id)
-        # Last, since a restart works out the changes from this layer again.
-        processed.replace_dates(_merged(rescored, list(days)), list(days), run_id)
+        splits = {name: str(min(most, size_setting(spark, name))) for name, most in _MOST_SPLIT_BYTES.items()}
+        with sql_settings(spark, splits):
+            curated.replace_dates(flagged, curated_days, run_id)
+            # Last, since a restart works out the changes from this layer again.
+            processed.replace_dates(_merged(rescored, list(days)), list(days), run_id)
         log.info("Rewrote %d processed and %d curated dates", len(days), len(curated_days))
     processed.tidy()
     return changes.read_commit(changes.find(run_id))
 
 
 def affected_awards(stored: DataFrame, arrivals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The stored awards that share a raw folder or a vendor with an arrival, or its agency and roughly its time.
+    """The stored awards that share a vendor with an arrival, or its agency and roughly its time.
 
     These ties are hashed and broadcast, so the other awards are read but not shuffled. Arrivals with too
     many for that, millions of vendors, touch most of the layer anyway, and all of it counts as affected.
@@ -85,21 +90,26 @@ def affected_awards(stored: DataFrame, arrivals: DataFrame, rules: Rules = DEFAU
 
     def ties(*shifts: int) -> list[str]:
         periods = (f"xxhash64(2, agency_name, {span} + {shift})" for shift in shifts)
-        return [_FOLDER_TIE, "xxhash64(1, vendor_name)", *periods]
+        return ["xxhash64(1, vendor_name)", *periods]
 
     wanted = arrivals.selectExpr(f"explode(array({', '.join(ties(-1, 0, 1))}))")
     return _split_by_ties(stored, [F.expr(tie) for tie in ties(0)], wanted)[0]
 
 
-def _split_by_ties(rows: DataFrame, ties: Sequence[Column], wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows with one of the ``wanted`` hashes, and the others. If those are too many to broadcast, all have one."""
+def _split_by_ties(
+    rows: DataFrame, ties: Sequence[Column], wanted: DataFrame, or_if: Column | bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with one of the ``wanted`` hashes or that meet ``or_if``, and the others.
+
+    If the hashes are too many to broadcast, all rows count as having one.
+    """
     wanted = materialize(wanted.toDF("tie").distinct())
     if 8 * wanted.count() > _MOST_BROADCAST_BYTES:
         return rows, rows.limit(0)
     marked, names = rows, [f"tie_{number}" for number in range(len(ties))]
     for name, tie in zip(names, ties):
         marked = marked.join(F.broadcast(wanted.toDF(name)), tie == F.col(name), "left")
-    is_tied = F.coalesce(*names).isNotNull()
+    is_tied = F.coalesce(*names).isNotNull() | or_if
     return marked.where(is_tied).drop(*names), marked.where(~is_tied).drop(*names)
 
 
@@ -110,29 +120,52 @@ def rescored_awards(stored: DataFrame, arrivals: DataFrame, rules: Rules = DEFAU
     awards, and for the days whose window holds one; all else keeps its stored figures. A whole award is
     shuffled only if its vendor has a new award in its week, or if the inflation limit moves past its amount.
     """
-    arrivals = materialize(arrivals.select(*(name for name in LAYER_ROW.names if name in arrivals.columns)))
-    old_verdicts = ("anomaly_score AS old_score", "flag_modification_inflation AS was_inflated")
-    affected = materialize(affected_awards(stored, arrivals, rules).selectExpr(*_RULE_INPUTS, *old_verdicts))
-    neighbours, _ = _split_by_ties(affected, [F.expr(_FOLDER_TIE)], arrivals.selectExpr(_FOLDER_TIE))
-    new = materialize(arrivals.join(neighbours, "object_key", "anti"))
-    awards = affected.unionByName(new.select(*_RULE_INPUTS), allowMissingColumns=True)
-    days, vendors = materialize(_revised_days(awards, rules)), materialize(_revised_vendors(awards, rules))
-
-    flips = scoring.rule_flags(rules)["flag_modification_inflation"] != F.col("was_inflated")
-    flipped = join_totals(affected, vendors, ["vendor_name"], size="vendor_count").where(flips)
-    week, amount = F.xxhash64("vendor_name", week_start("award_date")), F.xxhash64("vendor_name", "exact_amount")
-    tied, others = _split_by_ties(stored, [week, amount], new.select(week).union(flipped.select(amount)))
+    new = _new_awards(stored, arrivals)
+    affected = affected_awards(stored, new, rules).selectExpr(*_RULE_INPUTS, "flag_modification_inflation AS old_flag")
+    totals = materialize(_totals(affected.unionByName(new.select(*_RULE_INPUTS), allowMissingColumns=True)))
+    days = materialize(_revised_days(totals.where("NOT is_vendor"), rules))
+    vendors = _revised_vendors(totals.where("is_vendor"), rules)
+
+    tied, others = _split_by_vendor_rules(stored, new, vendors, rules)
     tied = materialize(tied).unionByName(new, allowMissingColumns=True)
-    compared = scoring.join_limits(_with_old_figures(tied), _revised_weeks(tied, new, vendors), days)
+    weeks, date_counts = _revised_weeks(tied, new, vendors), tied.groupBy("award_date").count()
+    compared = scoring.join_limits_by_date(_with_old_figures(tied), weeks, days, date_counts)
     return Rescored(_judged(_join_days(_with_old_figures(others), days), rules), materialize(_judged(compared, rules)))
 
 
+def _new_awards(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The arrivals that are not stored yet. Only keys from the same raw folders are compared."""
+    arrivals = materialize(arrivals.select(*(name for name in LAYER_ROW.names if name in arrivals.columns)))
+    neighbours, _ = _split_by_ties(stored.select("object_key"), [F.expr(_FOLDER_TIE)], arrivals.selectExpr(_FOLDER_TIE))
+    neighbours = materialize(neighbours)
+    return arrivals if neighbours.isEmpty() else materialize(arrivals.join(neighbours, "object_key", "anti"))
+
+
+def _split_by_vendor_rules(
+    stored: DataFrame, new: DataFrame, vendors: DataFrame, rules: Rules
+) -> tuple[DataFrame, DataFrame]:
+    """The stored awards that share a vendor's week with a new one or whose inflation flag flips, and the others."""
+    limits = vendors.where("flips_a_flag").select("vendor_name", "inflation_limit")
+    if measured_bytes(limits) > _MOST_BROADCAST_BYTES:
+        return stored, stored.limit(0)
+    flag, week = "flag_modification_inflation", F.xxhash64("vendor_name", week_start("award_date"))
+    flips = F.coalesce(scoring.rule_flags(rules)[flag] != F.col(flag), F.lit(False))
+    compared = join_on(stored, F.broadcast(limits), ["vendor_name"])
+    tied, others = _split_by_ties(compared, [week], new.select(week), or_if=flips)
+    return tied.drop("inflation_limit"), others.drop("inflation_limit")
+
+
 def changed_awards(rescored: Rescored) -> DataFrame:
-    """The new awards, and the stored ones whose baselines or flags change, each with its old score and flags."""
+    """The new awards, and the stored ones whose baselines or flags change, each with its old score and flags.
+
+    Those whose flags stand only tell which dates to rewrite, so they come without their key and id.
+    """
+    flags_stand = f"struct({_FLAGS}) <=> old_flags"
+    names = (f"if({flags_stand}, NULL, {name}) AS {name}" for name in ("object_key", "contract_id"))
     return (
         rescored.in_place.unionByName(rescored.shuffled)
-        .where(f"NOT (struct({_FLAGS}) <=> old_flags AND struct({', '.join(_BASELINES)}) <=> old_baselines)")
-        .select("object_key", "contract_id", "award_date", "anomaly_score", *FLAG_COLUMNS, "old_score", "old_flags")
+        .where(f"NOT ({flags_stand} AND struct({', '.join(_BASELINES)}) <=> old_baselines)")
+        .selectExpr(*names, "award_date", "anomaly_score", *FLAG_COLUMNS, "old_score", "old_flags")
     )
 
 
@@ -154,21 +187,30 @@ def _join_days(awards: DataFrame, days: DataFrame) -> DataFrame:
     """Give the revised ``days`` to awards whose vendor rules stand. Each date's awards stay together."""
     keys = ["agency_name", "award_date"]
     awards = awards.withColumns({"vendor_agency_count": F.lit(None), "inflation_limit": F.lit(None)})
-    (size,) = days.selectExpr(f"sum(coalesce(octet_length(agency_name), 0) + {8 * len(days.columns)})").first()
-    if (size or 0) <= _MOST_BROADCAST_BYTES:
+    if measured_bytes(days) <= _MOST_BROADCAST_BYTES:
         return join_on(awards, F.broadcast(days), keys)
     return by_award_date(materialize(join_totals(awards, days, keys, size="day_count")))
 
 
-def _revised_vendors(awards: DataFrame, rules: Rules) -> DataFrame:
-    """The inflation limit of each vendor with a new award."""
-    totals = awards.groupBy("vendor_name").agg(
-        F.count("*").alias("vendor_count"),
-        F.sum("exact_amount").alias("vendor_total"),
-        F.expr("count_if(old_score IS NULL) AS new"),
+def _totals(awards: DataFrame) -> DataFrame:
+    """In one pass: a row per vendor, and one per agency and day. The awards without an ``old_flag`` are new."""
+    by_vendor, by_day = ["vendor_name"], ["agency_name", "award_date"]
+    return awards.groupingSets([by_vendor, by_day], *by_vendor, *by_day).agg(
+        F.expr("grouping(vendor_name) = 0 AS is_vendor"),
+        F.expr("count(*) AS award_count"),
+        F.expr("sum(exact_amount) AS total"),
+        F.expr("count_if(old_flag IS NULL) AS new"),
+        F.expr("max(if(old_flag = 0, exact_amount, NULL)) AS greatest_usual"),
+        F.expr("min(if(old_flag = 1, exact_amount, NULL)) AS least_inflated"),
     )
-    limit = scoring.inflation_limit(rules.inflation_factor).alias("inflation_limit")
-    return totals.where("new > 0").select("vendor_name", "vendor_count", limit)
+
+
+def _revised_vendors(totals: DataFrame, rules: Rules) -> DataFrame:
+    """The inflation limit of each vendor with a new award, and whether it has moved past a stored amount."""
+    vendors = totals.where("new > 0").withColumnsRenamed({"award_count": "vendor_count", "total": "vendor_total"})
+    flips = "greatest_usual > inflation_limit OR least_inflated <= inflation_limit AS flips_a_flag"
+    limits = vendors.withColumn("inflation_limit", scoring.inflation_limit(rules.inflation_factor))
+    return limits.selectExpr("vendor_name", "inflation_limit", flips)
 
 
 def _revised_weeks(awards: DataFrame, new: DataFrame, vendors: DataFrame) -> DataFrame:
@@ -176,18 +218,14 @@ def _revised_weeks(awards: DataFrame, new: DataFrame, vendors: DataFrame) -> Dat
     keys = ["vendor_name", "week_start"]
     reopened = new.select("vendor_name", week_start("award_date").alias("week_start")).distinct()
     weeks = join_on(baselines.vendor_weeks(awards), reopened.withColumn("is_whole", F.lit(True)), keys).selectExpr(
-        *keys, "award_count AS week_count", "if(is_whole, vendor_agency_count, NULL) AS vendor_agency_count"
+        *keys, "weekdays", "award_count AS week_count", "if(is_whole, vendor_agency_count, NULL) AS vendor_agency_count"
     )
-    return join_on(weeks, vendors.drop("vendor_count"), ["vendor_name"])
+    return join_on(weeks, vendors.drop("flips_a_flag"), ["vendor_name"])
 
 
-def _revised_days(awards: DataFrame, rules: Rules) -> DataFrame:
+def _revised_days(totals: DataFrame, rules: Rules) -> DataFrame:
     """The spike rule's figures for each agency and day whose window holds a new award."""
-    days = awards.groupBy("agency_name", "award_date").agg(
-        F.count("*").alias("award_count"),
-        F.sum("exact_amount").alias("total"),
-        F.expr("count_if(old_score IS NULL) AS new"),
-    )
+    days = totals.select("agency_name", "award_date", "award_count", "total", "new")
     windows = baselines.with_trailing_window(days, rules.window_days)
     reached = windows.withColumn("new", baselines.trailing_sum("new", rules.window_days)).where("new > 0")
     return scoring.spike_limits(reached.drop("new"), rules)
@@ -209,4 +247,4 @@ def flag_changes(changed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def _merged(rescored: Rescored, days: Sequence[date | None]) -> DataFrame:
     """All awards of the given dates, ready to be written. Most go straight from their files to the new ones."""
-    return rescored.in_place.unionByName(by_award_date(rescored.shuffled)).where(date_filter("award_date", days))
+    return rescored.in_place.unionByName(rescored.shuffled).where(date_filter("award_date", days))

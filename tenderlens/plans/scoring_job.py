@@ -15,6 +15,7 @@ from tenderlens.schemas import LAYER_ROW, SCORED_AWARD
 from tenderlens.session import JOIN_SETTINGS, estimated_bytes, left_unset, sql_settings
 from tenderlens.sources import files
 from tenderlens.sources.datasets import Commit, Dataset
+from tenderlens.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -85,8 +86,11 @@ def write_processed(
     per_score: Observation | None = None,
 ) -> Commit:
     """Score cleaned awards into the processed layer. ``per_score`` counts them in the last stage, once per task."""
+    if commit := run_id and processed.find(run_id):
+        processed.tidy()
+        return commit
     # The flags come after the shuffle, because that is where literal semantics multiply the rows.
-    scored = scoring.with_flags(by_award_date(scoring.with_baselines(awards, rules)), rules)
+    scored = scoring.with_flags(_compared_by_date(awards, rules), rules)
     if per_score:
         scored = scored.observe(per_score, *map(F.expr, _PER_SCORE))
     settings = JOIN_SETTINGS | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_task_bytes(awards, rules))}
@@ -98,6 +102,15 @@ def write_processed(
         return (processed.append if append else processed.replace)(scored, run_id)
 
 
+def _compared_by_date(awards: DataFrame, rules: Rules) -> DataFrame:
+    """The awards with their baselines, and with each date's together."""
+    if rules.semantics == "literal":
+        return by_award_date(scoring.with_baselines(awards, rules))
+    days = materialize(scoring.agency_limits(awards, rules))
+    date_counts = days.groupBy("award_date").sum("day_count")
+    return scoring.join_limits_by_date(awards, scoring.vendor_limits(awards, rules), days, date_counts)
+
+
 def _date_partitions(awards: DataFrame) -> int:
     """The session's number of shuffle partitions, raised towards ``_DATE_PARTITIONS`` as the input grows."""
     by_size = min(estimated_bytes(awards) // (256 << 10), _DATE_PARTITIONS)

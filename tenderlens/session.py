@@ -93,6 +93,11 @@ def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     )
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``64m``, in bytes."""
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name))
+
+
 @contextmanager
 def meanwhile(spark: SparkSession, work: Callable[[], object]) -> Iterator[None]:
     """Run ``work`` while a ``with`` block runs, so that the Spark jobs of both share the executors.

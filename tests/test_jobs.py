@@ -128,6 +128,16 @@ def test_only_awards_that_a_vendor_rule_may_judge_anew_are_shuffled(spark, lake)
     assert_same(in_place.unionByName(shuffled).to(LAYER_ROW), full.to(LAYER_ROW))
 
 
+@pytest.mark.parametrize(
+    ("vendor", "usual", "late", "flips"), [("V", 100, 199, [(0, 1)]), ("V", 100, 200, []), (None, 99, 201, [(1, 0)])]
+)
+def test_an_inflation_flag_of_another_week_flips_right_at_the_limit(spark, lake, vendor, usual, late, flips):
+    score_into(lake, [raw_award(key, "A", vendor, amount=amount) for key, amount in (("usual", usual), ("high", 300))])
+    arrivals = frame(spark, [raw_award("late", "B", vendor, "2020-01-01", amount=late)], "raw_awards")
+    changes = rescore(arrivals, lake.processed.root, lake.curated.root, f"{lake.root}/changes", "late")
+    assert_rows(changes.where("object_key != 'late'").select("old_score", "new_score"), flips)
+
+
 @pytest.mark.parametrize("most_bytes", [0, 64])
 def test_rescoring_equals_a_full_run_when_little_or_nothing_can_be_broadcast(spark, lake, monkeypatch, most_bytes):
     monkeypatch.setattr(rescoring, "_MOST_BROADCAST_BYTES", most_bytes)

@@ -10,16 +10,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tenderlens.operators import reports, skew
+from tenderlens.operators import date_join, reports, scoring, skew
 from tenderlens.operators.contracts import amount_history
 from tenderlens.operators.ordering import SLICE, slice_in_order, with_global_rank, with_running_sum
 from tenderlens.operators.scoring import flag_concentration, flag_spikes
+from tenderlens.plans.rescoring import rescore
 from tenderlens.plans.scoring_job import layer, run_scoring, write_processed
 from tenderlens.queries.directory import all_queries
 from tenderlens.queries.inputs import cleaned_awards
 from tenderlens.queries.statements import statement
 from tenderlens.rules import Rules
-from tenderlens.schemas import SCORED_COLUMNS
+from tenderlens.schemas import LAYER_ROW, SCORED_COLUMNS
 from tenderlens.session import sql_settings
 from tenderlens.sources import catalog
 from tenderlens.sources.tables import read_table
@@ -59,6 +60,23 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def writes(monkeypatch, plan_of):
+    """The plan of each Parquet write, by its folder."""
+    write, plans = DataFrameWriter.parquet, {}
+
+    def explained(writer, path):
+        plans[path] = plan_of(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    return plans
+
+
+def award_shuffles(writes):
+    return len(re.findall(r"\) Exchange\nInput .*object_key", "\n".join(writes.values())))
+
+
 def hot_awards(spark):
     """Nearly all awards share one vendor, agency and day."""
     random = Random(1)
@@ -144,6 +162,42 @@ def test_a_hot_date_is_written_by_several_tasks(spark, tmp_path):
     assert len(list(tmp_path.glob("*/award_date=2026-01-05/*.parquet"))) > 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_scoring_shuffles_the_awards_once(spark, odd, tmp_path, writes):
+    run_scoring(read_table(spark, odd, "raw_awards"), str(tmp_path / "processed"), str(tmp_path / "curated"))
+    assert award_shuffles(writes) == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_rescoring_shuffles_once_and_keeps_no_copy_of_awards_whose_flags_stand(spark, tmp_path, writes):
+    folders = [str(tmp_path / name) for name in ("processed", "curated", "changes")]
+    earlier = [raw_award("same week", day="2026-01-06"), raw_award("weeks later", day="2026-02-05")]
+    run_scoring(frame(spark, earlier, "raw_awards"), *folders[:2])
+    writes.clear()
+    rescore(frame(spark, [raw_award("late", day="2026-01-05")], "raw_awards"), *folders, "late")
+
+    assert award_shuffles(writes) == 1
+    steps = (spark.read.schema("object_key string").parquet(path) for path in writes if "/step-" in path)
+    assert {key for step in steps for (key,) in step.dropna().collect()} == {"late", "same week"}
+    windows = layer(spark, folders[0]).read().select("object_key", "window_count")
+    assert_rows(windows, [("late", 1), ("same week", 2), ("weeks later", 3)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("most_bytes", [0, skew.MOST_BROADCAST_BYTES])
+def test_dates_that_are_cut_over_several_tasks_get_the_same_scores(spark, tmp_path, monkeypatch, most_bytes):
+    monkeypatch.setattr(date_join, "_LEAST_TASK_AWARDS", 50)
+    monkeypatch.setattr(scoring, "MOST_BROADCAST_BYTES", most_bytes)
+    random, vendors = Random(2), ["hot"] * 20 + [None, "", *(f"V{i}" for i in range(60))]
+    fields = (["A", "B", "C", None], vendors, [None, "0001-01-01", "2026-01-04", "2026-01-05", "2026-01-11"])
+    rows = [raw_award(f"award{i}", *map(random.choice, fields), amount=random.randrange(1, 999)) for i in range(900)]
+    awards, processed = cleaned(spark, rows), layer(spark, str(tmp_path))
+    write_processed(awards, processed)
+
+    assert_same(processed.read(), scoring.score(awards).to(LAYER_ROW))
+    assert max(size for _, size in processed.read().groupBy(F.input_file_name()).count().collect()) < 100
+
+
 def test_multiplied_awards_reach_the_curated_layer_without_another_shuffle(spark, tmp_path, monkeypatch, database):
     write, plans = DataFrameWriter.parquet, []
     catalog.create_database(spark, database, str(tmp_path / "database"))
